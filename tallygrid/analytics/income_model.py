@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallygrid.conventions import INCOME_LEVELS
 from tallygrid.operators.joins import lookup
 from tallygrid.operators.quantiles import group_quantiles
-from tallygrid.operators.reshape import collect_vector
+from tallygrid.operators.reshape import as_vector, collect_map
 from tallygrid.session import run_together
 from tallygrid.sources.releases import Release
 from tallygrid.sources.scratch import materialize
@@ -107,7 +107,7 @@ def _features(cells: DataFrame, scales: DataFrame) -> DataFrame:
         standings.groupBy("area_code", "slot")
         .agg(F.expr("avg(standing) AS standing"))
         .groupBy("area_code")
-        .agg(collect_vector("slot", "standing", slots, 0.0).alias("features"))
+        .agg(as_vector(collect_map("slot", "standing"), slots, 0.0).alias("features"))
     )
 
 

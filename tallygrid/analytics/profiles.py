@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.operators.joins import lookup
-from tallygrid.operators.reshape import collect_vector
+from tallygrid.operators.reshape import as_vector, collect_map
 from tallygrid.session import run_together
 from tallygrid.sources.scratch import materialize
 
@@ -32,19 +32,18 @@ class Profiles:
     @classmethod
     def from_scores(cls, scores: DataFrame) -> "Profiles":
         """Average the yearly `score` of each `area_code` and `category_id`."""
-        means = materialize(
-            scores.groupBy("area_code", "category_id").agg(F.expr("avg(score) AS score"))
+        means = scores.groupBy("area_code", "category_id").agg(F.expr("avg(score) AS score"))
+        areas = materialize(
+            means.groupBy("area_code").agg(collect_map("category_id", "score").alias("scores"))
         )
-        found = means.select("category_id").distinct().take(MAX_CATEGORIES + 1)
+        found = areas.select(F.explode(F.map_keys("scores"))).distinct().take(MAX_CATEGORIES + 1)
         if len(found) > MAX_CATEGORIES:
             raise ValueError(f"profiles support at most {MAX_CATEGORIES} indicator categories")
-        categories = sorted(row.category_id for row in found)
+        categories = sorted(category for (category,) in found)
         names = F.lit(categories).cast("array<string>")
-        areas = means.groupBy("area_code").agg(
-            F.expr("count(*) AS category_count"),
-            collect_vector("category_id", "score", names, NEUTRAL_SCORE).alias("profile"),
-        )
-        return cls(materialize(areas), categories)
+        profile = as_vector(F.col("scores"), names, NEUTRAL_SCORE).alias("profile")
+        count = F.expr("bigint(size(scores)) AS category_count")
+        return cls(areas.select("area_code", count, profile), categories)
 
     def distinct_count(self, up_to: int) -> int:
         return self.areas.select("profile").distinct().limit(up_to).count()

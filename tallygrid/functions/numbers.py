@@ -45,27 +45,31 @@ def finite_or_null(number: Column | str) -> Column:
 
 
 def decimal_number(text: Column) -> Column:
-    """The finite number that the text spells in ASCII decimal or exponent notation, else null."""
-    return finite_or_null(F.regexp_substr(text, F.lit(_DECIMAL)).cast("double"))
+    """The number that the text spells in ASCII decimal or exponent notation, else null."""
+    return F.when(text.rlike(_DECIMAL), text.cast("double"))
 
 
 def follows_rule(unit: Column, rule: NumberRule, unit_rules: UnitRules) -> Column:
     return unit.isin([name for name, its_rule in unit_rules.items() if its_rule is rule])
 
 
-def standard_notation(
-    cell: Column, unit: Column, is_stored_number: Column, unit_rules: UnitRules
-) -> Column:
-    """The cell with its separators resolved by the unit's rule; null for a unit without one."""
+def standard_notation(cell: Column, separators: Column) -> Column:
+    """The cell with a point as its only separator, given what `separator_treatment` says."""
+    comma, point = F.lit(","), F.lit(".")
+    return (
+        F.when(separators == "swap", F.replace(cell, comma, point))
+        .when(separators == "drop", F.replace(F.replace(cell, comma), point))
+        .when(separators == "keep", cell)
+    )
+
+
+def separator_treatment(unit: Column, is_stored_number: Column, unit_rules: UnitRules) -> Column:
+    """Whether to `swap`, `drop` or `keep` a row's separators; null for a unit without a rule."""
     is_whole = follows_rule(unit, NumberRule.WHOLE_NUMBER, unit_rules)
     return (
-        F.when(
-            follows_rule(unit, NumberRule.DECIMAL_COMMA, unit_rules),
-            F.replace(cell, F.lit(","), F.lit(".")),
-        )
-        .when(is_whole & is_stored_number, cell)
-        .when(is_whole, F.replace(F.replace(cell, F.lit(",")), F.lit(".")))
-        .when(follows_rule(unit, NumberRule.PLAIN, unit_rules), cell)
+        F.when(follows_rule(unit, NumberRule.DECIMAL_COMMA, unit_rules), "swap")
+        .when(follows_rule(unit, NumberRule.PLAIN, unit_rules), "keep")
+        .when(is_whole, F.when(is_stored_number, "keep").otherwise("drop"))
     )
 
 

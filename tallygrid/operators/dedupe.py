@@ -3,25 +3,24 @@
 These are aggregates, not windows, so the copies of a hot key collapse before the shuffle.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: str = "row_no") -> DataFrame:
     """The row with the lowest `order` per key. Different rows of a key must differ in `order`."""
-    return _keep(rows, keys, order, F.min_by)
+    return _keep(rows, keys, order, "min_by")
 
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order: str = "row_no") -> DataFrame:
     """The row with the highest `order` per key. Different rows of a key must differ in `order`."""
-    return _keep(rows, keys, order, F.max_by)
+    return _keep(rows, keys, order, "max_by")
 
 
-def _keep(
-    rows: DataFrame, keys: Sequence[str], order: str, pick: Callable[[str, str], Column]
-) -> DataFrame:
+def _keep(rows: DataFrame, keys: Sequence[str], order: str, pick: str) -> DataFrame:
     # One aggregate per column lets the optimizer prune the columns that nobody reads.
-    picked = [pick(column, order).alias(column) for column in rows.columns if column not in keys]
-    return rows.groupBy(*keys).agg(*picked).select(*rows.columns)
+    others = [name for name in rows.columns if name not in keys]
+    picked = [F.expr(f"{pick}(`{name}`, `{order}`) AS `{name}`") for name in others]
+    return rows.groupBy(*keys).agg(*picked).selectExpr(*(f"`{name}`" for name in rows.columns))

@@ -11,18 +11,21 @@ from tallygrid.sources.scratch import materialize
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `rows` to a `table` that has one or a few rows per key.
+    """Join `rows` to a `table` that has one or a few rows per key. Null keys match nothing.
 
     The table is broadcast if its size allows. If that is in doubt it is first written out, which
     shows its true size. A table that is too large is joined by shuffle, with the hot keys of `rows`
-    salted. `how` is `left`, `inner`, `semi` or `anti`. Null keys match nothing.
+    salted. `how` is `left` or `inner`, or `semi` or `anti`, for which keys may repeat at will.
     """
+    tests_membership = how in ("semi", "anti")
+    if tests_membership:
+        table = table.select(*on)
     if not fits_broadcast(table):
-        table = materialize(table)
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(on), how)
-    salted, copied = _salt(rows, table, on, _hot_keys(rows, on), "_salt")
-    return salted.join(copied, [*on, "_salt"], how).drop("_salt")
+        table = materialize(table.distinct() if tests_membership else table)
+        if not fits_broadcast(table):
+            salted, copied = _salt(rows, table, on, _hot_keys(rows, on), "_salt")
+            return salted.join(copied, [*on, "_salt"], how).drop("_salt")
+    return rows.join(F.broadcast(table), list(on), how)
 
 
 def left_join_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -33,7 +36,7 @@ def left_join_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Data
     first, second = _salt(left, right, on, _hot_keys(left, on), salts[0])
     second, first = _salt(second, first, on, _hot_keys(right, on), salts[1])
     matched = first.join(second, [*on, *salts]).drop(*salts)
-    unmatched = lookup(left, right.select(*on).distinct(), on, "anti")
+    unmatched = lookup(left, right, on, "anti")
     return matched.unionByName(unmatched, allowMissingColumns=True)
 
 

@@ -11,17 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.operators.joins import lookup
-from tallygrid.operators.ranking import split_groups
+from tallygrid.operators.ranking import SplitGroups, split_groups
 
 
 def group_quantiles(
-    rows: DataFrame,
-    groups: Sequence[str],
-    quantiles: Mapping[str, float],
-    value: str = "value",
-    weight: str | None = None,
+    rows: DataFrame, groups: Sequence[str], quantiles: Mapping[str, float], weight: str | None = None
 ) -> DataFrame:
-    """One row per group with `group_size`, one column per named quantile, and `floors`.
+    """One row per group with `group_size`, each named quantile of `value`, and `floors`.
 
     `floors` has, under the same names, the group's value that each quantile is interpolated up
     from. A value of the group exceeds a quantile exactly when it exceeds that floor, so comparing
@@ -30,7 +26,14 @@ def group_quantiles(
     With `weight`, the rows are counts of values. A count may be negative, to take back others of
     the same value. The input rules of `tallygrid.operators.ranking` apply.
     """
-    split = split_groups(rows, groups, value, weight, split_ties=weight is None)
+    split = split_groups(rows, groups, weight=weight, split_ties=weight is None)
+    return split_quantiles(split, quantiles, weight)
+
+
+def split_quantiles(
+    split: SplitGroups, quantiles: Mapping[str, float], weight: str | None = None
+) -> DataFrame:
+    """`group_quantiles` of groups that are already split, for instance to be ranked as well."""
     positions = {name: _locate(probability)[0] for name, probability in quantiles.items()}
     holds_position = " OR ".join(
         f"{position} BETWEEN rows_before AND rows_before + part_size"
@@ -43,21 +46,21 @@ def group_quantiles(
     placed = lookup(split.rows, wanted, split.part_key, "inner").withColumn(
         "value_position", F.col("rows_before") + rows_so_far.over(split.within_part)
     )
-    floors = [F.expr(f"{_value_at(at, value)} AS {name}") for name, at in positions.items()]
-    return placed.groupBy(*groups, "group_size").agg(
-        *(ranked_quantile(p, value).alias(name) for name, p in quantiles.items()),
+    floors = [F.expr(f"{_value_at(at)} AS {name}") for name, at in positions.items()]
+    return placed.groupBy(*split.groups, "group_size").agg(
+        *(ranked_quantile(p).alias(name) for name, p in quantiles.items()),
         F.struct(*floors).alias("floors"),
     )
 
 
-def ranked_quantile(probability: float, value: str = "value") -> Column:
+def ranked_quantile(probability: float) -> Column:
     """A quantile as an aggregate over rows that `rank_within` has placed.
 
     The rows must be grouped by their group columns and `group_size`.
     """
     position, fraction = _locate(probability)
-    lower = _value_at(position, value)
-    upper = f"coalesce({_value_at(f'{position} + 1', value)}, {lower})"
+    lower = _value_at(position)
+    upper = f"coalesce({_value_at(f'{position} + 1')}, {lower})"
     # Across zero the distance between two finite values can overflow, so it is not taken there.
     return F.expr(
         f"""CASE WHEN {lower} < 0 AND {upper} > 0
@@ -78,5 +81,5 @@ def _locate(probability: float) -> tuple[str, str]:
     return f"({steps} DIV {denominator} + 1)", f"({steps} % {denominator} / {denominator})"
 
 
-def _value_at(position: str, value: str) -> str:
-    return f"min(CASE WHEN value_position >= {position} THEN {value} END)"
+def _value_at(position: str) -> str:
+    return f"min(CASE WHEN value_position >= {position} THEN value END)"

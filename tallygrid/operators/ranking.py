@@ -22,7 +22,7 @@ from tallygrid.operators.sizing import is_tiny
 from tallygrid.session import task_count
 
 _RANGES_PER_TASK = 4
-_MAX_RANGES = 2**15
+_MIN_RANGES, _MAX_RANGES = 2**7, 2**15
 _MAX_SKETCH_SIZE = 2**16 - 1
 _SKETCH_MERGE_TASKS = 512
 
@@ -37,28 +37,32 @@ class SplitGroups:
 
     rows: DataFrame
     parts: DataFrame
+    groups: Sequence[str]
     part_key: list[str]
     within_part: WindowSpec
 
+    def ranked(self) -> DataFrame:
+        """The rows with their places in their groups.
 
-def rank_within(rows: DataFrame, groups: Sequence[str], value: str = "value") -> DataFrame:
-    """Add each row's place in its group, by a finite double column.
+        `value_rank` is one plus the number of smaller values, so ties share it. `value_position`
+        runs from 1 to `group_size` without repeats, with ties in no particular order.
+        """
+        local = self.rows.select(
+            "*",
+            F.rank().over(self.within_part).alias("_rank"),
+            F.row_number().over(self.within_part).alias("_position"),
+        )
+        return local.join(self.parts, self.part_key).selectExpr(
+            *self.rows.drop("_range", "_salt").columns,
+            "group_size",
+            "rows_below + _rank AS value_rank",
+            "rows_before + _position AS value_position",
+        )
 
-    `value_rank` is one plus the number of smaller values, so ties share it. `value_position` runs
-    from 1 to `group_size` without repeats, with ties in no particular order.
-    """
-    split = split_groups(rows, groups, value)
-    local = split.rows.select(
-        "*",
-        F.rank().over(split.within_part).alias("_rank"),
-        F.row_number().over(split.within_part).alias("_position"),
-    )
-    return local.join(split.parts, split.part_key).select(
-        *rows.columns,
-        "group_size",
-        F.expr("rows_below + _rank AS value_rank"),
-        F.expr("rows_before + _position AS value_position"),
-    )
+
+def rank_within(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Add `group_size`, `value_rank` and `value_position`, by the finite double column `value`."""
+    return split_groups(rows, groups).ranked()
 
 
 def sequence_within(rows: DataFrame, groups: Sequence[str], order: str) -> DataFrame:
@@ -90,7 +94,7 @@ def sequence_within(rows: DataFrame, groups: Sequence[str], order: str) -> DataF
 def split_groups(
     rows: DataFrame,
     groups: Sequence[str],
-    order: str,
+    order: str = "value",
     weight: str | None = None,
     split_ties: bool = True,
 ) -> SplitGroups:
@@ -116,7 +120,8 @@ def split_groups(
         F.coalesce(size.over(lower_ranges), F.lit(0)).alias("rows_below"),
         size.over(whole_group).alias("group_size"),
     )
-    return SplitGroups(tagged, parts, part_key, Window.partitionBy(*part_key).orderBy(order))
+    within_part = Window.partitionBy(*part_key).orderBy(order)
+    return SplitGroups(tagged, parts, groups, part_key, within_part)
 
 
 def _tag_parts(rows: DataFrame, order: str, split_ties: bool) -> DataFrame:
@@ -143,8 +148,9 @@ def _tag_parts(rows: DataFrame, order: str, split_ties: bool) -> DataFrame:
 
 def _cut_points(rows: DataFrame, column: str) -> list[float]:
     """Values that cut a double column into a few equally filled ranges per task."""
-    range_count = min(_RANGES_PER_TASK * task_count(rows.sparkSession), _MAX_RANGES)
-    size = min(max(8 * range_count, 200), _MAX_SKETCH_SIZE)
+    wanted = _RANGES_PER_TASK * task_count(rows.sparkSession)
+    range_count = min(max(wanted, _MIN_RANGES), _MAX_RANGES)
+    size = min(8 * range_count, _MAX_SKETCH_SIZE)
     shares = ", ".join(f"{step / range_count}D" for step in range(1, range_count))
     found = (
         rows.groupBy(F.spark_partition_id() % _SKETCH_MERGE_TASKS)

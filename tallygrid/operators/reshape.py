@@ -1,6 +1,6 @@
 """Move between wide rows, long rows and feature vectors."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -12,12 +12,21 @@ def year_columns(years: Iterable[int]) -> list[str]:
     return [f"y{year}" for year in years]
 
 
-def years_to_rows(wide: DataFrame, years: Sequence[int], value: str = "raw_cell") -> DataFrame:
-    """One row per row and year column, null cells included, with the year as text."""
-    cells = year_columns(years)
-    kept = [column for column in wide.columns if column not in cells]
-    labels = [str(year) for year in years]
-    return wide.withColumnsRenamed(dict(zip(cells, labels))).unpivot(kept, labels, "year", value)
+def years_to_rows(
+    wide: DataFrame, years: Sequence[int], arrays: Mapping[str, str] | None = None
+) -> DataFrame:
+    """One row per row and year column, nulls included, with `year` as text and the `raw_cell`.
+
+    `arrays` maps columns that hold one element per year to the name that their element gets.
+    """
+    cells, arrays = year_columns(years), arrays or {}
+    kept = [column for column in wide.columns if column not in (*cells, *arrays)]
+    stacked = [
+        ", ".join([f"'{year}'", cell, *(f"{array}[{index}]" for array in arrays)])
+        for index, (year, cell) in enumerate(zip(years, cells))
+    ]
+    names = ", ".join(["year", "raw_cell", *arrays.values()])
+    return wide.selectExpr(*kept, f"stack({len(years)}, {', '.join(stacked)}) AS ({names})")
 
 
 def years_to_columns(
@@ -28,12 +37,13 @@ def years_to_columns(
     return wide.agg(cell).toDF(*keys, *year_columns(years))
 
 
-def collect_vector(variable: str, value: str, variables: Column, default: float) -> Column:
-    """An aggregate that lays a group's rows out as a vector, in the order of the array `variables`.
+def collect_map(variable: str, value: str) -> Column:
+    """An aggregate that turns a group with at most one row per variable into a map."""
+    return F.map_from_entries(F.collect_list(F.struct(variable, value)))
 
-    A group may have at most one row per variable, so it is no larger than the vector.
-    """
-    values = F.map_from_entries(F.collect_list(F.struct(variable, value)))
+
+def as_vector(values: Column, variables: Column, default: float) -> Column:
+    """The map `values` as a feature vector, in the order of the array `variables`."""
     return array_to_vector(
         F.transform(variables, lambda name: F.coalesce(values[name], F.lit(default)))
     )

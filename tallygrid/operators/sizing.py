@@ -28,12 +28,18 @@ def is_tiny(table: DataFrame) -> bool:
     return stored_bytes(table) <= _TINY_BYTES
 
 
-def spread_small_input(rows: DataFrame) -> DataFrame:
+def unshuffled_if_tiny(table: DataFrame) -> DataFrame:
+    """Tell Spark that a short list is one partition, so that grouping it takes no extra stage."""
+    return table.coalesce(1) if is_tiny(table) else table
+
+
+def spread_small_input(rows: DataFrame, *key: str) -> DataFrame:
     """Give every core a share of an input that is too small to be scanned in parallel.
 
-    For use before steps that do much work per row. Larger inputs are returned unshuffled.
+    For use before steps that do much work per row. Larger inputs are returned unshuffled. Naming a
+    unique `key` saves the sort that Spark otherwise needs to deal the rows repeatably.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if stored_bytes(rows) > cores * _SMALL_INPUT_BYTES_PER_CORE:
         return rows
-    return rows.repartition(cores)
+    return rows.repartition(cores, *key)

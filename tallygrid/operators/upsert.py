@@ -33,7 +33,7 @@ def upsert_dimension(
 
 def new_members(stored: DataFrame, members: DataFrame, key: str) -> DataFrame:
     """The members that are not stored, with ids in `row_no` order after the highest stored id."""
-    unseen = lookup(members, stored.select(key).distinct(), [key], "anti")
+    unseen = lookup(members, stored, [key], "anti")
     highest_id = stored.selectExpr("coalesce(max(id), 0)").scalar()
     return sequence_within(unseen, [], "row_no").select(
         (highest_id + F.col("sequence_no")).alias("id"), *members.columns
@@ -47,7 +47,7 @@ def count_changes(stored: DataFrame, members: DataFrame, key: str) -> DataFrame:
                 WHEN incoming <=> current THEN 'unchanged'
                 ELSE 'changed' END AS outcome"""
     )
-    unseen = lookup(members, stored.select(key).distinct(), [key], "anti")
+    unseen = lookup(members, stored, [key], "anti")
     outcomes = stored_outcomes.union(unseen.select(F.lit("inserted")))
     kinds = ("inserted", "changed", "unchanged", "retained")
     return outcomes.selectExpr(

@@ -9,13 +9,14 @@ from tallygrid.conventions import CELL_KEY, SHEET_YEARS
 from tallygrid.functions.numbers import UNIT_RULES, NumberRule, UnitRules
 from tallygrid.operators.upsert import merge_values
 from tallygrid.session import run_together
-from tallygrid.sources.releases import Release, output_folder
+from tallygrid.sources.releases import output_folder
 from tallygrid.sources.schemas import source_layout
 from tallygrid.sources.scratch import materialize
 from tallygrid.sources.sheets import sheet_records
 from tallygrid.sources.tables import Tables
 from tallygrid.warehouse import cells, checks, inbox, observations, panel, staged
 from tallygrid.warehouse.cells import finished_rows
+from tallygrid.warehouse.masters import Axes
 
 logger = logging.getLogger(__name__)
 
@@ -38,8 +39,8 @@ def unpivot_years(
 def convert_values(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse every cell by its indicator's unit, and publish the unreadable ones as `rejects`."""
     tables = Tables(spark, data_dir)
-    raw = cells.cells_with_units(finished_rows(tables.source_rows), tables.master_indicator)
-    parsed = cells.parse_cells(raw)
+    rows = cells.with_units(finished_rows(tables.source_rows), tables.master_indicator)
+    parsed = cells.parsed_cells(rows)
     with output_folder(spark, output_dir, "rejects").publishing() as release:
         release.write("rejects", cells.rejected_cells(parsed))
     return parsed.select("row_id", "year", "unit", "raw_cell", "status", "value")
@@ -50,8 +51,8 @@ def reparse_with_unit_rules(
 ) -> DataFrame:
     """Show the cells that another map from units to parsing rules would read differently."""
     tables = Tables(spark, data_dir)
-    raw = cells.cells_with_units(finished_rows(tables.source_rows), tables.master_indicator)
-    return cells.reparsed_cells(raw, UNIT_RULES, unit_rules).select(
+    rows = cells.with_units(finished_rows(tables.source_rows), tables.master_indicator)
+    return cells.reparsed_cells(rows, cells.STANDARD_RULES, unit_rules).select(
         "row_id", "year", "unit", "raw_cell", "old_status", "old_value", "new_status", "new_value"
     )
 
@@ -80,7 +81,7 @@ def clean_observations(
 ) -> DataFrame:
     """Publish one validated number per area, indicator and year, and quarantine the rest."""
     with output_folder(spark, output_dir, "observations").publishing() as release:
-        return _write_observations(release, Tables(spark, data_dir))
+        return _screen(Tables(spark, data_dir)).write(release)
 
 
 def consolidate_panel(
@@ -88,36 +89,34 @@ def consolidate_panel(
 ) -> DataFrame:
     """Stage the dense, numeric panel of all areas, indicators and years, and read it back."""
     tables = Tables(spark, data_dir)
-    axes = _axes(tables)
+    rows, axes = finished_rows(tables.source_rows), Axes.read(tables)
     findings = checks.findings(
-        {
-            "domains": checks.unknown_keys(finished_rows(tables.source_rows), *axes),
-            "grid_keys": checks.grid_key_problems(*axes),
-        }
+        {"domains": checks.unknown_keys(rows, axes), "grid_keys": checks.grid_key_problems(axes)}
     )
     with output_folder(spark, output_dir, "staging").publishing() as release:
-        observed, _ = run_together(
+        screening, _ = run_together(
             spark,
-            lambda: _write_observations(release, tables),
+            lambda: observations.screen_sheets(rows, axes),
             lambda: release.write("findings", findings),
         )
-        return release.write("panel", panel.dense_panel(observed, *axes))
+        dense = panel.dense_panel(screening.series, axes)
+        return release.write_all({"panel": dense, **screening.quarantine})["panel"]
 
 
 def densify_raw_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the raw cells over the full grid, so that every gap and every repeat shows."""
     tables = Tables(spark, data_dir)
-    return panel.raw_panel(finished_rows(tables.source_rows), *_axes(tables))
+    return panel.raw_panel(finished_rows(tables.source_rows), Axes.read(tables))
 
 
 def grid_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every cell that the offices are expected to fill: the masters' keys, names and units."""
-    return panel.key_grid(*_axes(Tables(spark, data_dir)))
+    return panel.key_grid(Axes.read(Tables(spark, data_dir)))
 
 
 def grid_with_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the full grid with every attribute of the area, indicator and year masters."""
-    return panel.attribute_grid(*_axes(Tables(spark, data_dir)))
+    return panel.attribute_grid(Axes.read(Tables(spark, data_dir)))
 
 
 def reload_with_late_files(
@@ -134,12 +133,12 @@ def reload_with_late_files(
 
     def first_run() -> DataFrame:
         with output.publishing() as first:
-            return _write_observations(first, tables)
+            return _screen(tables).write(first)
 
     old, late = run_together(
-        spark, first_run, lambda: observations.screen_sheets(materialize(late_rows), *_axes(tables))
+        spark, first_run, lambda: observations.screen_sheets(materialize(late_rows), Axes.read(tables))
     )
-    late_cells = materialize(late.cells.select(*CELL_KEY, "value", "row_id.*"))
+    late_cells = late.cells.select(*CELL_KEY, "value", "row_id.*")
     with output.publishing() as release:
         release.write_all(
             {
@@ -157,23 +156,21 @@ def upsert_panel_values(
     """Merge the sheets' observations into the stored panel, which starts as the staged one."""
     tables = Tables(spark, data_dir)
     output = output_folder(spark, output_dir, "panel")
-    if output.latest() is None:
-        with output.publishing() as first:
-            target = staged.with_text_keys(staged.latest_rows(tables.staged_panel))
-            first.write("panel_values", target.drop("row_no"))
+
+    def start_from_staging() -> None:
+        if output.latest() is None:
+            with output.publishing() as first:
+                target = staged.with_text_keys(staged.latest_rows(tables.staged_panel))
+                first.write("panel_values", target.drop("row_no"))
+
+    screening, _ = run_together(spark, lambda: _screen(tables), start_from_staging)
     with output.publishing() as release:
-        source = _write_observations(release, tables)
-        merged = merge_values(output.read("panel_values"), source, CELL_KEY)
-        merged = release.write("panel_values", merged)
+        merged = merge_values(output.read("panel_values"), screening.observations, CELL_KEY)
+        merged = release.write_all({"panel_values": merged, **screening.quarantine})["panel_values"]
         summary = release.write("merge_summary", merged.groupBy("outcome").count())
     logger.info("cells by outcome: %s", dict(summary.collect()))
     return merged
 
 
-def _axes(tables: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return tables.master_area, tables.master_indicator, tables.master_year
-
-
-def _write_observations(release: Release, tables: Tables) -> DataFrame:
-    screening = observations.screen_sheets(finished_rows(tables.source_rows), *_axes(tables))
-    return screening.write(release)
+def _screen(tables: Tables) -> observations.Screening:
+    return observations.screen_sheets(finished_rows(tables.source_rows), Axes.read(tables))

@@ -21,8 +21,8 @@ def export_threshold_report(
 ) -> DataFrame:
     """Export the indicator master as CSV, with the thresholds computed from the staged panel."""
     tables = Tables(spark, data_dir)
-    scorable = staged.scorable_rows(tables.staged_panel)
-    report = materialize(scoring.threshold_report(tables.master_indicator, scorable))
+    thresholds = scoring.computed_thresholds(staged.scorable_rows(tables.staged_panel))
+    report = materialize(scoring.threshold_report(tables.master_indicator, thresholds))
     with output_folder(spark, output_dir, "thresholds").publishing() as release:
         release.write_csv("threshold_report", report.orderBy("row_no"))
     return report

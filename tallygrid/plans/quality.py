@@ -8,6 +8,7 @@ from tallygrid.sources.tables import Tables
 from tallygrid.warehouse import cells, checks, deliveries, facts, inbox
 from tallygrid.warehouse.cells import finished_rows
 from tallygrid.warehouse.dimensions import read_dimensions
+from tallygrid.warehouse.masters import Axes
 from tallygrid.warehouse.staged import area_cells
 
 
@@ -19,8 +20,7 @@ def audit_source_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the areas, indicators and years that the sheets use and the masters lack."""
     tables = Tables(spark, data_dir)
-    rows = finished_rows(tables.source_rows)
-    return checks.unknown_keys(rows, tables.master_area, tables.master_indicator, tables.master_year)
+    return checks.unknown_keys(finished_rows(tables.source_rows), Axes.read(tables))
 
 
 def check_income_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,8 +31,7 @@ def check_income_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_grid_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the master entries that would make a key of the grid repeated or null."""
-    tables = Tables(spark, data_dir)
-    return checks.grid_key_problems(tables.master_area, tables.master_indicator, tables.master_year)
+    return checks.grid_key_problems(Axes.read(Tables(spark, data_dir)))
 
 
 def check_repeated_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,5 +91,5 @@ def link_area_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_misread_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose the intended number of rejected and ambiguous cells, with the evidence for it."""
     tables = Tables(spark, data_dir)
-    raw = cells.cells_with_units(finished_rows(tables.source_rows), tables.master_indicator)
-    return number_repair.proposed_repairs(cells.parse_cells(raw))
+    rows = cells.with_units(finished_rows(tables.source_rows), tables.master_indicator)
+    return number_repair.proposed_repairs(cells.parsed_cells(rows))

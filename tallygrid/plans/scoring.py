@@ -14,7 +14,7 @@ from tallygrid.warehouse.staged import area_cells, scorable_rows
 def score_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every row its rank and position in its indicator, and the indicator's thresholds."""
     panel = Tables(spark, data_dir).staged_panel
-    return scoring.scored_panel(panel.select("row_no", *CELL_KEY, "value"))
+    return scoring.PanelScores(panel.select("row_no", *CELL_KEY, "value")).rows(with_thresholds=True)
 
 
 def rescore_after_new_year(

@@ -8,6 +8,7 @@ from tallygrid.streaming.areas import AreaUpkeep
 from tallygrid.streaming.backfill import backfill
 from tallygrid.streaming.panel import CellGrading, ThresholdUpkeep
 from tallygrid.streaming.sheets import DailyIntake, InboxIntake, ObservationUpkeep, VersionArchive
+from tallygrid.warehouse.masters import Axes
 
 
 def stream_inbox_files(
@@ -23,8 +24,7 @@ def stream_clean_observations(
 ) -> DataFrame:
     """Keep the validated observations current while sheet rows and their corrections arrive."""
     tables = Tables(spark, data_dir)
-    output = output_folder(spark, output_dir, "observations")
-    job = ObservationUpkeep(output, tables.master_area, tables.master_indicator, tables.master_year)
+    job = ObservationUpkeep(output_folder(spark, output_dir, "observations"), Axes.read(tables))
     return backfill(job, tables.source_rows)
 
 

@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallygrid.operators.sizing import unshuffled_if_tiny
 from tallygrid.session import run_together
 from tallygrid.sources import schemas
 from tallygrid.sources.filesystem import StoragePath
@@ -23,7 +24,8 @@ class Tables:
 
     def read(self, layout: Layout) -> DataFrame:
         if self._parquet(layout).exists():
-            return self.spark.read.schema(layout.schema).parquet(str(self._parquet(layout)))
+            table = self.spark.read.schema(layout.schema).parquet(str(self._parquet(layout)))
+            return unshuffled_if_tiny(table)
         if self._sheets(layout).exists():
             return read_sheets(self.spark, str(self._sheets(layout)), layout)
         raise LayoutError(f"{self.folder} has neither {layout.name}.parquet nor {layout.name}.csv")

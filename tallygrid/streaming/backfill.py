@@ -35,7 +35,7 @@ def backfill(job: StreamJob, history: DataFrame, deliveries: int = DELIVERIES) -
     if backlog.latest() is None:
         delivery = F.pmod(F.xxhash64(*history.columns), F.lit(deliveries))
         with backlog.publishing() as release:
-            dealt = spread_small_input(history).withColumn("delivery", delivery)
+            dealt = spread_small_input(history, history.columns[0]).withColumn("delivery", delivery)
             dealt.write.partitionBy("delivery").parquet(str(release.folder))
             if not _deliveries(release.folder.list_names()):
                 release.write("delivery=0", history)

@@ -13,7 +13,6 @@ from tallygrid.sources.releases import Release, ReleaseFolder
 from tallygrid.sources.scratch import materialize
 from tallygrid.streaming.job import StreamJob
 from tallygrid.streaming.tables import MergedTable, read_appended
-from tallygrid.warehouse.masters import distinct_keys
 from tallygrid.warehouse.scoring import INDICATOR, with_supplied_grades
 from tallygrid.warehouse.staged import latest_rows, staged_values
 
@@ -29,8 +28,7 @@ class CellGrading(StreamJob):
         is_keyed = all_present(*CELL_KEY)
         keyed, keyless = batch.where(is_keyed), batch.where(~is_keyed)
         graded = with_supplied_grades(staged_values(keyed), self.master_indicator)
-        listed = distinct_keys(self.master_indicator, "indicator_code")
-        unlisted = lookup(keyed, listed, INDICATOR, "anti")
+        unlisted = lookup(keyed, self.master_indicator, INDICATOR, "anti")
         quarantined = keyless.withColumn("reason", F.lit("null_key")).unionByName(
             unlisted.withColumn("reason", F.lit("unknown_indicator"))
         )
@@ -64,7 +62,7 @@ class ThresholdUpkeep(StreamJob):
     def write_batch(self, batch: DataFrame, release: Release) -> None:
         arrived = materialize(latest_rows(batch))
         stored = self.cells.unmerged() if release.number > 1 else arrived.limit(0)
-        previous = keep_last(lookup(stored, arrived.select(*CELL_KEY), CELL_KEY, "semi"), CELL_KEY)
+        previous = keep_last(lookup(stored, arrived, CELL_KEY, "semi"), CELL_KEY)
         replaced = previous.selectExpr(*CELL_KEY, "value AS old_value", "row_no AS old_row_no")
         count_changes = (
             arrived.join(replaced, list(CELL_KEY), "left")

@@ -15,8 +15,8 @@ from tallygrid.streaming.job import StreamJob
 from tallygrid.streaming.tables import MergedTable, read_appended
 from tallygrid.warehouse.cells import filled_cell_count, finished_rows
 from tallygrid.warehouse.inbox import SHEET_HEADERS, finished_files
-from tallygrid.warehouse.masters import distinct_keys
-from tallygrid.warehouse.observations import parse_accepted_rows, resolve_keys
+from tallygrid.warehouse.masters import Axes, distinct_keys
+from tallygrid.warehouse.observations import Screening, resolve_keys
 
 
 class InboxIntake(StreamJob):
@@ -26,8 +26,8 @@ class InboxIntake(StreamJob):
         files = finished_files(batch)
         if release.number > 1:
             # The ledger is scanned for this batch's ids, but not shuffled.
-            seen = lookup(self.result(), files.select("file_id"), ["file_id"], "semi")
-            files = lookup(files, seen.select("file_id"), ["file_id"], "anti")
+            seen = lookup(self.result(), files, ["file_id"], "semi")
+            files = lookup(files, seen, ["file_id"], "anti")
         files = materialize(files)
 
         counts = (
@@ -59,17 +59,9 @@ class ObservationUpkeep(StreamJob):
     withdraw a value, and keeps an older row that arrives after it from bringing the value back.
     """
 
-    def __init__(
-        self,
-        output: ReleaseFolder,
-        master_area: DataFrame,
-        master_indicator: DataFrame,
-        master_year: DataFrame,
-    ) -> None:
+    def __init__(self, output: ReleaseFolder, axes: Axes) -> None:
         super().__init__(output)
-        self.master_area = master_area
-        self.master_indicator = master_indicator
-        self.master_year = master_year
+        self.axes = axes
         self.cells = MergedTable(
             output, "observations", lambda rows: keep_last(rows, CELL_KEY, "row_id")
         )
@@ -78,8 +70,8 @@ class ObservationUpkeep(StreamJob):
         return finished_rows(stream)
 
     def write_batch(self, batch: DataFrame, release: Release) -> None:
-        resolved = materialize(resolve_keys(batch, self.master_area, self.master_indicator))
-        screening = parse_accepted_rows(resolved, self.master_year)
+        resolved = resolve_keys(batch, self.axes.area, self.axes.indicator)
+        screening = Screening.of(resolved, self.axes.year)
         run_together(
             release.spark,
             lambda: self.cells.merge(release, screening.cells),

@@ -1,7 +1,7 @@
 """From wide sheet rows to parsed cells."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,33 +42,52 @@ def sorted_raw_cells(rows: DataFrame, years: Sequence[int] = SHEET_YEARS) -> Dat
     wide = rows.selectExpr(
         "row_id", "province AS area_name", "indicator_id AS indicator_code", *year_columns(years)
     )
-    cells = years_to_rows(spread_small_input(wide), years).select(
+    cells = years_to_rows(spread_small_input(wide, "row_id"), years).select(
         "row_id", "year", "area_name", "indicator_code", "raw_cell"
     )
     order = [F.asc_nulls_last("area_name"), F.asc_nulls_last("indicator_code"), "year", "row_id"]
     return number_rows(cells, order, "sort_position")
 
 
-def cells_with_units(
-    rows: DataFrame, master_indicator: DataFrame, years: Sequence[int] = SHEET_YEARS
-) -> DataFrame:
-    """One row per cell of a known indicator, with `year`, `raw_cell` and `unit`."""
-    units = indicator_units(master_indicator)
-    wide = spread_small_input(rows.drop("remarks"))
-    return years_to_rows(lookup(wide, units, ["indicator_id"], "inner"), years)
-
-
-def parse_cells(cells: DataFrame, units: UnitRules = UNIT_RULES, prefix: str = "") -> DataFrame:
-    """Add `status` and `value`, read from `raw_cell` by `unit` and `numeric_cells`."""
-    cell, unit, number = F.col("raw_cell"), F.col("unit"), F.col("_number")
-    is_stored_number = F.col("numeric_cells")
-    text = numbers.standard_notation(cell, unit, is_stored_number, units)
-    is_truncated = numbers.follows_rule(unit, NumberRule.WHOLE_NUMBER, units) & is_stored_number
-    return cells.withColumn("_number", numbers.decimal_number(text)).select(
-        *cells.columns,
-        numbers.cell_status(cell, unit, number, units).alias(f"{prefix}status"),
-        F.when(is_truncated, number - number % 1).otherwise(number).alias(f"{prefix}value"),
+def with_units(rows: DataFrame, master_indicator: DataFrame) -> DataFrame:
+    """The rows of known indicators, with their `unit`."""
+    spread = spread_small_input(rows, "row_id")
+    return lookup(spread, indicator_units(master_indicator), ["indicator_id"], "inner")
+
+
+def with_numbers(rows: DataFrame, rules: SheetRules, name: str = "numbers") -> DataFrame:
+    """Add an array with each year cell's finite number or null, by `unit` and `numeric_cells`.
+
+    Cells are parsed while the row is still wide, so that later filters on single cells cannot be
+    pushed into the parsing and repeat it.
+    """
+    cells, unit, is_stored = year_columns(rules.years), F.col("unit"), F.col("numeric_cells")
+    is_whole = numbers.follows_rule(unit, NumberRule.WHOLE_NUMBER, rules.units)
+    ruled = rows.select(
+        "*",
+        numbers.separator_treatment(unit, is_stored, rules.units).alias("_separators"),
+        (is_whole & is_stored).alias("_truncate"),
     )
+    texts = ruled.withColumns(
+        {f"_{cell}": numbers.standard_notation(F.col(cell), ruled["_separators"]) for cell in cells}
+    )
+    read = texts.withColumns({f"_{cell}": numbers.decimal_number(texts[f"_{cell}"]) for cell in cells})
+    values = [
+        numbers.finite_or_null(F.expr(f"IF(_truncate, _{cell} - _{cell} % 1, _{cell})"))
+        for cell in cells
+    ]
+    return read.select(*rows.columns, F.array(*values).alias(name))
+
+
+def parsed_cells(rows: DataFrame, rules: SheetRules = STANDARD_RULES) -> DataFrame:
+    """One row per cell of rows that have a `unit`, with `year`, `raw_cell`, `value` and `status`."""
+    return unfold_numbers(with_numbers(rows, rules), rules)
+
+
+def unfold_numbers(rows: DataFrame, rules: SheetRules) -> DataFrame:
+    """`parsed_cells` of rows that already have their `numbers`."""
+    cells = years_to_rows(rows, rules.years, {"numbers": "value"})
+    return cells.withColumn("status", _status("value", rules))
 
 
 def rejected_cells(parsed: DataFrame) -> DataFrame:
@@ -85,9 +104,18 @@ def rejected_cells(parsed: DataFrame) -> DataFrame:
     )
 
 
-def reparsed_cells(cells: DataFrame, old_units: UnitRules, new_units: UnitRules) -> DataFrame:
-    """The cells that two maps from units to rules read differently, with both readings."""
-    affected = [unit for unit in {**old_units, **new_units} if old_units.get(unit) != new_units.get(unit)]
-    candidates = cells.where(F.col("unit").isin(affected))
-    both = parse_cells(parse_cells(candidates, old_units, "old_"), new_units, "new_")
-    return both.where("old_status != new_status OR NOT old_value <=> new_value")
+def reparsed_cells(rows: DataFrame, old: SheetRules, new_units: UnitRules) -> DataFrame:
+    """The cells that another map from units to rules reads differently, with both readings."""
+    new = replace(old, units=new_units)
+    affected = [name for name in {*old.units, *new.units} if old.units.get(name) != new.units.get(name)]
+    candidates = rows.where(F.col("unit").isin(sorted(affected)))
+    both = with_numbers(with_numbers(candidates, old, "old_numbers"), new, "new_numbers")
+    return (
+        years_to_rows(both, old.years, {"old_numbers": "old_value", "new_numbers": "new_value"})
+        .withColumns({"old_status": _status("old_value", old), "new_status": _status("new_value", new)})
+        .where("old_status != new_status OR NOT old_value <=> new_value")
+    )
+
+
+def _status(value: str, rules: SheetRules) -> Column:
+    return numbers.cell_status(F.col("raw_cell"), F.col("unit"), F.col(value), rules.units)

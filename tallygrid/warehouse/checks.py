@@ -15,17 +15,11 @@ from tallygrid.warehouse.dimensions import (
     per_dimension,
     unknown_income_rows,
 )
-from tallygrid.warehouse.masters import distinct_keys, listed_years
+from tallygrid.warehouse.masters import Axes
 from tallygrid.warehouse.staged import with_text_keys
 
 
-def unknown_keys(
-    rows: DataFrame,
-    master_area: DataFrame,
-    master_indicator: DataFrame,
-    master_year: DataFrame,
-    years: Sequence[int] = SHEET_YEARS,
-) -> DataFrame:
+def unknown_keys(rows: DataFrame, axes: Axes, years: Sequence[int] = SHEET_YEARS) -> DataFrame:
     """The areas, indicators and years that sheet rows use and the masters lack; null always does."""
 
     def unlisted(domain: str, usage: DataFrame, listed: DataFrame) -> DataFrame:
@@ -41,11 +35,9 @@ def unknown_keys(
     headers = F.explode(F.lit([str(year) for year in years]))
     year_usage = usage().where("row_count > 0").withColumn("offending_key", headers)
     return _stack(
-        unlisted("area", usage("province"), distinct_keys(master_area, "area_name")),
-        unlisted(
-            "indicator", usage("indicator_id"), distinct_keys(master_indicator, "indicator_code")
-        ),
-        unlisted("year", year_usage, listed_years(master_year)),
+        unlisted("area", usage("province"), axes.area.select("area_name")),
+        unlisted("indicator", usage("indicator_id"), axes.indicator.select("indicator_code")),
+        unlisted("year", year_usage, axes.year.selectExpr("string(year)")),
     )
 
 
@@ -58,9 +50,7 @@ def unknown_income_names(master_income: DataFrame, master_area: DataFrame) -> Da
     )
 
 
-def grid_key_problems(
-    master_area: DataFrame, master_indicator: DataFrame, master_year: DataFrame
-) -> DataFrame:
+def grid_key_problems(axes: Axes) -> DataFrame:
     """The master entries that would make a grid key repeated or null.
 
     A grid's keys are unique exactly when each axis's are, so the grid itself is never built.
@@ -75,14 +65,14 @@ def grid_key_problems(
         return counts.select(F.lit("null_key"), F.lit(name), "count")
 
     is_named = "id IS NOT NULL AND area_name IS NOT NULL"
-    names = master_area.where(is_named).select("area_name", "id")
-    units = master_indicator.where("indicator_code IS NOT NULL").select("indicator_code", "unit")
+    names = axes.area.where(is_named).select("area_name", "id")
+    units = axes.indicator.where("indicator_code IS NOT NULL").select("indicator_code", "unit")
     problems = [
         several("name_with_several_ids", names, "area_name"),
         several("code_with_several_units", units, "indicator_code"),
-        null_keys("master_area", master_area.where(f"NOT ({is_named})")),
-        null_keys("master_indicator", master_indicator.where("indicator_code IS NULL")),
-        null_keys("master_year", master_year.where("year IS NULL")),
+        null_keys("master_area", axes.area.where(f"NOT ({is_named})")),
+        null_keys("master_indicator", axes.indicator.where("indicator_code IS NULL")),
+        null_keys("master_year", axes.year.where("year IS NULL")),
     ]
     return reduce(DataFrame.union, problems).toDF("problem", "member_key", "occurrences")
 

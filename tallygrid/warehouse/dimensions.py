@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +11,11 @@ from tallygrid.conventions import EMPTY_ATTRIBUTE
 from tallygrid.operators import upsert
 from tallygrid.operators.dedupe import keep_first
 from tallygrid.operators.joins import left_join_many, lookup
+from tallygrid.session import run_together
 from tallygrid.sources.releases import Release, ReleaseFolder
 from tallygrid.sources.schemas import DIM_AREA, DIM_INDICATOR, DIM_YEAR, INDICATOR_ATTRIBUTES
 from tallygrid.sources.tables import Tables
-from tallygrid.warehouse.masters import Masters, current_rows, distinct_keys
+from tallygrid.warehouse.masters import Masters, current_rows
 from tallygrid.warehouse.staged import with_text_keys
 
 # Each dimension's business key and stored layout.
@@ -117,6 +118,15 @@ def dimension_updates(stored: Dimensions, masters: Masters) -> list[DimensionUpd
     ]
 
 
+def write_dimensions(
+    release: Release, stored: Dimensions, masters: Masters, renamed: Mapping[str, str]
+) -> Dimensions:
+    """Write the three refreshed dimensions side by side, and return them as stored."""
+    updates = dimension_updates(stored, masters)
+    written = run_together(release.spark, *(partial(u.write, release, renamed) for u in updates))
+    return {update.name: table for update, table in zip(updates, written)}
+
+
 def area_members(master_area: DataFrame, master_income: DataFrame) -> DataFrame:
     """Each area's last master row, with the last income level listed for its name."""
     areas = current_rows(master_area.withColumnsRenamed(_AREA_NAMES), "area_code")
@@ -126,7 +136,7 @@ def area_members(master_area: DataFrame, master_income: DataFrame) -> DataFrame:
 
 def unknown_income_rows(master_income: DataFrame, master_area: DataFrame) -> DataFrame:
     """The income rows whose name is null or is borne by no row of the area master."""
-    names = distinct_keys(master_area, "area_name", "provinsi")
+    names = master_area.selectExpr("area_name AS provinsi")
     return lookup(master_income, names, ["provinsi"], "anti").select(*master_income.columns)
 
 

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from tallygrid.conventions import CELL_KEY
 from tallygrid.operators.joins import lookup
 from tallygrid.operators.numbering import sort_for_files
-from tallygrid.session import run_together
+from tallygrid.operators.sizing import unshuffled_if_tiny
 from tallygrid.sources.releases import Release
 from tallygrid.warehouse import scoring
 from tallygrid.warehouse.dimensions import DIMENSION_KEYS, Dimensions
 from tallygrid.warehouse.masters import Masters
+from tallygrid.warehouse.observations import Screening
 from tallygrid.warehouse.panel import dense_panel
 from tallygrid.warehouse.staged import is_scorable, staged_values
 
@@ -28,7 +29,8 @@ def with_surrogate_keys(rows: DataFrame, dimensions: Dimensions, how: str = "inn
     """
     for name, key in DIMENSION_KEYS.items():
         as_in_rows = F.col(key).cast(rows.schema[key].dataType).alias(key)
-        ids = dimensions[name].groupBy(as_in_rows).agg(F.expr(f"min(id) AS dim_{name}_id"))
+        members = unshuffled_if_tiny(dimensions[name].select("id", as_in_rows))
+        ids = members.groupBy(key).agg(F.expr(f"min(id) AS dim_{name}_id"))
         rows = lookup(rows, ids, [key], how)
     return rows
 
@@ -51,7 +53,7 @@ class Fact(ABC):
     renamed_columns: Mapping[str, str] = MappingProxyType({})
 
     @abstractmethod
-    def measure(self, release: Release, observations: DataFrame, masters: Masters) -> DataFrame:
+    def measure(self, release: Release, screening: Screening, masters: Masters) -> DataFrame:
         """The fact's rows under their business keys. By-products are written to `release`."""
 
     @abstractmethod
@@ -62,8 +64,8 @@ class Fact(ABC):
 class GradedFact(Fact):
     """Every grid cell, graded by the master's thresholds and stored in order of value."""
 
-    def measure(self, release: Release, observations: DataFrame, masters: Masters) -> DataFrame:
-        panel = dense_panel(observations, masters.area, masters.indicator, masters.year)
+    def measure(self, release: Release, screening: Screening, masters: Masters) -> DataFrame:
+        panel = dense_panel(screening.series, masters)
         return scoring.with_supplied_grades(release.write("panel", panel), masters.indicator)
 
     def arrange(self, keyed: DataFrame) -> DataFrame:
@@ -76,10 +78,10 @@ class GradedFact(Fact):
 class QuantileGradedFact(Fact):
     """Every grid cell, graded by thresholds computed from the observations themselves."""
 
-    def measure(self, release: Release, observations: DataFrame, masters: Masters) -> DataFrame:
-        computed = scoring.computed_thresholds(observations.where(is_scorable()))
+    def measure(self, release: Release, screening: Screening, masters: Masters) -> DataFrame:
+        computed = scoring.computed_thresholds(screening.observations.where(is_scorable()))
         floors = release.write("thresholds", computed).select("indicator_code", "floors")
-        panel = dense_panel(observations, masters.area, masters.indicator, masters.year)
+        panel = dense_panel(screening.series, masters)
         return lookup(panel, floors, ["indicator_code"]).withColumn(
             "grade", scoring.computed_grade()
         )
@@ -95,15 +97,11 @@ class PercentileFact(Fact):
         {"area_type_id": "indicator_area_id", "area_type_name": "indicator_area_name"}
     )
 
-    def measure(self, release: Release, observations: DataFrame, masters: Masters) -> DataFrame:
-        def export_thresholds() -> None:
-            report = scoring.threshold_report(masters.indicator, observations.where(is_scorable()))
-            release.write_csv("threshold_report", report)
-
-        positioned, _ = run_together(
-            release.spark, lambda: scoring.position_panel(observations), export_thresholds
-        )
-        return positioned
+    def measure(self, release: Release, screening: Screening, masters: Masters) -> DataFrame:
+        scores = scoring.PanelScores(screening.observations.drop("row_id"))
+        report = scoring.threshold_report(masters.indicator, scores.thresholds())
+        release.write_csv("threshold_report", report)
+        return scores.rows()
 
     def arrange(self, keyed: DataFrame) -> DataFrame:
         return keyed.selectExpr(*SURROGATE_KEYS, "value", "q_position AS grade_index")

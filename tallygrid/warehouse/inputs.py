@@ -69,17 +69,16 @@ class LoadInputs:
         resolves the first and quarantines the second.
         """
         masters, years = self.masters, self.rules.years
-        axes = (masters.area, masters.indicator, masters.year)
         results = {
-            "domains": checks.unknown_keys(self.rows, *axes, years),
+            "domains": checks.unknown_keys(self.rows, masters, years),
             "income_provinces": checks.unknown_income_names(masters.income, masters.area),
-            "grid_keys": checks.grid_key_problems(*axes),
+            "grid_keys": checks.grid_key_problems(masters),
             "stored_dimensions": checks.unsound_stored_keys(self.stored),
         }
         if strict:
-            raw = cells.cells_with_units(self.rows, masters.indicator, years)
+            parsed = cells.parsed_cells(cells.with_units(self.rows, masters.indicator), self.rules)
             results["repeated_observations"] = checks.repeated_deliveries(self.rows, years)
-            results["values"] = cells.rejected_cells(cells.parse_cells(raw, self.rules.units))
+            results["values"] = cells.rejected_cells(parsed)
 
         findings = materialize(checks.findings(results))
         counts = findings.selectExpr(*(f"count_if(check_name = '{name}')" for name in results))

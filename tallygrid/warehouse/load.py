@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from tallygrid.sources.schemas import STAGED_PANEL
 from tallygrid.sources.scratch import scratch_scope
 from tallygrid.sources.tables import Tables
 from tallygrid.warehouse.cells import STANDARD_RULES, SheetRules
-from tallygrid.warehouse.dimensions import DIMENSION_LAYOUTS, DimensionUpdate, dimension_updates
+from tallygrid.warehouse.dimensions import DIMENSION_LAYOUTS, Dimensions, write_dimensions
 from tallygrid.warehouse.facts import GRADED, Fact, with_surrogate_keys
 from tallygrid.warehouse.inputs import LoadInputs, Validation, stored_dimensions
 from tallygrid.warehouse.masters import Masters
@@ -71,20 +71,26 @@ def run_load(
     """
     target = ReleaseFolder(spark, warehouse)
     inputs = LoadInputs.read(sources, masters, target, initial_dimensions, rules)
-    validation = inputs.validate(strict)
-    if strict and not validation.passed:
-        logger.warning("load into %s refused: %s", warehouse, validation.violations)
-        return LoadResult(inputs, validation, None)
-
-    with scratch_scope(spark), target.publishing() as release:
-
-        def measure() -> DataFrame:
-            axes = (inputs.masters.area, inputs.masters.indicator, inputs.masters.year)
-            observations = screen_sheets(inputs.rows, *axes, rules).write(release)
-            return fact.measure(release, observations, inputs.masters)
-
-        release.write("findings", validation.findings)
-        _write_star(release, dimension_updates(inputs.stored, inputs.masters), measure, fact)
+    if strict:
+        validation = inputs.validate(strict=True)
+        if not validation.passed:
+            logger.warning("load into %s refused: %s", warehouse, validation.violations)
+            return LoadResult(inputs, validation, None)
+
+    with scratch_scope(spark):
+        screen = partial(screen_sheets, inputs.rows, inputs.masters, rules)
+        if strict:
+            screening = screen()
+        else:
+            screening, validation = run_together(spark, screen, inputs.validate)
+        with target.publishing() as release:
+            measure = partial(fact.measure, release, screening, inputs.masters)
+            set_aside, _ = run_together(
+                spark,
+                lambda: release.write_all({"findings": validation.findings, **screening.quarantine}),
+                lambda: _write_star(release, inputs.stored, inputs.masters, measure, fact),
+            )
+    validation = replace(validation, findings=set_aside["findings"])
     logger.info("published %s", release.folder)
     return LoadResult(inputs, validation, release)
 
@@ -110,7 +116,7 @@ def run_staged_load(
         return with_supplied_grades(staged_values(tables.staged_panel), master_tables.indicator)
 
     with scratch_scope(spark), target.publishing() as release:
-        fact = _write_star(release, dimension_updates(stored, master_tables), measure, GRADED)
+        fact = _write_star(release, stored, master_tables, measure, GRADED)
         counts = release.write("fact_counts", fact_counts(fact))
     logger.info("published %s: %s", release.folder, counts.first().asDict())
     return release
@@ -126,10 +132,13 @@ def fact_counts(fact: DataFrame) -> DataFrame:
 
 
 def _write_star(
-    release: Release, updates: list[DimensionUpdate], measure: Callable[[], DataFrame], fact: Fact
+    release: Release,
+    stored: Dimensions,
+    masters: Masters,
+    measure: Callable[[], DataFrame],
+    fact: Fact,
 ) -> DataFrame:
     """Write the dimensions while the rows are measured, and then the fact with the stored ids."""
-    writes = [partial(update.write, release, fact.renamed_columns) for update in updates]
-    measured, *written = run_together(release.spark, measure, *writes)
-    dimensions = {update.name: table for update, table in zip(updates, written)}
+    refresh = partial(write_dimensions, release, stored, masters, fact.renamed_columns)
+    measured, dimensions = run_together(release.spark, measure, refresh)
     return release.write("fact", fact.arrange(with_surrogate_keys(measured, dimensions)))

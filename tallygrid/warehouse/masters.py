@@ -13,17 +13,28 @@ from tallygrid.sources.tables import Tables
 
 
 @dataclass(frozen=True)
-class Masters:
-    """The four masters as they were entered, with all their repeats and blanks."""
+class Axes:
+    """The three masters that span the panel, as they were entered, with repeats and blanks."""
 
     area: DataFrame
-    income: DataFrame
     indicator: DataFrame
     year: DataFrame
 
+    @classmethod
+    def read(cls, tables: Tables) -> "Axes":
+        return cls(tables.master_area, tables.master_indicator, tables.master_year)
+
+
+@dataclass(frozen=True)
+class Masters(Axes):
+    """All four masters."""
+
+    income: DataFrame
+
     @classmethod
     def read(cls, tables: Tables) -> "Masters":
-        layouts = (MASTER_AREA, MASTER_INCOME, MASTER_INDICATOR, MASTER_YEAR)
+        """Also checks their columns, since a lost one would blank a dimension's attribute."""
+        layouts = (MASTER_AREA, MASTER_INDICATOR, MASTER_YEAR, MASTER_INCOME)
         tables.require_columns(*layouts)
         return cls(*(tables.read(layout) for layout in layouts))
 

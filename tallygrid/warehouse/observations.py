@@ -2,39 +2,58 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.conventions import CELL_KEY
 from tallygrid.functions.keys import padded_code
 from tallygrid.operators.joins import lookup
-from tallygrid.operators.reshape import years_to_rows
 from tallygrid.operators.sizing import spread_small_input
 from tallygrid.sources.releases import Release
 from tallygrid.sources.scratch import materialize
-from tallygrid.warehouse.cells import STANDARD_RULES, SheetRules, parse_cells, rejected_cells
-from tallygrid.warehouse.masters import area_ids_by_name, indicator_units, listed_years
+from tallygrid.warehouse.cells import (
+    STANDARD_RULES,
+    SheetRules,
+    rejected_cells,
+    unfold_numbers,
+    with_numbers,
+)
+from tallygrid.warehouse.masters import Axes, area_ids_by_name, indicator_units
 
 _SERIES = ["area_id", "indicator_id"]
 
 
 @dataclass(frozen=True)
 class Screening:
-    """Sheet rows with the `reason` for setting each aside, and the parsed cells of the others."""
+    """Sheet rows, each with its parsed `numbers` and any `reason` for setting it aside.
+
+    The rows are materialized, so all views below are plain scans.
+    """
 
     rows: DataFrame
-    parsed: DataFrame
+    master_year: DataFrame
+    rules: SheetRules
+
+    @classmethod
+    def of(
+        cls, judged: DataFrame, master_year: DataFrame, rules: SheetRules = STANDARD_RULES
+    ) -> "Screening":
+        """Parse rows that have their `area_id`, `unit` and `reason`."""
+        return cls(materialize(with_numbers(judged, rules)), master_year, rules)
+
+    @property
+    def series(self) -> DataFrame:
+        """(`area_code`, `indicator_code`, `value_by_year`) of each accepted row."""
+        years = F.lit([str(year) for year in self.rules.years])
+        values = F.map_from_arrays(years, "numbers").alias("value_by_year")
+        return accepted_rows(self.rows).select(*_warehouse_keys(), values)
 
     @property
     def cells(self) -> DataFrame:
-        """Every cell of the accepted rows under its warehouse key; `value` may be null."""
-        return self.parsed.select(
-            padded_code("area_id").alias("area_code"),
-            F.expr("indicator_id AS indicator_code"),
-            "year",
-            "value",
-            "row_id",
-        )
+        """The accepted rows' cells in the master's years; `value` may be null."""
+        years = self.master_year.selectExpr("string(year) AS year")
+        listed = lookup(unfold_numbers(accepted_rows(self.rows), self.rules), years, ["year"], "semi")
+        return listed.select(*_warehouse_keys(), "year", "value", "row_id")
 
     @property
     def observations(self) -> DataFrame:
@@ -44,8 +63,8 @@ class Screening:
     def quarantine(self) -> dict[str, DataFrame]:
         """What the offices have to correct, by table name."""
         return {
-            "quarantined_rows": quarantined_rows(self.rows),
-            "quarantined_cells": rejected_cells(self.parsed),
+            "quarantined_rows": quarantined_rows(self.rows).drop("numbers"),
+            "quarantined_cells": rejected_cells(unfold_numbers(accepted_rows(self.rows), self.rules)),
         }
 
     def write(self, release: Release) -> DataFrame:
@@ -54,16 +73,9 @@ class Screening:
         return release.write_all(tables)["observations"]
 
 
-def screen_sheets(
-    rows: DataFrame,
-    master_area: DataFrame,
-    master_indicator: DataFrame,
-    master_year: DataFrame,
-    rules: SheetRules = STANDARD_RULES,
-) -> Screening:
-    """Decide once which rows count, and parse their cells."""
-    screened = screen_rows(rows, master_area, master_indicator)
-    return parse_accepted_rows(materialize(screened), master_year, rules)
+def screen_sheets(rows: DataFrame, axes: Axes, rules: SheetRules = STANDARD_RULES) -> Screening:
+    """Decide which rows count and parse their cells, once."""
+    return Screening.of(screen_rows(rows, axes.area, axes.indicator), axes.year, rules)
 
 
 def resolve_keys(rows: DataFrame, master_area: DataFrame, master_indicator: DataFrame) -> DataFrame:
@@ -87,9 +99,10 @@ def screen_rows(rows: DataFrame, master_area: DataFrame, master_indicator: DataF
     Per area and indicator the highest `row_id`, which may be of any sortable type, wins whole. Only
     keys are shuffled to find the few contested series; the wide rows then look those up.
     """
-    resolved = resolve_keys(rows, master_area, master_indicator)
+    resolved = resolve_keys(spread_small_input(rows, "row_id"), master_area, master_indicator)
+    names = area_ids_by_name(master_area).where("NOT is_ambiguous")
     contested = (
-        resolved.where("reason IS NULL")
+        lookup(rows.select("row_id", "province", "indicator_id"), names, ["province"], "inner")
         .groupBy(*_SERIES)
         .agg(F.expr("max(row_id) AS last_row_id"), F.expr("count(*) AS deliveries"))
         .where("deliveries > 1")
@@ -105,15 +118,6 @@ def screen_rows(rows: DataFrame, master_area: DataFrame, master_indicator: DataF
     )
 
 
-def parse_accepted_rows(
-    screened: DataFrame, master_year: DataFrame, rules: SheetRules = STANDARD_RULES
-) -> Screening:
-    """Parse the rows that have no `reason`, for the years that the master lists."""
-    accepted = spread_small_input(screened.where("reason IS NULL").drop("remarks"))
-    cells = lookup(years_to_rows(accepted, rules.years), listed_years(master_year), ["year"], "semi")
-    return Screening(screened, parse_cells(cells, rules.units))
-
-
 def accepted_rows(screened: DataFrame) -> DataFrame:
     return screened.where("reason IS NULL").drop("reason", "winning_row_id")
 
@@ -124,13 +128,13 @@ def quarantined_rows(screened: DataFrame) -> DataFrame:
 
 def apply_late_cells(observations: DataFrame, late_cells: DataFrame) -> DataFrame:
     """Let later cells replace observations. One without a value removes the older value."""
-    untouched = lookup(observations, late_cells.select(*CELL_KEY), CELL_KEY, "anti")
+    untouched = lookup(observations, late_cells, CELL_KEY, "anti")
     return untouched.unionByName(late_cells.where("value IS NOT NULL"), allowMissingColumns=True)
 
 
 def changes_by_late_cells(observations: DataFrame, late_cells: DataFrame) -> DataFrame:
     """The cells whose value `apply_late_cells` has `added`, `removed` or `changed`."""
-    replaced = lookup(observations, late_cells.select(*CELL_KEY), CELL_KEY, "semi")
+    replaced = lookup(observations, late_cells, CELL_KEY, "semi")
     before = replaced.selectExpr(*CELL_KEY, "value AS old_value")
     after = late_cells.selectExpr(*CELL_KEY, "value AS new_value")
     differing = before.join(after, list(CELL_KEY), "right").where("NOT old_value <=> new_value")
@@ -140,3 +144,7 @@ def changes_by_late_cells(observations: DataFrame, late_cells: DataFrame) -> Dat
                 WHEN new_value IS NULL THEN 'removed'
                 ELSE 'changed' END AS change_kind""",
     )
+
+
+def _warehouse_keys() -> list[Column]:
+    return [padded_code("area_id").alias("area_code"), F.expr("indicator_id AS indicator_code")]

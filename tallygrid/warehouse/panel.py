@@ -13,81 +13,64 @@ from tallygrid.operators.joins import lookup
 from tallygrid.operators.reshape import year_columns, years_to_rows
 from tallygrid.operators.sizing import spread_small_input
 from tallygrid.session import task_count
-from tallygrid.warehouse.masters import current_rows, listed_years
+from tallygrid.warehouse.masters import Axes, current_rows, listed_years
 
 _AREA = ("area_code", "area_name")
 _INDICATOR = ("indicator_code", "indicator_name", "unit")
 GRID_COLUMNS = (*_AREA, *_INDICATOR, "year")
 
 
-def dense_panel(
-    observations: DataFrame,
-    master_area: DataFrame,
-    master_indicator: DataFrame,
-    master_year: DataFrame,
-) -> DataFrame:
+def dense_panel(series: DataFrame, axes: Axes) -> DataFrame:
     """One row per area, indicator and year of the masters, with the observed `value` or null.
 
-    Observations meet the grid as whole series, and the years are unfolded after the join, so the
-    shuffle carries one row per series instead of one per cell.
+    `series` has a map `value_by_year` per area and indicator. The years are unfolded after the
+    join, so the shuffle carries one row per series instead of one per cell.
     """
-    areas = _area_axis(current_rows(master_area, "id").select("id", "area_name"))
-    indicators = current_rows(master_indicator, "indicator_code").select(*_INDICATOR)
-    series = observations.groupBy(*SERIES_KEY).agg(
-        F.expr("map_from_entries(collect_list(struct(year, value))) AS value_by_year")
-    )
-    reported = repeat_along(areas, indicators).join(series.hint("merge"), list(SERIES_KEY), "left")
-    return repeat_along(reported, listed_years(master_year)).selectExpr(
+    areas = _area_axis(current_rows(axes.area, "id").select("id", "area_name"))
+    indicators = current_rows(axes.indicator, "indicator_code").select(*_INDICATOR)
+    reported = repeat_along(areas, indicators).join(series, list(SERIES_KEY), "left")
+    return repeat_along(reported, listed_years(axes.year)).selectExpr(
         *GRID_COLUMNS, "value_by_year[year] AS value"
     )
 
 
-def key_grid(
-    master_area: DataFrame, master_indicator: DataFrame, master_year: DataFrame
-) -> DataFrame:
+def key_grid(axes: Axes) -> DataFrame:
     """Every combination of the masters' distinct spellings of an area, an indicator and a year."""
-    series = repeat_along(_area_spellings(master_area), _indicator_spellings(master_indicator))
-    return repeat_along(series, listed_years(master_year))
+    series = repeat_along(_area_spellings(axes.area), _indicator_spellings(axes.indicator))
+    return repeat_along(series, listed_years(axes.year))
 
 
-def attribute_grid(
-    master_area: DataFrame, master_indicator: DataFrame, master_year: DataFrame
-) -> DataFrame:
+def attribute_grid(axes: Axes) -> DataFrame:
     """The grid with every attribute of the masters, taken from the first row of each member."""
-    areas = keep_first(master_area.where("id IS NOT NULL"), ["id", "area_name"])
+    areas = keep_first(axes.area.where("id IS NOT NULL"), ["id", "area_name"])
     indicators = keep_first(
-        master_indicator.where("indicator_code IS NOT NULL"), ["indicator_code", "unit"]
+        axes.indicator.where("indicator_code IS NOT NULL"), ["indicator_code", "unit"]
     ).withColumnsRenamed({"area_id": "indicator_area_id", "area_type": "indicator_area_name"})
-    years = keep_first(master_year.where("year IS NOT NULL"), ["year"]).withColumn(
+    years = keep_first(axes.year.where("year IS NOT NULL"), ["year"]).withColumn(
         "year", F.col("year").cast("string")
     )
     series = repeat_along(_area_axis(areas.drop("row_no")), indicators.drop("row_no"))
     return repeat_along(series, years.drop("row_no"))
 
 
-def raw_panel(
-    rows: DataFrame,
-    master_area: DataFrame,
-    master_indicator: DataFrame,
-    master_year: DataFrame,
-    years: Sequence[int] = SHEET_YEARS,
-) -> DataFrame:
+def raw_panel(rows: DataFrame, axes: Axes, years: Sequence[int] = SHEET_YEARS) -> DataFrame:
     """The key grid with the `row_id` and `raw_cell` of every sheet row that falls on each cell.
 
     This is a left join from the grid, but a much-repeated sheet row would overload that join's one
     task for its key. So the sheet rows look up their grid cells, and the gaps are added apart.
     """
-    names = ["area_name", "indicator_code"]
+    areas, indicators = _area_spellings(axes.area), _indicator_spellings(axes.indicator)
     wide = rows.selectExpr(
         "province AS area_name", "indicator_id AS indicator_code", "row_id", *year_columns(years)
     )
-    on_grid = lookup(spread_small_input(wide), _area_spellings(master_area), names[:1], "inner")
-    on_grid = lookup(on_grid, _indicator_spellings(master_indicator), names[1:], "inner")
-    filled = lookup(years_to_rows(on_grid, years), listed_years(master_year), ["year"], "semi")
+    on_grid = lookup(spread_small_input(wide, "row_id"), areas, ["area_name"], "inner")
+    on_grid = lookup(on_grid, indicators, ["indicator_code"], "inner")
+    filled = lookup(years_to_rows(on_grid, years), listed_years(axes.year), ["year"], "semi")
 
-    series = repeat_along(_area_spellings(master_area), _indicator_spellings(master_indicator))
+    names = ["area_name", "indicator_code"]
     delivered = wide.select(*names).distinct().withColumn("is_delivered", F.lit(True))
-    gaps = repeat_along(lookup(series, delivered, names), listed_years(master_year)).where(
+    series = lookup(repeat_along(areas, indicators), delivered, names)
+    gaps = repeat_along(series, listed_years(axes.year)).where(
         F.col("is_delivered").isNull() | ~F.col("year").isin([str(year) for year in years])
     )
     return filled.select(*GRID_COLUMNS, "row_id", "raw_cell").unionByName(

@@ -3,14 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from tallygrid.conventions import THRESHOLD_QUANTILES
 from tallygrid.functions.grades import THRESHOLD_COLUMNS, grade, percentile_position
 from tallygrid.functions.numbers import finite_or_null
 from tallygrid.operators.joins import lookup
-from tallygrid.operators.quantiles import group_quantiles
-from tallygrid.operators.ranking import rank_within
+from tallygrid.operators.quantiles import group_quantiles, split_quantiles
+from tallygrid.operators.ranking import SplitGroups, split_groups
 from tallygrid.warehouse.masters import current_rows
 from tallygrid.warehouse.staged import is_scorable
 
@@ -36,32 +35,34 @@ def computed_grade(floors: str = "floors") -> Column:
 
 def with_positions(scorable: DataFrame, groups: Sequence[str] = INDICATOR) -> DataFrame:
     """Add `group_size`, `value_rank` and `q_position`."""
-    ranked = rank_within(scorable, groups).drop("value_position")
-    return ranked.withColumn("q_position", percentile_position())
+    return _positions(split_groups(scorable, groups))
 
 
-def position_panel(panel: DataFrame) -> DataFrame:
-    """All rows of a panel, the scorable ones with their positions."""
-    return _with_unscorable(with_positions(panel.where(is_scorable())), panel)
+def threshold_report(master_indicator: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Every master row beside its indicator's `computed_grade_a`, `_b` and `_c`."""
+    names = [name.replace("threshold", "computed") for name in THRESHOLD_COLUMNS]
+    computed = thresholds.select(*INDICATOR, *THRESHOLD_COLUMNS).toDF(*INDICATOR, *names)
+    return lookup(master_indicator, computed, INDICATOR).select(*master_indicator.columns, *names)
 
 
-def scored_panel(panel: DataFrame) -> DataFrame:
-    """All rows of a panel, the scorable ones with their positions and computed thresholds."""
-    scorable = panel.where(is_scorable())
-    positioned = with_positions(scorable)
-    thresholds = computed_thresholds(scorable).select(*INDICATOR, *THRESHOLD_COLUMNS)
-    scored = lookup(positioned, thresholds, INDICATOR)
-    return _with_unscorable(scored.select(*positioned.columns, *THRESHOLD_COLUMNS), panel)
+class PanelScores:
+    """A panel's positions and thresholds, which share the work of splitting its indicators."""
 
+    def __init__(self, panel: DataFrame) -> None:
+        self._split = split_groups(panel.where(is_scorable()), INDICATOR)
+        self._unscorable = panel.where(~is_scorable()).withColumn("value", finite_or_null("value"))
 
-def threshold_report(master_indicator: DataFrame, scorable: DataFrame) -> DataFrame:
-    """Every master row beside its indicator's `computed_grade_a`, `_b` and `_c`."""
-    computed = [name.replace("threshold", "computed") for name in THRESHOLD_COLUMNS]
-    thresholds = computed_thresholds(scorable).select(*INDICATOR, *THRESHOLD_COLUMNS)
-    report = lookup(master_indicator, thresholds.toDF(*INDICATOR, *computed), INDICATOR)
-    return report.select(*master_indicator.columns, *computed)
+    def thresholds(self) -> DataFrame:
+        return split_quantiles(self._split, THRESHOLD_QUANTILES)
+
+    def rows(self, with_thresholds: bool = False) -> DataFrame:
+        """All rows of the panel. The scorable ones have a position and, if asked for, thresholds."""
+        scored = _positions(self._split)
+        if with_thresholds:
+            thresholds = self.thresholds().select(*INDICATOR, *THRESHOLD_COLUMNS)
+            scored = lookup(scored, thresholds, INDICATOR).select(*scored.columns, *THRESHOLD_COLUMNS)
+        return scored.unionByName(self._unscorable, allowMissingColumns=True)
 
 
-def _with_unscorable(scored: DataFrame, panel: DataFrame) -> DataFrame:
-    others = panel.where(~is_scorable()).withColumn("value", finite_or_null(F.col("value")))
-    return scored.unionByName(others, allowMissingColumns=True)
+def _positions(split: SplitGroups) -> DataFrame:
+    return split.ranked().drop("value_position").withColumn("q_position", percentile_position())
