@@ -37,19 +37,20 @@ def proposed_repairs(parsed: DataFrame, units: UnitRules = UNIT_RULES) -> DataFr
     doubtful = readings.where(
         "status != 'missing' AND (status != 'ok' OR NOT parsed_value <=> only_reading)"
     )
-    typical = (
-        lookup(readings, doubtful.select("row_id").distinct(), ["row_id"], "semi")
-        .where("only_reading = parsed_value OR status = 'bad_unit' OR notation != 0")
+    settled = (
+        lookup(readings.where("only_reading IS NOT NULL"), doubtful, ["row_id"], "semi")
         .groupBy("row_id")
-        .agg(F.expr("median(abs(only_reading)) AS typical"))
+        .agg(F.expr("collect_list(struct(abs(only_reading) AS size, year)) AS settled"))
     )
     habits = readings.groupBy("sheet_name").agg(F.expr("sum(notation) AS habit"))
 
     def distance(reading: str) -> str:
         return f"abs(ln(abs({reading}) / typical))"
 
-    judged = lookup(lookup(doubtful, typical, ["row_id"]), habits, ["sheet_name"]).selectExpr(
+    judged = lookup(lookup(doubtful, settled, ["row_id"]), habits, ["sheet_name"]).selectExpr(
         "*",
+        "sort_array(filter(settled, other -> other.year != year)) AS others",
+        "get(others, int(size(others) / 2)).size AS typical",
         """CASE WHEN only_reading IS NOT NULL THEN 'notation'
                 WHEN point_reading IS NULL THEN 'none'
                 WHEN typical > 0 THEN 'other_years'

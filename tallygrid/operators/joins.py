@@ -23,8 +23,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     if not fits_broadcast(table):
         table = materialize(table.distinct() if tests_membership else table)
         if not fits_broadcast(table):
-            salted, copied = _salt(rows, table, on, _hot_keys(rows, on), "_salt")
-            return salted.join(copied, [*on, "_salt"], how).drop("_salt")
+            return _shuffled_lookup(rows, table, on, how)
     return rows.join(F.broadcast(table), list(on), how)
 
 
@@ -40,6 +39,14 @@ def left_join_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Data
     return matched.unionByName(unmatched, allowMissingColumns=True)
 
 
+def _shuffled_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    hot_keys = _hot_keys(rows, on)
+    if hot_keys.isEmpty():
+        return rows.join(table.hint("merge"), list(on), how)
+    salted, copied = _salt(rows, table, on, hot_keys, "_left_salt")
+    return salted.join(copied.hint("merge"), [*on, "_left_salt"], how).drop("_left_salt")
+
+
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """The keys with more than one task's share of the rows, and the number of tasks each needs.
 

@@ -34,6 +34,7 @@ def _signatures(texts: DataFrame, side: str, whole_tags: list[int], shortened_ta
     is_whole = position == 0
     variant = F.when(is_whole, text).otherwise(F.overlay(text, F.lit(""), position, 1))
     tags = F.when(is_whole, F.lit(whole_tags)).otherwise(F.array(position, F.lit(shortened_tag)))
+    # Spark sizes this table as it was before unfolding, so the hint keeps it from a broadcast.
     return (
         texts.withColumn("position", F.explode(F.sequence(F.lit(0), F.length(text))))
         .select(f"{side}_id", F.xxhash64(variant).alias("variant"), tags.alias("tags"))

@@ -1,6 +1,6 @@
 """Folder operations on any file system that Spark can reach (HDFS, object stores, local disk)."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class StoragePath:
@@ -46,3 +46,9 @@ class StoragePath:
         context = self.spark.sparkContext
         path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(self._location)
         return path.getFileSystem(context._jsc.hadoopConfiguration()), path
+
+
+def input_files(scan: DataFrame) -> list[str]:
+    """`scan.inputFiles()`, fetched from the JVM in one call instead of one call per file."""
+    joined = scan.sparkSession._jvm.java.lang.String.join("\n", scan._jdf.inputFiles())
+    return joined.split("\n") if joined else []

@@ -6,6 +6,7 @@ tasks, so a single scan reads any mix of layouts.
 
 from collections.abc import Iterable, Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,6 +15,7 @@ from tallygrid.functions.csv_text import csv_fields, csv_header, csv_records
 from tallygrid.functions.keys import whole_number
 from tallygrid.functions.numbers import decimal_number
 from tallygrid.operators.numbering import number_rows
+from tallygrid.sources.filesystem import input_files
 from tallygrid.sources.schemas import Layout, LayoutError
 
 _SHEETS_NAMED_IN_ERROR = 10
@@ -22,13 +24,17 @@ _SHEETS_NAMED_IN_ERROR = 10
 def read_files(spark: SparkSession, path: str, name_suffix: str = "") -> DataFrame:
     """(`sheet_name`, `content`) of one CSV file, or of those that lie directly in a folder.
 
-    Only files whose name, less `.csv`, ends in `name_suffix` are opened.
+    Only files whose name, less `.csv`, ends in `name_suffix` are opened. Spark passes over files of
+    zero bytes; they are added with null content, so that a failed upload does not go unnoticed.
     """
-    files = spark.read.text(path, wholetext=True, pathGlobFilter=f"*{name_suffix}.csv")
-    return files.selectExpr(
-        r"regexp_replace(url_decode(replace(_metadata.file_name, '+', '%2B')), r'\.csv\z', '')"
-        " AS sheet_name",
-        "value AS content",
+    scan = spark.read.format("binaryFile").load(path, pathGlobFilter=f"*{name_suffix}.csv")
+    filled = scan.selectExpr("_metadata.file_name", "string(content) AS content")
+    names = pa.array([uri.rpartition("/")[2] for uri in input_files(scan)], pa.string())
+    empty = spark.createDataFrame(pa.table({"file_name": names})).subtract(filled.drop("content"))
+    return filled.unionByName(empty, allowMissingColumns=True).selectExpr(
+        r"""regexp_replace(url_decode(replace(file_name, '+', '%2B')), r'\.csv\z', '')
+            AS sheet_name""",
+        "content",
     )
 
 
@@ -76,12 +82,12 @@ def read_sheets(spark: SparkSession, path: str, layout: Layout, name_suffix: str
 
 
 def _require_headers(files: DataFrame, layout: Layout, path: str) -> None:
-    if files.isEmpty():
+    inspected = files.select("sheet_name", missing_headers(layout.headers).alias("missing"))
+    worst = inspected.orderBy(F.expr("size(missing) = 0"), "sheet_name").take(_SHEETS_NAMED_IN_ERROR)
+    if not worst:
         raise LayoutError(f"{path} holds no sheet for {layout.name}")
-    lacking = files.select("sheet_name", missing_headers(layout.headers).alias("missing"))
-    refused = lacking.where("size(missing) > 0").orderBy("sheet_name").take(_SHEETS_NAMED_IN_ERROR)
-    if refused:
-        problems = [f"sheet {name} lacks {', '.join(missing)}" for name, missing in refused]
+    problems = [f"sheet {name} lacks {', '.join(missing)}" for name, missing in worst if missing]
+    if problems:
         raise LayoutError(f"{path}: {'; '.join(problems)}")
 
 

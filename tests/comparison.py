@@ -6,6 +6,8 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 
+from tallygrid.plans.sql import job_statements
+
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of a statement over the Parquet files in a folder."""
@@ -16,6 +18,11 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(database.sql(statement))
 
 
+def expected_table(name: str, data_dir: str) -> pa.Table:
+    """The result of the library's SQL file of that name."""
+    return run_sql(job_statements([name])[name], data_dir)
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal columns, types and rows in any order; doubles may differ in their last digits."""
     assert actual.column_names == expected.column_names

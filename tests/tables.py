@@ -1,5 +1,6 @@
-"""Write small input tables for a test."""
+"""Write small inputs for a test, and read results back."""
 
+import csv
 from collections.abc import Iterable, Mapping
 from pathlib import Path
 
@@ -11,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from tallygrid.sources import schemas
 
+AREA_HEADER = "ID,AREA_NAME,AREA_TYPE,REGION_GROUP,ID_REGION\n"
+
 LAYOUTS = {
     layout.name: layout for layout in vars(schemas).values() if isinstance(layout, schemas.Layout)
 }
@@ -34,6 +37,21 @@ def write_table(path: Path, name: str, rows: Iterable[Mapping]) -> None:
     pq.write_table(pa.Table.from_pylist(numbered, schema), path)
 
 
+def write_files(folder: Path, texts: dict[str, str]) -> str:
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
+def csv_rows(folder: str) -> list[dict]:
+    rows = []
+    for path in sorted(Path(folder).rglob("*.csv")):
+        with path.open(newline="", encoding="utf-8") as text:
+            rows += [{**row, "folder": path.parent.name} for row in csv.DictReader(text)]
+    return rows
+
+
 def records(columns: str, *rows: tuple) -> list[dict]:
     """Rows as mappings, from space-separated column names."""
     return [dict(zip(columns.split(), row, strict=True)) for row in rows]
