@@ -15,7 +15,6 @@ from tallygrid.functions.csv_text import csv_fields, csv_header, csv_records
 from tallygrid.functions.keys import whole_number
 from tallygrid.functions.numbers import decimal_number
 from tallygrid.operators.numbering import number_rows
-from tallygrid.sources.filesystem import input_files
 from tallygrid.sources.schemas import Layout, LayoutError
 
 _SHEETS_NAMED_IN_ERROR = 10
@@ -29,7 +28,7 @@ def read_files(spark: SparkSession, path: str, name_suffix: str = "") -> DataFra
     """
     scan = spark.read.format("binaryFile").load(path, pathGlobFilter=f"*{name_suffix}.csv")
     filled = scan.selectExpr("_metadata.file_name", "string(content) AS content")
-    names = pa.array([uri.rpartition("/")[2] for uri in input_files(scan)], pa.string())
+    names = pa.array([uri.rpartition("/")[2] for uri in scan.inputFiles()], pa.string())
     empty = spark.createDataFrame(pa.table({"file_name": names})).subtract(filled.drop("content"))
     return filled.unionByName(empty, allowMissingColumns=True).selectExpr(
         r"""regexp_replace(url_decode(replace(file_name, '+', '%2B')), r'\.csv\z', '')

@@ -62,6 +62,7 @@ def test_each_kind_of_evidence_settles_a_cell(spark):
     # Sheet, unit and two cells; the mistyped numbers are made up for the test.
     rows = [
         ("points", "Rupiah", "1.655.783", None),
+        ("points", "Rupiah", "3.000.000", None),
         ("points", "Rupiah", "528.807", "-"),
         ("points", "Rupiah", "2.125", "2.4"),
         ("plain", "Rupiah", "723,643", "896001"),
@@ -84,6 +85,7 @@ def test_each_kind_of_evidence_settles_a_cell(spark):
         ("12%", 12.0, "notation", False),
         ("12,5", 12.5, "notation", True),
         ("2.125", 2.125, "other_years", True),
+        ("3.000.000", 3000000.0, "notation", None),
         ("528.807", 528807.0, "sheet_habit", None),
         ("723,643", 723643.0, "other_years", True),
         ("Rp 291905", 291905.0, "notation", True),
