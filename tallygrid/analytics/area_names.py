@@ -76,7 +76,8 @@ def tangled_codes(master_area: DataFrame, dim_area: DataFrame) -> DataFrame:
         .agg(F.expr("min(area_code) AS lowest"), F.expr("max(area_code) AS highest"))
         .where("lowest < highest")
     )
-    links = lookup(named, shared, ["area_name"], "inner").selectExpr("area_code AS a", "lowest AS b")
+    sharing = lookup(named, shared, ["area_name"], "inner")
+    links = sharing.selectExpr("area_code AS a", "lowest AS b")
     leaders = connected_components(links).withColumnRenamed("node", "area_code")
     groups = leaders.groupBy("leader").agg(
         F.expr("min(area_code) AS group_code"), F.expr("count(*) AS group_size")

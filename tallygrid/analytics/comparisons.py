@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygrid.conventions import CELL_KEY
+from tallygrid.functions.numbers import is_finite
 from tallygrid.operators.correlation import correlation_matrix
 from tallygrid.operators.joins import lookup
-from tallygrid.operators.quantiles import ranked_quantile
+from tallygrid.operators.quantiles import group_quantiles, ranked_quantile
 from tallygrid.operators.ranking import rank_within
 from tallygrid.sources.scratch import materialize
 from tallygrid.warehouse.dimensions import stored_attributes
@@ -80,6 +81,30 @@ def reconciled_country_figures(cells: DataFrame, country: DataFrame) -> DataFram
     )
 
 
+def revision_sizes(provisional: DataFrame, final: DataFrame) -> DataFrame:
+    """Per indicator and year, how many cells were revised up and down, and by how many percent.
+
+    Sizes are medians and upper deciles of the absolute change, which typing errors cannot sway.
+    Cells whose provisional value is 0 have no relative change and are left out.
+    """
+    earlier = provisional.where("value != 0").selectExpr(*CELL_KEY, "value AS provisional")
+    revisions = materialize(
+        final.join(earlier, list(CELL_KEY)).selectExpr(
+            *CELL_KEY,
+            "value - provisional AS change",
+            "100 * abs((value - provisional) / provisional) AS value",
+        )
+    )
+    directions = revisions.groupBy(*_MEASUREMENT).agg(
+        F.expr("count(*) AS cell_count"),
+        F.expr("count_if(change > 0) AS raised_count"),
+        F.expr("count_if(change < 0) AS lowered_count"),
+    )
+    quantiles = {"median_percent": 0.5, "upper_decile_percent": 0.9}
+    sizes = group_quantiles(revisions.where(is_finite("value")), _MEASUREMENT, quantiles)
+    return directions.join(sizes.select(*_MEASUREMENT, *quantiles), list(_MEASUREMENT), "left")
+
+
 def category_scores(cells: DataFrame, dim_indicator: DataFrame) -> DataFrame:
     """The mean and extreme percentile positions per area, year and indicator category."""
     categories = stored_attributes(dim_indicator, "indicator_code", "category_id")

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tallygrid.analytics.series import along_series
 from tallygrid.conventions import CELL_KEY, SERIES_KEY
 from tallygrid.operators.joins import lookup
-from tallygrid.operators.quantiles import group_quantiles
 from tallygrid.sources.scratch import materialize
 
 FOLD_COUNT = 5
@@ -82,7 +81,7 @@ def estimate_errors(estimates: DataFrame) -> DataFrame:
 
 
 def _with_series(cells: DataFrame) -> DataFrame:
-    """Add the `fold`, the `level`, the `step` from the row before, and the series' `known` cells."""
+    """Add `fold`, `level`, the `step` from the row before, and the series' `known` cells."""
     levelled = cells.selectExpr(
         *CELL_KEY,
         "value",
@@ -93,7 +92,9 @@ def _with_series(cells: DataFrame) -> DataFrame:
     years = F.col("year").cast("bigint") - F.lag("year").over(along_series())
     known = F.collect_list(F.expr("IF(level IS NULL, NULL, struct(year, level))"))
     return levelled.select(
-        "*", (rise / years).alias("step"), known.over(Window.partitionBy(*SERIES_KEY)).alias("known")
+        "*",
+        (rise / years).alias("step"),
+        known.over(Window.partitionBy(*SERIES_KEY)).alias("known"),
     )
 
 
@@ -117,11 +118,12 @@ def _indicator_models(rows: DataFrame, min_known: int) -> DataFrame:
         "*", "IF(source_fold != fold, sums, NULL) AS other"
     )
     centre = "sum(other.total) / sum(other.n)"
+    mean_square = "sum(other.squares) / sum(other.n)"
     models = others.groupBy("indicator_code", "fold").agg(
         F.expr("sum(sums.n) AS known_count"),
         F.expr("coalesce(try_divide(sum(other.rise), sum(other.steps)), 0) AS trend"),
         F.expr(f"{centre} AS centre"),
-        F.expr(f"sqrt(greatest(0, sum(other.squares) / sum(other.n) - pow({centre}, 2))) AS spread"),
+        F.expr(f"sqrt(greatest(0, {mean_square} - pow({centre}, 2))) AS spread"),
         F.expr("min(other.lowest) AS lowest"),
         F.expr("max(other.highest) AS highest"),
         F.expr("min(first_known) AS first_known"),

@@ -82,7 +82,7 @@ def fit_income_model(cells: DataFrame, dim_area: DataFrame) -> tuple[IncomeModel
 
 
 def held_out_accuracy(predictions: DataFrame) -> DataFrame:
-    """One row: the share of labelled areas predicted rightly, beside the commonest level's share."""
+    """One row: the share of labelled areas predicted rightly, and the commonest level's share."""
     per_level = (
         predictions.where("known_level IS NOT NULL")
         .groupBy("known_level")
@@ -100,7 +100,8 @@ def _features(cells: DataFrame, scales: DataFrame) -> DataFrame:
     standings = lookup(cells, scales, ["indicator_code"]).selectExpr(
         "area_code",
         f"explode(array(0, 1 + pmod(hash(indicator_code), {_INDICATOR_SLOTS}))) AS slot",
-        "greatest(-2, least(2, coalesce(try_divide(value - middle, upper - lower), 0))) AS standing",
+        "coalesce(try_divide(value - middle, upper - lower), 0) AS deviation",
+        "greatest(-2, least(2, deviation)) AS standing",
     )
     slots = F.sequence(F.lit(0), F.lit(_INDICATOR_SLOTS))
     return (
@@ -116,7 +117,8 @@ def _train(areas: DataFrame) -> LogisticRegressionModel | None:
     labelled = areas.where("known_level IS NOT NULL").withColumn("label", label)
     if labelled.isEmpty():
         return None
-    return LogisticRegression(family="multinomial", regParam=0.01, maxIter=30, tol=1e-4).fit(labelled)
+    regression = LogisticRegression(family="multinomial", regParam=0.01, maxIter=30, tol=1e-3)
+    return regression.fit(labelled)
 
 
 def _classify(areas: DataFrame, classifier: LogisticRegressionModel | None) -> DataFrame:

@@ -47,6 +47,7 @@ def proposed_repairs(parsed: DataFrame, units: UnitRules = UNIT_RULES) -> DataFr
     def distance(reading: str) -> str:
         return f"abs(ln(abs({reading}) / typical))"
 
+    is_point_nearer = f"{distance('point_reading')} <= {distance('comma_reading')}"
     judged = lookup(lookup(doubtful, settled, ["row_id"]), habits, ["sheet_name"]).selectExpr(
         "*",
         "sort_array(filter(settled, other -> other.year != year)) AS others",
@@ -58,8 +59,7 @@ def proposed_repairs(parsed: DataFrame, units: UnitRules = UNIT_RULES) -> DataFr
                 ELSE 'none' END AS evidence""",
         f"""CASE evidence
                 WHEN 'notation' THEN only_reading
-                WHEN 'other_years' THEN IF({distance("point_reading")} <= {distance("comma_reading")},
-                                           point_reading, comma_reading)
+                WHEN 'other_years' THEN IF({is_point_nearer}, point_reading, comma_reading)
                 WHEN 'sheet_habit' THEN IF(habit > 0, point_reading, comma_reading)
             END AS repaired_value""",
     )
@@ -75,8 +75,8 @@ def proposed_repairs(parsed: DataFrame, units: UnitRules = UNIT_RULES) -> DataFr
         "parsed_value",
         "repaired_value",
         "evidence",
-        f"""abs(repaired_value) BETWEEN typical / {PLAUSIBLE_FACTOR} AND typical * {PLAUSIBLE_FACTOR}
-            AS is_plausible""",
+        f"""abs(repaired_value) BETWEEN typical / {PLAUSIBLE_FACTOR}
+                                    AND typical * {PLAUSIBLE_FACTOR} AS is_plausible""",
     )
 
 
@@ -85,7 +85,8 @@ def _readings(parsed: DataFrame, units: UnitRules) -> DataFrame:
 
     `notation` is 1 for a cell that must use a decimal point, -1 for a decimal comma, else 0.
     """
-    bare = F.translate(F.regexp_replace("raw_cell", _DECORATION, ""), _FULL_WIDTH_DIGITS, "0123456789")
+    undecorated = F.regexp_replace("raw_cell", _DECORATION, "")
+    bare = F.translate(undecorated, _FULL_WIDTH_DIGITS, "0123456789")
     read = parsed.withColumn("bare", bare).select(
         "*",
         _reading(F.col("bare"), decimal=".", thousands=",").alias("point_reading"),

@@ -8,9 +8,9 @@ from tallygrid.operators.joins import lookup
 from tallygrid.sources.scratch import materialize
 
 # A sketch's rank error is at most one part in this many.
-SKETCH_ACCURACY = 2_000
+SKETCH_ACCURACY = 5_000
 
-# 2**9 - 1 markers are 0.2 points apart, to which the sketch adds at most 0.05.
+# 2**9 - 1 markers are 0.2 points apart, to which the sketch adds at most 0.02.
 _SEARCH_STEPS = 9
 
 

@@ -21,6 +21,9 @@ NEUTRAL_SCORE = 50.0
 # Profiles are dense vectors, and their covariance matrix has to fit in memory.
 MAX_CATEGORIES = 4_096
 
+_MANY_PROFILES = 500
+_MIN_ATTEMPTS, _MAX_ATTEMPTS = 3, 20
+
 
 @dataclass(frozen=True)
 class Profiles:
@@ -68,20 +71,21 @@ def principal_index(profiles: Profiles) -> tuple[DataFrame, DataFrame]:
     weight_table = profiles.areas.sparkSession.range(1).select(
         F.explode(profiles.by_category(weight_array)).alias("category_id", "weight")
     )
-    return profiles.areas.select("area_code", "category_count", index.alias("area_index")), weight_table
+    areas = profiles.areas.select("area_code", "category_count", index.alias("area_index"))
+    return areas, weight_table
 
 
-def segment_areas(
-    profiles: Profiles, segment_count: int = 5, attempts: int = 4
-) -> tuple[DataFrame, DataFrame]:
+def segment_areas(profiles: Profiles, segment_count: int = 5) -> tuple[DataFrame, DataFrame]:
     """Each area's k-means `segment` and `centre_distance`, and each segment's centre and size.
 
-    k-means can settle in a poor local optimum, so the best of several seeded attempts is kept.
+    k-means can settle in a poor local optimum, so the best of several seeded attempts is kept. The
+    fewer the profiles, the likelier that is and the cheaper an attempt, so the more are made.
     """
-    distinct = profiles.distinct_count(up_to=segment_count + 1)
+    distinct = profiles.distinct_count(up_to=_MANY_PROFILES + segment_count)
     if distinct < 2:
         assigned = profiles.areas.withColumn("segment", F.lit(1))
     else:
+        attempts = min(max(_MANY_PROFILES // distinct, _MIN_ATTEMPTS), _MAX_ATTEMPTS)
         fits = [
             partial(_fit_segments, profiles.areas, segment_count, distinct, seed)
             for seed in range(attempts)

@@ -93,7 +93,8 @@ def regional_summaries(cells: DataFrame, dim_area: DataFrame) -> DataFrame:
 def income_level_gaps(cells: DataFrame, dim_area: DataFrame, low: str, high: str) -> DataFrame:
     """The median values of two income levels and their ratio, per indicator and year."""
     level = F.col("income_level_code")
-    compared = with_area_attributes(cells, dim_area, "income_level_code").where(level.isin(low, high))
+    levelled = with_area_attributes(cells, dim_area, "income_level_code")
+    compared = levelled.where(level.isin(low, high))
     medians = group_quantiles(
         materialize(compared), [*_MEASUREMENT, "income_level_code"], {"median_value": 0.5}
     )

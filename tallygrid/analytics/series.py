@@ -75,14 +75,17 @@ def interpolated(cells: DataFrame) -> DataFrame:
 
 def trend_forecasts(cells: DataFrame, min_cells: int = 3) -> DataFrame:
     """Each series' least-squares line, taken at the year after the panel's last."""
-    forecast_year = cells.selectExpr("bigint(max(year)) + 1").scalar()
-    lines = cells.groupBy(*SERIES_KEY).agg(
-        F.expr("count(*) AS cell_count"),
-        F.expr("regr_slope(value, year) AS slope"),
-        F.expr("avg(year) AS mean_year"),
-        # The mean of equal values can be off in its last digit.
-        F.expr("IF(min(value) = max(value), min(value), avg(value)) AS mean_value"),
+    lines = materialize(
+        cells.groupBy(*SERIES_KEY).agg(
+            F.expr("count(*) AS cell_count"),
+            F.expr("max(year) AS last_year"),
+            F.expr("regr_slope(value, year) AS slope"),
+            F.expr("avg(year) AS mean_year"),
+            # The mean of equal values can be off in its last digit.
+            F.expr("IF(min(value) = max(value), min(value), avg(value)) AS mean_value"),
+        )
     )
+    forecast_year = lines.selectExpr("bigint(max(last_year)) + 1").scalar()
     return (
         lines.where(F.col("cell_count") >= min_cells)
         .withColumn("forecast_year", forecast_year)
@@ -96,7 +99,7 @@ def trend_forecasts(cells: DataFrame, min_cells: int = 3) -> DataFrame:
 
 
 def implausible_values(cells: DataFrame, factor: float = 10.0, min_values: int = 3) -> DataFrame:
-    """Cells that are negative, above 100 percent, or `factor` away from their series' typical value.
+    """Cells that are negative, above 100 percent, or `factor` off their series' typical value.
 
     The cells carry `is_percent`. The typical value is the lower median of the positive values.
     """

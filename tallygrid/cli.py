@@ -14,6 +14,7 @@ from tallygrid.sources.releases import ReleaseFolder
 from tallygrid.sources.schemas import LayoutError
 from tallygrid.warehouse.cells import SheetRules
 from tallygrid.warehouse.facts import FACTS
+from tallygrid.warehouse.inputs import LoadRefusedError
 from tallygrid.warehouse.load import run_load
 
 EXIT_REFUSED = 1
@@ -26,7 +27,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tallygrid").setLevel(logging.INFO)
     try:
         return options.command(options)
-    except LayoutError as error:
+    except (LayoutError, LoadRefusedError) as error:
+        if isinstance(error, LoadRefusedError):
+            error.validation.findings.show(truncate=False)
         print(f"tallygrid: {error}", file=sys.stderr)
         return EXIT_REFUSED
 
@@ -42,9 +45,6 @@ def _load(options: argparse.Namespace) -> int:
         rules=SheetRules(options.years, {**UNIT_RULES, **dict(options.unit)}),
         strict=options.strict,
     )
-    if result.release is None:
-        result.validation.findings.show(truncate=False)
-        return EXIT_REFUSED
     result.stage_sizes().show(truncate=False)
     return 0
 

@@ -34,4 +34,5 @@ def csv_header(text: Column) -> Column:
 
 def _unquote(field: Column) -> Column:
     inside = F.regexp_replace(field, r'\A"|"\z', "")
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+    unescaped = F.replace(inside, F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), unescaped).otherwise(field)

@@ -20,6 +20,12 @@ def whole_number(text: str) -> Column:
     return F.col(text).try_cast("decimal(38,18)").try_cast("bigint")
 
 
+def folder_name(key: str) -> Column:
+    """A key as a name that any file system accepts: itself if it is plain, else its hash."""
+    is_plain = F.col(key).rlike(r"\A[\w.-]{1,100}\z")
+    return F.when(is_plain, F.col(key)).otherwise(F.concat(F.lit("~"), F.md5(key)))
+
+
 def is_aggregate_area(area_code: str = "area_code") -> Column:
     """Whether an area code, as a number or as padded text, stands for the whole country."""
     return F.col(area_code).cast("bigint") == AGGREGATE_AREA

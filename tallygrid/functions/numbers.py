@@ -33,9 +33,9 @@ _DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z
 _MISSING = r"(?i)\A(?:|-|nan)\z"
 
 
-def is_finite(number: Column | str) -> Column:
-    """False for NaN and the infinities, null for null."""
-    number = F.col(number) if isinstance(number, str) else number
+def is_finite(column: str) -> Column:
+    """False for NaN and the infinities, null for null. As a filter it reaches the scan."""
+    number = F.col(column)
     return (number > -math.inf) & (number < math.inf)
 
 
@@ -53,23 +53,25 @@ def follows_rule(unit: Column, rule: NumberRule, unit_rules: UnitRules) -> Colum
     return unit.isin([name for name, its_rule in unit_rules.items() if its_rule is rule])
 
 
-def standard_notation(cell: Column, separators: Column) -> Column:
-    """The cell with a point as its only separator, given what `separator_treatment` says."""
-    comma, point = F.lit(","), F.lit(".")
-    return (
-        F.when(separators == "swap", F.replace(cell, comma, point))
-        .when(separators == "drop", F.replace(F.replace(cell, comma), point))
-        .when(separators == "keep", cell)
-    )
-
+def text_rule(unit: Column, is_stored_number: Column, unit_rules: UnitRules) -> Column:
+    """The name of the rule for a row's separators; null for a unit without one.
 
-def separator_treatment(unit: Column, is_stored_number: Column, unit_rules: UnitRules) -> Column:
-    """Whether to `swap`, `drop` or `keep` a row's separators; null for a unit without a rule."""
+    A whole number that the sheet stores as a number has no thousands separators, so it is plain.
+    """
     is_whole = follows_rule(unit, NumberRule.WHOLE_NUMBER, unit_rules)
+    name = F.when(is_whole & is_stored_number, NumberRule.PLAIN.name)
+    for rule in NumberRule:
+        name = name.when(follows_rule(unit, rule, unit_rules), rule.name)
+    return name
+
+
+def standard_notation(cell: Column, rule: Column) -> Column:
+    """The cell with its separators resolved by the rule that `text_rule` names."""
+    comma, point = F.lit(","), F.lit(".")
     return (
-        F.when(follows_rule(unit, NumberRule.DECIMAL_COMMA, unit_rules), "swap")
-        .when(follows_rule(unit, NumberRule.PLAIN, unit_rules), "keep")
-        .when(is_whole, F.when(is_stored_number, "keep").otherwise("drop"))
+        F.when(rule == NumberRule.DECIMAL_COMMA.name, F.replace(cell, comma, point))
+        .when(rule == NumberRule.WHOLE_NUMBER.name, F.replace(F.replace(cell, comma), point))
+        .when(rule == NumberRule.PLAIN.name, cell)
     )
 
 

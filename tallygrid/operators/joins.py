@@ -9,6 +9,9 @@ from tallygrid.operators.sizing import fits_broadcast, spread_small_input
 from tallygrid.session import task_count
 from tallygrid.sources.scratch import materialize
 
+# Salts are hashed to tasks, so it takes several per task to even out their collisions.
+_SALTS_PER_TASK = 4
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows` to a `table` that has one or a few rows per key. Null keys match nothing.
@@ -48,14 +51,14 @@ def _shuffled_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how:
 
 
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The keys with more than one task's share of the rows, and the number of tasks each needs.
+    """The keys with more than one task's share of the rows, and the number of salts for each.
 
     Shares add up to one, so there are fewer such keys than tasks, whatever the data's size.
     """
     counts = rows.groupBy(_key_hash(on).alias("_key")).count()
-    share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    ways = F.ceil(share * task_count(rows.sparkSession)).cast("int")
-    return materialize(counts.select("_key", ways.alias("_ways")).where(F.col("_ways") > 1))
+    tasks = F.col("count") / counts.agg(F.sum("count")).scalar() * task_count(rows.sparkSession)
+    hot = counts.withColumn("_tasks", tasks).where("_tasks > 1")
+    return materialize(hot.selectExpr("_key", f"int(_tasks * {_SALTS_PER_TASK}) AS _ways"))
 
 
 def _salt(

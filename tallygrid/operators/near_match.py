@@ -29,7 +29,10 @@ def within_one_edit(probes: DataFrame, targets: DataFrame) -> DataFrame:
     return texts.select("probe", "target", edit_count).where("edit_count >= 0")
 
 
-def _signatures(texts: DataFrame, side: str, whole_tags: list[int], shortened_tag: int) -> DataFrame:
+def _signatures(
+    texts: DataFrame, side: str, whole_tags: list[int], shortened_tag: int
+) -> DataFrame:
+    """Each text's id with one hash per tag of the whole text and of each shortened variant."""
     text, position = F.col(side), F.col("position")
     is_whole = position == 0
     variant = F.when(is_whole, text).otherwise(F.overlay(text, F.lit(""), position, 1))

@@ -15,7 +15,10 @@ from tallygrid.operators.ranking import SplitGroups, split_groups
 
 
 def group_quantiles(
-    rows: DataFrame, groups: Sequence[str], quantiles: Mapping[str, float], weight: str | None = None
+    rows: DataFrame,
+    groups: Sequence[str],
+    quantiles: Mapping[str, float],
+    weight: str | None = None,
 ) -> DataFrame:
     """One row per group with `group_size`, each named quantile of `value`, and `floors`.
 

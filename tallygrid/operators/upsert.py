@@ -21,13 +21,12 @@ def upsert_dimension(
     Member columns that are not stored are dropped, unless `widen` is set. Then they are added, and
     are null in the rows that were already stored.
     """
-    overwritten = _beside_members(stored, members, key).selectExpr(
-        "id", key, "coalesce(incoming, current) AS latest"
+    latest = F.coalesce("incoming", "current")
+    overwritten = _beside_members(stored, members, key).withColumns(
+        {attribute: latest[attribute] for attribute in _attributes(stored, members, key)}
     )
     appended = new_members(stored, members, key).drop("row_no")
-    refreshed = overwritten.select("id", key, "latest.*").unionByName(
-        appended, allowMissingColumns=True
-    )
+    refreshed = overwritten.select(*stored.columns).unionByName(appended, allowMissingColumns=True)
     return refreshed if widen else refreshed.select(*stored.columns)
 
 
@@ -63,7 +62,7 @@ def overwritten_attributes(stored: DataFrame, members: DataFrame, key: str) -> D
             F.col("current")[attribute].alias("old_text"),
             F.col("incoming")[attribute].alias("new_text"),
         )
-        for attribute in _attributes(stored, key)
+        for attribute in _attributes(stored, members, key)
     ]
     matched = _beside_members(stored, members, key).where("incoming IS NOT NULL")
     return matched.select("id", key, F.inline(F.array(*pairs))).where("NOT old_text <=> new_text")
@@ -86,15 +85,13 @@ def merge_values(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> D
     )
 
 
-def _attributes(stored: DataFrame, key: str) -> list[str]:
-    return [column for column in stored.columns if column not in ("id", key)]
+def _attributes(stored: DataFrame, members: DataFrame, key: str) -> list[str]:
+    """The stored columns that members overwrite. One that they lack keeps its stored values."""
+    return [name for name in stored.columns if name in members.columns and name != key]
 
 
 def _beside_members(stored: DataFrame, members: DataFrame, key: str) -> DataFrame:
-    """Each stored row's `current` attributes and the `incoming` ones, null without a member."""
-    attributes = F.struct(*_attributes(stored, key))
-    return lookup(
-        stored.select("id", key, attributes.alias("current")),
-        members.select(key, attributes.alias("incoming")),
-        [key],
-    )
+    """Add each stored row's `current` attributes and the `incoming` ones, null without a member."""
+    attributes = F.struct(*_attributes(stored, members, key))
+    incoming = members.select(key, attributes.alias("incoming"))
+    return lookup(stored.withColumn("current", attributes), incoming, [key])

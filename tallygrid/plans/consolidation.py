@@ -63,7 +63,8 @@ def quarantine_source_rows(
     """Split the sheet rows into `accepted_rows` and `quarantined_rows`, and list the latter."""
     tables = Tables(spark, data_dir)
     rows = finished_rows(tables.source_rows)
-    screened = materialize(observations.screen_rows(rows, tables.master_area, tables.master_indicator))
+    judged = observations.screen_rows(rows, tables.master_area, tables.master_indicator)
+    screened = materialize(judged)
     with output_folder(spark, output_dir, "screening").publishing() as release:
         written = release.write_all(
             {
@@ -135,9 +136,10 @@ def reload_with_late_files(
         with output.publishing() as first:
             return _screen(tables).write(first)
 
-    old, late = run_together(
-        spark, first_run, lambda: observations.screen_sheets(materialize(late_rows), Axes.read(tables))
-    )
+    def screen_late_rows() -> observations.Screening:
+        return observations.screen_sheets(materialize(late_rows), Axes.read(tables))
+
+    old, late = run_together(spark, first_run, screen_late_rows)
     late_cells = late.cells.select(*CELL_KEY, "value", "row_id.*")
     with output.publishing() as release:
         release.write_all(

@@ -14,8 +14,8 @@ from tallygrid.warehouse.masters import Masters
 def load_dim_area(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the area master, with its income levels, into the area dimension."""
     tables = Tables(spark, data_dir)
-    tables.require_columns(MASTER_AREA, MASTER_INCOME)
-    update = dimensions.area_update(tables.dim_area, tables.master_area, tables.master_income)
+    areas, levels = tables.read_checked(MASTER_AREA), tables.read_checked(MASTER_INCOME)
+    update = dimensions.area_update(tables.dim_area, areas, levels)
     return update.publish(output_folder(spark, output_dir, update.table))
 
 
@@ -24,16 +24,15 @@ def load_dim_indicator(
 ) -> DataFrame:
     """Upsert the indicator master into the indicator dimension."""
     tables = Tables(spark, data_dir)
-    tables.require_columns(MASTER_INDICATOR)
-    update = dimensions.indicator_update(tables.dim_indicator, tables.master_indicator)
+    master = tables.read_checked(MASTER_INDICATOR)
+    update = dimensions.indicator_update(tables.dim_indicator, master)
     return update.publish(output_folder(spark, output_dir, update.table))
 
 
 def load_dim_year(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the year master into the year dimension."""
     tables = Tables(spark, data_dir)
-    tables.require_columns(MASTER_YEAR)
-    update = dimensions.year_update(tables.dim_year, tables.master_year)
+    update = dimensions.year_update(tables.dim_year, tables.read_checked(MASTER_YEAR))
     return update.publish(output_folder(spark, output_dir, update.table))
 
 

@@ -7,21 +7,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.operators.joins import lookup
-from tallygrid.sources.releases import output_folder
+from tallygrid.sources.releases import Release, output_folder
 from tallygrid.sources.tables import Tables
 from tallygrid.warehouse.dimensions import DIMENSION_KEYS, read_dimensions
-from tallygrid.warehouse.facts import PERCENTILE, SURROGATE_KEYS, PercentileFact
+from tallygrid.warehouse.facts import PERCENTILE, SURROGATE_KEYS, Fact
 from tallygrid.warehouse.load import run_load
+from tallygrid.warehouse.masters import Masters
+from tallygrid.warehouse.observations import Screening
 
 
 class _Outage(Exception):
     """The failure that the recovery drill brings about."""
 
 
-class _FailingFact(PercentileFact):
-    """Fails the load, which ends once the dimensions are written and without a fact."""
+class _FailingFact(Fact):
+    """Stops a load at the point where its dimensions are written and its fact is not."""
 
-    def measure(self, *_inputs) -> DataFrame:
+    def measure(self, release: Release, screening: Screening, masters: Masters) -> DataFrame:
+        return screening.observations
+
+    def arrange(self, keyed: DataFrame) -> DataFrame:
         raise _Outage
 
 
@@ -61,7 +66,8 @@ def resume_interrupted_load(
     for name, key in DIMENSION_KEYS.items():
         keys = release.read(f"dim_{name}").selectExpr(f"id AS dim_{name}_id", key)
         fact = lookup(fact, keys, [f"dim_{name}_id"])
-    return fact.select(*SURROGATE_KEYS, "year", "indicator_code", "area_code", "value", "grade_index")
+    business_keys = ("year", "indicator_code", "area_code")
+    return fact.select(*SURROGATE_KEYS, *business_keys, "value", "grade_index")
 
 
 def _compare(table: str, first: DataFrame, second: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallygrid.functions.keys import folder_name
 from tallygrid.operators.numbering import number_in_file_order, sort_for_files
 from tallygrid.sources.releases import output_folder
 from tallygrid.sources.scratch import materialize
@@ -36,10 +37,10 @@ def export_wide_sheets(
 ) -> DataFrame:
     """Export the staged panel as CSV with one column per year, in one folder per indicator."""
     sheets = materialize(staged.wide_series(Tables(spark, data_dir).staged_panel, years))
-    # Sorting by area as well splits a large indicator over several tasks and files.
-    filed = sheets.withColumn("indicator", F.col("indicator_code")).orderBy("indicator", "area_code")
+    filed = sheets.withColumn("indicator", folder_name("indicator_code"))
     with output_folder(spark, output_dir, "sheets").publishing() as release:
-        release.write_csv("sheets", filed, folder_by=["indicator"])
+        # Sorting by area as well splits a large indicator over several tasks and files.
+        release.write_csv("sheets", filed.orderBy("indicator", "area_code"), ["indicator"])
     return sheets
 
 

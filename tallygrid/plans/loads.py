@@ -1,13 +1,18 @@
 """Jobs that load the warehouse."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.sources.releases import output_folder
 from tallygrid.warehouse import facts
 from tallygrid.warehouse.dimensions import DIMENSION_KEYS, per_dimension
+from tallygrid.warehouse.inputs import STRICT_CHECKS, LoadRefusedError
 from tallygrid.warehouse.load import LoadResult, run_load, run_staged_load
 
+logger = logging.getLogger(__name__)
+
 
 def load_graded_warehouse(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -19,7 +24,7 @@ def load_graded_warehouse(
 def load_percentile_warehouse(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load a star schema whose sparse fact has each value's percentile position; return the fact."""
+    """Load a star schema whose sparse fact holds percentile positions; return the fact."""
     return _load(spark, data_dir, output_dir, facts.PERCENTILE).release.read("fact")
 
 
@@ -51,20 +56,18 @@ def strict_load_gate(
 
     A refused load leaves the warehouse alone and publishes the offending keys to `report_dir`.
     """
-    result = _load(spark, data_dir, output_dir, facts.GRADED, strict=True)
-    if result.release is None:
+    violations = dict.fromkeys(STRICT_CHECKS, 0)
+    try:
+        _load(spark, data_dir, output_dir, facts.GRADED, strict=True)
+    except LoadRefusedError as refusal:
+        violations = refusal.validation.violations
         with output_folder(spark, report_dir, "refusal").publishing() as report:
-            report.write("findings", result.validation.findings)
-    counts = [
-        F.struct(F.lit(name).alias("check_name"), F.lit(count).cast("bigint").alias("violations"))
-        for name, count in result.validation.violations.items()
-    ]
-    return (
-        spark.range(1)
-        .select(F.inline(F.array(*counts)))
-        .withColumns(
-            {"passed": F.expr("violations = 0"), "published": F.lit(result.release is not None)}
-        )
+            report.write("findings", refusal.validation.findings)
+        logger.warning("%s; see %s", refusal, report.path("findings"))
+    published = not any(violations.values())
+    return spark.createDataFrame(
+        [(name, count, count == 0, published) for name, count in violations.items()],
+        "check_name string, violations bigint, passed boolean, published boolean",
     )
 
 

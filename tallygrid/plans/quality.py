@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygrid.analytics import area_names, number_repair, series
+from tallygrid.analytics import area_names, comparisons, number_repair, series
+from tallygrid.conventions import SHEET_YEARS
 from tallygrid.sources.tables import Tables
 from tallygrid.warehouse import cells, checks, deliveries, facts, inbox
 from tallygrid.warehouse.cells import finished_rows
 from tallygrid.warehouse.dimensions import read_dimensions
 from tallygrid.warehouse.masters import Axes
-from tallygrid.warehouse.staged import area_cells
+from tallygrid.warehouse.observations import screen_sheets
+from tallygrid.warehouse.staged import area_cells, with_text_keys
 
 
 def audit_source_folder(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +62,20 @@ def profile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.sheet_profiles(finished_rows(Tables(spark, data_dir).source_rows))
 
 
+def sheet_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell per sheet how much of it a load can use, to see which offices need help."""
+    tables = Tables(spark, data_dir)
+    return screen_sheets(finished_rows(tables.source_rows), Axes.read(tables)).sheet_outcomes()
+
+
+def provisional_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far the sheets' final figures moved from the provisional ones in staging."""
+    tables = Tables(spark, data_dir)
+    final = screen_sheets(finished_rows(tables.source_rows), Axes.read(tables)).observations
+    overlapping = tables.staged_panel.where(F.col("year").isin(*SHEET_YEARS))
+    return comparisons.revision_sizes(with_text_keys(area_cells(overlapping)), final)
+
+
 def approx_distinct_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many area names and sheets stand behind each indicator and behind all."""
     return deliveries.estimated_reach(finished_rows(Tables(spark, data_dir).source_rows))

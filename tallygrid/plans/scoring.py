@@ -1,20 +1,40 @@
-"""Jobs on the staged panel's percentile positions, thresholds and grades."""
+"""Jobs on a panel's percentile positions, thresholds and grades."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.analytics import grading, previews
 from tallygrid.conventions import CELL_KEY
+from tallygrid.operators.numbering import sort_for_files
 from tallygrid.sources.releases import output_folder
+from tallygrid.sources.scratch import materialize
 from tallygrid.sources.tables import Tables
 from tallygrid.warehouse import scoring
+from tallygrid.warehouse.cells import finished_rows
+from tallygrid.warehouse.masters import Axes
+from tallygrid.warehouse.observations import screen_sheets
+from tallygrid.warehouse.panel import dense_panel
 from tallygrid.warehouse.staged import area_cells, scorable_rows
 
 
 def score_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every row its rank and position in its indicator, and the indicator's thresholds."""
-    panel = Tables(spark, data_dir).staged_panel
-    return scoring.PanelScores(panel.select("row_no", *CELL_KEY, "value")).rows(with_thresholds=True)
+    panel = Tables(spark, data_dir).staged_panel.select("row_no", *CELL_KEY, "value")
+    return scoring.PanelScores(panel).rows(with_thresholds=True)
+
+
+def score_consolidated_panel(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the sheets' dense panel with positions and thresholds, in order of indicator."""
+    tables = Tables(spark, data_dir)
+    axes = Axes.read(tables)
+    screening = screen_sheets(finished_rows(tables.source_rows), axes)
+    panel = materialize(dense_panel(screening.series, axes))
+    scored = scoring.PanelScores(panel).rows(with_thresholds=True).drop("group_size", "value_rank")
+    with output_folder(spark, output_dir, "scores").publishing() as release:
+        ordered = sort_for_files(scored, ["indicator_code", "area_code", "year"])
+        return release.write_all({"scored_panel": ordered, **screening.quarantine})["scored_panel"]
 
 
 def rescore_after_new_year(

@@ -1,4 +1,4 @@
-"""What the jobs return, stated in plain DuckDB SQL over the input tables. The tests compare the two.
+"""What the jobs return, stated in plain DuckDB SQL over the input tables, for the tests.
 
 A file is named after its job. A line `-- uses: a, b` names the other files that it selects from.
 """

@@ -1,4 +1,5 @@
-SELECT 'name_with_several_ids' AS problem, area_name AS member_key, count(DISTINCT id) AS occurrences
+SELECT 'name_with_several_ids' AS problem, area_name AS member_key,
+       count(DISTINCT id) AS occurrences
 FROM master_area
 WHERE area_name IS NOT NULL
 GROUP BY area_name

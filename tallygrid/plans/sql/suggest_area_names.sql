@@ -19,7 +19,8 @@ WITH folded AS (
     SELECT DISTINCT province, name, (a <> b)::INTEGER AS edits
     FROM (SELECT *, unnest(range(greatest(longer, 1))) AS head FROM compared)
     WHERE a = b
-       OR (left(a, head) = left(b, head) AND right(a, longer - 1 - head) = right(b, longer - 1 - head))
+       OR (left(a, head) = left(b, head)
+           AND right(a, longer - 1 - head) = right(b, longer - 1 - head))
 )
 SELECT province, row_count, count(name) AS candidate_count,
        first(name ORDER BY edits, name) AS suggested_name, min(edits) AS edit_count

@@ -1,6 +1,7 @@
 -- uses: area_cells
 WITH typical AS (
-    SELECT area_code, indicator_code, list(value ORDER BY value)[(count(*) + 1) // 2] AS typical_value
+    SELECT area_code, indicator_code,
+           list(value ORDER BY value)[(count(*) + 1) // 2] AS typical_value
     FROM area_cells
     WHERE value > 0
     GROUP BY area_code, indicator_code

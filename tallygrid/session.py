@@ -42,7 +42,7 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
     Returns their results in order. If one fails, its error is raised once all have ended.
     """
-    with ThreadPoolExecutor(max(1, len(steps))) as pool:
+    with ThreadPoolExecutor(len(steps)) as pool:
         futures = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
             for step in steps

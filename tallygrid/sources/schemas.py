@@ -34,6 +34,14 @@ class Layout:
         """The column behind each header that a sheet must have."""
         return {header: name for name, (_, header) in self.columns.items() if header}
 
+    def renamed(self, names: Mapping[str, str]) -> "Layout":
+        """The layout with other names for some columns and for headers of the same spelling."""
+        columns = {
+            names.get(name, name): (kind, names.get(header, header))
+            for name, (kind, header) in self.columns.items()
+        }
+        return Layout(self.name, columns)
+
     def require_columns(self, table: DataFrame, origin: str) -> DataFrame:
         """Return the table if it has all declared columns."""
         missing = [name for name in self.columns if name not in table.columns]

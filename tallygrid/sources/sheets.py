@@ -15,6 +15,7 @@ from tallygrid.functions.csv_text import csv_fields, csv_header, csv_records
 from tallygrid.functions.keys import whole_number
 from tallygrid.functions.numbers import decimal_number
 from tallygrid.operators.numbering import number_rows
+from tallygrid.session import task_count
 from tallygrid.sources.schemas import Layout, LayoutError
 
 _SHEETS_NAMED_IN_ERROR = 10
@@ -27,7 +28,10 @@ def read_files(spark: SparkSession, path: str, name_suffix: str = "") -> DataFra
     zero bytes; they are added with null content, so that a failed upload does not go unnoticed.
     """
     scan = spark.read.format("binaryFile").load(path, pathGlobFilter=f"*{name_suffix}.csv")
-    filled = scan.selectExpr("_metadata.file_name", "string(content) AS content")
+    # Sheets are small, and Spark would otherwise start a task for every few of them.
+    filled = scan.selectExpr("_metadata.file_name", "string(content) AS content").coalesce(
+        task_count(spark)
+    )
     names = pa.array([uri.rpartition("/")[2] for uri in scan.inputFiles()], pa.string())
     empty = spark.createDataFrame(pa.table({"file_name": names})).subtract(filled.drop("content"))
     return filled.unionByName(empty, allowMissingColumns=True).selectExpr(
@@ -82,7 +86,8 @@ def read_sheets(spark: SparkSession, path: str, layout: Layout, name_suffix: str
 
 def _require_headers(files: DataFrame, layout: Layout, path: str) -> None:
     inspected = files.select("sheet_name", missing_headers(layout.headers).alias("missing"))
-    worst = inspected.orderBy(F.expr("size(missing) = 0"), "sheet_name").take(_SHEETS_NAMED_IN_ERROR)
+    incomplete_first = inspected.orderBy(F.expr("size(missing) = 0"), "sheet_name")
+    worst = incomplete_first.take(_SHEETS_NAMED_IN_ERROR)
     if not worst:
         raise LayoutError(f"{path} holds no sheet for {layout.name}")
     problems = [f"sheet {name} lacks {', '.join(missing)}" for name, missing in worst if missing]

@@ -1,11 +1,8 @@
 """A folder of input tables, each read with its declared schema."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygrid.operators.sizing import unshuffled_if_tiny
-from tallygrid.session import run_together
 from tallygrid.sources import schemas
 from tallygrid.sources.filesystem import StoragePath
 from tallygrid.sources.schemas import Layout, LayoutError
@@ -40,10 +37,11 @@ class Tables:
                 schema.add(field)
         return self.spark.read.schema(schema).parquet(str(self._parquet(layout)))
 
-    def require_columns(self, *layouts: Layout) -> None:
-        """Refuse Parquet tables that lack a declared column, which would be read as all null."""
-        present = [layout for layout in layouts if self._parquet(layout).exists()]
-        run_together(self.spark, *(partial(self._as_written, layout) for layout in present))
+    def read_checked(self, layout: Layout) -> DataFrame:
+        """Like `read`, but refuse a Parquet table that lacks a column instead of reading nulls."""
+        if self._parquet(layout).exists():
+            self._as_written(layout)
+        return self.read(layout)
 
     @property
     def source_rows(self) -> DataFrame:

@@ -22,7 +22,9 @@ class AreaUpkeep(StreamJob):
     loses. `stored_id` is the id that a row had in the starting dimension, and null for a new area.
     """
 
-    def __init__(self, output: ReleaseFolder, dim_area: DataFrame, master_income: DataFrame) -> None:
+    def __init__(
+        self, output: ReleaseFolder, dim_area: DataFrame, master_income: DataFrame
+    ) -> None:
         super().__init__(output)
         self.master_income = master_income
         self.starting_rows = with_text_keys(dim_area).selectExpr(
@@ -34,7 +36,8 @@ class AreaUpkeep(StreamJob):
         is_first = release.number == 1
         stored = self.starting_rows if is_first else self.dimension.unmerged()
         members = materialize(area_members(batch, self.master_income))
-        edited = lookup(stored.select("id", "stored_id", "area_code"), members, ["area_code"], "inner")
+        ids = stored.select("id", "stored_id", "area_code")
+        edited = lookup(ids, members, ["area_code"], "inner")
         changes = edited.distinct().unionByName(
             new_members(stored, members, "area_code"), allowMissingColumns=True
         )

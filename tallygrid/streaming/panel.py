@@ -75,9 +75,8 @@ class ThresholdUpkeep(StreamJob):
             lambda: self.cells.merge(release, arrived),
             lambda: self.value_counts.merge(release, _add_up_counts(count_changes)),
         )
-        thresholds = group_quantiles(
-            self.value_counts.unmerged(release), INDICATOR, THRESHOLD_QUANTILES, weight="occurrences"
-        )
+        counts = self.value_counts.unmerged(release)
+        thresholds = group_quantiles(counts, INDICATOR, THRESHOLD_QUANTILES, weight="occurrences")
         release.write(
             "thresholds",
             thresholds.selectExpr(*INDICATOR, "group_size AS cell_count", *THRESHOLD_QUANTILES),

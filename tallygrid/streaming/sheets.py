@@ -105,7 +105,9 @@ class DailyIntake(StreamJob):
 
     def write_batch(self, batch: DataFrame, release: Release) -> None:
         rows = lookup(batch, self.names.withColumn("is_known", F.lit(True)), ["province"])
-        counted = rows.selectExpr("*", "1 AS row_count", "int(is_known IS NULL) AS unknown_area_count")
+        counted = rows.selectExpr(
+            "*", "1 AS row_count", "int(is_known IS NULL) AS unknown_area_count"
+        )
         self.counts.merge(release, self._add_up(counted))
 
     def result(self) -> DataFrame:

@@ -49,7 +49,7 @@ class MergedTable:
         return self.merge_rows(self.unmerged())
 
     def unmerged(self, pending: Release | None = None) -> DataFrame:
-        """The last whole table and the changes since, including those of a release being written."""
+        """The last whole table and the changes since, with those of a release being written."""
         paths = []
         for release in reversed([*self.output.published(), *filter(None, [pending])]):
             if release.has(self._whole):

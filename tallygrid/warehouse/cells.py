@@ -65,13 +65,15 @@ def with_numbers(rows: DataFrame, rules: SheetRules, name: str = "numbers") -> D
     is_whole = numbers.follows_rule(unit, NumberRule.WHOLE_NUMBER, rules.units)
     ruled = rows.select(
         "*",
-        numbers.separator_treatment(unit, is_stored, rules.units).alias("_separators"),
+        numbers.text_rule(unit, is_stored, rules.units).alias("_rule"),
         (is_whole & is_stored).alias("_truncate"),
     )
     texts = ruled.withColumns(
-        {f"_{cell}": numbers.standard_notation(F.col(cell), ruled["_separators"]) for cell in cells}
+        {f"_{cell}": numbers.standard_notation(F.col(cell), ruled["_rule"]) for cell in cells}
+    )
+    read = texts.withColumns(
+        {f"_{cell}": numbers.decimal_number(texts[f"_{cell}"]) for cell in cells}
     )
-    read = texts.withColumns({f"_{cell}": numbers.decimal_number(texts[f"_{cell}"]) for cell in cells})
     values = [
         numbers.finite_or_null(F.expr(f"IF(_truncate, _{cell} - _{cell} % 1, _{cell})"))
         for cell in cells
@@ -80,7 +82,7 @@ def with_numbers(rows: DataFrame, rules: SheetRules, name: str = "numbers") -> D
 
 
 def parsed_cells(rows: DataFrame, rules: SheetRules = STANDARD_RULES) -> DataFrame:
-    """One row per cell of rows that have a `unit`, with `year`, `raw_cell`, `value` and `status`."""
+    """The cells of rows that have a `unit`, with `year`, `raw_cell`, `value` and `status`."""
     return unfold_numbers(with_numbers(rows, rules), rules)
 
 
@@ -107,12 +109,13 @@ def rejected_cells(parsed: DataFrame) -> DataFrame:
 def reparsed_cells(rows: DataFrame, old: SheetRules, new_units: UnitRules) -> DataFrame:
     """The cells that another map from units to rules reads differently, with both readings."""
     new = replace(old, units=new_units)
-    affected = [name for name in {*old.units, *new.units} if old.units.get(name) != new.units.get(name)]
+    affected = {unit for unit, _ in old.units.items() ^ new.units.items()}
     candidates = rows.where(F.col("unit").isin(sorted(affected)))
     both = with_numbers(with_numbers(candidates, old, "old_numbers"), new, "new_numbers")
     return (
         years_to_rows(both, old.years, {"old_numbers": "old_value", "new_numbers": "new_value"})
-        .withColumns({"old_status": _status("old_value", old), "new_status": _status("new_value", new)})
+        .withColumn("old_status", _status("old_value", old))
+        .withColumn("new_status", _status("new_value", new))
         .where("old_status != new_status OR NOT old_value <=> new_value")
     )
 

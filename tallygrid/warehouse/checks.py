@@ -20,7 +20,7 @@ from tallygrid.warehouse.staged import with_text_keys
 
 
 def unknown_keys(rows: DataFrame, axes: Axes, years: Sequence[int] = SHEET_YEARS) -> DataFrame:
-    """The areas, indicators and years that sheet rows use and the masters lack; null always does."""
+    """The areas, indicators and years that sheet rows use and the masters lack, null included."""
 
     def unlisted(domain: str, usage: DataFrame, listed: DataFrame) -> DataFrame:
         offending = lookup(usage, listed.toDF("offending_key"), ["offending_key"], "anti")

@@ -37,6 +37,9 @@ _INDICATOR_NAMES = {
 }
 _YEAR_NAMES = {"notes": "note"}
 
+# The names under which a percentile warehouse publishes two of the indicator attributes.
+OTHER_NAMES = {"area_type_id": "indicator_area_id", "area_type_name": "indicator_area_name"}
+
 Dimensions = Mapping[str, DataFrame]
 
 
@@ -103,7 +106,9 @@ def indicator_update(dim_indicator: DataFrame, master_indicator: DataFrame) -> D
     return DimensionUpdate("indicator", dim_indicator, _fill_blanks(members), quarantine)
 
 
-def year_update(dim_year: DataFrame, master_year: DataFrame, widen: bool = False) -> DimensionUpdate:
+def year_update(
+    dim_year: DataFrame, master_year: DataFrame, widen: bool = False
+) -> DimensionUpdate:
     members = _fill_blanks(current_rows(master_year.withColumnsRenamed(_YEAR_NAMES), "year"))
     keyless = _set_aside(master_year.where("year IS NULL"), "null_key")
     quarantine = {"quarantined_master_year": keyless}
@@ -119,7 +124,7 @@ def dimension_updates(stored: Dimensions, masters: Masters) -> list[DimensionUpd
 
 
 def write_dimensions(
-    release: Release, stored: Dimensions, masters: Masters, renamed: Mapping[str, str]
+    release: Release, stored: Dimensions, masters: Masters, renamed: Mapping[str, str] | None = None
 ) -> Dimensions:
     """Write the three refreshed dimensions side by side, and return them as stored."""
     updates = dimension_updates(stored, masters)

@@ -2,7 +2,6 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from types import MappingProxyType
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from tallygrid.operators.numbering import sort_for_files
 from tallygrid.operators.sizing import unshuffled_if_tiny
 from tallygrid.sources.releases import Release
 from tallygrid.warehouse import scoring
-from tallygrid.warehouse.dimensions import DIMENSION_KEYS, Dimensions
+from tallygrid.warehouse.dimensions import DIMENSION_KEYS, OTHER_NAMES, Dimensions
 from tallygrid.warehouse.masters import Masters
 from tallygrid.warehouse.observations import Screening
 from tallygrid.warehouse.panel import dense_panel
@@ -50,7 +49,7 @@ class Fact(ABC):
     """How a load turns observations into its fact table."""
 
     # Dimension columns that this fact's readers know under another name.
-    renamed_columns: Mapping[str, str] = MappingProxyType({})
+    renamed_columns: Mapping[str, str] | None = None
 
     @abstractmethod
     def measure(self, release: Release, screening: Screening, masters: Masters) -> DataFrame:
@@ -72,7 +71,8 @@ class GradedFact(Fact):
         # Most cells are empty; the last two columns let those ties spread over all tasks.
         order = [F.asc_nulls_last("value"), "dim_indicator_id", "dim_area_id", "dim_year_id"]
         fact = sort_for_files(keyed.select(*SURROGATE_KEYS, "value", "grade"), order)
-        return fact.withColumnsRenamed({"dim_area_id": "dim_location_id", "grade": "relative_value"})
+        names = {"dim_area_id": "dim_location_id", "grade": "relative_value"}
+        return fact.withColumnsRenamed(names)
 
 
 class QuantileGradedFact(Fact):
@@ -93,9 +93,7 @@ class QuantileGradedFact(Fact):
 class PercentileFact(Fact):
     """Only the cells that have a value, each with its percentile position. It needs no grid."""
 
-    renamed_columns = MappingProxyType(
-        {"area_type_id": "indicator_area_id", "area_type_name": "indicator_area_name"}
-    )
+    renamed_columns = OTHER_NAMES
 
     def measure(self, release: Release, screening: Screening, masters: Masters) -> DataFrame:
         scores = scoring.PanelScores(screening.observations.drop("row_id"))

@@ -70,7 +70,7 @@ def ingest_folder(
     output: ReleaseFolder,
     headers: Mapping[str, str] = SHEET_HEADERS,
 ) -> Release:
-    """Publish a folder's finished CSV sheets as `stacked_rows`, and the others as `refused_files`."""
+    """Publish a folder's finished sheets as `stacked_rows`, and list the `refused_files`."""
     files = read_files(spark, folder, FINISHED_SUFFIX)
     with output.publishing() as release:
         release.write_all(

@@ -1,23 +1,24 @@
 """What a load reads, and the checks that it runs before it writes."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.conventions import FINISHED_SUFFIX
+from tallygrid.operators.sizing import unshuffled_if_tiny
 from tallygrid.session import run_together
 from tallygrid.sources.releases import ReleaseFolder
-from tallygrid.sources.schemas import Layout, source_layout
+from tallygrid.sources.schemas import Layout, LayoutError, source_layout
 from tallygrid.sources.scratch import materialize
 from tallygrid.sources.sheets import read_sheets
 from tallygrid.sources.tables import Tables
 from tallygrid.warehouse import cells, checks
 from tallygrid.warehouse.cells import STANDARD_RULES, SheetRules
-from tallygrid.warehouse.dimensions import DIMENSION_LAYOUTS, Dimensions, read_dimensions
-from tallygrid.warehouse.facts import FACTS
+from tallygrid.warehouse.dimensions import DIMENSION_LAYOUTS, OTHER_NAMES, Dimensions
 from tallygrid.warehouse.masters import Masters
 
 logger = logging.getLogger(__name__)
@@ -30,9 +31,18 @@ class Validation:
     findings: DataFrame
     violations: Mapping[str, int]
 
-    @property
-    def passed(self) -> bool:
-        return not any(self.violations.values())
+    def require_pass(self) -> None:
+        if any(self.violations.values()):
+            raise LoadRefusedError(self)
+
+
+class LoadRefusedError(RuntimeError):
+    """A strict load found violations, which `validation` lists."""
+
+    def __init__(self, validation: Validation) -> None:
+        failed = [f"{name} ({count})" for name, count in validation.violations.items() if count]
+        super().__init__(f"the load was refused by the checks {', '.join(failed)}")
+        self.validation = validation
 
 
 @dataclass(frozen=True)
@@ -68,18 +78,8 @@ class LoadInputs:
         Repeated rows and unreadable cells are violations only when `strict`. An ordinary load
         resolves the first and quarantines the second.
         """
-        masters, years = self.masters, self.rules.years
-        results = {
-            "domains": checks.unknown_keys(self.rows, masters, years),
-            "income_provinces": checks.unknown_income_names(masters.income, masters.area),
-            "grid_keys": checks.grid_key_problems(masters),
-            "stored_dimensions": checks.unsound_stored_keys(self.stored),
-        }
-        if strict:
-            parsed = cells.parsed_cells(cells.with_units(self.rows, masters.indicator), self.rules)
-            results["repeated_observations"] = checks.repeated_deliveries(self.rows, years)
-            results["values"] = cells.rejected_cells(parsed)
-
+        chosen = STRICT_CHECKS if strict else KEY_CHECKS
+        results = {name: check(self) for name, check in chosen.items()}
         findings = materialize(checks.findings(results))
         counts = findings.selectExpr(*(f"count_if(check_name = '{name}')" for name in results))
         validation = Validation(findings, dict(zip(results, counts.first())))
@@ -87,29 +87,63 @@ class LoadInputs:
         return validation
 
 
+def _unreadable_cells(inputs: LoadInputs) -> DataFrame:
+    rows = cells.with_units(inputs.rows, inputs.masters.indicator)
+    return cells.rejected_cells(cells.parsed_cells(rows, inputs.rules))
+
+
+Check = Callable[[LoadInputs], DataFrame]
+
+KEY_CHECKS: Mapping[str, Check] = {
+    "domains": lambda i: checks.unknown_keys(i.rows, i.masters, i.rules.years),
+    "income_provinces": lambda i: checks.unknown_income_names(i.masters.income, i.masters.area),
+    "grid_keys": lambda i: checks.grid_key_problems(i.masters),
+    "stored_dimensions": lambda i: checks.unsound_stored_keys(i.stored),
+}
+STRICT_CHECKS: Mapping[str, Check] = {
+    **KEY_CHECKS,
+    "repeated_observations": lambda i: checks.repeated_deliveries(i.rows, i.rules.years),
+    "values": _unreadable_cells,
+}
+
+
 def read_finished_rows(spark: SparkSession, sources: str, layout: Layout) -> DataFrame:
     """The finished rows in a folder that holds either a `source_rows` table or the CSV sheets."""
     tables = Tables(spark, sources)
     if not tables.has(layout):
         return read_sheets(spark, sources, layout, FINISHED_SUFFIX)
-    tables.require_columns(layout)
-    return cells.finished_rows(tables.read(layout))
+    return cells.finished_rows(tables.read_checked(layout))
 
 
 def stored_dimensions(warehouse: ReleaseFolder, initial_dimensions: str | None) -> Dimensions:
-    """The published dimensions; before the first load, those in a folder, or else empty ones."""
+    """The published dimensions or, before the first load, those in a folder.
+
+    A dimension that is stored nowhere starts empty. A folder with none of them is taken for a
+    mistake, since going on would renumber every member.
+    """
     spark, latest = warehouse.spark, warehouse.latest()
-    if latest:
-        usual_names = {new: old for f in FACTS.values() for old, new in f.renamed_columns.items()}
-        return {
-            name: latest.read(layout.name).withColumnsRenamed(usual_names)
-            for name, layout in DIMENSION_LAYOUTS.items()
-        }
-    if initial_dimensions:
-        tables = Tables(spark, initial_dimensions)
-        tables.require_columns(*DIMENSION_LAYOUTS.values())
-        return read_dimensions(tables)
-    return {name: _empty(spark, layout) for name, layout in DIMENSION_LAYOUTS.items()}
+    initial = Tables(spark, initial_dimensions) if initial_dimensions and not latest else None
+    if initial and not any(map(initial.has, DIMENSION_LAYOUTS.values())):
+        raise LayoutError(f"{initial_dimensions} holds no dimension")
+
+    def read(layout: Layout) -> DataFrame:
+        if latest:
+            stored = unshuffled_if_tiny(latest.read(layout.name))
+        elif initial and initial.has(layout):
+            stored = _under_either_naming(initial, layout)
+        else:
+            stored = _empty(spark, layout)
+        return stored.withColumnsRenamed({other: name for name, other in OTHER_NAMES.items()})
+
+    tables = run_together(spark, *(partial(read, layout) for layout in DIMENSION_LAYOUTS.values()))
+    return dict(zip(DIMENSION_LAYOUTS, tables))
+
+
+def _under_either_naming(tables: Tables, layout: Layout) -> DataFrame:
+    try:
+        return tables.read_checked(layout)
+    except LayoutError:
+        return tables.read_checked(layout.renamed(OTHER_NAMES))
 
 
 def _empty(spark: SparkSession, layout: Layout) -> DataFrame:

@@ -1,9 +1,8 @@
 """The whole load: validate, quarantine, refresh the dimensions, rebuild the fact, publish."""
 
 import logging
-from collections.abc import Callable
-from dataclasses import dataclass, replace
-from functools import partial, reduce
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from tallygrid.sources.tables import Tables
 from tallygrid.warehouse.cells import STANDARD_RULES, SheetRules
 from tallygrid.warehouse.dimensions import DIMENSION_LAYOUTS, Dimensions, write_dimensions
 from tallygrid.warehouse.facts import GRADED, Fact, with_surrogate_keys
-from tallygrid.warehouse.inputs import LoadInputs, Validation, stored_dimensions
+from tallygrid.warehouse.inputs import LoadInputs, stored_dimensions
 from tallygrid.warehouse.masters import Masters
 from tallygrid.warehouse.observations import screen_sheets
 from tallygrid.warehouse.scoring import with_supplied_grades
@@ -27,14 +26,13 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LoadResult:
-    """What a load read and found, and the release it published; none if it was refused."""
+    """What a load read, and the release that it published."""
 
     inputs: LoadInputs
-    validation: Validation
-    release: Release | None
+    release: Release
 
     def stage_sizes(self) -> DataFrame:
-        """(`stage`, `item_count`) for each stage of a published load, from sheets to grades."""
+        """(`stage`, `item_count`) for each stage of the load, from sheets to grades."""
         release, rows = self.release, self.inputs.rows
         sheets = rows.selectExpr(
             "count(DISTINCT sheet_name) AS sheets",
@@ -67,32 +65,18 @@ def run_load(
 
     `sources` and `masters` are folders of inputs. A warehouse without a release starts from the
     dimensions in the folder `initial_dimensions`, or else empty. Unusable rows and cells are
-    published in quarantine tables; a `strict` load instead writes nothing if any check fails.
+    published in quarantine tables. A `strict` load instead raises `LoadRefusedError` if any check
+    fails, and then writes nothing.
     """
     target = ReleaseFolder(spark, warehouse)
-    inputs = LoadInputs.read(sources, masters, target, initial_dimensions, rules)
-    if strict:
-        validation = inputs.validate(strict=True)
-        if not validation.passed:
-            logger.warning("load into %s refused: %s", warehouse, validation.violations)
-            return LoadResult(inputs, validation, None)
-
-    with scratch_scope(spark):
-        screen = partial(screen_sheets, inputs.rows, inputs.masters, rules)
+    with target.publishing() as release:
+        inputs = LoadInputs.read(sources, masters, target, initial_dimensions, rules)
         if strict:
-            screening = screen()
-        else:
-            screening, validation = run_together(spark, screen, inputs.validate)
-        with target.publishing() as release:
-            measure = partial(fact.measure, release, screening, inputs.masters)
-            set_aside, _ = run_together(
-                spark,
-                lambda: release.write_all({"findings": validation.findings, **screening.quarantine}),
-                lambda: _write_star(release, inputs.stored, inputs.masters, measure, fact),
-            )
-    validation = replace(validation, findings=set_aside["findings"])
+            inputs.validate(strict=True).require_pass()
+        with scratch_scope(spark):
+            _write_load(release, inputs, fact)
     logger.info("published %s", release.folder)
-    return LoadResult(inputs, validation, release)
+    return LoadResult(inputs, release)
 
 
 def run_staged_load(
@@ -104,19 +88,16 @@ def run_staged_load(
     initial_dimensions: str | None = None,
 ) -> Release:
     """Publish refreshed dimensions and the graded fact from the `staged_panel` in `staging`."""
-    target, tables = ReleaseFolder(spark, warehouse), Tables(spark, staging)
-    _, master_tables, stored = run_together(
-        spark,
-        lambda: tables.require_columns(STAGED_PANEL),
-        lambda: Masters.read(Tables(spark, masters)),
-        lambda: stored_dimensions(target, initial_dimensions),
-    )
-
-    def measure() -> DataFrame:
-        return with_supplied_grades(staged_values(tables.staged_panel), master_tables.indicator)
-
-    with scratch_scope(spark), target.publishing() as release:
-        fact = _write_star(release, stored, master_tables, measure, GRADED)
+    target = ReleaseFolder(spark, warehouse)
+    with target.publishing() as release, scratch_scope(spark):
+        panel, listed, stored = run_together(
+            spark,
+            lambda: Tables(spark, staging).read_checked(STAGED_PANEL),
+            lambda: Masters.read(Tables(spark, masters)),
+            lambda: stored_dimensions(target, initial_dimensions),
+        )
+        graded = with_supplied_grades(staged_values(panel), listed.indicator)
+        fact = _write_fact(release, graded, write_dimensions(release, stored, listed), GRADED)
         counts = release.write("fact_counts", fact_counts(fact))
     logger.info("published %s: %s", release.folder, counts.first().asDict())
     return release
@@ -131,14 +112,20 @@ def fact_counts(fact: DataFrame) -> DataFrame:
     )
 
 
-def _write_star(
-    release: Release,
-    stored: Dimensions,
-    masters: Masters,
-    measure: Callable[[], DataFrame],
-    fact: Fact,
-) -> DataFrame:
-    """Write the dimensions while the rows are measured, and then the fact with the stored ids."""
-    refresh = partial(write_dimensions, release, stored, masters, fact.renamed_columns)
-    measured, dimensions = run_together(release.spark, measure, refresh)
-    return release.write("fact", fact.arrange(with_surrogate_keys(measured, dimensions)))
+def _write_load(release: Release, inputs: LoadInputs, fact: Fact) -> None:
+    masters = inputs.masters
+    validation, screening = run_together(
+        release.spark, inputs.validate, lambda: screen_sheets(inputs.rows, masters, inputs.rules)
+    )
+    measured, dimensions, _ = run_together(
+        release.spark,
+        lambda: fact.measure(release, screening, masters),
+        lambda: write_dimensions(release, inputs.stored, masters, fact.renamed_columns),
+        lambda: release.write_all({"findings": validation.findings, **screening.quarantine}),
+    )
+    _write_fact(release, measured, dimensions, fact)
+
+
+def _write_fact(release: Release, rows: DataFrame, dimensions: Dimensions, fact: Fact) -> DataFrame:
+    """Write the fact with ids from the dimensions as stored, so that the two cannot disagree."""
+    return release.write("fact", fact.arrange(with_surrogate_keys(rows, dimensions)))

@@ -1,12 +1,14 @@
 """What the hand-kept masters currently say. A later row of a key corrects the earlier ones."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.functions.keys import padded_code
 from tallygrid.operators.dedupe import keep_last
+from tallygrid.session import run_together
 from tallygrid.sources.schemas import MASTER_AREA, MASTER_INCOME, MASTER_INDICATOR, MASTER_YEAR
 from tallygrid.sources.sheets import read_sheets
 from tallygrid.sources.tables import Tables
@@ -35,8 +37,8 @@ class Masters(Axes):
     def read(cls, tables: Tables) -> "Masters":
         """Also checks their columns, since a lost one would blank a dimension's attribute."""
         layouts = (MASTER_AREA, MASTER_INDICATOR, MASTER_YEAR, MASTER_INCOME)
-        tables.require_columns(*layouts)
-        return cls(*(tables.read(layout) for layout in layouts))
+        reads = [partial(tables.read_checked, layout) for layout in layouts]
+        return cls(*run_together(tables.spark, *reads))
 
 
 def read_area_sheets(spark: SparkSession, path: str) -> DataFrame:

@@ -52,7 +52,7 @@ class Screening:
     def cells(self) -> DataFrame:
         """The accepted rows' cells in the master's years; `value` may be null."""
         years = self.master_year.selectExpr("string(year) AS year")
-        listed = lookup(unfold_numbers(accepted_rows(self.rows), self.rules), years, ["year"], "semi")
+        listed = lookup(self._parsed(), years, ["year"], "semi")
         return listed.select(*_warehouse_keys(), "year", "value", "row_id")
 
     @property
@@ -64,14 +64,37 @@ class Screening:
         """What the offices have to correct, by table name."""
         return {
             "quarantined_rows": quarantined_rows(self.rows).drop("numbers"),
-            "quarantined_cells": rejected_cells(unfold_numbers(accepted_rows(self.rows), self.rules)),
+            "quarantined_cells": rejected_cells(self._parsed()),
         }
 
+    def sheet_outcomes(self) -> DataFrame:
+        """Per sheet, what became of its rows, and the share of its filled cells lost to mistakes.
+
+        Superseded rows are no mistake, so their cells count neither as filled nor as lost.
+        """
+        is_row = f"year = '{self.rules.years[0]}'"
+        is_filled = "status != 'missing' AND NOT reason <=> 'superseded'"
+        return (
+            unfold_numbers(self.rows, self.rules)
+            .groupBy("sheet_name")
+            .agg(
+                F.expr(f"count_if({is_row} AND reason IS NULL) AS accepted_rows"),
+                F.expr(f"count_if({is_row} AND reason = 'superseded') AS superseded_rows"),
+                F.expr(f"count_if({is_row} AND reason != 'superseded') AS misfiled_rows"),
+                F.expr(f"count_if({is_filled}) AS filled_cells"),
+                F.expr("count_if(status = 'ok' AND reason IS NULL) AS usable_cells"),
+            )
+            .withColumn("lost_share", F.expr("1 - try_divide(usable_cells, filled_cells)"))
+        )
+
     def write(self, release: Release) -> DataFrame:
         """Write the observations and the quarantine, and return the observations as stored."""
         tables = {"observations": self.observations, **self.quarantine}
         return release.write_all(tables)["observations"]
 
+    def _parsed(self) -> DataFrame:
+        return unfold_numbers(accepted_rows(self.rows), self.rules)
+
 
 def screen_sheets(rows: DataFrame, axes: Axes, rules: SheetRules = STANDARD_RULES) -> Screening:
     """Decide which rows count and parse their cells, once."""

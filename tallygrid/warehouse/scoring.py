@@ -56,11 +56,12 @@ class PanelScores:
         return split_quantiles(self._split, THRESHOLD_QUANTILES)
 
     def rows(self, with_thresholds: bool = False) -> DataFrame:
-        """All rows of the panel. The scorable ones have a position and, if asked for, thresholds."""
+        """All rows of the panel; the scorable ones have a position, and thresholds if asked."""
         scored = _positions(self._split)
         if with_thresholds:
             thresholds = self.thresholds().select(*INDICATOR, *THRESHOLD_COLUMNS)
-            scored = lookup(scored, thresholds, INDICATOR).select(*scored.columns, *THRESHOLD_COLUMNS)
+            columns = [*scored.columns, *THRESHOLD_COLUMNS]
+            scored = lookup(scored, thresholds, INDICATOR).select(*columns)
         return scored.unionByName(self._unscorable, allowMissingColumns=True)
 
 

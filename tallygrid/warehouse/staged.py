@@ -29,8 +29,9 @@ def scorable_rows(staged_panel: DataFrame) -> DataFrame:
 
 def latest_rows(staged_panel: DataFrame, *carried: Column | str) -> DataFrame:
     """The last row staged for each cell, aggregate area included, with `value` finite or null."""
-    keyed = staged_panel.where(all_present(*CELL_KEY)).select(*CELL_KEY, "value", "row_no", *carried)
-    return keep_last(keyed, CELL_KEY).withColumn("value", finite_or_null("value"))
+    keyed = staged_panel.where(all_present(*CELL_KEY))
+    latest = keep_last(keyed.select(*CELL_KEY, "value", "row_no", *carried), CELL_KEY)
+    return latest.withColumn("value", finite_or_null("value"))
 
 
 def area_cells(staged_panel: DataFrame, *carried: Column | str) -> DataFrame:

@@ -45,7 +45,7 @@ MISSPELT_NAMES = [
     EMPTY_ATTRIBUTE,
     None,
 ]
-UNITS = {"NET": "%", "AVG": "Average", "CNT": "Count", "PAY": "Rupiah", "IDX": "Index", "a/b =": "%"}
+UNITS = {"NET": "%", "AVG": "Average", "CNT": "Count", "PAY": "Rupiah", "IDX": "Index", "a/ =": "%"}
 INDICATORS = [*UNITS, "net", "", None]
 CELLS = [
     *("12,5", "12.50", "1.234", "2,466", "7", "7", "-3", "+7", ".5", "5.", " 8 ", "2e1", "-1.9"),
@@ -53,7 +53,8 @@ CELLS = [
     *("-", " - ", "", "NaN", "nan", " nan", ".", "\t4", None, None),
 ]
 YEARS = [2011, 2013, 2014, 2015, 2016, 2017, 2018]
-VALUES = [0.0, -0.0, 1.0, 1.0, 2.5, 100.0, 101.0, -4.0, 1e-3, 1e6, math.nan, math.inf, -math.inf, None]
+NON_VALUES = [math.nan, math.inf, -math.inf, None]
+VALUES = [0.0, -0.0, 1.0, 1.0, 2.5, 100.0, 101.0, -4.0, 1e-3, 1e6, *NON_VALUES]
 THRESHOLDS = [1.0, 2.5, 12.5, 50.0, 50.0, 80.0, math.nan, math.inf, None]
 LABELS = ["R1", "R1", "R2", "r1", "", EMPTY_ATTRIBUTE, None]
 LEVELS = ["L", "L", "H", "H", "LM", "UM", "l", EMPTY_ATTRIBUTE, None]
@@ -125,7 +126,8 @@ class _Draw(random.Random):
 
     def master_area_row(self, is_hot: bool) -> dict:
         code, name = self.area(is_hot)
-        return {"id": code, "area_name": name, **self.labels("area_type", "region_group", "id_region")}
+        labels = self.labels("area_type", "region_group", "id_region")
+        return {"id": code, "area_name": name, **labels}
 
     def income_row(self, is_hot: bool) -> dict:
         name, level = self.sheet_keys(is_hot)[0], self.choice(LEVELS)
@@ -148,13 +150,15 @@ class _Draw(random.Random):
     def stored_area_row(self, is_hot: bool) -> dict:
         code, name = self.area(is_hot)
         labels = self.labels("area_type", "region_code", "region_name", "income_level_name")
-        return {"area_code": code, "area_name": name, "income_level_code": self.choice(LEVELS), **labels}
+        level = self.choice(LEVELS)
+        return {"area_code": code, "area_name": name, "income_level_code": level, **labels}
 
     def stored_indicator_row(self, is_hot: bool) -> dict:
         return {"indicator_code": self.sheet_keys(is_hot)[1], **self.labels(*INDICATOR_ATTRIBUTES)}
 
     def stored_year_row(self, is_hot: bool) -> dict:
-        return {"year": 2018 if is_hot else self.choice([*YEARS, 2019, None]), **self.labels("note")}
+        year = 2018 if is_hot else self.choice([*YEARS, 2019, None])
+        return {"year": year, **self.labels("note")}
 
     def labels(self, *columns: str) -> dict:
         return {column: self.choice(LABELS) for column in columns}
@@ -180,5 +184,5 @@ class _Draw(random.Random):
         text, ending = io.StringIO(), self.choice(["\n", "\r\n"])
         quoting = self.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
         csv.writer(text, lineterminator=ending, quoting=quoting).writerows(lines)
-        byte_order_mark = self.choice(["", "\N{ZERO WIDTH NO-BREAK SPACE}"])
+        byte_order_mark = self.choice(["", "\N{BYTE ORDER MARK}"])
         return byte_order_mark + text.getvalue().removesuffix(self.choice(["", ending]))

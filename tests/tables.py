@@ -60,7 +60,8 @@ def records(columns: str, *rows: tuple) -> list[dict]:
 def frame(spark: SparkSession, ddl: str, rows: Iterable[tuple]) -> DataFrame:
     """A DataFrame whose size Spark knows, unlike one made from a list."""
     schema = to_arrow_schema(StructType.fromDDL(ddl))
-    return spark.createDataFrame(pa.Table.from_pylist(records(" ".join(schema.names), *rows), schema))
+    table = pa.Table.from_pylist(records(" ".join(schema.names), *rows), schema)
+    return spark.createDataFrame(table)
 
 
 def rows_of(table: DataFrame, *columns: str) -> list[tuple]:

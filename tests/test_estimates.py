@@ -106,6 +106,7 @@ def test_known_amounts_typed_with_separators_are_recovered(spark, tmp_path):
         rows.append(row)
     master = [{"indicator_code": "PAY", "unit": "Rupiah"}]
     folder = write_tables(tmp_path, source_rows=rows, master_indicator=master)
-    repaired = {row[:2]: row.repaired_value for row in repair_misread_numbers(spark, folder).collect()}
+    repairs = repair_misread_numbers(spark, folder).collect()
+    repaired = {(row.row_id, row.year): row.repaired_value for row in repairs}
     assert set(repaired) == set(meant)
     assert np.mean([repaired[cell] == amount for cell, amount in meant.items()]) >= 0.99

@@ -35,8 +35,8 @@ def test_a_hot_key_is_joined_in_several_tasks(skewed, table, as_if_large):
 
 
 def test_a_key_may_be_hot_on_both_sides(spark, as_if_large):
-    left = spark.range(0, 90, numPartitions=4).selectExpr("id AS a", "IF(id < 80, id % 2, NULL) key")
-    right = spark.range(0, 60, numPartitions=4).selectExpr("id AS b", "IF(id > 9, 1, NULL) AS key")
+    left = spark.range(90, numPartitions=4).selectExpr("id AS a", "IF(id < 80, id % 2, NULL) key")
+    right = spark.range(60, numPartitions=4).selectExpr("id AS b", "IF(id > 9, 1, NULL) key")
     assert rows_of(left_join_many(left, right, ["key"])) == rows_of(left.join(right, "key", "left"))
 
 

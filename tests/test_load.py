@@ -80,7 +80,8 @@ def test_the_fact_has_the_values_and_measures_worked_out_by_hand(loads, kind):
 
 def test_the_graded_load_stages_the_panel_and_stores_the_fact_in_order(loads):
     release = loads["graded"].release
-    assert ("00", "National", 30.5) in rows_of(release.read("panel"), "area_code", "area_name", "value")
+    panel = rows_of(release.read("panel"), "area_code", "area_name", "value")
+    assert ("00", "National", 30.5) in panel
     files = sorted(Path(release.path("fact")).glob("*.parquet"))
     stored = [row for file in files for row in pq.read_table(file).to_pylist()]
     order = [(row["value"] is None, row["value"], row["dim_indicator_id"]) for row in stored]
@@ -101,7 +102,7 @@ def test_the_percentile_load_exports_thresholds_and_renames_two_attributes(loads
 
 def test_a_later_load_keeps_ids_and_quarantines_what_it_cannot_use(spark, root, loads, tmp_path):
     changes = {
-        "masters/master_area.csv": AREA_HEADER + "7,Delta,,,\n1,Alpha,Town,,\n12,Beta,,,\n,Lost,,,\n",
+        "masters/master_area.csv": AREA_HEADER + "7,Delta\n1,Alpha,Town\n12,Beta\n,Lost\n",
         "sheets/d_cleaned.csv": SHEET_HEADER + "Alpha,NET,12%,45\nDelta,PAY,1.500.000\n",
     }
     write_files(tmp_path, INPUTS | changes)
@@ -119,7 +120,8 @@ def test_a_later_load_keeps_ids_and_quarantines_what_it_cannot_use(spark, root,
     ]
     assert rows_of(release.read("dim_indicator"), "id", "area_type_id")[0] == (1, "T1")
     assert rows_of(release.read("quarantined_master_area"), "area_name") == [("Lost",)]
-    assert rows_of(release.read("quarantined_cells"), "raw_cell", "reason") == [("12%", "bad_number")]
+    rejected = rows_of(release.read("quarantined_cells"), "raw_cell", "reason")
+    assert rejected == [("12%", "bad_number")]
     assert rows_of(release.read("quarantined_rows"), "province", "reason") == [
         ("Alpha", "superseded"),
         ("Gamma", "unknown_area"),

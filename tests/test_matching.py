@@ -40,10 +40,11 @@ def test_chains_stars_and_rings_become_components(spark, remainder_edges):
     edges = [*pairwise(chain), *((star[0], n) for n in star), *pairwise([*ring, ring[0]])]
     edges += [tuple(pair), tuple(reversed(pair)), (nodes[199], nodes[199])]
 
-    components = defaultdict(list)
-    for row in connected_components(frame(spark, "a long, b long", edges), remainder_edges).collect():
-        components[row.leader].append(row.node)
-    assert sorted(map(sorted, components.values())) == sorted(map(sorted, [chain, star, ring, pair]))
+    leaders = connected_components(frame(spark, "a long, b long", edges), remainder_edges)
+    found = defaultdict(list)
+    for row in leaders.collect():
+        found[row.leader].append(row.node)
+    assert sorted(map(sorted, found.values())) == sorted(map(sorted, [chain, star, ring, pair]))
 
 
 def test_correlations_pooled_over_batches_equal_those_of_the_whole(spark):

@@ -43,7 +43,8 @@ def test_adjusted_means_equal_a_least_squares_fit_with_one_effect_per_area(spark
 
 def test_years_without_common_areas_have_no_adjusted_mean(spark):
     cells = [(1, "apart", 1, 1.0), (1, "apart", 2, 2.0), (2, "apart", 3, 9.0), (1, "one", 1, 4.0)]
-    cells += [(1, "chain", 1, 0.0), (1, "chain", 2, 1.0), (2, "chain", 2, 11.0), (2, "chain", 3, 12.0)]
+    cells += [(1, "chain", 1, 0.0), (1, "chain", 2, 1.0)]
+    cells += [(2, "chain", 2, 11.0), (2, "chain", 3, 12.0)]
     means = coverage_adjusted_means(frame(spark, CELLS, cells))
     adjusted = [row[2] for row in rows_of(means, "indicator_code", "year", "adjusted_mean")]
     assert adjusted == pytest.approx([None, None, None, 5.0, 6.0, 7.0, 4.0])
@@ -95,7 +96,7 @@ def test_few_distinct_profiles_each_get_their_own_segment(spark, distinct):
     assert (principal_index(profiles)[0].first().area_index is None) == (distinct == 1)
 
 
-def test_income_levels_are_predicted_well_and_the_saved_model_scores_areas(spark, data_root, tmp_path):
+def test_income_levels_are_predicted_well_also_by_the_saved_model(spark, data_root, tmp_path):
     folder = str(data_root / "sf0.01")
     predictions = models.predict_income_level(spark, folder, str(tmp_path)).toPandas()
     assert predictions["predicted_level"].notna().all()
@@ -105,7 +106,8 @@ def test_income_levels_are_predicted_well_and_the_saved_model_scores_areas(spark
     assert accuracy >= commonest_share + 0.1
 
     release = ReleaseFolder(spark, str(tmp_path)).latest()
-    assert release.read("accuracy").first() == pytest.approx((len(labelled), accuracy, commonest_share))
+    reported = release.read("accuracy").first()
+    assert reported == pytest.approx((len(labelled), accuracy, commonest_share))
     rescored = IncomeModel.load(release).predict(area_cells(Tables(spark, folder).staged_panel))
     levels = rescored.toPandas().set_index("area_code")["predicted_level"]
     assert (levels[labelled.index] == labelled["known_level"]).mean() >= accuracy
@@ -146,7 +148,8 @@ def test_a_cells_own_value_does_not_reach_its_estimate(spark):
 
     def estimates(changes: dict) -> dict:
         cells = [(*key, value) for key, value in (usual | {probes[1]: 5.0} | changes).items()]
-        return {row[:3]: row.estimate for row in estimate_cells(frame(spark, CELLS, cells)).collect()}
+        estimated = estimate_cells(frame(spark, CELLS, cells)).collect()
+        return {row[:3]: row.estimate for row in estimated}
 
     variants = [{}, *({probe: -1e12} for probe in probes)]
     before, *after = run_together(spark, *(lambda c=changes: estimates(c) for changes in variants))

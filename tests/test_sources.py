@@ -26,7 +26,7 @@ def test_a_folder_is_stacked_by_header_name_and_refusals_are_named(spark, tmp_pa
         tmp_path / "inbox",
         {
             "north 1+1_cleaned.csv": 'Province,Indicator ID,2030\n"A, ""b""",X,"1,5"\n\nC\n',
-            "uncleaned.csv": "\N{ZERO WIDTH NO-BREAK SPACE}2030,No,Indicator ID,Province\r\n7,1,Y, D\r\n",
+            "uncleaned.csv": "\N{BYTE ORDER MARK}2030,No,Indicator ID,Province\r\n7,1,Y, D\r\n",
             "short_cleaned.csv": "Province,2029\nE,1\n",
             "void_cleaned.csv": "",
             "draft.csv": "Province,Indicator ID,2030\nF,X,1\n",
@@ -50,7 +50,10 @@ def test_a_folder_is_stacked_by_header_name_and_refusals_are_named(spark, tmp_pa
 def test_master_sheets_keep_their_order_and_their_text(spark, tmp_path):
     folder = write_files(
         tmp_path,
-        {"b.csv": AREA_HEADER + "123.0, Far ,,,\n", "a.csv": AREA_HEADER + "5.0,Z,T,G,R\n,,,,\n0,A,,,"},
+        {
+            "b.csv": AREA_HEADER + "123.0, Far ,,,\n",
+            "a.csv": AREA_HEADER + "5.0,Z,T,G,R\n,,,,\n0,A,,,",
+        },
     )
     assert rows_of(read_area_sheets(spark, folder)) == [
         (1, "05", "Z", "T", "G", "R"),
@@ -75,7 +78,7 @@ def test_a_table_without_a_declared_column_is_refused(spark, tmp_path):
     pq.write_table(pa.table({"row_no": [1], "notes": ["x"]}), tmp_path / "master_year.parquet")
     tables = Tables(spark, str(tmp_path))
     with pytest.raises(LayoutError, match="lacks the columns year"):
-        tables.require_columns(MASTER_YEAR)
+        tables.read_checked(MASTER_YEAR)
     with pytest.raises(LayoutError, match="neither master_area.parquet nor master_area.csv"):
         tables.read(MASTER_AREA)
 
@@ -133,7 +136,8 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_the_threshold_report_keeps_awkward_names_intact(spark, odd_dir, tmp_path):
-    report = rows_of(export_threshold_report(spark, odd_dir, str(tmp_path)), "row_no", "indicator_name")
+    exported = export_threshold_report(spark, odd_dir, str(tmp_path))
+    report = rows_of(exported, "row_no", "indicator_name")
     written = csv_rows(ReleaseFolder(spark, str(tmp_path)).latest().path("threshold_report"))
     assert [(int(row["row_no"]), row["indicator_name"] or None) for row in written] == report
 
@@ -150,7 +154,7 @@ def test_wide_sheets_are_filed_by_indicator_and_replace_earlier_ones(spark, tmp_
     ]
 
 
-def test_the_sorted_fact_is_in_order_when_files_are_read_by_name(spark, odd_dir, tmp_path, as_if_large):
+def test_the_sorted_fact_is_in_order_by_file_name(spark, odd_dir, tmp_path, as_if_large):
     numbered = rows_of(sorted_fact_export(spark, odd_dir, str(tmp_path)), "sort_position", "row_no")
     files = sorted(tmp_path.glob("*/fact/*.parquet"))
     assert len(files) > 1
