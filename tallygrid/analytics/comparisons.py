@@ -89,7 +89,7 @@ def revision_sizes(provisional: DataFrame, final: DataFrame) -> DataFrame:
     """
     earlier = provisional.where("value != 0").selectExpr(*CELL_KEY, "value AS provisional")
     revisions = materialize(
-        final.join(earlier, list(CELL_KEY)).selectExpr(
+        final.join(earlier.hint("merge"), list(CELL_KEY)).selectExpr(
             *CELL_KEY,
             "value - provisional AS change",
             "100 * abs((value - provisional) / provisional) AS value",

@@ -4,13 +4,13 @@ from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.conventions import INCOME_LEVELS
 from tallygrid.operators.joins import lookup
 from tallygrid.operators.quantiles import group_quantiles
-from tallygrid.operators.reshape import as_vector, collect_map
 from tallygrid.session import run_together
 from tallygrid.sources.releases import Release
 from tallygrid.sources.scratch import materialize
@@ -103,13 +103,10 @@ def _features(cells: DataFrame, scales: DataFrame) -> DataFrame:
         "coalesce(try_divide(value - middle, upper - lower), 0) AS deviation",
         "greatest(-2, least(2, deviation)) AS standing",
     )
-    slots = F.sequence(F.lit(0), F.lit(_INDICATOR_SLOTS))
-    return (
-        standings.groupBy("area_code", "slot")
-        .agg(F.expr("avg(standing) AS standing"))
-        .groupBy("area_code")
-        .agg(as_vector(collect_map("slot", "standing"), slots, 0.0).alias("features"))
-    )
+    slots = list(range(_INDICATOR_SLOTS + 1))
+    wide = standings.groupBy("area_code").pivot("slot", slots).avg("standing").fillna(0.0)
+    assembler = VectorAssembler(inputCols=[str(slot) for slot in slots], outputCol="features")
+    return assembler.transform(wide).select("area_code", "features")
 
 
 def _train(areas: DataFrame) -> LogisticRegressionModel | None:

@@ -5,13 +5,12 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import PCA
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.operators.joins import lookup
-from tallygrid.operators.reshape import as_vector, collect_map
 from tallygrid.session import run_together
 from tallygrid.sources.scratch import materialize
 
@@ -36,15 +35,15 @@ class Profiles:
     def from_scores(cls, scores: DataFrame) -> "Profiles":
         """Average the yearly `score` of each `area_code` and `category_id`."""
         means = scores.groupBy("area_code", "category_id").agg(F.expr("avg(score) AS score"))
-        areas = materialize(
-            means.groupBy("area_code").agg(collect_map("category_id", "score").alias("scores"))
-        )
+        as_map = F.expr("map_from_entries(collect_list(struct(category_id, score))) AS scores")
+        areas = materialize(means.groupBy("area_code").agg(as_map))
         found = areas.select(F.explode(F.map_keys("scores"))).distinct().take(MAX_CATEGORIES + 1)
         if len(found) > MAX_CATEGORIES:
             raise ValueError(f"profiles support at most {MAX_CATEGORIES} indicator categories")
         categories = sorted(category for (category,) in found)
         names = F.lit(categories).cast("array<string>")
-        profile = as_vector(F.col("scores"), names, NEUTRAL_SCORE).alias("profile")
+        filled = F.transform(names, lambda name: F.nvl(areas["scores"][name], F.lit(NEUTRAL_SCORE)))
+        profile = array_to_vector(filled).alias("profile")
         count = F.expr("bigint(size(scores)) AS category_count")
         return cls(areas.select("area_code", count, profile), categories)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.operators.joins import lookup
-from tallygrid.operators.sizing import fits_broadcast
+from tallygrid.operators.sizing import is_small
 
 MEMBERS_PER_BLOCK = 10_000
 
@@ -20,7 +20,7 @@ def repeat_along(
     An axis too large for that is packed into blocks of bounded size, which are joined by number.
     """
     members = F.collect_list(F.struct(*axis.columns)).alias("_members")
-    if fits_broadcast(axis):
+    if is_small(axis):
         return rows.select("*", F.inline(axis.agg(members).scalar()))
     block_count = max(1, math.ceil(axis.count() / members_per_block))
     block = F.pmod(F.hash(*axis.columns), F.lit(block_count)).alias("_block")

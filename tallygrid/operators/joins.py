@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygrid.operators.sizing import fits_broadcast, spread_small_input
+from tallygrid.operators.sizing import fits_broadcast, is_small
 from tallygrid.session import task_count
 from tallygrid.sources.scratch import materialize
 
@@ -16,14 +16,14 @@ _SALTS_PER_TASK = 4
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows` to a `table` that has one or a few rows per key. Null keys match nothing.
 
-    The table is broadcast if its size allows. If that is in doubt it is first written out, which
-    shows its true size. A table that is too large is joined by shuffle, with the hot keys of `rows`
+    The table is broadcast if its size allows. Unless it is plainly small, it is first written out
+    and measured. A table that is too large is joined by shuffle, with the hot keys of `rows`
     salted. `how` is `left` or `inner`, or `semi` or `anti`, for which keys may repeat at will.
     """
     tests_membership = how in ("semi", "anti")
     if tests_membership:
         table = table.select(*on)
-    if not fits_broadcast(table):
+    if not is_small(table):
         table = materialize(table.distinct() if tests_membership else table)
         if not fits_broadcast(table):
             return _shuffled_lookup(rows, table, on, how)
@@ -31,13 +31,13 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
 
 
 def left_join_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """A left join in which a key may be hot on either side, or on both."""
+    """A left join of two stored tables in which a key may be hot on either side, or on both."""
     if fits_broadcast(right):
-        return spread_small_input(left).join(F.broadcast(right), list(on), "left")
+        return left.join(F.broadcast(right), list(on), "left")
     salts = ["_left_salt", "_right_salt"]
     first, second = _salt(left, right, on, _hot_keys(left, on), salts[0])
     second, first = _salt(second, first, on, _hot_keys(right, on), salts[1])
-    matched = first.join(second, [*on, *salts]).drop(*salts)
+    matched = first.join(second.hint("merge"), [*on, *salts]).drop(*salts)
     unmatched = lookup(left, right, on, "anti")
     return matched.unionByName(unmatched, allowMissingColumns=True)
 

@@ -52,13 +52,17 @@ class SplitGroups:
             F.rank().over(self.within_part).alias("_rank"),
             F.row_number().over(self.within_part).alias("_position"),
         )
-        return local.join(self.parts, self.part_key).selectExpr(
+        return self.beside_parts(local).selectExpr(
             *self.rows.drop("_range", "_salt").columns,
             "group_size",
             "rows_below + _rank AS value_rank",
             "rows_before + _position AS value_position",
         )
 
+    def beside_parts(self, windowed: DataFrame) -> DataFrame:
+        """Add the summaries to rows that a `within_part` window has already shuffled and sorted."""
+        return windowed.join(self.parts.hint("merge"), self.part_key)
+
 
 def rank_within(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Add `group_size`, `value_rank` and `value_position`, by the finite double column `value`."""
@@ -84,7 +88,7 @@ def sequence_within(rows: DataFrame, groups: Sequence[str], order: str) -> DataF
         return numbered(rows, Window.partitionBy(*groups).orderBy(order))
     split = split_groups(rows, groups, order, split_ties=False)
     local = numbered(split.rows, split.within_part)
-    return local.join(split.parts, split.part_key).select(
+    return split.beside_parts(local).select(
         *rows.columns,
         F.expr("rows_before + sequence_no AS sequence_no"),
         F.coalesce(previous, "last_before").alias(previous),

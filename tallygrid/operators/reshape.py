@@ -1,8 +1,7 @@
-"""Move between wide rows, long rows and feature vectors."""
+"""Move between one column per year and one row per year."""
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,15 +34,3 @@ def years_to_columns(
     """One row per key that occurs in one of the years, with the aggregate `cell` for each year."""
     wide = long.where(F.col("year").isin(*years)).groupBy(*keys).pivot("year", list(years))
     return wide.agg(cell).toDF(*keys, *year_columns(years))
-
-
-def collect_map(variable: str, value: str) -> Column:
-    """An aggregate that turns a group with at most one row per variable into a map."""
-    return F.map_from_entries(F.collect_list(F.struct(variable, value)))
-
-
-def as_vector(values: Column, variables: Column, default: float) -> Column:
-    """The map `values` as a feature vector, in the order of the array `variables`."""
-    return array_to_vector(
-        F.transform(variables, lambda name: F.coalesce(values[name], F.lit(default)))
-    )

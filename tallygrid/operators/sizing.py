@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 
 BROADCAST_LIMIT_SETTING = "spark.tallygrid.broadcastBytes"
-DEFAULT_BROADCAST_LIMIT = 16 * 2**20
+DEFAULT_BROADCAST_BYTES = 32 * 2**20
+MAX_BROADCAST_ROWS = 2_000_000
 
-_SMALL_INPUT_BYTES_PER_CORE = 16 * 2**20
 _TINY_BYTES = 8 * 2**10
+_SMALL_BYTES = 2 * 2**20
 
 
 def stored_bytes(rows: DataFrame) -> int:
@@ -17,10 +18,19 @@ def stored_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table is small enough to send to every executor."""
-    limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    return stored_bytes(table) <= int(limit)
+def is_small(table: DataFrame) -> bool:
+    """Whether the table is so far below the broadcast limit that it need not be measured."""
+    return stored_bytes(table) <= min(_SMALL_BYTES, _broadcast_limit(table))
+
+
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a stored table can be sent to every executor.
+
+    Its rows are counted too, because well-compressed files say little about its size in memory.
+    """
+    return is_small(stored) or (
+        stored_bytes(stored) <= _broadcast_limit(stored) and stored.count() <= MAX_BROADCAST_ROWS
+    )
 
 
 def is_tiny(table: DataFrame) -> bool:
@@ -33,13 +43,14 @@ def unshuffled_if_tiny(table: DataFrame) -> DataFrame:
     return table.coalesce(1) if is_tiny(table) else table
 
 
-def spread_small_input(rows: DataFrame, *key: str) -> DataFrame:
-    """Give every core a share of an input that is too small to be scanned in parallel.
+def spread_small_input(rows: DataFrame, key: str) -> DataFrame:
+    """Deal an input that is too small to be scanned in parallel over all cores, by a unique key.
 
-    For use before steps that do much work per row. Larger inputs are returned unshuffled. Naming a
-    unique `key` saves the sort that Spark otherwise needs to deal the rows repeatably.
+    For use before steps that do much work per row. Larger inputs are returned unshuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if stored_bytes(rows) > cores * _SMALL_INPUT_BYTES_PER_CORE:
-        return rows
-    return rows.repartition(cores, *key)
+    return rows if stored_bytes(rows) > cores * _SMALL_BYTES else rows.repartition(cores, key)
+
+
+def _broadcast_limit(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))

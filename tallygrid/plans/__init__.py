@@ -1,5 +1,5 @@
 """Runnable jobs. Each takes a session and a folder of input tables, and returns its result.
 
-A job that writes also takes `output_dir`, where a rerun replaces what it published before. Left
-out, the job publishes to a new folder under `spark.checkpoint.dir`.
+A job that writes also takes `output_dir`. There a rerun of a batch job replaces what it published
+before, and a rerun of a stream resumes. Left out, it is a new folder under `spark.checkpoint.dir`.
 """

@@ -14,7 +14,7 @@ from tallygrid.warehouse.cells import finished_rows
 from tallygrid.warehouse.masters import Axes
 from tallygrid.warehouse.observations import screen_sheets
 from tallygrid.warehouse.panel import dense_panel
-from tallygrid.warehouse.staged import area_cells, scorable_rows
+from tallygrid.warehouse.staged import area_cells, is_scorable, scorable_rows
 
 
 def score_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,15 +26,21 @@ def score_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_consolidated_panel(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the sheets' dense panel with positions and thresholds, in order of indicator."""
+    """Give the sheets' dense panel its positions and thresholds.
+
+    The scored cells are published as `scores`, in order of indicator, area and year, so that a
+    reader of one indicator can skip the others' files.
+    """
     tables = Tables(spark, data_dir)
     axes = Axes.read(tables)
     screening = screen_sheets(finished_rows(tables.source_rows), axes)
-    panel = materialize(dense_panel(screening.series, axes))
-    scored = scoring.PanelScores(panel).rows(with_thresholds=True).drop("group_size", "value_rank")
+    panel = dense_panel(screening.series, axes)
+    scored = scoring.PanelScores(materialize(panel.where(is_scorable()))).rows(with_thresholds=True)
+    order = ["indicator_code", "area_code", "year"]
     with output_folder(spark, output_dir, "scores").publishing() as release:
-        ordered = sort_for_files(scored, ["indicator_code", "area_code", "year"])
-        return release.write_all({"scored_panel": ordered, **screening.quarantine})["scored_panel"]
+        ordered = sort_for_files(scored.drop("group_size", "value_rank"), order)
+        scores = release.write_all({"scores": ordered, **screening.quarantine})["scores"]
+    return scores.unionByName(panel.where(~is_scorable()), allowMissingColumns=True)
 
 
 def rescore_after_new_year(

@@ -8,7 +8,7 @@ class StoragePath:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
-        self._location = location.rstrip("/")
+        self._location = str(location).rstrip("/")
 
     def __truediv__(self, name: str) -> "StoragePath":
         return StoragePath(self.spark, f"{self._location}/{name}")

@@ -16,6 +16,7 @@ from tallygrid.functions.keys import whole_number
 from tallygrid.functions.numbers import decimal_number
 from tallygrid.operators.numbering import number_rows
 from tallygrid.session import task_count
+from tallygrid.sources.filesystem import StoragePath
 from tallygrid.sources.schemas import Layout, LayoutError
 
 _SHEETS_NAMED_IN_ERROR = 10
@@ -27,6 +28,8 @@ def read_files(spark: SparkSession, path: str, name_suffix: str = "") -> DataFra
     Only files whose name, less `.csv`, ends in `name_suffix` are opened. Spark passes over files of
     zero bytes; they are added with null content, so that a failed upload does not go unnoticed.
     """
+    if not StoragePath(spark, path).exists():
+        raise LayoutError(f"{path} does not exist")
     scan = spark.read.format("binaryFile").load(path, pathGlobFilter=f"*{name_suffix}.csv")
     # Sheets are small, and Spark would otherwise start a task for every few of them.
     filled = scan.selectExpr("_metadata.file_name", "string(content) AS content").coalesce(
@@ -34,11 +37,13 @@ def read_files(spark: SparkSession, path: str, name_suffix: str = "") -> DataFra
     )
     names = pa.array([uri.rpartition("/")[2] for uri in scan.inputFiles()], pa.string())
     empty = spark.createDataFrame(pa.table({"file_name": names})).subtract(filled.drop("content"))
-    return filled.unionByName(empty, allowMissingColumns=True).selectExpr(
-        r"""regexp_replace(url_decode(replace(file_name, '+', '%2B')), r'\.csv\z', '')
-            AS sheet_name""",
-        "content",
-    )
+    files = filled.unionByName(empty, allowMissingColumns=True)
+    return files.select(sheet_name("file_name").alias("sheet_name"), "content")
+
+
+def sheet_name(file_name: str) -> Column:
+    """A sheet's name, from the URL-encoded name of its file that Spark reports."""
+    return F.expr(rf"regexp_replace(url_decode(replace({file_name}, '+', '%2B')), r'\.csv\z', '')")
 
 
 def missing_headers(required: Iterable[str]) -> Column:

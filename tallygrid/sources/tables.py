@@ -14,7 +14,7 @@ class Tables:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self.folder = StoragePath(spark, str(folder))
+        self.folder = StoragePath(spark, folder)
 
     def has(self, layout: Layout) -> bool:
         return self._parquet(layout).exists() or self._sheets(layout).exists()

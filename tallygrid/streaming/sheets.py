@@ -1,6 +1,6 @@
 """Streaming jobs on arriving files and sheet rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.conventions import CELL_KEY, SHEET_YEARS
@@ -10,15 +10,33 @@ from tallygrid.operators.reshape import year_columns
 from tallygrid.session import run_together
 from tallygrid.sources.releases import Release, ReleaseFolder
 from tallygrid.sources.scratch import materialize
-from tallygrid.sources.sheets import missing_headers, sheet_records
+from tallygrid.sources.sheets import missing_headers, sheet_name, sheet_records
+from tallygrid.streaming.backfill import MAX_BATCH_BYTES
 from tallygrid.streaming.job import StreamJob
 from tallygrid.streaming.tables import MergedTable, read_appended
 from tallygrid.warehouse.cells import filled_cell_count, finished_rows
-from tallygrid.warehouse.inbox import SHEET_HEADERS, finished_files
+from tallygrid.warehouse.inbox import INBOX_FOLDER, SHEET_HEADERS, SHEET_KIND, finished_files
 from tallygrid.warehouse.masters import Axes, distinct_keys
 from tallygrid.warehouse.observations import Screening, resolve_keys
 
 
+def inbox_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The CSV files that land in a folder, as the listing that `InboxIntake` takes."""
+    files = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .options(pathGlobFilter="*.csv", maxBytesPerTrigger=MAX_BATCH_BYTES)
+        .load(folder)
+    )
+    return files.select(
+        F.xxhash64("path").alias("file_id"),
+        F.lit(INBOX_FOLDER).alias("folder"),
+        sheet_name("_metadata.file_name").alias("file_name"),
+        F.lit(SHEET_KIND).alias("kind"),
+        F.col("content").cast("string"),
+    )
+
+
 class InboxIntake(StreamJob):
     """Load each listed sheet once into `sheet_rows`, and note its fate in the `ledger`."""
 

@@ -11,6 +11,7 @@ from tallygrid.conventions import EMPTY_ATTRIBUTE
 from tallygrid.operators import upsert
 from tallygrid.operators.dedupe import keep_first
 from tallygrid.operators.joins import left_join_many, lookup
+from tallygrid.operators.sizing import spread_small_input
 from tallygrid.session import run_together
 from tallygrid.sources.releases import Release, ReleaseFolder
 from tallygrid.sources.schemas import DIM_AREA, DIM_INDICATOR, DIM_YEAR, INDICATOR_ATTRIBUTES
@@ -149,7 +150,8 @@ def income_candidates(master_area: DataFrame, master_income: DataFrame) -> DataF
     """Every area row with every income row of its name, before any repeats are resolved."""
     areas = master_area.withColumnsRenamed({**_AREA_NAMES, "row_no": "area_row_no"})
     levels = master_income.withColumnsRenamed({**_INCOME_NAMES, "row_no": "income_row_no"})
-    return left_join_many(with_text_keys(areas), levels, ["area_name"]).select(
+    coded = with_text_keys(spread_small_input(areas, "area_row_no"))
+    return left_join_many(coded, levels, ["area_name"]).select(
         "area_row_no",
         "income_row_no",
         "area_code",

@@ -11,7 +11,7 @@ from tallygrid.operators.dedupe import keep_first
 from tallygrid.operators.grid import repeat_along
 from tallygrid.operators.joins import lookup
 from tallygrid.operators.reshape import year_columns, years_to_rows
-from tallygrid.operators.sizing import spread_small_input
+from tallygrid.operators.sizing import is_small, spread_small_input
 from tallygrid.session import task_count
 from tallygrid.warehouse.masters import Axes, current_rows, listed_years
 
@@ -89,4 +89,6 @@ def _indicator_spellings(master_indicator: DataFrame) -> DataFrame:
 def _area_axis(areas: DataFrame) -> DataFrame:
     """Areas under their padded code, dealt over all tasks since each becomes hundreds of rows."""
     coded = areas.withColumn("id", padded_code("id")).withColumnRenamed("id", "area_code")
-    return coded.repartition(task_count(areas.sparkSession), *_AREA)
+    spark = areas.sparkSession
+    tasks = spark.sparkContext.defaultParallelism if is_small(areas) else task_count(spark)
+    return coded.repartition(tasks, *_AREA)

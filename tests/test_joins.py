@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallygrid.operators.dedupe import keep_first, keep_last
 from tallygrid.operators.grid import repeat_along
 from tallygrid.operators.joins import left_join_many, lookup
-from tallygrid.operators.sizing import fits_broadcast
+from tallygrid.operators.sizing import MAX_BROADCAST_ROWS, fits_broadcast
 from tests.tables import frame, rows_of
 
 
@@ -42,6 +42,8 @@ def test_a_key_may_be_hot_on_both_sides(spark, as_if_large):
 
 def test_only_tables_known_to_be_small_fit_a_broadcast(spark):
     assert fits_broadcast(spark.range(1_000))
+    assert fits_broadcast(spark.range(MAX_BROADCAST_ROWS))
+    assert not fits_broadcast(spark.range(MAX_BROADCAST_ROWS + 1))
     assert not fits_broadcast(spark.range(10**9))
     assert not fits_broadcast(spark.range(10**9).where("id < 5").selectExpr("id % 3").distinct())
 

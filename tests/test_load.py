@@ -10,7 +10,10 @@ from tallygrid.conventions import EMPTY_ATTRIBUTE
 from tallygrid.plans.dimensions import load_dim_year
 from tallygrid.session import run_together
 from tallygrid.sources.releases import ReleaseFolder
+from tallygrid.sources.schemas import DIM_INDICATOR, LayoutError
+from tallygrid.warehouse.dimensions import OTHER_NAMES
 from tallygrid.warehouse.facts import FACTS
+from tallygrid.warehouse.inputs import stored_dimensions
 from tallygrid.warehouse.load import run_load
 from tests.tables import AREA_HEADER, csv_rows, records, rows_of, write_files, write_tables
 
@@ -131,6 +134,17 @@ def test_a_later_load_keeps_ids_and_quarantines_what_it_cannot_use(spark, root,
     assert {(1, 1, 2, None, None), (2, 1, 2, 45.0, "A"), (1, 3, 5, 1_500_000.0, "D")} <= set(fact)
 
 
+def test_dimensions_are_taken_over_from_sheets_under_either_naming(spark, tmp_path):
+    header = ",".join(DIM_INDICATOR.renamed(OTHER_NAMES).headers)
+    folder = write_files(tmp_path / "old", {"dim_indicator.csv": f"{header}\n7.0,NET,,,,,,T1,,%\n"})
+    warehouse = ReleaseFolder(spark, str(tmp_path / "warehouse"))
+    stored = stored_dimensions(warehouse, folder)
+    assert rows_of(stored["indicator"], "id", "area_type_id") == [(7, "T1")]
+    assert stored["area"].isEmpty()
+    with pytest.raises(LayoutError, match="holds no dimension"):
+        stored_dimensions(warehouse, str(tmp_path / "mistyped"))
+
+
 def test_a_strict_load_with_a_violation_writes_nothing(spark, root, tmp_path, capsys):
     write_files(tmp_path, {"sheets/a_cleaned.csv": SHEET_HEADER + "alpha,NET,1\n"})
     code = load_command(tmp_path / "sheets", root / "masters", tmp_path / "warehouse", "--strict")

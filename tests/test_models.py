@@ -16,7 +16,7 @@ from tallygrid.sources.releases import ReleaseFolder
 from tallygrid.sources.tables import Tables
 from tallygrid.warehouse.staged import area_cells
 from tests.comparison import expected_table
-from tests.tables import frame, rows_of
+from tests.tables import frame, records, rows_of, write_tables
 
 CELLS = "area_code long, indicator_code string, year int, value double"
 SCORES = "area_code long, category_id string, score double"
@@ -126,6 +126,17 @@ def test_an_areas_own_label_does_not_reach_its_prediction(spark):
     assert run_together(spark, lambda: predicted("H"), lambda: predicted(None)) == ["UM", "UM"]
 
 
+@pytest.mark.parametrize("levels", [["L"], ["H"], ["LM", "H"], [None]])
+def test_only_levels_that_occur_are_predicted_from_uninformative_values(spark, tmp_path, levels):
+    constant = [(area, "X", 2018, 5.0) for area in range(1, 15)]
+    cells = records("area_code indicator_code year value", *constant)
+    areas = [{"area_code": a, "income_level_code": levels[a % len(levels)]} for a in range(1, 11)]
+    folder = write_tables(tmp_path, staged_panel=cells, dim_area=areas)
+    predictions = models.predict_income_level(spark, folder).collect()
+    predicted = [row.predicted_level for row in predictions]
+    assert len(predicted) == 14 and set(predicted) <= set(levels)
+
+
 def test_estimates_halve_the_error_of_guessing_the_median(spark, data_root, tmp_path):
     cells = models.impute_missing_values(spark, str(data_root / "sf0.01"), str(tmp_path)).toPandas()
     for _, group in cells.groupby("indicator_code"):

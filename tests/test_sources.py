@@ -72,6 +72,8 @@ def test_a_sheet_without_a_required_column_is_refused_by_name(spark, tmp_path):
 def test_a_folder_without_sheets_is_refused(spark, tmp_path):
     with pytest.raises(LayoutError, match="holds no sheet"):
         read_sheets(spark, write_files(tmp_path, {"notes.txt": "x"}), MASTER_AREA)
+    with pytest.raises(LayoutError, match="does not exist"):
+        read_sheets(spark, str(tmp_path / "mistyped"), MASTER_AREA)
 
 
 def test_a_table_without_a_declared_column_is_refused(spark, tmp_path):

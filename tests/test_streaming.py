@@ -13,11 +13,11 @@ from tallygrid.sources.tables import Tables
 from tallygrid.streaming.backfill import backfill, landing_stream
 from tallygrid.streaming.job import StreamJob
 from tallygrid.streaming.panel import CellGrading, ThresholdUpkeep
-from tallygrid.streaming.sheets import ObservationUpkeep, VersionArchive
+from tallygrid.streaming.sheets import InboxIntake, ObservationUpkeep, VersionArchive, inbox_stream
 from tallygrid.streaming.tables import MergedTable, read_appended
 from tallygrid.warehouse.masters import Axes
 from tests.comparison import assert_same_table, expected_table
-from tests.tables import LAYOUTS, frame, records, rows_of, write_table, write_tables
+from tests.tables import LAYOUTS, frame, records, rows_of, write_files, write_table, write_tables
 
 
 class Landing:
@@ -56,6 +56,19 @@ def test_a_correction_withdraws_a_value_and_a_late_older_row_changes_nothing(spa
     assert rows_of(read_appended(landing.output, "quarantined_cells"), "raw_cell") == [("junk",)]
 
 
+def test_sheets_are_taken_in_once_as_they_land_in_a_folder(spark, tmp_path):
+    header = "Province,Indicator ID,2018,2019,2020,2021,2022,2023\n"
+    job = InboxIntake(ReleaseFolder(spark, str(tmp_path / "out")))
+    for files in [
+        {"a b_cleaned.csv": header + "Alder,NET,1,2\nBirch,NET,-\n", "draft.csv": header},
+        {"c_cleaned.csv": "Province\nCedar\n"},
+    ]:
+        job.start(inbox_stream(spark, write_files(tmp_path / "inbox", files))).awaitTermination()
+    ledger = rows_of(job.result().drop("file_id"))
+    assert ledger == [("a b_cleaned", "loaded", 2, 3), ("c_cleaned", "refused", 0, 0)]
+    assert rows_of(read_appended(job.output, "sheet_rows"), "province") == [("Alder",), ("Birch",)]
+
+
 def test_thresholds_follow_corrections_and_withdrawals(spark, tmp_path):
     landing = Landing(spark, tmp_path, "staged_panel")
     job = ThresholdUpkeep(landing.output)
