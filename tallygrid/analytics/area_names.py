@@ -51,7 +51,7 @@ def name_suggestions(rows: DataFrame, master_area: DataFrame) -> DataFrame:
             F.expr("min(struct(edit_count, suggested_name)) AS best"),
         )
     )
-    return probes.join(candidates, "probe", "left").selectExpr(
+    return lookup(probes, candidates, ["probe"]).selectExpr(
         "province",
         "count AS row_count",
         "coalesce(candidate_count, 0) AS candidate_count",

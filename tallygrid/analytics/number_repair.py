@@ -43,11 +43,9 @@ def proposed_repairs(parsed: DataFrame, units: UnitRules = UNIT_RULES) -> DataFr
         .agg(F.expr("collect_list(struct(abs(only_reading) AS size, year)) AS settled"))
     )
     habits = readings.groupBy("sheet_name").agg(F.expr("sum(notation) AS habit"))
-
-    def distance(reading: str) -> str:
-        return f"abs(ln(abs({reading}) / typical))"
-
-    is_point_nearer = f"{distance('point_reading')} <= {distance('comma_reading')}"
+    is_point_nearer = (
+        "abs(ln(abs(point_reading) / typical)) <= abs(ln(abs(comma_reading) / typical))"
+    )
     judged = lookup(lookup(doubtful, settled, ["row_id"]), habits, ["sheet_name"]).selectExpr(
         "*",
         "sort_array(filter(settled, other -> other.year != year)) AS others",

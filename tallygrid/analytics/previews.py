@@ -1,10 +1,11 @@
 """Thresholds and positions from quantile sketches, for which no panel row is shuffled."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallygrid.conventions import THRESHOLD_QUANTILES
 from tallygrid.operators.joins import lookup
+from tallygrid.session import task_count
 from tallygrid.sources.scratch import materialize
 
 # A sketch's rank error is at most one part in this many.
@@ -17,7 +18,7 @@ _SEARCH_STEPS = 9
 def sketched_thresholds(scorable: DataFrame) -> DataFrame:
     """Each indicator's thresholds, within a rank error of 1 / `SKETCH_ACCURACY`."""
     estimates = F.percentile_approx("value", list(THRESHOLD_QUANTILES.values()), SKETCH_ACCURACY)
-    sketched = scorable.groupBy("indicator_code").agg(
+    sketched = _by_indicator(scorable).agg(
         F.expr("count(*) AS row_count"), estimates.alias("estimates")
     )
     thresholds = [f"estimates[{i}] AS {name}" for i, name in enumerate(THRESHOLD_QUANTILES)]
@@ -28,7 +29,7 @@ def sketched_positions(scorable: DataFrame) -> DataFrame:
     """Add `q_position`: the share of its indicator's evenly spaced markers that a value exceeds."""
     marker_count = 2**_SEARCH_STEPS - 1
     shares = ", ".join(f"{step / (marker_count + 1)}D" for step in range(1, marker_count + 1))
-    markers = scorable.groupBy("indicator_code").agg(
+    markers = _by_indicator(scorable).agg(
         F.expr(f"percentile_approx(value, array({shares}), {SKETCH_ACCURACY}) AS markers"),
         F.expr("count(*) > 1 AS has_peers"),
     )
@@ -39,3 +40,8 @@ def sketched_positions(scorable: DataFrame) -> DataFrame:
         rows = rows.withColumn("below", F.expr(halved))
     position = f"IF(has_peers, 100 * below / {marker_count}, NULL) AS q_position"
     return rows.selectExpr(*scorable.columns, position)
+
+
+def _by_indicator(scorable: DataFrame) -> GroupedData:
+    """One task merges an indicator's sketches, so their number must not grow with the input."""
+    return scorable.coalesce(task_count(scorable.sparkSession)).groupBy("indicator_code")

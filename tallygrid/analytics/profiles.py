@@ -48,6 +48,7 @@ class Profiles:
         return cls(areas.select("area_code", count, profile), categories)
 
     def distinct_count(self, up_to: int) -> int:
+        """The number of different profiles, or `up_to` if there are more."""
         return self.areas.select("profile").distinct().limit(up_to).count()
 
     def by_category(self, values: Column) -> Column:

@@ -13,6 +13,7 @@ from tallygrid.warehouse.masters import distinct_keys
 
 
 def along_series() -> WindowSpec:
+    """A window over one series in order of year."""
     return Window.partitionBy(*SERIES_KEY).orderBy("year")
 
 

@@ -40,6 +40,7 @@ def is_finite(column: str) -> Column:
 
 
 def finite_or_null(number: Column | str) -> Column:
+    """The number, with NaN and the infinities turned into null."""
     number = F.col(number) if isinstance(number, str) else number
     return F.when(F.abs(number) < math.inf, number)
 
@@ -50,6 +51,7 @@ def decimal_number(text: Column) -> Column:
 
 
 def follows_rule(unit: Column, rule: NumberRule, unit_rules: UnitRules) -> Column:
+    """Whether the unit is one of those that `unit_rules` maps to `rule`."""
     return unit.isin([name for name, its_rule in unit_rules.items() if its_rule is rule])
 
 

@@ -7,7 +7,7 @@ constant factor, so the number of passes is logarithmic whatever the graph's dia
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.operators.joins import lookup
@@ -40,7 +40,7 @@ def _simplify(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def candidate(end: str):
+    def candidate(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node"))
 
     ends = edges.select(

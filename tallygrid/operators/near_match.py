@@ -17,6 +17,9 @@ def within_one_edit(probes: DataFrame, targets: DataFrame) -> DataFrame:
     from both makes them equal. Each text is joined on hashes of those variants, so texts meet only
     if they do match, however many others share a prefix with them.
     """
+    # The work per text is quadratic in its length, so a pasted paragraph is ruled out first.
+    lengths = targets.selectExpr("explode(sequence(len(target) - 1, len(target) + 1)) AS length")
+    probes = lookup(probes.withColumn("length", F.length("probe")), lengths, ["length"], "semi")
     probes = probes.select("probe", F.xxhash64("probe").alias("probe_id"))
     targets = targets.select("target", F.xxhash64("target").alias("target_id"))
     probe_signatures = _signatures(probes, "probe", [_WHOLE_TARGET, _WHOLE_PROBE], _WHOLE_TARGET)

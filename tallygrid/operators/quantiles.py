@@ -30,12 +30,10 @@ def group_quantiles(
     the same value. The input rules of `tallygrid.operators.ranking` apply.
     """
     split = split_groups(rows, groups, weight=weight, split_ties=weight is None)
-    return split_quantiles(split, quantiles, weight)
+    return split_quantiles(split, quantiles)
 
 
-def split_quantiles(
-    split: SplitGroups, quantiles: Mapping[str, float], weight: str | None = None
-) -> DataFrame:
+def split_quantiles(split: SplitGroups, quantiles: Mapping[str, float]) -> DataFrame:
     """`group_quantiles` of groups that are already split, for instance to be ranked as well."""
     positions = {name: _locate(probability)[0] for name, probability in quantiles.items()}
     holds_position = " OR ".join(
@@ -45,7 +43,7 @@ def split_quantiles(
     wanted = split.parts.where(f"part_size > 0 AND ({holds_position})").select(
         *split.part_key, "group_size", "rows_before"
     )
-    rows_so_far = F.sum(weight) if weight else F.row_number()
+    rows_so_far = F.sum(split.weight) if split.weight else F.row_number()
     placed = lookup(split.rows, wanted, split.part_key, "inner").withColumn(
         "value_position", F.col("rows_before") + rows_so_far.over(split.within_part)
     )

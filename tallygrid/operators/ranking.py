@@ -18,10 +18,13 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallygrid.operators.sizing import is_tiny
+from tallygrid.operators.sizing import is_tiny, stored_bytes
 from tallygrid.session import task_count
 
+_PART = ("_range", "_salt")
+
 _RANGES_PER_TASK = 4
+_MIN_BYTES_PER_TASK = 2**20
 _MIN_RANGES, _MAX_RANGES = 2**7, 2**15
 _MAX_SKETCH_SIZE = 2**16 - 1
 _SKETCH_MERGE_TASKS = 512
@@ -38,8 +41,16 @@ class SplitGroups:
     rows: DataFrame
     parts: DataFrame
     groups: Sequence[str]
-    part_key: list[str]
-    within_part: WindowSpec
+    order: str
+    weight: str | None
+
+    @property
+    def part_key(self) -> list[str]:
+        return [*self.groups, *_PART]
+
+    @property
+    def within_part(self) -> WindowSpec:
+        return Window.partitionBy(*self.part_key).orderBy(self.order)
 
     def ranked(self) -> DataFrame:
         """The rows with their places in their groups.
@@ -53,7 +64,7 @@ class SplitGroups:
             F.row_number().over(self.within_part).alias("_position"),
         )
         return self.beside_parts(local).selectExpr(
-            *self.rows.drop("_range", "_salt").columns,
+            *self.rows.drop(*_PART).columns,
             "group_size",
             "rows_below + _rank AS value_rank",
             "rows_before + _position AS value_position",
@@ -73,6 +84,7 @@ def sequence_within(rows: DataFrame, groups: Sequence[str], order: str) -> DataF
     """Number each group's rows by a unique numeric column; no groups means the whole table.
 
     Adds `sequence_no`, from 1 without gaps, and `previous_<order>`, null in a group's first row.
+    Without groups Spark warns of an unpartitioned window, which sees only the parts' summaries.
     """
     previous = f"previous_{order}"
 
@@ -108,12 +120,12 @@ def split_groups(
     the whole row, so rows should carry their key.
     """
     tagged = _tag_parts(rows, order, split_ties)
-    part_key = [*groups, "_range", "_salt"]
+    part_key = [*groups, *_PART]
     sizes = tagged.groupBy(*part_key).agg(
         (F.sum(weight) if weight else F.count("*")).alias("part_size"), F.max(order).alias("_last")
     )
     whole_group = Window.partitionBy(*groups)
-    in_order = whole_group.orderBy("_range", "_salt")
+    in_order = whole_group.orderBy(*_PART)
     lower_ranges = whole_group.orderBy("_range").rangeBetween(Window.unboundedPreceding, -1)
     size = F.sum("part_size")
     parts = sizes.select(
@@ -124,8 +136,7 @@ def split_groups(
         F.coalesce(size.over(lower_ranges), F.lit(0)).alias("rows_below"),
         size.over(whole_group).alias("group_size"),
     )
-    within_part = Window.partitionBy(*part_key).orderBy(order)
-    return SplitGroups(tagged, parts, groups, part_key, within_part)
+    return SplitGroups(tagged, parts, groups, order, weight)
 
 
 def _tag_parts(rows: DataFrame, order: str, split_ties: bool) -> DataFrame:
@@ -145,15 +156,16 @@ def _tag_parts(rows: DataFrame, order: str, split_ties: bool) -> DataFrame:
     range_no = F.coalesce(F.col("_bucket").cast("int"), F.lit(0))
     salt = F.lit(0)
     if heavy:
-        ways = F.lit([heavy.get(bound, 1) for bound in bounds])[range_no]
+        salt_counts = ", ".join(str(heavy.get(bound, 1)) for bound in bounds)
+        ways = F.expr(f"array({salt_counts})")[range_no]
         salt = F.coalesce(F.pmod(F.hash(*rows.columns), ways), salt)
     return ranged.select(*rows.columns, range_no.alias("_range"), salt.alias("_salt"))
 
 
 def _cut_points(rows: DataFrame, column: str) -> list[float]:
     """Values that cut a double column into a few equally filled ranges per task."""
-    wanted = _RANGES_PER_TASK * task_count(rows.sparkSession)
-    range_count = min(max(wanted, _MIN_RANGES), _MAX_RANGES)
+    tasks = min(task_count(rows.sparkSession), stored_bytes(rows) // _MIN_BYTES_PER_TASK)
+    range_count = min(max(_RANGES_PER_TASK * tasks, _MIN_RANGES), _MAX_RANGES)
     size = min(8 * range_count, _MAX_SKETCH_SIZE)
     shares = ", ".join(f"{step / range_count}D" for step in range(1, range_count))
     found = (

@@ -82,6 +82,7 @@ class ReleaseFolder:
         return [Release(self.root, name) for name in self._markers.list_names()]
 
     def latest(self) -> Release | None:
+        """The release that readers see; none before the first is published."""
         releases = self.published()
         return releases[-1] if releases else None
 

@@ -20,6 +20,7 @@ class Tables:
         return self._parquet(layout).exists() or self._sheets(layout).exists()
 
     def read(self, layout: Layout) -> DataFrame:
+        """The input with exactly its layout's columns."""
         if self._parquet(layout).exists():
             table = self.spark.read.schema(layout.schema).parquet(str(self._parquet(layout)))
             return unshuffled_if_tiny(table)

@@ -16,7 +16,7 @@ from tallygrid.streaming.job import StreamJob
 from tallygrid.streaming.tables import MergedTable, read_appended
 from tallygrid.warehouse.cells import filled_cell_count, finished_rows
 from tallygrid.warehouse.inbox import INBOX_FOLDER, SHEET_HEADERS, SHEET_KIND, finished_files
-from tallygrid.warehouse.masters import Axes, distinct_keys
+from tallygrid.warehouse.masters import Axes, area_ids_by_name, distinct_keys
 from tallygrid.warehouse.observations import Screening, resolve_keys
 
 
@@ -88,7 +88,7 @@ class ObservationUpkeep(StreamJob):
         return finished_rows(stream)
 
     def write_batch(self, batch: DataFrame, release: Release) -> None:
-        resolved = resolve_keys(batch, self.axes.area, self.axes.indicator)
+        resolved = resolve_keys(batch, area_ids_by_name(self.axes.area), self.axes.indicator)
         screening = Screening.of(resolved, self.axes.year)
         run_together(
             release.spark,

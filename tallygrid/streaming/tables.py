@@ -38,6 +38,7 @@ class MergedTable:
         self._whole, self._changes = name, f"{name}_changes"
 
     def merge(self, release: Release, changes: DataFrame) -> None:
+        """Merge a batch into the table. It takes effect when `release` is published."""
         if release.number == 1:
             release.write(self._whole, self.merge_rows(changes))
         elif release.number % self.compact_every == 0:
@@ -46,6 +47,7 @@ class MergedTable:
             release.write(self._changes, changes)
 
     def read(self) -> DataFrame:
+        """The table as of the last published release, one row per key."""
         return self.merge_rows(self.unmerged())
 
     def unmerged(self, pending: Release | None = None) -> DataFrame:

@@ -87,6 +87,7 @@ def read_dimensions(tables: Tables) -> Dimensions:
 def area_update(
     dim_area: DataFrame, master_area: DataFrame, master_income: DataFrame
 ) -> DimensionUpdate:
+    """Areas with their income levels. Rows without an id or of an unknown name are set aside."""
     quarantine = {
         "quarantined_master_area": _set_aside(master_area.where("id IS NULL"), "null_key"),
         "quarantined_master_income": _set_aside(
@@ -98,6 +99,7 @@ def area_update(
 
 
 def indicator_update(dim_indicator: DataFrame, master_indicator: DataFrame) -> DimensionUpdate:
+    """Indicators without their thresholds, which the dimension does not hold."""
     renamed = master_indicator.withColumnsRenamed(_INDICATOR_NAMES)
     members = current_rows(
         renamed.select("row_no", "indicator_code", *INDICATOR_ATTRIBUTES), "indicator_code"
@@ -110,6 +112,7 @@ def indicator_update(dim_indicator: DataFrame, master_indicator: DataFrame) -> D
 def year_update(
     dim_year: DataFrame, master_year: DataFrame, widen: bool = False
 ) -> DimensionUpdate:
+    """Years with their notes and, to `widen` the dimension, any further master columns."""
     members = _fill_blanks(current_rows(master_year.withColumnsRenamed(_YEAR_NAMES), "year"))
     keyless = _set_aside(master_year.where("year IS NULL"), "null_key")
     quarantine = {"quarantined_master_year": keyless}
@@ -117,6 +120,7 @@ def year_update(
 
 
 def dimension_updates(stored: Dimensions, masters: Masters) -> list[DimensionUpdate]:
+    """The updates of all three dimensions."""
     return [
         year_update(stored["year"], masters.year),
         area_update(stored["area"], masters.area, masters.income),

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Mapping
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
 
@@ -143,7 +144,9 @@ def _under_either_naming(tables: Tables, layout: Layout) -> DataFrame:
     try:
         return tables.read_checked(layout)
     except LayoutError:
-        return tables.read_checked(layout.renamed(OTHER_NAMES))
+        with suppress(LayoutError):
+            return tables.read_checked(layout.renamed(OTHER_NAMES))
+        raise
 
 
 def _empty(spark: SparkSession, layout: Layout) -> DataFrame:

@@ -20,14 +20,12 @@ from tallygrid.warehouse.cells import (
 )
 from tallygrid.warehouse.masters import Axes, area_ids_by_name, indicator_units
 
-_SERIES = ["area_id", "indicator_id"]
-
 
 @dataclass(frozen=True)
 class Screening:
     """Sheet rows, each with its parsed `numbers` and any `reason` for setting it aside.
 
-    The rows are materialized, so all views below are plain scans.
+    The rows are materialized, so the views below neither screen nor parse them again.
     """
 
     rows: DataFrame
@@ -57,6 +55,7 @@ class Screening:
 
     @property
     def observations(self) -> DataFrame:
+        """The cells that have a value."""
         return self.cells.where("value IS NOT NULL")
 
     @property
@@ -101,13 +100,15 @@ def screen_sheets(rows: DataFrame, axes: Axes, rules: SheetRules = STANDARD_RULE
     return Screening.of(screen_rows(rows, axes.area, axes.indicator), axes.year, rules)
 
 
-def resolve_keys(rows: DataFrame, master_area: DataFrame, master_indicator: DataFrame) -> DataFrame:
-    """Add each row's `area_id` and `unit`, and a `reason` if its keys cannot be used."""
+def resolve_keys(rows: DataFrame, names: DataFrame, master_indicator: DataFrame) -> DataFrame:
+    """Add each row's `unit`, a `reason` if its keys cannot be used, and what `names` knows.
+
+    `names` has at least the columns of `area_ids_by_name`.
+    """
     units = indicator_units(master_indicator).withColumn("is_listed", F.lit(True))
-    located = lookup(rows, area_ids_by_name(master_area), ["province"])
-    return lookup(located, units, ["indicator_id"]).selectExpr(
+    return lookup(lookup(rows, names, ["province"]), units, ["indicator_id"]).selectExpr(
         *rows.columns,
-        "area_id",
+        *names.drop("province", "is_ambiguous").columns,
         "unit",
         """CASE WHEN province IS NULL OR indicator_id IS NULL THEN 'null_key'
                 WHEN area_id IS NULL THEN 'unknown_area'
@@ -119,33 +120,32 @@ def resolve_keys(rows: DataFrame, master_area: DataFrame, master_indicator: Data
 def screen_rows(rows: DataFrame, master_area: DataFrame, master_indicator: DataFrame) -> DataFrame:
     """`resolve_keys`, with the reason `superseded` and a `winning_row_id` for overruled rows.
 
-    Per area and indicator the highest `row_id`, which may be of any sortable type, wins whole. Only
-    keys are shuffled to find the few contested series; the wide rows then look those up.
+    Per area and indicator the highest `row_id`, which may be of any sortable type, wins whole. The
+    winners are found from the keys alone and travel with the area names, so the wide rows take part
+    in a single join that grows with the data.
     """
-    resolved = resolve_keys(spread_small_input(rows, "row_id"), master_area, master_indicator)
-    names = area_ids_by_name(master_area).where("NOT is_ambiguous")
-    contested = (
-        lookup(rows.select("row_id", "province", "indicator_id"), names, ["province"], "inner")
-        .groupBy(*_SERIES)
-        .agg(F.expr("max(row_id) AS last_row_id"), F.expr("count(*) AS deliveries"))
-        .where("deliveries > 1")
-        .drop("deliveries")
+    names = area_ids_by_name(master_area)
+    winners = _contest_winners(rows, names, master_indicator)
+    resolved = resolve_keys(
+        spread_small_input(rows, "row_id"), lookup(names, winners, ["area_id"]), master_indicator
     )
-    is_superseded = "reason IS NULL AND row_id < last_row_id"
-    return lookup(resolved, contested, _SERIES).selectExpr(
+    is_superseded = "reason IS NULL AND row_id < winners[indicator_id]"
+    return resolved.selectExpr(
         *rows.columns,
         "area_id",
         "unit",
         f"IF({is_superseded}, 'superseded', reason) AS reason",
-        f"IF({is_superseded}, last_row_id, NULL) AS winning_row_id",
+        f"IF({is_superseded}, winners[indicator_id], NULL) AS winning_row_id",
     )
 
 
 def accepted_rows(screened: DataFrame) -> DataFrame:
+    """The screened rows that a load uses."""
     return screened.where("reason IS NULL").drop("reason", "winning_row_id")
 
 
 def quarantined_rows(screened: DataFrame) -> DataFrame:
+    """The screened rows that are set aside, whole and with their reasons."""
     return screened.where("reason IS NOT NULL").drop("area_id", "unit")
 
 
@@ -169,5 +169,20 @@ def changes_by_late_cells(observations: DataFrame, late_cells: DataFrame) -> Dat
     )
 
 
+def _contest_winners(rows: DataFrame, names: DataFrame, master_indicator: DataFrame) -> DataFrame:
+    """Per `area_id`, a map from each listed indicator with several rows to its last `row_id`."""
+    keys = rows.select("row_id", "province", "indicator_id")
+    listed = master_indicator.selectExpr("indicator_code AS indicator_id")
+    usable = lookup(keys, listed, ["indicator_id"], "semi")
+    return (
+        lookup(usable, names.where("NOT is_ambiguous"), ["province"], "inner")
+        .groupBy("area_id", "indicator_id")
+        .agg(F.expr("max(row_id) AS last_row_id"), F.expr("count(*) AS deliveries"))
+        .where("deliveries > 1")
+        .groupBy("area_id")
+        .agg(F.expr("map_from_entries(collect_list((indicator_id, last_row_id))) AS winners"))
+    )
+
+
 def _warehouse_keys() -> list[Column]:
     return [padded_code("area_id").alias("area_code"), F.expr("indicator_id AS indicator_code")]

@@ -53,6 +53,7 @@ class PanelScores:
         self._unscorable = panel.where(~is_scorable()).withColumn("value", finite_or_null("value"))
 
     def thresholds(self) -> DataFrame:
+        """The same table as `computed_thresholds` gives."""
         return split_quantiles(self._split, THRESHOLD_QUANTILES)
 
     def rows(self, with_thresholds: bool = False) -> DataFrame:

@@ -18,6 +18,13 @@ def pytest_addoption(parser):
     )
 
 
+def pytest_collection_modifyitems(items):
+    """The first SQL comparison starts all its jobs in the background, so the others can go last."""
+    compared = [item for item in items if "results" in item.fixturenames]
+    others = [item for item in items if "results" not in item.fixturenames]
+    items[:] = compared[:1] + others + compared[1:]
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {

@@ -53,7 +53,7 @@ def pytest_generate_tests(metafunc):
         metafunc.parametrize(("dataset", "job"), cases)
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture(scope="session")
 def folders(data_root, odd_dir, tmp_path_factory):
     return {
         "sample": str(data_root / "sf0.001"),
@@ -63,15 +63,15 @@ def folders(data_root, odd_dir, tmp_path_factory):
     }
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture(scope="session")
 def results(request, spark, folders):
     """The selected cases, run a few at a time, since small jobs mostly wait for planning."""
-    elsewhere = spark.newSession()
+    usual, elsewhere = spark.newSession(), spark.newSession()
     for name, value in {**LARGE_DATA_SETTINGS, "spark.sql.session.timeZone": "Asia/Tokyo"}.items():
         elsewhere.conf.set(name, value)
 
     def run(dataset, job):
-        session = elsewhere if dataset == "odd_as_if_large" else spark
+        session = elsewhere if dataset == "odd_as_if_large" else usual
         return JOBS[job](session, folders[dataset]).toArrow()
 
     selected = [
@@ -79,7 +79,7 @@ def results(request, spark, folders):
         for item in request.session.items
         if item.function is test_job_matches_its_sql
     ]
-    pool = ThreadPoolExecutor(5)
+    pool = ThreadPoolExecutor(4)
     yield {case: pool.submit(run, *case) for case in selected}
     pool.shutdown(cancel_futures=True)
 
