@@ -33,7 +33,7 @@ def name_suggestions(rows: DataFrame, master_area: DataFrame) -> DataFrame:
     """For each unknown `province`, the master names within one edit of it once both are folded."""
     names = distinct_keys(master_area, "area_name")
     used = rows.where("province IS NOT NULL").groupBy("province").count()
-    unknown = lookup(used, names.toDF("province"), ["province"], "anti")
+    unknown = lookup(used, names.toDF("province"), ["province"], "anti", balanced=True)
     spellings = names.groupBy(folded_name("area_name").alias("target")).agg(
         F.expr("count(*) AS spelling_count"), F.expr("min(area_name) AS suggested_name")
     )

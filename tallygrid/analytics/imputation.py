@@ -36,7 +36,7 @@ def estimate_cells(cells: DataFrame, min_known: int = MIN_KNOWN_VALUES) -> DataF
         .groupBy("area_code")
         .agg(F.expr("avg(greatest(-3, least(3, (level - centre) / spread))) AS standing"))
     )
-    estimated = lookup(placed, standings, ["area_code"]).selectExpr(
+    estimated = lookup(placed, standings, ["area_code"], balanced=True).selectExpr(
         "*",
         """sort_array(transform(filter(known, other -> other.year != year),
                                 other -> other.level + trend * (bigint(year) - other.year)))

@@ -65,7 +65,7 @@ def fit_income_model(cells: DataFrame, dim_area: DataFrame) -> tuple[IncomeModel
         .where(F.col("known_level").isin(*INCOME_LEVELS))
     )
     areas = materialize(
-        lookup(_features(cells, scales), labels, ["area_code"]).withColumn(
+        lookup(_features(cells, scales), labels, ["area_code"], balanced=True).withColumn(
             "fold", F.pmod(F.xxhash64("area_code"), F.lit(FOLD_COUNT))
         )
     )

@@ -38,7 +38,8 @@ def proposed_repairs(parsed: DataFrame, units: UnitRules = UNIT_RULES) -> DataFr
         "status != 'missing' AND (status != 'ok' OR NOT parsed_value <=> only_reading)"
     )
     settled = (
-        lookup(readings.where("only_reading IS NOT NULL"), doubtful, ["row_id"], "semi")
+        lookup(readings, doubtful, ["row_id"], "semi", balanced=True)
+        .where("only_reading IS NOT NULL")
         .groupBy("row_id")
         .agg(F.expr("collect_list(struct(abs(only_reading) AS size, year)) AS settled"))
     )
@@ -46,7 +47,8 @@ def proposed_repairs(parsed: DataFrame, units: UnitRules = UNIT_RULES) -> DataFr
     is_point_nearer = (
         "abs(ln(abs(point_reading) / typical)) <= abs(ln(abs(comma_reading) / typical))"
     )
-    judged = lookup(lookup(doubtful, settled, ["row_id"]), habits, ["sheet_name"]).selectExpr(
+    beside_others = lookup(doubtful, settled, ["row_id"], balanced=True)
+    judged = lookup(beside_others, habits, ["sheet_name"]).selectExpr(
         "*",
         "sort_array(filter(settled, other -> other.year != year)) AS others",
         "get(others, int(size(others) / 2)).size AS typical",

@@ -19,7 +19,7 @@ _MEASUREMENT = ("indicator_code", "year")
 def with_area_attributes(cells: DataFrame, dim_area: DataFrame, *attributes: str) -> DataFrame:
     """Add attributes of each cell's area. Cells of areas that are not stored are left out."""
     areas = stored_attributes(dim_area, "area_code", *attributes)
-    return lookup(cells, areas, ["area_code"], "inner")
+    return lookup(cells, areas, ["area_code"], "inner", balanced=True)
 
 
 def regional_coverage(cells: DataFrame, dimensions: Dimensions) -> DataFrame:

@@ -62,9 +62,12 @@ def _run(options: argparse.Namespace) -> int:
     return 0
 
 
-def _list(_options: argparse.Namespace) -> int:
-    for name, job in JOBS.items():
-        print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+def _list(options: argparse.Namespace) -> int:
+    if options.job:
+        print(inspect.getdoc(JOBS[options.job]))
+    else:
+        summaries = {name: inspect.getdoc(job).splitlines()[0] for name, job in JOBS.items()}
+        print("\n".join(f"{name:32}{summary}" for name, summary in summaries.items()))
     return 0
 
 
@@ -104,5 +107,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="folder to publish to")
     run.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
 
-    commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
+    listing = commands.add_parser("list", help="list the jobs, or describe one")
+    listing.set_defaults(command=_list)
+    listing.add_argument("job", nargs="?", choices=JOBS, metavar="JOB")
     return parser

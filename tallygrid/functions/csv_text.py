@@ -20,16 +20,18 @@ def csv_records(text: Column) -> Column:
 
 def csv_fields(record: Column) -> Column:
     """The unquoted fields of one record."""
-    quoted_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(record.contains('"'), F.transform(quoted_fields, _unquote)).otherwise(
-        F.split(record, ",")
-    )
+    return F.when(record.contains('"'), _quoted_fields(record)).otherwise(F.split(record, ","))
 
 
 def csv_header(text: Column) -> Column:
     """The fields of the first record; none for null or empty text."""
     first_record = F.regexp_substr(text, F.lit(_RECORD))
-    return F.coalesce(csv_fields(first_record), F.array().cast("array<string>"))
+    return F.coalesce(_quoted_fields(first_record), F.array().cast("array<string>"))
+
+
+def _quoted_fields(record: Column) -> Column:
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.transform(fields, _unquote)
 
 
 def _unquote(field: Column) -> Column:

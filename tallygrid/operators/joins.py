@@ -13,12 +13,16 @@ from tallygrid.sources.scratch import materialize
 _SALTS_PER_TASK = 4
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", balanced: bool = False
+) -> DataFrame:
     """Join `rows` to a `table` that has one or a few rows per key. Null keys match nothing.
 
     The table is broadcast if its size allows. Unless it is plainly small, it is first written out
     and measured. A table that is too large is joined by shuffle, with the hot keys of `rows`
-    salted. `how` is `left` or `inner`, or `semi` or `anti`, for which keys may repeat at will.
+    salted. Finding those takes a pass over `rows`; say `balanced` if there cannot be any.
+
+    `how` is `left` or `inner`, or `semi` or `anti`, for which the table's keys may repeat at will.
     """
     tests_membership = how in ("semi", "anti")
     if tests_membership:
@@ -26,7 +30,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     if not is_small(table):
         table = materialize(table.distinct() if tests_membership else table)
         if not fits_broadcast(table):
-            return _shuffled_lookup(rows, table, on, how)
+            return _shuffled_lookup(rows, table, on, how, balanced)
     return rows.join(F.broadcast(table), list(on), how)
 
 
@@ -42,9 +46,10 @@ def left_join_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Data
     return matched.unionByName(unmatched, allowMissingColumns=True)
 
 
-def _shuffled_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    hot_keys = _hot_keys(rows, on)
-    if hot_keys.isEmpty():
+def _shuffled_lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, balanced: bool
+) -> DataFrame:
+    if balanced or (hot_keys := _hot_keys(rows, on)).isEmpty():
         return rows.join(table.hint("merge"), list(on), how)
     salted, copied = _salt(rows, table, on, hot_keys, "_left_salt")
     return salted.join(copied.hint("merge"), [*on, "_left_salt"], how).drop("_left_salt")

@@ -6,7 +6,7 @@ Its *members* have one row per non-null key, with the attributes and a unique `r
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.operators.joins import lookup
@@ -32,7 +32,7 @@ def upsert_dimension(
 
 def new_members(stored: DataFrame, members: DataFrame, key: str) -> DataFrame:
     """The members that are not stored, with ids in `row_no` order after the highest stored id."""
-    unseen = lookup(members, stored, [key], "anti")
+    unseen = lookup(members, stored, [key], "anti", balanced=True)
     highest_id = stored.selectExpr("coalesce(max(id), 0)").scalar()
     return sequence_within(unseen, [], "row_no").select(
         (highest_id + F.col("sequence_no")).alias("id"), *members.columns
@@ -46,7 +46,7 @@ def count_changes(stored: DataFrame, members: DataFrame, key: str) -> DataFrame:
                 WHEN incoming <=> current THEN 'unchanged'
                 ELSE 'changed' END AS outcome"""
     )
-    unseen = lookup(members, stored, [key], "anti")
+    unseen = lookup(members, stored, [key], "anti", balanced=True)
     outcomes = stored_outcomes.union(unseen.select(F.lit("inserted")))
     kinds = ("inserted", "changed", "unchanged", "retained")
     return outcomes.selectExpr(
@@ -68,14 +68,17 @@ def overwritten_attributes(stored: DataFrame, members: DataFrame, key: str) -> D
     return matched.select("id", key, F.inline(F.array(*pairs))).where("NOT old_text <=> new_text")
 
 
-def merge_values(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+def merge_values(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], in_reach: Column
+) -> DataFrame:
     """Merge two tables of one `value` per key, and tell each key's `outcome`.
 
-    The source's values are never null, and they win.
+    The source's values are never null, and they win. `in_reach` holds for all of the source's keys;
+    target rows for which it is false are retained without being shuffled.
     """
-    old = target.select(*keys, F.col("value").alias("old_value"), F.lit(True).alias("was_stored"))
-    new = source.select(*keys, F.col("value").alias("new_value"))
-    return old.join(new, list(keys), "full").selectExpr(
+    old = target.where(in_reach).selectExpr(*keys, "value AS old_value", "true AS was_stored")
+    new = source.selectExpr(*keys, "value AS new_value")
+    merged = old.join(new, list(keys), "full").selectExpr(
         *keys,
         "coalesce(new_value, old_value) AS value",
         """CASE WHEN was_stored IS NULL THEN 'inserted'
@@ -83,6 +86,7 @@ def merge_values(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> D
                 WHEN new_value = old_value THEN 'unchanged'
                 ELSE 'changed' END AS outcome""",
     )
+    return merged.union(target.where(~in_reach).selectExpr(*keys, "value", "'retained'"))
 
 
 def _attributes(stored: DataFrame, members: DataFrame, key: str) -> list[str]:

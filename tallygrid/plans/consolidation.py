@@ -4,6 +4,7 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallygrid.conventions import CELL_KEY, SHEET_YEARS
 from tallygrid.functions.numbers import UNIT_RULES, NumberRule, UnitRules
@@ -31,13 +32,19 @@ PROPOSED_UNIT_RULES: UnitRules = {
 def unpivot_years(
     spark: SparkSession, data_dir: str, years: Sequence[int] = SHEET_YEARS
 ) -> DataFrame:
-    """List every raw cell of the finished sheets, numbered by area, indicator and year."""
+    """One row per typed cell of the finished sheets, numbered by area, indicator and year.
+
+    Nothing is parsed or dropped, so this is the place to look up what an office really wrote.
+    """
     rows = finished_rows(Tables(spark, data_dir).read(source_layout(years)))
     return cells.sorted_raw_cells(rows, years)
 
 
 def convert_values(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Parse every cell by its indicator's unit, and publish the unreadable ones as `rejects`."""
+    """Each cell of a known indicator with its number, or the `status` that says why it has none.
+
+    Unreadable cells are also published as `rejects`, with their sheet and keys.
+    """
     tables = Tables(spark, data_dir)
     rows = cells.with_units(finished_rows(tables.source_rows), tables.master_indicator)
     parsed = cells.parsed_cells(rows)
@@ -49,7 +56,10 @@ def convert_values(spark: SparkSession, data_dir: str, output_dir: str | None =
 def reparse_with_unit_rules(
     spark: SparkSession, data_dir: str, unit_rules: UnitRules = PROPOSED_UNIT_RULES
 ) -> DataFrame:
-    """Show the cells that another map from units to parsing rules would read differently."""
+    """Preview a change of parsing rules: the cells it affects, read the old way and the new.
+
+    Run it before passing other rules to a load.
+    """
     tables = Tables(spark, data_dir)
     rows = cells.with_units(finished_rows(tables.source_rows), tables.master_indicator)
     return cells.reparsed_cells(rows, cells.STANDARD_RULES, unit_rules).select(
@@ -60,7 +70,10 @@ def reparse_with_unit_rules(
 def quarantine_source_rows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Split the sheet rows into `accepted_rows` and `quarantined_rows`, and list the latter."""
+    """Publish the sheet rows as `accepted_rows` and `quarantined_rows`, and return the latter.
+
+    A row is set aside if a key is null, unknown or ambiguous, or if a later row overrules it.
+    """
     tables = Tables(spark, data_dir)
     rows = finished_rows(tables.source_rows)
     judged = observations.screen_rows(rows, tables.master_area, tables.master_indicator)
@@ -80,7 +93,11 @@ def quarantine_source_rows(
 def clean_observations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish one validated number per area, indicator and year, and quarantine the rest."""
+    """Publish and return the usable number of each area, indicator and year.
+
+    Each comes from the last row delivered for its series, whose `row_id` it keeps. The rest is
+    quarantined.
+    """
     with output_folder(spark, output_dir, "observations").publishing() as release:
         return _screen(Tables(spark, data_dir)).write(release)
 
@@ -88,7 +105,11 @@ def clean_observations(
 def consolidate_panel(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stage the dense, numeric panel of all areas, indicators and years, and read it back."""
+    """Stage the grid of all areas, indicators and years with its values, and return it as stored.
+
+    A cell that nobody filled usably is a row with a null value. The checks' findings and the
+    quarantine are published beside it.
+    """
     tables = Tables(spark, data_dir)
     rows, axes = finished_rows(tables.source_rows), Axes.read(tables)
     findings = checks.findings(
@@ -105,27 +126,36 @@ def consolidate_panel(
 
 
 def densify_raw_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay the raw cells over the full grid, so that every gap and every repeat shows."""
+    """The grid with every sheet cell that falls on it, unparsed.
+
+    A cell delivered three times has three rows, and one never delivered has a row of nulls.
+    """
     tables = Tables(spark, data_dir)
     return panel.raw_panel(finished_rows(tables.source_rows), Axes.read(tables))
 
 
 def grid_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every cell that the offices are expected to fill: the masters' keys, names and units."""
+    """Every cell that the offices are expected to fill, with the masters' names and units.
+
+    A key that a master spells in two ways appears under both.
+    """
     return panel.key_grid(Axes.read(Tables(spark, data_dir)))
 
 
 def grid_with_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the full grid with every attribute of the area, indicator and year masters."""
+    """The grid as one flat table with all columns of the three masters, for tools that cannot join.
+
+    Of a repeated master row, the first gives the attributes.
+    """
     return panel.attribute_grid(Axes.read(Tables(spark, data_dir)))
 
 
 def reload_with_late_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Apply the inbox's late sheets to the published observations, and list the cells that change.
+    """Publish the observations, apply the inbox's late sheets, and return the cells that change.
 
-    The first run's sheets are not read again: a late row simply replaces its whole series.
+    The earlier sheets are not screened a second time: a late row simply replaces its whole series.
     """
     tables = Tables(spark, data_dir)
     output = output_folder(spark, output_dir, "observations")
@@ -155,7 +185,10 @@ def reload_with_late_files(
 def upsert_panel_values(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the sheets' observations into the stored panel, which starts as the staged one."""
+    """Bring the stored panel up to date with the sheets, and return it with each cell's `outcome`.
+
+    The stored panel starts as the staged one. Years that the sheets do not cover are kept.
+    """
     tables = Tables(spark, data_dir)
     output = output_folder(spark, output_dir, "panel")
 
@@ -167,7 +200,9 @@ def upsert_panel_values(
 
     screening, _ = run_together(spark, lambda: _screen(tables), start_from_staging)
     with output.publishing() as release:
-        merged = merge_values(output.read("panel_values"), screening.observations, CELL_KEY)
+        is_sheet_year = F.col("year").isin([str(year) for year in screening.rules.years])
+        stored = output.read("panel_values")
+        merged = merge_values(stored, screening.observations, CELL_KEY, is_sheet_year)
         merged = release.write_all({"panel_values": merged, **screening.quarantine})["panel_values"]
         summary = release.write("merge_summary", merged.groupBy("outcome").count())
     logger.info("cells by outcome: %s", dict(summary.collect()))

@@ -12,7 +12,10 @@ from tallygrid.warehouse.masters import Masters
 
 
 def load_dim_area(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Upsert the area master, with its income levels, into the area dimension."""
+    """Refresh the area dimension on its own from the area and income masters, and return it.
+
+    Retired areas stay, because older facts refer to them.
+    """
     tables = Tables(spark, data_dir)
     areas, levels = tables.read_checked(MASTER_AREA), tables.read_checked(MASTER_INCOME)
     update = dimensions.area_update(tables.dim_area, areas, levels)
@@ -22,7 +25,10 @@ def load_dim_area(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def load_dim_indicator(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Upsert the indicator master into the indicator dimension."""
+    """Refresh the indicator dimension on its own from its master, and return it.
+
+    Thresholds stay in the master; the dimension holds only what describes an indicator.
+    """
     tables = Tables(spark, data_dir)
     master = tables.read_checked(MASTER_INDICATOR)
     update = dimensions.indicator_update(tables.dim_indicator, master)
@@ -30,14 +36,20 @@ def load_dim_indicator(
 
 
 def load_dim_year(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Upsert the year master into the year dimension."""
+    """Refresh the year dimension on its own from its master, and return it.
+
+    Master columns that the dimension lacks are dropped; `widen_dim_year` adds them instead.
+    """
     tables = Tables(spark, data_dir)
     update = dimensions.year_update(tables.dim_year, tables.read_checked(MASTER_YEAR))
     return update.publish(output_folder(spark, output_dir, update.table))
 
 
 def widen_dim_year(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Upsert the year master, adding to the dimension whatever columns the master has gained."""
+    """Refresh the year dimension and give it the columns that its master has gained.
+
+    The run that adds a column fills it only for new years.
+    """
     tables = Tables(spark, data_dir)
     master = tables.read_with_added_columns(MASTER_YEAR)
     update = dimensions.year_update(tables.dim_year, master, widen=True)
@@ -45,14 +57,20 @@ def widen_dim_year(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def dimension_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows that a load inserts, changes, leaves and retains in each dimension."""
+    """A dry run of the three upserts: rows inserted, changed, unchanged and retained.
+
+    Many changed rows at once are the usual sign of a damaged master.
+    """
     tables = Tables(spark, data_dir)
     updates = dimensions.dimension_updates(dimensions.read_dimensions(tables), Masters.read(tables))
     return dimensions.change_summary(updates)
 
 
 def detect_new_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the master keys that are not stored yet, with the ids that the next load gives them."""
+    """A dry run of the appends: each key that is not stored yet, with the id it will get.
+
+    Gaps among the stored ids are never filled, so an old id cannot come to mean something new.
+    """
     tables = Tables(spark, data_dir)
     masters = {
         "area": tables.master_area,
@@ -63,7 +81,10 @@ def detect_new_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overwritten_area_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log each stored area attribute that a load overwrites, as the dimension keeps no history."""
+    """A dry run of the area upsert: each attribute that it will alter, before and after.
+
+    Keep the result if you need an audit trail, as the dimension holds only the latest text.
+    """
     tables = Tables(spark, data_dir)
     update = dimensions.area_update(tables.dim_area, tables.master_area, tables.master_income)
     return overwritten_attributes(update.stored, update.members, update.key).select(
@@ -72,6 +93,9 @@ def overwritten_area_attributes(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def enrich_area_income(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put each area row beside the income rows of its name, to show missing and rival levels."""
+    """Every area master row beside every income row of the same name.
+
+    No income row means the area has no level, and several mean that the last one will win.
+    """
     tables = Tables(spark, data_dir)
     return dimensions.income_candidates(tables.master_area, tables.master_income)

@@ -1,6 +1,7 @@
 """Drills that show, on real inputs and real storage, that a load can be repeated and resumed."""
 
 from contextlib import suppress
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,30 +11,27 @@ from tallygrid.operators.joins import lookup
 from tallygrid.sources.releases import Release, output_folder
 from tallygrid.sources.tables import Tables
 from tallygrid.warehouse.dimensions import DIMENSION_KEYS, read_dimensions
-from tallygrid.warehouse.facts import PERCENTILE, SURROGATE_KEYS, Fact
+from tallygrid.warehouse.facts import PERCENTILE, FactSources
 from tallygrid.warehouse.load import run_load
-from tallygrid.warehouse.masters import Masters
-from tallygrid.warehouse.observations import Screening
+from tallygrid.warehouse.surrogate_keys import SURROGATE_KEYS
 
 
 class _Outage(Exception):
     """The failure that the recovery drill brings about."""
 
 
-class _FailingFact(Fact):
-    """Stops a load at the point where its dimensions are written and its fact is not."""
-
-    def measure(self, release: Release, screening: Screening, masters: Masters) -> DataFrame:
-        return screening.observations
-
-    def arrange(self, keyed: DataFrame) -> DataFrame:
-        raise _Outage
+def _break_off(_release: Release, _sources: FactSources) -> None:
+    """Stop a load at the point where its dimensions are written and its fact is not."""
+    raise _Outage
 
 
 def rerun_load_unchanged(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Run the graded load twice into one warehouse and count the rows that differ, per table."""
+    """Load twice into one warehouse, and count per table the rows in which the runs differ.
+
+    Any count above zero means that a scheduled rerun would disturb the warehouse's readers.
+    """
     warehouse = str(output_folder(spark, output_dir, "warehouse").root)
     first = run_load(spark, data_dir, data_dir, warehouse, initial_dimensions=data_dir).release
     second = run_load(spark, data_dir, data_dir, warehouse).release
@@ -47,7 +45,10 @@ def rerun_load_unchanged(
 def resume_interrupted_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stop a percentile load before its fact, start it again, and return the fact with its keys."""
+    """Break off a percentile load before its fact, run it again, and return the fact with its keys.
+
+    Raises an error if readers could see anything of the broken run.
+    """
     warehouse = output_folder(spark, output_dir, "warehouse")
     if warehouse.latest() is None:
         stored = read_dimensions(Tables(spark, data_dir))
@@ -57,7 +58,7 @@ def resume_interrupted_load(
 
     load = partial(run_load, spark, data_dir, data_dir, str(warehouse.root))
     with suppress(_Outage):
-        load(fact=_FailingFact())
+        load(fact=replace(PERCENTILE, write=_break_off))
     if warehouse.latest().name != visible:
         raise RuntimeError(f"readers of {warehouse.root} can see a load that did not finish")
 

@@ -12,7 +12,7 @@ from tallygrid.sources.scratch import materialize
 from tallygrid.sources.tables import Tables
 from tallygrid.warehouse import scoring, staged
 from tallygrid.warehouse.dimensions import read_dimensions
-from tallygrid.warehouse.facts import SURROGATE_KEYS, with_surrogate_keys
+from tallygrid.warehouse.surrogate_keys import SURROGATE_KEYS, with_surrogate_keys
 
 STAGED_YEARS = (2013, 2014, 2015, 2016, 2017, 2018)
 
@@ -20,7 +20,10 @@ STAGED_YEARS = (2013, 2014, 2015, 2016, 2017, 2018)
 def export_threshold_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Export the indicator master as CSV, with the thresholds computed from the staged panel."""
+    """Publish the indicator master as CSV with computed thresholds beside its own, and return it.
+
+    The master's keepers use it to revise the hand-set thresholds.
+    """
     tables = Tables(spark, data_dir)
     thresholds = scoring.computed_thresholds(staged.scorable_rows(tables.staged_panel))
     report = materialize(scoring.threshold_report(tables.master_indicator, thresholds))
@@ -35,7 +38,10 @@ def export_wide_sheets(
     output_dir: str | None = None,
     years: Sequence[int] = STAGED_YEARS,
 ) -> DataFrame:
-    """Export the staged panel as CSV with one column per year, in one folder per indicator."""
+    """Publish the staged panel as CSV sheets with a column per year, and return their rows.
+
+    Each indicator gets a folder, so that it can go to the people who check that indicator.
+    """
     sheets = materialize(staged.wide_series(Tables(spark, data_dir).staged_panel, years))
     filed = sheets.withColumn("indicator", folder_name("indicator_code"))
     with output_folder(spark, output_dir, "sheets").publishing() as release:
@@ -47,7 +53,10 @@ def export_wide_sheets(
 def sorted_fact_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Export the staged panel under surrogate ids, in files ordered by value and indicator."""
+    """Publish the staged panel under the stored ids, in files ordered by value and indicator.
+
+    The returned `sort_position` is each row's place in those files, read by name.
+    """
     tables = Tables(spark, data_dir)
     keyed = with_surrogate_keys(staged.staged_values(tables.staged_panel), read_dimensions(tables))
     order = [F.asc_nulls_last("value"), "dim_indicator_id", "row_no"]

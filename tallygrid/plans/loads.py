@@ -17,42 +17,60 @@ logger = logging.getLogger(__name__)
 def load_graded_warehouse(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load a star schema whose dense fact is graded by the master's thresholds; return the fact."""
+    """Publish a star schema graded by the master's hand-set thresholds, and return its fact.
+
+    The fact has a row for every area, indicator and year, so dashboards can show gaps as well as
+    grades.
+    """
     return _load(spark, data_dir, output_dir, facts.GRADED).release.read("fact")
 
 
 def load_percentile_warehouse(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load a star schema whose sparse fact holds percentile positions; return the fact."""
+    """Publish a star schema of percentile positions, and return its fact.
+
+    Only reported cells get a row. Positions put indicators with different units on one scale from 0
+    to 100.
+    """
     return _load(spark, data_dir, output_dir, facts.PERCENTILE).release.read("fact")
 
 
 def load_quantile_graded_warehouse(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load a star schema whose dense fact is graded by computed thresholds; return the fact."""
+    """Publish a star schema graded by each indicator's own quantiles, and return its fact.
+
+    Nobody has to maintain thresholds by hand: about the top 30% of an indicator's values earn an A.
+    """
     return _load(spark, data_dir, output_dir, facts.QUANTILE_GRADED).release.read("fact")
 
 
 def load_staged_panel(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the dimensions and the graded fact from a panel that is already staged."""
+    """Publish the dimensions and the graded fact from a staged panel, and return the fact.
+
+    For panels whose sheets are gone. Staged rows are taken as they are, repeats included; those
+    with an unknown key are left out.
+    """
     warehouse = str(output_folder(spark, output_dir, "warehouse").root)
     release = run_staged_load(spark, data_dir, data_dir, warehouse, initial_dimensions=data_dir)
     return release.read("fact")
 
 
 def load_run_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the graded load and report the size of each stage, from sheets read to grades given."""
+    """Run the graded load and return one count per stage, from sheets read to grades given.
+
+    A count that jumps between two runs shows at which stage a delivery went wrong.
+    """
     return _load(spark, data_dir, output_dir, facts.GRADED).stage_sizes()
 
 
 def strict_load_gate(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, report_dir: str | None = None
 ) -> DataFrame:
-    """Count every kind of violation, and run the graded load only if there is none.
+    """Run the graded load only if all six checks pass, and return each check's verdict.
 
     A refused load leaves the warehouse alone and publishes the offending keys to `report_dir`.
     """
@@ -74,7 +92,10 @@ def strict_load_gate(
 def bootstrap_warehouse(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Run the first load into an empty warehouse; list each member with its id and fact count."""
+    """Start a percentile warehouse from nothing, and return each member's id and fact count.
+
+    Stored dimensions in `data_dir` are ignored, so ids follow the masters' order from 1.
+    """
     warehouse = str(output_folder(spark, output_dir, "warehouse").root)
     release = run_load(spark, data_dir, data_dir, warehouse, fact=facts.PERCENTILE).release
     fact = release.read("fact")

@@ -16,14 +16,20 @@ logger = logging.getLogger(__name__)
 
 
 def adjusted_year_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each indicator's yearly mean as if the same areas had reported every year."""
+    """Each indicator's yearly mean, both plain and corrected for which areas reported.
+
+    Poorer areas tend to join later, which makes plain means understate progress.
+    """
     return year_effects.coverage_adjusted_means(area_cells(Tables(spark, data_dir).staged_panel))
 
 
 def principal_area_index(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Condense each area's category scores into one index, and publish the `weights` it learned."""
+    """One number per area from its category scores, weighted by their first principal component.
+
+    The `weights` are published, so that the index can be explained.
+    """
     areas, weights = profiles.principal_index(_area_profiles(spark, data_dir))
     with output_folder(spark, output_dir, "index").publishing() as release:
         release.write("weights", weights)
@@ -33,7 +39,10 @@ def principal_area_index(
 def cluster_area_profiles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Sort the areas into five groups of like strengths, and publish the `segments`' centres."""
+    """Each area's k-means segment, out of five, by its category scores.
+
+    The `segments` are published with their centres and sizes.
+    """
     areas, segments = profiles.segment_areas(_area_profiles(spark, data_dir))
     with output_folder(spark, output_dir, "segments").publishing() as release:
         release.write("segments", segments)
@@ -43,7 +52,10 @@ def cluster_area_profiles(
 def predict_income_level(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Propose an income level for every area; publish the model and its held-out `accuracy`."""
+    """An income level for every area, from a model that never saw that area's own.
+
+    The model is published, to score further areas, with its `accuracy` on held-out labels.
+    """
     tables = Tables(spark, data_dir)
     model, predictions = income_model.fit_income_model(
         area_cells(tables.staged_panel), tables.dim_area
@@ -60,7 +72,10 @@ def predict_income_level(
 def impute_missing_values(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Estimate every cell from the others; publish the `completed_panel` and the `errors`."""
+    """An estimate for every staged cell, made without looking at the cell itself.
+
+    Publishes the `completed_panel` and, from the cells whose value is known, the `errors`.
+    """
     cells = latest_rows(Tables(spark, data_dir).staged_panel.where(~is_aggregate_area()))
     with output_folder(spark, output_dir, "imputation").publishing() as release:
         estimates = release.write("estimates", imputation.estimate_cells(cells))

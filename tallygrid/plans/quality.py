@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallygrid.analytics import area_names, comparisons, number_repair, series
 from tallygrid.conventions import SHEET_YEARS
 from tallygrid.sources.tables import Tables
-from tallygrid.warehouse import cells, checks, deliveries, facts, inbox
+from tallygrid.warehouse import cells, checks, deliveries, inbox, surrogate_keys
 from tallygrid.warehouse.cells import finished_rows
 from tallygrid.warehouse.dimensions import read_dimensions
 from tallygrid.warehouse.masters import Axes
@@ -15,61 +15,94 @@ from tallygrid.warehouse.staged import area_cells, with_text_keys
 
 
 def audit_source_folder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each listed file whether a load reads, skips or refuses it, and what it lacks."""
+    """The fate of each file in the inbox listing, and the headers that a refused one lacks.
+
+    Only headers are parsed, so it answers "why is my sheet not in?" without a load.
+    """
     return inbox.audit_listing(Tables(spark, data_dir).inbox_files)
 
 
 def check_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the areas, indicators and years that the sheets use and the masters lack."""
+    """The area names, indicator codes and years in the sheets that no master lists.
+
+    Each comes with its number of rows and the first of them.
+    """
     tables = Tables(spark, data_dir)
     return checks.unknown_keys(finished_rows(tables.source_rows), Axes.read(tables))
 
 
 def check_income_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the names in the income master that the area master does not know."""
+    """The income master's names that match no area, with their number of rows and the first.
+
+    The levels given for those names reach no area.
+    """
     tables = Tables(spark, data_dir)
     return checks.unknown_income_names(tables.master_income, tables.master_area)
 
 
 def check_grid_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the master entries that would make a key of the grid repeated or null."""
+    """Names with several ids, codes with several units, and master rows without a key.
+
+    Sheet rows under such a name cannot be placed, and cells of such a code may be misread.
+    """
     return checks.grid_key_problems(Axes.read(Tables(spark, data_dir)))
 
 
 def check_repeated_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the area and indicator pairs delivered more than once, as copies or as conflicts."""
+    """The series that were delivered more than once, and in how many versions.
+
+    With several versions, a load keeps only the last.
+    """
     return checks.repeated_deliveries(finished_rows(Tables(spark, data_dir).source_rows))
 
 
 def check_stored_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the business keys that the stored dimensions hold twice or as null."""
+    """The keys that a stored dimension holds several times or as null.
+
+    Facts refer only to the lowest id of such a key.
+    """
     return checks.unsound_stored_keys(read_dimensions(Tables(spark, data_dir)))
 
 
 def master_area_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the areas whose first and last master rows disagree."""
+    """The areas that the master describes differently in their first and last row.
+
+    For those, `grid_with_attributes` and the area dimension disagree.
+    """
     return checks.conflicting_area_rows(Tables(spark, data_dir).master_area)
 
 
 def unresolved_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the staged rows that a fact would lose because a stored dimension lacks their key."""
+    """The staged rows with a key that is not stored, and which of the three it is.
+
+    A fact built on the dimensions as they are would leave these rows out without a word.
+    """
     tables = Tables(spark, data_dir)
-    return facts.unresolved_rows(tables.staged_panel, read_dimensions(tables))
+    return surrogate_keys.unresolved_rows(tables.staged_panel, read_dimensions(tables))
 
 
 def profile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count rows, distinct keys and filled cells of each finished sheet and of all together."""
+    """Rows, distinct keys and filled cells per finished sheet, and for all under a null name.
+
+    A cell counts as filled whatever it holds.
+    """
     return deliveries.sheet_profiles(finished_rows(Tables(spark, data_dir).source_rows))
 
 
 def sheet_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell per sheet how much of it a load can use, to see which offices need help."""
+    """Per sheet, the rows and cells that a load uses and loses.
+
+    A high `lost_share` shows which office needs help.
+    """
     tables = Tables(spark, data_dir)
     return screen_sheets(finished_rows(tables.source_rows), Axes.read(tables)).sheet_outcomes()
 
 
 def provisional_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far the sheets' final figures moved from the provisional ones in staging."""
+    """How far the sheets' final figures lie from the provisional ones in staging.
+
+    Large revisions mean that an indicator's provisional figures should not be relied on.
+    """
     tables = Tables(spark, data_dir)
     final = screen_sheets(finished_rows(tables.source_rows), Axes.read(tables)).observations
     overlapping = tables.staged_panel.where(F.col("year").isin(*SHEET_YEARS))
@@ -77,35 +110,53 @@ def provisional_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_areas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many area names and sheets stand behind each indicator and behind all."""
+    """Roughly how many area names and sheets each indicator has, and all of them together.
+
+    It takes one pass and is usually within 2%; `profile_sources` counts exactly.
+    """
     return deliveries.estimated_reach(finished_rows(Tables(spark, data_dir).source_rows))
 
 
 def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every cell that a later delivery rewrote, with its text before and after."""
+    """Each cell that differs from the previous delivery of its row, with both texts.
+
+    It traces a surprising figure back to the sheet that brought it.
+    """
     return deliveries.revised_cells(finished_rows(Tables(spark, data_dir).source_rows))
 
 
 def value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag implausible values, such as those shifted by a misread separator."""
+    """Staged values that are negative, over 100 percent, or ten times off their series.
+
+    These are mostly misplaced separators, and they drag ranks and thresholds with them.
+    """
     is_percent = F.expr("unit = '%' AS is_percent")
     return series.implausible_values(area_cells(Tables(spark, data_dir).staged_panel, is_percent))
 
 
 def suggest_area_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose the master name that was probably meant by each unknown area name."""
+    """For each unknown area name, the closest master name within one typing error.
+
+    Case, spacing and the encoding of accents are not counted as errors.
+    """
     tables = Tables(spark, data_dir)
     return area_names.name_suggestions(finished_rows(tables.source_rows), tables.master_area)
 
 
 def link_area_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the area codes that shared names tie together, so each mix-up is one case."""
+    """Each area code with the group of codes that shared names tie it to, however indirectly.
+
+    A group of more than one is a single case for the keepers of the master to sort out.
+    """
     tables = Tables(spark, data_dir)
     return area_names.tangled_codes(tables.master_area, tables.dim_area)
 
 
 def repair_misread_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose the intended number of rejected and ambiguous cells, with the evidence for it."""
+    """The likely meant number of each rejected or ambiguous cell, with the evidence for it.
+
+    These are proposals for the offices to confirm; no load applies them.
+    """
     tables = Tables(spark, data_dir)
     rows = cells.with_units(finished_rows(tables.source_rows), tables.master_indicator)
     return number_repair.proposed_repairs(cells.parsed_cells(rows))

@@ -10,85 +10,130 @@ from tallygrid.warehouse.staged import aggregate_cells, area_cells
 
 
 def panel_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the share of each region's areas that reported each indicator and year."""
+    """The share of each region's areas that have a value, per stored indicator and year.
+
+    Combinations without any value are listed too, since those matter most.
+    """
     tables = Tables(spark, data_dir)
     return regional.regional_coverage(area_cells(tables.staged_panel), read_dimensions(tables))
 
 
 def grade_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the grades that each region's areas earn, per indicator and year."""
+    """The number of A, B, C and D grades per region, indicator and year.
+
+    Grades follow the master's thresholds, and regions the stored area dimension.
+    """
     tables = Tables(spark, data_dir)
     graded = with_supplied_grades(area_cells(tables.staged_panel), tables.master_indicator)
     return regional.regional_grades(graded, tables.dim_area)
 
 
 def region_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each indicator and year by area type within region, by region and overall."""
+    """Count, mean, median and range per indicator and year, at three levels of geography.
+
+    `rollup_level` tells area types within a region, whole regions and all areas apart.
+    """
     tables = Tables(spark, data_dir)
     return regional.regional_summaries(area_cells(tables.staged_panel), tables.dim_area)
 
 
 def income_gap(spark: SparkSession, data_dir: str, low: str = "L", high: str = "H") -> DataFrame:
-    """Track the ratio of high-income to low-income areas' medians, per indicator and year."""
+    """The medians of two income levels and their ratio, per indicator and year.
+
+    A ratio that falls towards 1 over the years means that poorer areas are catching up.
+    """
     tables = Tables(spark, data_dir)
     return regional.income_level_gaps(area_cells(tables.staged_panel), tables.dim_area, low, high)
 
 
 def peer_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place each area's value among the areas of its income level in the same year."""
+    """Each value's position among areas of the same income level in that year.
+
+    It shows who does well for their means. Areas without a level are left out.
+    """
     tables = Tables(spark, data_dir)
     return regional.peer_positions(area_cells(tables.staged_panel), tables.dim_area)
 
 
 def indicator_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how unequally each indicator is spread over the areas, year by year."""
+    """The Gini coefficient and the ratio of the outer deciles, per indicator and year.
+
+    Neither depends on the unit, so indicators can be compared. Negative values are left out.
+    """
     return comparisons.inequality(area_cells(Tables(spark, data_dir).staged_panel))
 
 
 def area_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Combine percentile positions into one score per area, year and indicator category."""
+    """An area's mean, lowest and highest position per year and indicator category.
+
+    Only reported indicators count, so a gap does not pull a score down.
+    """
     tables = Tables(spark, data_dir)
     return comparisons.category_scores(area_cells(tables.staged_panel), tables.dim_indicator)
 
 
 def top_bottom_areas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the ten leading and the ten trailing areas of every indicator and year."""
+    """The areas with the ten highest and the ten lowest values, per indicator and year.
+
+    Ties go to the lower area code, so the lists are the same in every run.
+    """
     return comparisons.extreme_areas(area_cells(Tables(spark, data_dir).staged_panel, "area_name"))
 
 
 def gap_to_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare every area's value with the figure reported for the whole country."""
+    """Each area's value as a difference from, and a ratio to, the country's reported figure.
+
+    Both are null where the country reported nothing.
+    """
     panel = Tables(spark, data_dir).staged_panel
     return comparisons.gaps_to_country(area_cells(panel), aggregate_cells(panel))
 
 
 def reconcile_aggregate_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the whole country's figures against what the areas' own values come to."""
+    """Each country figure beside the sum (for counts) or the mean of the areas' values.
+
+    A ratio far from 1 points to missing areas or a wrong figure.
+    """
     panel = Tables(spark, data_dir).staged_panel
     return comparisons.reconciled_country_figures(area_cells(panel), aggregate_cells(panel, "unit"))
 
 
 def indicator_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find which indicators rank the areas alike, to spot redundant and contrary ones."""
+    """The correlation of each two indicators' positions, over the areas and years they share.
+
+    Near 1, one of them adds little; below 0, more of one goes with less of the other.
+    """
     return comparisons.position_correlations(area_cells(Tables(spark, data_dir).staged_panel))
 
 
 def year_over_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute each area's change and growth in every indicator against the year before."""
+    """Each value's absolute and percent change since the previous calendar year.
+
+    After a gap there is no change, since an older year would overstate it.
+    """
     return series.yearly_changes(area_cells(Tables(spark, data_dir).staged_panel))
 
 
 def latest_known_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each series' latest known value as of each warehouse year, with its age."""
+    """Each series' most recent value as of every stored year, and how old it is by then.
+
+    For maps and tables that need a figure for each area in a given year.
+    """
     tables = Tables(spark, data_dir)
     return series.carried_forward(area_cells(tables.staged_panel), tables.dim_year)
 
 
 def fill_panel_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the missing years inside each series from the reported values on either side."""
+    """Each series with its inner gaps bridged by straight lines, marked by `is_filled`.
+
+    Nothing is added before a series' first value or after its last.
+    """
     return series.interpolated(area_cells(Tables(spark, data_dir).staged_panel))
 
 
 def forecast_next_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Project each series' straight-line trend to the year after the panel ends."""
+    """Each series' straight-line trend, taken at the first year beyond the panel.
+
+    Series of fewer than three values get no forecast.
+    """
     return series.trend_forecasts(area_cells(Tables(spark, data_dir).staged_panel))

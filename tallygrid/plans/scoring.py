@@ -18,7 +18,10 @@ from tallygrid.warehouse.staged import area_cells, is_scorable, scorable_rows
 
 
 def score_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every row its rank and position in its indicator, and the indicator's thresholds."""
+    """Every staged row with its rank, position and thresholds among its indicator's values.
+
+    The aggregate area, blank values and rows without a key are kept but not scored.
+    """
     panel = Tables(spark, data_dir).staged_panel.select("row_no", *CELL_KEY, "value")
     return scoring.PanelScores(panel).rows(with_thresholds=True)
 
@@ -26,7 +29,7 @@ def score_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_consolidated_panel(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Give the sheets' dense panel its positions and thresholds.
+    """The sheets' dense panel with each value's position and its indicator's thresholds.
 
     The scored cells are published as `scores`, in order of indicator, area and year, so that a
     reader of one indicator can skip the others' files.
@@ -46,7 +49,10 @@ def score_consolidated_panel(
 def rescore_after_new_year(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish positions without and then with the newest year, and show how earlier values move."""
+    """Publish positions without and then with the latest year, and return both for earlier rows.
+
+    Years are pooled, so a new year shifts positions that readers have already seen.
+    """
     scorable = _scorable(spark, data_dir)
     newest_year = scorable.agg(F.max("year")).first()[0]
     output = output_folder(spark, output_dir, "scores")
@@ -62,39 +68,60 @@ def rescore_after_new_year(
 
 
 def approx_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each indicator's thresholds in one pass, within a guaranteed rank error."""
+    """Each indicator's thresholds from a one-pass sketch, at most 0.1% of its rows off in rank.
+
+    A quick look before `export_threshold_report` computes them exactly.
+    """
     return previews.sketched_thresholds(_scorable(spark, data_dir))
 
 
 def approx_percentile_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate every value's percentile position to half a point, without sorting the panel."""
+    """Each value's position to within half a point, without shuffling the panel.
+
+    A quick look before `score_panel` computes them exactly.
+    """
     scorable = _scorable(spark, data_dir).select("row_no", "indicator_code", "value")
     return previews.sketched_positions(scorable)
 
 
 def grade_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross the grades by hand-set thresholds with those by computed ones, per indicator."""
+    """Per indicator, how many rows get each pair of hand-set and computed grade.
+
+    Counts off the diagonal are the grades that a switch to computed thresholds would change.
+    """
     tables = Tables(spark, data_dir)
     return grading.grade_crosstab(scorable_rows(tables.staged_panel), tables.master_indicator)
 
 
 def threshold_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute thresholds year by year, and count the grades that pooling the years changes."""
+    """Each year's own thresholds, and how many of its rows they would grade differently.
+
+    Many regraded rows mean that pooled thresholds mostly reward being measured late.
+    """
     return grading.yearly_thresholds(_scorable(spark, data_dir))
 
 
 def distance_to_next_grade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell each area how far each of its values is from a better grade."""
+    """For each cell below A, the nearest threshold of a better grade and the way left to it.
+
+    A threshold must be exceeded, so a shortfall of 0 is not yet enough.
+    """
     return grading.grade_shortfalls(_graded_cells(spark, data_dir))
 
 
 def grade_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how areas move between grades from one year to the next, per indicator."""
+    """Per indicator, how often each grade is followed by each grade a year later.
+
+    The shares show whether grades are sticky or mostly noise.
+    """
     return grading.grade_moves(_graded_cells(spark, data_dir))
 
 
 def persistent_low_grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the areas that keep an indicator's lowest grade for three or more years in a row."""
+    """The stretches of three or more consecutive years in which a series is graded D.
+
+    They separate lasting need from one bad year.
+    """
     return grading.grade_runs(_graded_cells(spark, data_dir))
 
 

@@ -14,7 +14,10 @@ from tallygrid.warehouse.masters import Axes
 def stream_inbox_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Take in each arriving sheet exactly once, and keep a ledger of loaded and refused files."""
+    """Feed the inbox listing through `InboxIntake`, and return its ledger.
+
+    A file that is listed again is not loaded again.
+    """
     job = InboxIntake(output_folder(spark, output_dir, "inbox"))
     return backfill(job, Tables(spark, data_dir).inbox_files)
 
@@ -22,7 +25,10 @@ def stream_inbox_files(
 def stream_clean_observations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the validated observations current while sheet rows and their corrections arrive."""
+    """Feed the sheet rows through `ObservationUpkeep`, and return its observations.
+
+    They equal those of `clean_observations`, in whatever order the rows arrive.
+    """
     tables = Tables(spark, data_dir)
     job = ObservationUpkeep(output_folder(spark, output_dir, "observations"), Axes.read(tables))
     return backfill(job, tables.source_rows)
@@ -31,7 +37,10 @@ def stream_clean_observations(
 def stream_daily_intake(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Monitor the collection: rows, filled cells and unknown areas per indicator and day."""
+    """Feed the sheet rows through `DailyIntake`, and return its counts per day and indicator.
+
+    They show a stalled or faulty collection while it is still under way.
+    """
     tables = Tables(spark, data_dir)
     job = DailyIntake(output_folder(spark, output_dir, "intake"), tables.master_area)
     return backfill(job, tables.source_rows)
@@ -40,7 +49,10 @@ def stream_daily_intake(
 def stream_distinct_rows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Archive every distinct version of a sheet row, storing pasted and re-sent copies once."""
+    """Feed the sheet rows through `VersionArchive`, and return every content it has seen.
+
+    Copies are stored once, however long after the original they come.
+    """
     job = VersionArchive(output_folder(spark, output_dir, "versions"))
     return backfill(job, Tables(spark, data_dir).source_rows)
 
@@ -48,7 +60,10 @@ def stream_distinct_rows(
 def stream_grade_cells(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Grade panel rows by the master's thresholds as they arrive."""
+    """Feed the staged panel through `CellGrading`, and return its graded rows.
+
+    Hand-set thresholds need no other rows, so a grade is final as soon as its row arrives.
+    """
     tables = Tables(spark, data_dir)
     job = CellGrading(output_folder(spark, output_dir, "grades"), tables.master_indicator)
     return backfill(job, tables.staged_panel)
@@ -57,7 +72,10 @@ def stream_grade_cells(
 def stream_thresholds(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep each indicator's exact thresholds current while values and their corrections arrive."""
+    """Feed the staged panel through `ThresholdUpkeep`, and return its exact thresholds.
+
+    Corrections replace the values they correct instead of counting beside them.
+    """
     job = ThresholdUpkeep(output_folder(spark, output_dir, "thresholds"))
     return backfill(job, Tables(spark, data_dir).staged_panel)
 
@@ -65,7 +83,10 @@ def stream_thresholds(
 def stream_area_upserts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Apply arriving edits of the area master to the area dimension, never changing an id."""
+    """Feed the area master through `AreaUpkeep`, and return the dimension it ends with.
+
+    It differs from `load_dim_area` only in which new area gets which new id.
+    """
     tables = Tables(spark, data_dir)
     output = output_folder(spark, output_dir, "dim_area")
     return backfill(AreaUpkeep(output, tables.dim_area, tables.master_income), tables.master_area)

@@ -58,11 +58,11 @@ def sheet_records(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     and absent fields are null. Of a repeated header the first counts; other fields are dropped.
     """
     carried = [column for column in files.columns if column != "content"]
-    header = csv_header(F.col("content"))
-    places = F.array(*(F.array_position(header, name).cast("int") for name in headers))
+    places = F.array(*(F.array_position("_header", name).cast("int") for name in headers))
     records = (
-        files.withColumn("_places", places)
-        .where(F.size(missing_headers(headers)) == 0)
+        files.where(F.size(missing_headers(headers)) == 0)
+        .withColumn("_header", csv_header(F.col("content")))
+        .withColumn("_places", places)
         .select(*carried, "_places", F.posexplode(csv_records(F.col("content"))))
         .where("pos > 0")
         .withColumn("_fields", csv_fields(F.col("col")))

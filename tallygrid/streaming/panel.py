@@ -62,7 +62,8 @@ class ThresholdUpkeep(StreamJob):
     def write_batch(self, batch: DataFrame, release: Release) -> None:
         arrived = materialize(latest_rows(batch))
         stored = self.cells.unmerged() if release.number > 1 else arrived.limit(0)
-        previous = keep_last(lookup(stored, arrived, CELL_KEY, "semi"), CELL_KEY)
+        touched = lookup(stored, arrived, CELL_KEY, "semi", balanced=True)
+        previous = keep_last(touched, CELL_KEY)
         replaced = previous.selectExpr(*CELL_KEY, "value AS old_value", "row_no AS old_row_no")
         count_changes = (
             arrived.join(replaced, list(CELL_KEY), "left")

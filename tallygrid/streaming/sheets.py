@@ -40,12 +40,17 @@ def inbox_stream(spark: SparkSession, folder: str) -> DataFrame:
 class InboxIntake(StreamJob):
     """Load each listed sheet once into `sheet_rows`, and note its fate in the `ledger`."""
 
+    def __init__(self, output: ReleaseFolder) -> None:
+        super().__init__(output)
+        # Entries are only ever added; every batch reads them, so they are worth compacting.
+        self.ledger = MergedTable(output, "ledger", lambda entries: entries)
+
     def write_batch(self, batch: DataFrame, release: Release) -> None:
         files = finished_files(batch)
         if release.number > 1:
             # The ledger is scanned for this batch's ids, but not shuffled.
-            seen = lookup(self.result(), files, ["file_id"], "semi")
-            files = lookup(files, seen, ["file_id"], "anti")
+            seen = lookup(self.result(), files, ["file_id"], "semi", balanced=True)
+            files = lookup(files, seen, ["file_id"], "anti", balanced=True)
         files = materialize(files)
 
         counts = (
@@ -64,10 +69,10 @@ class InboxIntake(StreamJob):
             "coalesce(records, 0) AS record_count",
             "coalesce(filled, 0) AS filled_count",
         )
-        release.write("ledger", ledger)
+        self.ledger.merge(release, ledger)
 
     def result(self) -> DataFrame:
-        return read_appended(self.output, "ledger")
+        return self.ledger.read()
 
 
 class ObservationUpkeep(StreamJob):

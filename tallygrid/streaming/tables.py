@@ -1,4 +1,4 @@
-"""Tables that grow batch by batch, at a cost that follows the batch and not the table."""
+"""Tables that grow batch by batch without being rewritten for every batch."""
 
 from collections.abc import Callable
 

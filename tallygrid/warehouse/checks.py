@@ -23,7 +23,8 @@ def unknown_keys(rows: DataFrame, axes: Axes, years: Sequence[int] = SHEET_YEARS
     """The areas, indicators and years that sheet rows use and the masters lack, null included."""
 
     def unlisted(domain: str, usage: DataFrame, listed: DataFrame) -> DataFrame:
-        offending = lookup(usage, listed.toDF("offending_key"), ["offending_key"], "anti")
+        known = listed.toDF("offending_key")
+        offending = lookup(usage, known, ["offending_key"], "anti", balanced=True)
         return offending.select(F.lit(domain).alias("domain_name"), "*")
 
     def usage(*key: str) -> DataFrame:

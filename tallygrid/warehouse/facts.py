@@ -1,109 +1,85 @@
-"""The three kinds of fact table, and the swap of business keys for surrogate ids."""
+"""The three kinds of fact table."""
 
-from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygrid.conventions import CELL_KEY
 from tallygrid.operators.joins import lookup
 from tallygrid.operators.numbering import sort_for_files
-from tallygrid.operators.sizing import unshuffled_if_tiny
+from tallygrid.session import run_together
 from tallygrid.sources.releases import Release
+from tallygrid.sources.scratch import materialize
 from tallygrid.warehouse import scoring
-from tallygrid.warehouse.dimensions import DIMENSION_KEYS, OTHER_NAMES, Dimensions
+from tallygrid.warehouse.dimensions import OTHER_NAMES, Dimensions
 from tallygrid.warehouse.masters import Masters
 from tallygrid.warehouse.observations import Screening
 from tallygrid.warehouse.panel import dense_panel
-from tallygrid.warehouse.staged import is_scorable, staged_values
+from tallygrid.warehouse.staged import is_scorable
+from tallygrid.warehouse.surrogate_keys import SURROGATE_KEYS, with_surrogate_keys
 
-SURROGATE_KEYS = ("dim_year_id", "dim_indicator_id", "dim_area_id")
 
+@dataclass(frozen=True)
+class FactSources:
+    """What a fact is built from. The dimensions are as stored, so their ids cannot change."""
 
-def with_surrogate_keys(rows: DataFrame, dimensions: Dimensions, how: str = "inner") -> DataFrame:
-    """Add the three surrogate ids. A key that is stored twice takes its lowest id.
+    screening: Screening
+    masters: Masters
+    dimensions: Dimensions
 
-    Rows with a key that is not stored vanish, unless `how` is `left`.
-    """
-    for name, key in DIMENSION_KEYS.items():
-        as_in_rows = F.col(key).cast(rows.schema[key].dataType).alias(key)
-        members = unshuffled_if_tiny(dimensions[name].select("id", as_in_rows))
-        ids = members.groupBy(key).agg(F.expr(f"min(id) AS dim_{name}_id"))
-        rows = lookup(rows, ids, [key], how)
-    return rows
+    def panel(self) -> DataFrame:
+        """The dense panel, with the `dim_area_id` of each row."""
+        return dense_panel(self.screening.series, self.masters, self.dimensions["area"])
 
 
-def unresolved_rows(staged_panel: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """The staged rows that a fact would lose, and which of their keys are not stored."""
-    resolved = with_surrogate_keys(staged_values(staged_panel), dimensions, "left")
-    return resolved.selectExpr(
-        "row_no",
-        *CELL_KEY,
-        *(f"dim_{name}_id IS NULL AS {name}_missing" for name in ("area", "indicator", "year")),
-        "value IS NOT NULL AS has_value",
-    ).where("area_missing OR indicator_missing OR year_missing")
+@dataclass(frozen=True)
+class Fact:
+    """How to write a fact and its by-products, and its readers' names for dimension columns."""
 
+    write: Callable[[Release, FactSources], None]
+    renamed_columns: Mapping[str, str] = field(default_factory=dict)
 
-class Fact(ABC):
-    """How a load turns observations into its fact table."""
 
-    # Dimension columns that this fact's readers know under another name.
-    renamed_columns: Mapping[str, str] | None = None
+def graded_fact(panel: DataFrame, master_indicator: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """A panel under surrogate ids, graded by the master's thresholds, in order of value."""
+    keyed = with_surrogate_keys(scoring.with_supplied_grades(panel, master_indicator), dimensions)
+    # Most cells are empty; the last two columns let those ties spread over all tasks.
+    order = [F.asc_nulls_last("value"), "dim_indicator_id", "dim_area_id", "dim_year_id"]
+    fact = sort_for_files(keyed.select(*SURROGATE_KEYS, "value", "grade"), order)
+    return fact.withColumnsRenamed({"dim_area_id": "dim_location_id", "grade": "relative_value"})
 
-    @abstractmethod
-    def measure(self, release: Release, screening: Screening, masters: Masters) -> DataFrame:
-        """The fact's rows under their business keys. By-products are written to `release`."""
 
-    @abstractmethod
-    def arrange(self, keyed: DataFrame) -> DataFrame:
-        """The table to publish, from the measured rows with their surrogate ids."""
+def _write_graded(release: Release, sources: FactSources) -> None:
+    """Every grid cell, graded by the master's thresholds, by way of the staged `panel`."""
+    panel = release.write("panel", sources.panel())
+    release.write("fact", graded_fact(panel, sources.masters.indicator, sources.dimensions))
 
 
-class GradedFact(Fact):
-    """Every grid cell, graded by the master's thresholds and stored in order of value."""
+def _write_quantile_graded(release: Release, sources: FactSources) -> None:
+    """Every grid cell, graded by `thresholds` computed from the observations themselves."""
+    computed = scoring.computed_thresholds(sources.screening.observations.where(is_scorable()))
+    floors = release.write("thresholds", computed).select(*scoring.INDICATOR, "floors")
+    keyed = with_surrogate_keys(sources.panel(), sources.dimensions)
+    fact = lookup(keyed, floors, scoring.INDICATOR).withColumn("grade", scoring.computed_grade())
+    release.write("fact", fact.select(*SURROGATE_KEYS, "value", "grade"))
 
-    def measure(self, release: Release, screening: Screening, masters: Masters) -> DataFrame:
-        panel = dense_panel(screening.series, masters)
-        return scoring.with_supplied_grades(release.write("panel", panel), masters.indicator)
 
-    def arrange(self, keyed: DataFrame) -> DataFrame:
-        # Most cells are empty; the last two columns let those ties spread over all tasks.
-        order = [F.asc_nulls_last("value"), "dim_indicator_id", "dim_area_id", "dim_year_id"]
-        fact = sort_for_files(keyed.select(*SURROGATE_KEYS, "value", "grade"), order)
-        names = {"dim_area_id": "dim_location_id", "grade": "relative_value"}
-        return fact.withColumnsRenamed(names)
+def _write_percentile(release: Release, sources: FactSources) -> None:
+    """The cells that have a value, with their positions, and the `threshold_report`."""
+    observations = sources.screening.observations.drop("row_id")
+    scores = scoring.PanelScores(materialize(with_surrogate_keys(observations, sources.dimensions)))
+    fact = scores.rows().selectExpr(*SURROGATE_KEYS, "value", "q_position AS grade_index")
 
-
-class QuantileGradedFact(Fact):
-    """Every grid cell, graded by thresholds computed from the observations themselves."""
-
-    def measure(self, release: Release, screening: Screening, masters: Masters) -> DataFrame:
-        computed = scoring.computed_thresholds(screening.observations.where(is_scorable()))
-        floors = release.write("thresholds", computed).select("indicator_code", "floors")
-        panel = dense_panel(screening.series, masters)
-        return lookup(panel, floors, ["indicator_code"]).withColumn(
-            "grade", scoring.computed_grade()
-        )
-
-    def arrange(self, keyed: DataFrame) -> DataFrame:
-        return keyed.select(*SURROGATE_KEYS, "value", "grade")
-
-
-class PercentileFact(Fact):
-    """Only the cells that have a value, each with its percentile position. It needs no grid."""
-
-    renamed_columns = OTHER_NAMES
-
-    def measure(self, release: Release, screening: Screening, masters: Masters) -> DataFrame:
-        scores = scoring.PanelScores(screening.observations.drop("row_id"))
-        report = scoring.threshold_report(masters.indicator, scores.thresholds())
+    def export_thresholds() -> None:
+        report = scoring.threshold_report(sources.masters.indicator, scores.thresholds())
         release.write_csv("threshold_report", report)
-        return scores.rows()
 
-    def arrange(self, keyed: DataFrame) -> DataFrame:
-        return keyed.selectExpr(*SURROGATE_KEYS, "value", "q_position AS grade_index")
+    run_together(release.spark, lambda: release.write("fact", fact), export_thresholds)
+
 
+GRADED = Fact(_write_graded)
+QUANTILE_GRADED = Fact(_write_quantile_graded)
+PERCENTILE = Fact(_write_percentile, OTHER_NAMES)
 
-GRADED, QUANTILE_GRADED, PERCENTILE = GradedFact(), QuantileGradedFact(), PercentileFact()
 FACTS = {"graded": GRADED, "quantile-graded": QUANTILE_GRADED, "percentile": PERCENTILE}

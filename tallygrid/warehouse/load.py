@@ -14,11 +14,10 @@ from tallygrid.sources.scratch import scratch_scope
 from tallygrid.sources.tables import Tables
 from tallygrid.warehouse.cells import STANDARD_RULES, SheetRules
 from tallygrid.warehouse.dimensions import DIMENSION_LAYOUTS, Dimensions, write_dimensions
-from tallygrid.warehouse.facts import GRADED, Fact, with_surrogate_keys
+from tallygrid.warehouse.facts import GRADED, Fact, FactSources, graded_fact
 from tallygrid.warehouse.inputs import LoadInputs, stored_dimensions
 from tallygrid.warehouse.masters import Masters
 from tallygrid.warehouse.observations import screen_sheets
-from tallygrid.warehouse.scoring import with_supplied_grades
 from tallygrid.warehouse.staged import staged_values
 
 logger = logging.getLogger(__name__)
@@ -96,8 +95,9 @@ def run_staged_load(
             lambda: Masters.read(Tables(spark, masters)),
             lambda: stored_dimensions(target, initial_dimensions),
         )
-        graded = with_supplied_grades(staged_values(panel), listed.indicator)
-        fact = _write_fact(release, graded, write_dimensions(release, stored, listed), GRADED)
+        dimensions = write_dimensions(release, stored, listed)
+        graded = graded_fact(staged_values(panel), listed.indicator, dimensions)
+        fact = release.write("fact", graded)
         counts = release.write("fact_counts", fact_counts(fact))
     logger.info("published %s: %s", release.folder, counts.first().asDict())
     return release
@@ -113,19 +113,17 @@ def fact_counts(fact: DataFrame) -> DataFrame:
 
 
 def _write_load(release: Release, inputs: LoadInputs, fact: Fact) -> None:
-    masters = inputs.masters
-    validation, screening = run_together(
-        release.spark, inputs.validate, lambda: screen_sheets(inputs.rows, masters, inputs.rules)
-    )
-    measured, dimensions, _ = run_together(
-        release.spark,
-        lambda: fact.measure(release, screening, masters),
-        lambda: write_dimensions(release, inputs.stored, masters, fact.renamed_columns),
-        lambda: release.write_all({"findings": validation.findings, **screening.quarantine}),
-    )
-    _write_fact(release, measured, dimensions, fact)
+    spark, masters = release.spark, inputs.masters
 
+    def validate_and_refresh() -> Dimensions:
+        release.write("findings", inputs.validate().findings)
+        return write_dimensions(release, inputs.stored, masters, fact.renamed_columns)
 
-def _write_fact(release: Release, rows: DataFrame, dimensions: Dimensions, fact: Fact) -> DataFrame:
-    """Write the fact with ids from the dimensions as stored, so that the two cannot disagree."""
-    return release.write("fact", fact.arrange(with_surrogate_keys(rows, dimensions)))
+    dimensions, screening = run_together(
+        spark, validate_and_refresh, lambda: screen_sheets(inputs.rows, masters, inputs.rules)
+    )
+    run_together(
+        spark,
+        lambda: fact.write(release, FactSources(screening, masters, dimensions)),
+        lambda: release.write_all(screening.quarantine),
+    )

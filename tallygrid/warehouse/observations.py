@@ -151,13 +151,13 @@ def quarantined_rows(screened: DataFrame) -> DataFrame:
 
 def apply_late_cells(observations: DataFrame, late_cells: DataFrame) -> DataFrame:
     """Let later cells replace observations. One without a value removes the older value."""
-    untouched = lookup(observations, late_cells, CELL_KEY, "anti")
+    untouched = lookup(observations, late_cells, CELL_KEY, "anti", balanced=True)
     return untouched.unionByName(late_cells.where("value IS NOT NULL"), allowMissingColumns=True)
 
 
 def changes_by_late_cells(observations: DataFrame, late_cells: DataFrame) -> DataFrame:
     """The cells whose value `apply_late_cells` has `added`, `removed` or `changed`."""
-    replaced = lookup(observations, late_cells, CELL_KEY, "semi")
+    replaced = lookup(observations, late_cells, CELL_KEY, "semi", balanced=True)
     before = replaced.selectExpr(*CELL_KEY, "value AS old_value")
     after = late_cells.selectExpr(*CELL_KEY, "value AS new_value")
     differing = before.join(after, list(CELL_KEY), "right").where("NOT old_value <=> new_value")

@@ -14,23 +14,27 @@ from tallygrid.operators.reshape import year_columns, years_to_rows
 from tallygrid.operators.sizing import is_small, spread_small_input
 from tallygrid.session import task_count
 from tallygrid.warehouse.masters import Axes, current_rows, listed_years
+from tallygrid.warehouse.surrogate_keys import with_surrogate_keys
 
 _AREA = ("area_code", "area_name")
 _INDICATOR = ("indicator_code", "indicator_name", "unit")
 GRID_COLUMNS = (*_AREA, *_INDICATOR, "year")
 
 
-def dense_panel(series: DataFrame, axes: Axes) -> DataFrame:
+def dense_panel(series: DataFrame, axes: Axes, dim_area: DataFrame | None = None) -> DataFrame:
     """One row per area, indicator and year of the masters, with the observed `value` or null.
 
     `series` has a map `value_by_year` per area and indicator. The years are unfolded after the
-    join, so the shuffle carries one row per series instead of one per cell.
+    join, so the shuffle carries one row per series instead of one per cell. With `dim_area`, the
+    areas get their `dim_area_id` before they are repeated, which spares a fact a join of the grid.
     """
     areas = _area_axis(current_rows(axes.area, "id").select("id", "area_name"))
+    if dim_area is not None:
+        areas = with_surrogate_keys(areas, {"area": dim_area})
     indicators = current_rows(axes.indicator, "indicator_code").select(*_INDICATOR)
     reported = repeat_along(areas, indicators).join(series, list(SERIES_KEY), "left")
     return repeat_along(reported, listed_years(axes.year)).selectExpr(
-        *GRID_COLUMNS, "value_by_year[year] AS value"
+        *areas.columns, *_INDICATOR, "year", "value_by_year[year] AS value"
     )
 
 
