@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallygrid.operators.joins import lookup
 from tallygrid.sources.scratch import materialize
 
-REMAINDER_EDGES = 50_000
+REMAINDER_EDGES = 10_000
 
 
 def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:

@@ -20,6 +20,7 @@ from tallygrid.sources.filesystem import StoragePath
 from tallygrid.sources.schemas import Layout, LayoutError
 
 _SHEETS_NAMED_IN_ERROR = 10
+_RECORDS_PER_CHUNK = 1_000
 
 
 def read_files(spark: SparkSession, path: str, name_suffix: str = "") -> DataFrame:
@@ -56,6 +57,9 @@ def sheet_records(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
 
     A row has the file's other columns, `record_no` (from 1) and the fields as untrimmed text. Empty
     and absent fields are null. Of a repeated header the first counts; other fields are dropped.
+
+    Only finding the records takes one task per file. They are then dealt out in chunks, so that a
+    very long sheet is split into fields, and processed further, by many tasks.
     """
     carried = [column for column in files.columns if column != "content"]
     places = F.array(*(F.array_position("_header", name).cast("int") for name in headers))
@@ -65,6 +69,7 @@ def sheet_records(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
         .withColumn("_places", places)
         .select(*carried, "_places", F.posexplode(csv_records(F.col("content"))))
         .where("pos > 0")
+        .repartition(*carried, F.expr(f"pos DIV {_RECORDS_PER_CHUNK}"))
         .withColumn("_fields", csv_fields(F.col("col")))
     )
     cells = [

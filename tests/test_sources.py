@@ -14,11 +14,11 @@ from tallygrid.session import run_together
 from tallygrid.sources.releases import ConcurrentPublishError, ReleaseFolder
 from tallygrid.sources.schemas import MASTER_AREA, MASTER_YEAR, LayoutError, source_layout
 from tallygrid.sources.scratch import materialize, scratch_scope, shared_folder
-from tallygrid.sources.sheets import read_sheets
+from tallygrid.sources.sheets import read_sheets, sheet_records
 from tallygrid.sources.tables import Tables
 from tallygrid.warehouse.inbox import ingest_folder
 from tallygrid.warehouse.masters import read_area_sheets
-from tests.tables import AREA_HEADER, csv_rows, records, rows_of, write_files, write_tables
+from tests.tables import AREA_HEADER, csv_rows, frame, records, rows_of, write_files, write_tables
 
 
 def test_a_folder_is_stacked_by_header_name_and_refusals_are_named(spark, tmp_path):
@@ -47,6 +47,15 @@ def test_a_folder_is_stacked_by_header_name_and_refusals_are_named(spark, tmp_pa
     ]
 
 
+def test_a_long_sheet_is_spread_over_tasks_and_keeps_its_record_numbers(spark, as_if_large):
+    content = "N\n" + "\n".join(map(str, range(1, 20_001)))
+    files = frame(spark, "sheet_name string, content string", [("long", content)])
+    rows = sheet_records(files, {"N": "n"}).selectExpr("*", "spark_partition_id() task").collect()
+    assert sorted(row.record_no for row in rows) == list(range(1, 20_001))
+    assert all(row.n == str(row.record_no) for row in rows)
+    assert len({row.task for row in rows}) > 4
+
+
 def test_master_sheets_keep_their_order_and_their_text(spark, tmp_path):
     folder = write_files(
         tmp_path,

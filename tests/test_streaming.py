@@ -69,6 +69,17 @@ def test_sheets_are_taken_in_once_as_they_land_in_a_folder(spark, tmp_path):
     assert rows_of(read_appended(job.output, "sheet_rows"), "province") == [("Alder",), ("Birch",)]
 
 
+def test_a_file_listed_again_in_a_later_batch_is_not_loaded_again(spark, tmp_path):
+    content = "Province,Indicator ID,2018,2019,2020,2021,2022,2023\nAlder,NET,1\n"
+    file = {"folder": "inbox", "kind": "spreadsheet", "file_name": "a_cleaned", "content": content}
+    landing = Landing(spark, tmp_path, "inbox_files")
+    job = InboxIntake(landing.output)
+    landing.deliver(job, [file | {"file_id": 7}, file | {"file_id": 7}])
+    landing.deliver(job, [file | {"file_id": 7}, file | {"file_id": 8}])
+    assert rows_of(job.result(), "file_id", "record_count") == [(7, 1), (8, 1)]
+    assert rows_of(read_appended(landing.output, "sheet_rows"), "file_id") == [(7,), (8,)]
+
+
 def test_thresholds_follow_corrections_and_withdrawals(spark, tmp_path):
     landing = Landing(spark, tmp_path, "staged_panel")
     job = ThresholdUpkeep(landing.output)
