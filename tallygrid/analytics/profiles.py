@@ -34,7 +34,9 @@ class Profiles:
     @classmethod
     def from_scores(cls, scores: DataFrame) -> "Profiles":
         """Average the yearly `score` of each `area_code` and `category_id`."""
-        means = scores.groupBy("area_code", "category_id").agg(F.expr("avg(score) AS score"))
+        # Without their last digits, means that differ only by the order of summing are equal.
+        mean = F.expr("bround(avg(score), 11) AS score")
+        means = scores.groupBy("area_code", "category_id").agg(mean)
         as_map = F.expr("map_from_entries(collect_list(struct(category_id, score))) AS scores")
         areas = materialize(means.groupBy("area_code").agg(as_map))
         found = areas.select(F.explode(F.map_keys("scores"))).distinct().take(MAX_CATEGORIES + 1)

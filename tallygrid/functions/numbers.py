@@ -45,6 +45,11 @@ def finite_or_null(number: Column | str) -> Column:
     return F.when(F.abs(number) < math.inf, number)
 
 
+def is_missing(cell: Column) -> Column:
+    """Whether a cell says that there is no value: null, empty, a lone dash, or `nan`."""
+    return cell.isNull() | cell.rlike(_MISSING)
+
+
 def decimal_number(text: Column) -> Column:
     """The number that the text spells in ASCII decimal or exponent notation, else null."""
     return F.when(text.rlike(_DECIMAL), text.cast("double"))
@@ -81,7 +86,7 @@ def cell_status(cell: Column, unit: Column, value: Column, unit_rules: UnitRules
     """`ok` for a cell that gave a value, else why not: `missing`, `bad_unit` or `bad_number`."""
     return (
         F.when(value.isNotNull(), "ok")
-        .when(cell.isNull() | cell.rlike(_MISSING), "missing")
+        .when(is_missing(cell), "missing")
         .when(unit.isin(list(unit_rules)), "bad_number")
         .otherwise("bad_unit")
     )

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from tallygrid.functions.csv_text import csv_fields, csv_header, csv_records
 from tallygrid.functions.keys import whole_number
-from tallygrid.functions.numbers import decimal_number
+from tallygrid.functions.numbers import decimal_number, is_missing
 from tallygrid.operators.numbering import number_rows
 from tallygrid.session import task_count
 from tallygrid.sources.filesystem import StoragePath
@@ -82,7 +82,8 @@ def sheet_records(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
 def read_sheets(spark: SparkSession, path: str, layout: Layout, name_suffix: str = "") -> DataFrame:
     """Stack the sheets at `path` into a table of the declared layout, by file name and line.
 
-    Raises `LayoutError`, naming the sheet, if one lacks a required column, and if there is none.
+    Raises `LayoutError` if there is no sheet, and, naming the sheet, if one lacks a required column
+    or has other text where the layout declares a number.
     """
     files = read_files(spark, path, name_suffix)
     _require_headers(files, layout, path)
@@ -91,6 +92,7 @@ def read_sheets(spark: SparkSession, path: str, layout: Layout, name_suffix: str
     if row_key not in rows.columns:
         file_name = F.concat("sheet_name", F.lit(".csv"))
         rows = number_rows(rows, [file_name, "record_no"], row_key)
+    _require_numbers(rows, layout, path)
     return rows.select(*(_typed(rows, field) for field in layout.schema))
 
 
@@ -105,6 +107,19 @@ def _require_headers(files: DataFrame, layout: Layout, path: str) -> None:
         raise LayoutError(f"{path}: {'; '.join(problems)}")
 
 
+def _require_numbers(rows: DataFrame, layout: Layout, path: str) -> None:
+    """A mistyped threshold or id must not pass as a blank one."""
+    unreadable = [
+        F.when(_typed(rows, field).isNull() & ~is_missing(rows[field.name]), rows[field.name])
+        for field in layout.schema
+        if isinstance(field.dataType, T.NumericType) and field.name in layout.headers.values()
+    ]
+    if unreadable:
+        texts = rows.select("sheet_name", "record_no", F.coalesce(*unreadable).alias("text"))
+        for name, record_no, text in texts.where("text IS NOT NULL").take(1):
+            raise LayoutError(f"{path}: {text!r} in record {record_no} of {name} is not a number")
+
+
 def _typed(rows: DataFrame, field: T.StructField) -> Column:
     if field.name not in rows.columns:
         cell = F.lit(None)

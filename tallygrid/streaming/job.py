@@ -36,12 +36,15 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume: every `interval` (such as `1 minute`), or until the backlog is done."""
+        checkpoint = self.output.root / "_checkpoint"
+        if self.output.latest() and not checkpoint.exists():
+            raise ValueError(f"{self.output.root} holds releases that no checkpoint accounts for")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self._publish_batch)
-            .option("checkpointLocation", str(self.output.root / "_checkpoint"))
+            .option("checkpointLocation", str(checkpoint))
             .trigger(**trigger)
             .start()
         )

@@ -48,7 +48,7 @@ class ThresholdUpkeep(StreamJob):
 
     The job stores each cell's latest row and how often each value occurs. A correction takes one
     off the old value's count and adds one to the new value's, and the thresholds are read from the
-    counts, so the cells of earlier batches are never shuffled or sorted again.
+    counts, so a batch does not have to regroup and sort the cells of all earlier ones.
     """
 
     def __init__(self, output: ReleaseFolder) -> None:

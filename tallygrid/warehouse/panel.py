@@ -28,9 +28,7 @@ def dense_panel(series: DataFrame, axes: Axes, dim_area: DataFrame | None = None
     join, so the shuffle carries one row per series instead of one per cell. With `dim_area`, the
     areas get their `dim_area_id` before they are repeated, which spares a fact a join of the grid.
     """
-    areas = _area_axis(current_rows(axes.area, "id").select("id", "area_name"))
-    if dim_area is not None:
-        areas = with_surrogate_keys(areas, {"area": dim_area})
+    areas = _area_axis(current_rows(axes.area, "id").select("id", "area_name"), dim_area)
     indicators = current_rows(axes.indicator, "indicator_code").select(*_INDICATOR)
     reported = repeat_along(areas, indicators).join(series, list(SERIES_KEY), "left")
     return repeat_along(reported, listed_years(axes.year)).selectExpr(
@@ -90,9 +88,11 @@ def _indicator_spellings(master_indicator: DataFrame) -> DataFrame:
     return master_indicator.where("indicator_code IS NOT NULL").select(*_INDICATOR).distinct()
 
 
-def _area_axis(areas: DataFrame) -> DataFrame:
+def _area_axis(areas: DataFrame, dim_area: DataFrame | None = None) -> DataFrame:
     """Areas under their padded code, dealt over all tasks since each becomes hundreds of rows."""
     coded = areas.withColumn("id", padded_code("id")).withColumnRenamed("id", "area_code")
+    if dim_area is not None:
+        coded = with_surrogate_keys(coded, {"area": dim_area})
     spark = areas.sparkSession
     tasks = spark.sparkContext.defaultParallelism if is_small(areas) else task_count(spark)
     return coded.repartition(tasks, *_AREA)

@@ -6,8 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallygrid.cli import EXIT_REFUSED, main
-from tallygrid.conventions import EMPTY_ATTRIBUTE
+from tallygrid.conventions import EMPTY_ATTRIBUTE, SHEET_YEARS
 from tallygrid.plans.dimensions import load_dim_year
+from tallygrid.plans.loads import strict_load_gate
 from tallygrid.session import run_together
 from tallygrid.sources.releases import ReleaseFolder
 from tallygrid.sources.schemas import DIM_INDICATOR, LayoutError
@@ -153,6 +154,27 @@ def test_a_strict_load_with_a_violation_writes_nothing(spark, root, tmp_path, ca
     assert not (tmp_path / "warehouse").exists()
 
 
+def test_the_strict_gate_publishes_clean_inputs_and_reports_others(spark, odd_dir, tmp_path):
+    row = {"sheet_name": "a_cleaned", "province": "Alder", "indicator_id": "NET", "y2018": "1,5"}
+    clean_dir = write_tables(
+        tmp_path / "clean",
+        source_rows=[row],
+        master_area=records("id area_name", (1, "Alder")),
+        master_indicator=records("indicator_code unit", ("NET", "%")),
+        master_year=[{"year": year} for year in SHEET_YEARS],
+    )
+    warehouse, report = str(tmp_path / "warehouse"), str(tmp_path / "report")
+    passed = strict_load_gate(spark, clean_dir, warehouse, report).collect()
+    assert [row[1:] for row in passed] == [(0, True, True)] * 6
+
+    refused = strict_load_gate(spark, odd_dir, warehouse, report).collect()
+    assert not any(row.published for row in refused)
+    findings = ReleaseFolder(spark, report).read("findings")
+    assert findings.count() == sum(row.violations for row in refused)
+    assert rows_of(ReleaseFolder(spark, warehouse).read("fact"), "value")[:2] == [(1.5,), (None,)]
+    assert len(list(Path(warehouse).glob("0*"))) == 1
+
+
 def test_an_upsert_overwrites_appends_retains_and_can_be_repeated(spark, tmp_path):
     stored = [(1, 2019, "old"), (2, 2017, None), (3, 2020, "census"), (9, 2018, "base")]
     master = [(2018, "base"), (2019, "draft"), (2021, "x"), (2020, None), (2022, "z")]

@@ -78,6 +78,12 @@ def test_a_sheet_without_a_required_column_is_refused_by_name(spark, tmp_path):
         read_sheets(spark, folder, MASTER_AREA)
 
 
+def test_a_mistyped_number_in_a_master_is_refused_rather_than_read_as_blank(spark, tmp_path):
+    folder = write_files(tmp_path, {"areas.csv": AREA_HEADER + "-,Blank\n1O,Mistyped\n"})
+    with pytest.raises(LayoutError, match="'1O' in record 2 of areas is not a number"):
+        read_sheets(spark, folder, MASTER_AREA)
+
+
 def test_a_folder_without_sheets_is_refused(spark, tmp_path):
     with pytest.raises(LayoutError, match="holds no sheet"):
         read_sheets(spark, write_files(tmp_path, {"notes.txt": "x"}), MASTER_AREA)

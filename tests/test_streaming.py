@@ -108,6 +108,14 @@ def test_a_batch_published_but_not_recorded_by_spark_is_not_repeated(spark, tmp_
     assert rows_of(job.result(), "province") == [("Alder",), ("Birch",), ("Cedar",)]
 
 
+def test_a_stream_refuses_an_output_that_something_else_published_to(spark, tmp_path):
+    landing = Landing(spark, tmp_path, "source_rows")
+    with landing.output.publishing() as release:
+        release.write("other", spark.range(1))
+    with pytest.raises(ValueError, match="no checkpoint accounts for"):
+        VersionArchive(landing.output).start(landing.stream)
+
+
 def test_a_backfill_that_dies_inside_a_batch_resumes_without_loss(spark, odd_dir, tmp_path):
     class Dying(CellGrading):
         def write_batch(self, batch, release):
