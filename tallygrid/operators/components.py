@@ -4,31 +4,28 @@ Every node joins its neighbour with the lowest hash, which shrinks chains and st
 constant factor, so the number of passes is logarithmic whatever the graph's diameter.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.operators.joins import lookup
 from tallygrid.sources.scratch import materialize
 
-REMAINDER_EDGES = 10_000
+# Under one hash a star of any size is gone in two passes; a new hash each time would only halve it.
+_PASSES_PER_HASH = 3
 
 
-def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(`node`, `leader`) for each node linked to another; equal leaders mean one component.
 
-    `edges` has bigint columns `a` and `b`. Contraction stops at `remainder_edges` edges, which one
-    task settles sooner than further passes over the cluster would.
+    `edges` has bigint columns `a` and `b`. A leader is a node of its component.
     """
-    edges = _simplify(edges)
-    contractions = []
-    while edges.count() > remainder_edges:
-        contractions.append(materialize(_choose_leaders(edges, seed=len(contractions))))
-        edges = _simplify(_follow(_follow(edges, "a", contractions[-1]), "b", contractions[-1]))
+    edges, contractions = _simplify(edges), []
+    while not contractions or not edges.isEmpty():
+        leaders = materialize(_choose_leaders(edges, seed=len(contractions) // _PASSES_PER_HASH))
+        edges = _simplify(_follow(_follow(edges, "a", leaders), "b", leaders))
+        contractions.append(leaders)
 
-    leaders = materialize(edges.coalesce(1).mapInArrow(_union_find, "node bigint, leader bigint"))
+    leaders = contractions.pop()
     for contraction in reversed(contractions):
         leaders = materialize(_follow(contraction, "leader", leaders))
     return leaders
@@ -54,19 +51,3 @@ def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by their leaders, where they have one."""
     found = lookup(rows, leaders.selectExpr(f"node AS {column}", "leader AS _leader"), [column])
     return found.withColumn(column, F.coalesce("_leader", column)).select(*rows.columns)
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parent: dict[int, int] = {}
-
-    def root(node: int) -> int:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            parent[root(a)] = root(b)
-    if parent:
-        yield pa.record_batch({"node": list(parent), "leader": [root(node) for node in parent]})

@@ -33,14 +33,21 @@ def test_all_texts_within_one_edit_are_found(spark):
     assert rows_of(found) == sorted(pair for pair in distances if pair[2] <= 1)
 
 
-@pytest.mark.parametrize("remainder_edges", [12, 10_000])
-def test_chains_stars_and_rings_become_components(spark, remainder_edges):
+def test_a_long_chain_is_one_component_and_no_edges_are_none(spark):
+    chain = spark.range(20_000).selectExpr("id AS a", "id + 1 AS b")
+    assert rows_of(connected_components(chain).groupBy("leader").count().select("count")) == [
+        (20_001,)
+    ]
+    assert connected_components(chain.where("a = b")).isEmpty()
+
+
+def test_chains_stars_and_rings_become_components(spark):
     nodes = random.Random(3).sample(range(-(2**62), 2**62, 2**50), 200)
     chain, star, ring, pair = nodes[:100], nodes[100:180], nodes[180:197], nodes[197:199]
     edges = [*pairwise(chain), *((star[0], n) for n in star), *pairwise([*ring, ring[0]])]
     edges += [tuple(pair), tuple(reversed(pair)), (nodes[199], nodes[199])]
 
-    leaders = connected_components(frame(spark, "a long, b long", edges), remainder_edges)
+    leaders = connected_components(frame(spark, "a long, b long", edges))
     found = defaultdict(list)
     for row in leaders.collect():
         found[row.leader].append(row.node)
