@@ -8,6 +8,7 @@ anywhere. The next subword is predicted by yes-or-no decisions down a Huffman tr
 
 import heapq
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -16,8 +17,8 @@ from tallygrid.llm import arrays
 
 _DISTANCE_PENALTY = 0.5
 _SCORE_LIMIT = 30
-_SCORING_WINDOWS = 128
-_TRAINING_WINDOWS = 32
+# Windows per gradient step, per attention product, and per sort of the targets.
+_TRAINING_WINDOWS, _ATTENDED_WINDOWS, _SORTED_WINDOWS = 32, 128, 20_000
 
 
 @dataclass(frozen=True)
@@ -56,7 +57,7 @@ def context_windows(subwords: np.ndarray, bounds: np.ndarray, end: int, shape: A
 
 @dataclass(frozen=True)
 class CodeTree:
-    """Every subword's path: its nodes, the sign of each turn, and the turn's log-odds by counts."""
+    """The turns on every subword's path, and each turn's log-odds by the subwords' counts."""
 
     bounds: np.ndarray
     turns: np.ndarray
@@ -81,10 +82,10 @@ class CodeTree:
         return cls(arrays.bounds_of((paths >= 0).sum(axis=1)), paths[paths >= 0], np.log(log_odds).ravel())
 
     def paths(self, subwords: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The turns of these subwords, end to end, and how many each has."""
+        """The turns of these subwords, end to end, and the subwords' bounds among them."""
         starts = self.bounds[subwords]
         depths = self.bounds[subwords + 1] - starts
-        return self.turns[arrays.ranges(starts, depths)], depths
+        return self.turns[arrays.ranges(starts, depths)], arrays.bounds_of(depths)
 
 
 class Network:
@@ -94,46 +95,40 @@ class Network:
         self.shape, self.tree = shape, tree
         self._size = len(tree.bounds) - 1
         self._first_layer_row = 2 * self._size - 1
+        sizes = [shape.width] * 3 + [shape.hidden] * 2
+        edges = self._first_layer_row + arrays.bounds_of(sizes)
+        self._layer_rows = [slice(start, stop) for start, stop in pairwise(edges)]
         self.table = self._initial_table() if table is None else table
         distance = np.subtract.outer(np.arange(shape.context), np.arange(shape.context))
         self._mask = np.tril(np.exp(-_DISTANCE_PENALTY * np.abs(distance))).astype(np.float32)
 
     def _initial_table(self) -> np.ndarray:
         """Tree nodes start at zero, so the untrained network predicts the subwords' frequencies."""
-        width, hidden = self.shape.width, self.shape.hidden
-        rows = self._first_layer_row + 3 * width + 2 * hidden
+        rows, width = self._layer_rows[-1].stop, self.shape.width
         table = np.random.default_rng(0).standard_normal((rows, width), np.float32) * width**-0.5
         table[self._size : self._first_layer_row] = 0
         return table
 
-    def _layers(self) -> list[np.ndarray]:
-        """The query, key, value, widening and narrowing matrices."""
-        sizes = [self.shape.width] * 3 + [self.shape.hidden]
-        return np.split(self.table[self._first_layer_row :], np.cumsum(sizes))
-
     def log_probabilities(self, windows: Windows) -> np.ndarray:
         """The natural log of the probability of each window's scored subwords."""
-        sums = np.zeros(len(windows.text))
-        for first in range(0, len(sums), _SCORING_WINDOWS):
-            batch = slice(first, first + _SCORING_WINDOWS)
-            trace = self._forward(windows.subwords[batch], windows.scored[batch])
-            logits = trace.logits
-            by_turn = np.minimum(logits, 0) - np.log1p(np.exp(-np.abs(logits)))
-            targets = arrays.bounds_of(windows.scored[batch].sum(axis=1))
-            sums[batch] = arrays.row_sums(by_turn, arrays.bounds_of(trace.depths)[targets])
-        return sums
+        sums = []
+        for subwords, scored in _in_batches(windows.subwords, windows.scored, _SORTED_WINDOWS):
+            batches = _in_batches(subwords, scored, _ATTENDED_WINDOWS)
+            outputs = np.concatenate([self._attend(*batch).outputs for batch in batches])
+            losses = self._losses(outputs, subwords[:, 1:][scored])
+            sums.append(-arrays.row_sums(losses, arrays.bounds_of(scored.sum(axis=1))))
+        return np.concatenate(sums)
 
     def fit(self, subwords: np.ndarray, scored: np.ndarray, rate: float) -> None:
         """One pass of Adagrad over the windows, in their order."""
         energy = np.full(self.table.shape, 1.0, np.float32)
-        for first in range(0, len(subwords), _TRAINING_WINDOWS):
-            batch = slice(first, first + _TRAINING_WINDOWS)
-            rows, slopes = self.gradient(subwords[batch], scored[batch])
+        for batch in _in_batches(subwords, scored, _TRAINING_WINDOWS):
+            rows, slopes = self.gradient(*batch)
             energy[rows] = spent = energy[rows] + slopes**2
             self.table[rows] -= rate * slopes / np.sqrt(spent)
 
-    def _forward(self, subwords: np.ndarray, scored: np.ndarray) -> "_Trace":
-        query, key, value, widen, narrow = self._layers()
+    def _attend(self, subwords: np.ndarray, scored: np.ndarray) -> "_Trace":
+        query, key, value, widen, narrow = (self.table[rows] for rows in self._layer_rows)
         inputs = self.table.take(subwords[:, :-1], axis=0)
         queries, keys, values = (
             (_rows(inputs) @ matrix).reshape(inputs.shape) for matrix in (query, key, value)
@@ -141,26 +136,38 @@ class Network:
         weights = queries @ np.ascontiguousarray(keys.transpose(0, 2, 1))
         np.exp(weights.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=weights), out=weights)
         weights *= self._mask
-        totals = (_rows(weights) @ np.ones(self.shape.context, weights.dtype)).reshape(*scored.shape, 1)
+        totals = (_rows(weights) @ np.ones_like(weights[0, 0])).reshape(*scored.shape, 1)
         attended = _rows(inputs + weights @ values / totals).compress(scored.ravel(), axis=0)
         active = np.maximum(attended @ widen.T, 0)
         outputs = attended + active @ narrow
-
-        turns, depths = self.tree.paths(subwords[:, 1:][scored])
-        nodes, outputs = self.table.take(self._size + (turns >> 1), axis=0), outputs.repeat(depths, axis=0)
-        signs = 1 - 2 * (turns & 1).astype(np.float32)
-        logits = np.einsum("ij,ij->i", nodes, outputs) * signs + self.tree.log_odds.take(turns)
-        return _Trace(
-            inputs, queries, keys, values, weights, totals, attended, active, outputs,
-            turns, depths, nodes, signs, logits,
-        )
+        return _Trace(inputs, queries, keys, values, weights, totals, attended, active, outputs)
+
+    def _decisions(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The turns that lead to these subwords, each turn's vector, and the subwords' bounds."""
+        turns, bounds = self.tree.paths(targets)
+        return turns, self.table.take(self._size + (turns >> 1), axis=0) * _signs(turns), bounds
+
+    def _losses(self, outputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """Each target's negative log-probability. Equal targets share one matrix product."""
+        order = targets.astype(np.min_scalar_type(self._size)).argsort(kind="stable")
+        runs, outputs = arrays.run_bounds(targets[order]), outputs.take(order, axis=0)
+        turns, vectors, paths = self._decisions(targets[order[runs[:-1]]])
+        log_odds, losses = self.tree.log_odds[turns, None], np.empty(len(targets))
+        for (first, stop), (start, end) in zip(pairwise(runs.tolist()), pairwise(paths.tolist())):
+            against = -log_odds[start:end] - vectors[start:end] @ outputs[first:stop].T
+            odds = np.exp(np.minimum(against, _SCORE_LIMIT))
+            losses[order[first:stop]] = np.log(1 + odds).sum(axis=0)
+        return losses
 
     def gradient(self, subwords: np.ndarray, scored: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rows of the table that the windows' negative log-probability depends on, and how."""
-        query, key, value, widen, narrow = self._layers()
-        trace = self._forward(subwords, scored)
-        d_logits = (trace.signs * (np.tanh(trace.logits / 2) - 1) / 2)[:, None]
-        d_outputs = arrays.row_sums(d_logits * trace.nodes, arrays.bounds_of(trace.depths))
+        query, key, value, widen, narrow = (self.table[rows] for rows in self._layer_rows)
+        trace = self._attend(subwords, scored)
+        turns, vectors, paths = self._decisions(subwords[:, 1:][scored])
+        outputs = trace.outputs.repeat(np.diff(paths), axis=0)
+        logits = np.einsum("ij,ij->i", vectors, outputs) + self.tree.log_odds[turns]
+        d_logits = (np.tanh(logits / 2)[:, None] - 1) / 2
+        d_outputs = arrays.row_sums(d_logits * vectors, paths)
         d_active = d_outputs @ narrow.T * (trace.active > 0)
         d_attended = np.zeros_like(trace.inputs)
         d_attended[scored] = d_outputs + d_active @ widen
@@ -174,11 +181,11 @@ class Network:
         d_inputs = _rows(d_attended) + d_queries @ query.T + d_keys @ key.T + d_values @ value.T
 
         inputs = _rows(trace.inputs).T
-        slopes = [d_inputs, d_logits * trace.outputs]
+        slopes = [d_inputs, d_logits * _signs(turns) * outputs]
         slopes += [inputs @ d_queries, inputs @ d_keys, inputs @ d_values]
         slopes += [d_active.T @ trace.attended, trace.active.T @ d_outputs]
         layer_rows = np.arange(self._first_layer_row, len(self.table))
-        rows = np.concatenate([subwords[:, :-1].ravel(), self._size + (trace.turns >> 1), layer_rows])
+        rows = np.concatenate([subwords[:, :-1].ravel(), self._size + (turns >> 1), layer_rows])
         order = rows.argsort()
         runs = arrays.run_bounds(rows[order])
         return rows[order[runs[:-1]]], arrays.row_sums(np.concatenate(slopes).take(order, axis=0), runs)
@@ -196,12 +203,15 @@ class _Trace(NamedTuple):
     attended: np.ndarray
     active: np.ndarray
     outputs: np.ndarray
-    turns: np.ndarray
-    depths: np.ndarray
-    nodes: np.ndarray
-    signs: np.ndarray
-    logits: np.ndarray
 
 
 def _rows(values: np.ndarray) -> np.ndarray:
     return values.reshape(-1, values.shape[-1])
+
+
+def _signs(turns: np.ndarray) -> np.ndarray:
+    return 1 - 2 * (turns[:, None] & 1).astype(np.float32)
+
+
+def _in_batches(subwords: np.ndarray, scored: np.ndarray, size: int) -> list[tuple]:
+    return [(subwords[at : at + size], scored[at : at + size]) for at in range(0, len(scored), size)]
