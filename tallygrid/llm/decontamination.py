@@ -101,6 +101,7 @@ def benchmark_matches(
     bindings = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots"))))
     return (
         lookup(suspects, index, ["key"], "inner")
+        .withColumn("slots", F.expr("IF(exact, item_slots, slots)"))
         .groupBy("document", "item", F.col("position") - F.col("offset"))
         .agg(
             F.min("start").alias("start"),
@@ -184,9 +185,9 @@ class _Templates:
         is_unit = among(UNITS + [f"{unit}s" for unit in UNITS])
         is_name = np.asarray(pc.utf8_is_title(words)) & ~among(COMMON_OPENERS)
         kinds = np.select([is_number, is_name], [_NUMBER, _NAME]).astype(np.uint8)[word]
-        kinds[1:][(kinds[:-1] == _NUMBER) & is_unit[word[1:]]] = _UNIT
-        openers = tokens.bounds[:-1][np.diff(tokens.bounds) > 0]
-        kinds[openers] = np.select([is_number, is_name], [_NUMBER, _NAME])[word[openers]]
+        follows_number = np.append(False, kinds == _NUMBER)
+        follows_number[tokens.bounds] = False
+        kinds[follows_number[:-1] & is_unit[word]] = _UNIT
         values = arrays.span_hashes(data, bounds[:-1], bounds[1:])[word]
         return cls(
             rows["document"], tokens.bounds, texts.bounds, tokens.starts, tokens.stops, values, kinds
