@@ -20,6 +20,8 @@ from tallygrid.llm.texts import PORTION_BYTES, Texts, text_portions
 _FEATURE_BITS = 20
 _GRAM_SIZES = (4, 5)
 _SENTENCE_ENDS = b".!?"
+# A longer run counts as several sentences, or the faint weights of its words would add up.
+_SENTENCE_WORDS = 48
 # Steps in between these look only at the features that have a weight.
 _FULL_STEP_INTERVAL = 12
 
@@ -139,6 +141,9 @@ class _Sentences:
         for mark in _SENTENCE_ENDS:
             ends[:-1] |= (data[:-1] == mark) & (data[1:] <= ord(" "))
         bounds = np.unique(np.append(0, np.searchsorted(tokens.starts, np.flatnonzero(ends))))
+        parts = -(-np.diff(bounds) // _SENTENCE_WORDS)
+        offsets = arrays.ranges(np.zeros_like(parts), parts) * _SENTENCE_WORDS
+        bounds = np.append(bounds[:-1].repeat(parts) + offsets, bounds[-1])
         text_bounds = np.searchsorted(bounds, tokens.bounds)
         origins = texts.bounds[arrays.row_numbers(text_bounds)]
         return cls(
