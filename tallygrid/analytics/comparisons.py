@@ -85,14 +85,14 @@ def revision_sizes(provisional: DataFrame, final: DataFrame) -> DataFrame:
     """Per indicator and year, how many cells were revised up and down, and by how many percent.
 
     Sizes are medians and upper deciles of the absolute change, which typing errors cannot sway.
-    Cells whose provisional value is 0 have no relative change and are left out.
+    A cell whose provisional value is 0 is counted, but has no relative change to enter the sizes.
     """
-    earlier = provisional.where("value != 0").selectExpr(*CELL_KEY, "value AS provisional")
+    earlier = provisional.selectExpr(*CELL_KEY, "value AS provisional")
     revisions = materialize(
         final.join(earlier.hint("merge"), list(CELL_KEY)).selectExpr(
             *CELL_KEY,
             "value - provisional AS change",
-            "100 * abs((value - provisional) / provisional) AS value",
+            "100 * abs(try_divide(value - provisional, provisional)) AS value",
         )
     )
     directions = revisions.groupBy(*_MEASUREMENT).agg(

@@ -7,11 +7,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygrid.analytics.series import along_series, with_year_before
-from tallygrid.conventions import CELL_KEY, GRADE_THRESHOLDS, LOWEST_GRADE, SERIES_KEY
+from tallygrid.conventions import (
+    CELL_KEY,
+    GRADE_THRESHOLDS,
+    LOWEST_GRADE,
+    SERIES_KEY,
+    THRESHOLD_QUANTILES,
+)
 from tallygrid.functions.grades import THRESHOLD_COLUMNS
 from tallygrid.functions.numbers import is_finite
 from tallygrid.operators.joins import lookup
-from tallygrid.session import run_together
+from tallygrid.operators.quantiles import split_quantiles
+from tallygrid.operators.ranking import split_groups
 from tallygrid.warehouse.scoring import (
     INDICATOR,
     computed_grade,
@@ -32,11 +39,10 @@ def grade_crosstab(scorable: DataFrame, master_indicator: DataFrame) -> DataFram
 def yearly_thresholds(scorable: DataFrame) -> DataFrame:
     """Each year's own thresholds, and how many rows they grade otherwise than the pooled ones."""
     by_year = [*INDICATOR, "year"]
-    yearly, pooled = run_together(
-        scorable.sparkSession,
-        lambda: computed_thresholds(scorable, by_year),
-        lambda: computed_thresholds(scorable).selectExpr(*INDICATOR, "floors AS pooled_floors"),
-    )
+    split = split_groups(scorable, by_year).stored()
+    yearly = split_quantiles(split, THRESHOLD_QUANTILES)
+    pooled = split_quantiles(split.pooled(INDICATOR), THRESHOLD_QUANTILES)
+    pooled = pooled.selectExpr(*INDICATOR, "floors AS pooled_floors")
     is_regraded = computed_grade() != computed_grade("pooled_floors")
     return (
         lookup(lookup(scorable, yearly, by_year), pooled, INDICATOR)

@@ -3,7 +3,7 @@
 A series has at most one cell per year, so windows over it stay small however the data is skewed.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallygrid.conventions import CELL_KEY, SERIES_KEY
@@ -40,16 +40,18 @@ def carried_forward(cells: DataFrame, years: DataFrame) -> DataFrame:
     A cell holds until the next cell of its series, so it is repeated for the years in between.
     """
     holding = cells.withColumn("next_year", F.lead("year").over(along_series()))
-    return (
-        repeat_along(holding, distinct_keys(years, "year", "as_of_year"))
-        .where("as_of_year >= year AND (as_of_year < next_year OR next_year IS NULL)")
-        .selectExpr(
-            *SERIES_KEY,
-            "as_of_year",
-            "value",
-            "year AS value_year",
-            "bigint(as_of_year) - year AS age_years",
-        )
+
+    def holds_in(member: Column) -> Column:
+        year, next_year = member["as_of_year"], F.col("next_year")
+        return (year >= F.col("year")) & ((year < next_year) | next_year.isNull())
+
+    as_of_years = distinct_keys(years, "year", "as_of_year")
+    return repeat_along(holding, as_of_years, where=holds_in).selectExpr(
+        *SERIES_KEY,
+        "as_of_year",
+        "value",
+        "year AS value_year",
+        "bigint(as_of_year) - year AS age_years",
     )
 
 
@@ -61,16 +63,18 @@ def interpolated(cells: DataFrame) -> DataFrame:
         F.lead("year").over(along_series()).alias("next_year"),
         F.lead("value").over(along_series()).alias("next_value"),
     )
+
+    def is_spanned(member: Column) -> Column:
+        year = member["panel_year"]
+        return (year == F.col("year")) | ((year > F.col("year")) & (year < F.col("next_year")))
+
     progress = "(bigint(panel_year) - year) / (bigint(next_year) - year)"
-    return (
-        repeat_along(spans, distinct_keys(cells, "year", "panel_year"))
-        .where("panel_year = year OR (panel_year > year AND panel_year < next_year)")
-        .selectExpr(
-            *SERIES_KEY,
-            "panel_year AS year",
-            f"IF(panel_year = year, value, value + (next_value - value) * ({progress})) AS value",
-            "panel_year != year AS is_filled",
-        )
+    panel_years = distinct_keys(cells, "year", "panel_year")
+    return repeat_along(spans, panel_years, where=is_spanned).selectExpr(
+        *SERIES_KEY,
+        "panel_year AS year",
+        f"IF(panel_year = year, value, value + (next_value - value) * ({progress})) AS value",
+        "panel_year != year AS is_filled",
     )
 
 

@@ -6,11 +6,11 @@ import logging
 import sys
 from collections.abc import Sequence
 
-from tallygrid.conventions import SHEET_YEARS
+from tallygrid.conventions import SHEET_YEARS, USUAL, Conventions
 from tallygrid.functions.numbers import UNIT_RULES, NumberRule
 from tallygrid.plans.catalog import JOBS
 from tallygrid.session import build_session
-from tallygrid.sources.releases import ReleaseFolder
+from tallygrid.sources.releases import ReleaseFolder, output_folder
 from tallygrid.sources.schemas import LayoutError
 from tallygrid.warehouse.cells import SheetRules
 from tallygrid.warehouse.facts import FACTS
@@ -27,24 +27,31 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tallygrid").setLevel(logging.INFO)
     try:
         return options.command(options)
-    except (LayoutError, LoadRefusedError) as error:
-        if isinstance(error, LoadRefusedError):
-            error.validation.findings.show(truncate=False)
+    except LayoutError as error:
         print(f"tallygrid: {error}", file=sys.stderr)
         return EXIT_REFUSED
 
 
 def _load(options: argparse.Namespace) -> int:
-    result = run_load(
-        build_session(),
-        options.sources,
-        options.masters,
-        options.warehouse,
-        fact=FACTS[options.fact],
-        initial_dimensions=options.initial_dimensions,
-        rules=SheetRules(options.years, {**UNIT_RULES, **dict(options.unit)}),
-        strict=options.strict,
-    )
+    spark = build_session()
+    try:
+        result = run_load(
+            spark,
+            options.sources,
+            options.masters,
+            options.warehouse,
+            fact=FACTS[options.fact],
+            initial_dimensions=options.initial_dimensions,
+            rules=SheetRules(options.years, {**UNIT_RULES, **dict(options.unit)}),
+            conventions=Conventions(options.blank, options.aggregate_area, tuple(options.quantiles)),
+            strict=options.strict,
+        )
+    except LoadRefusedError as refusal:
+        with output_folder(spark, options.report, "refusal").publishing() as report:
+            report.write("findings", refusal.validation.findings).show(truncate=False)
+        count = sum(refusal.validation.violations.values())
+        print(f"tallygrid: {refusal}; all {count} are in {report.path('findings')}", file=sys.stderr)
+        return EXIT_REFUSED
     result.stage_sizes().show(truncate=False)
     return 0
 
@@ -99,6 +106,14 @@ def _parser() -> argparse.ArgumentParser:
         help="add or change how a unit's cells are read, such as Rupiah=WHOLE_NUMBER",
     )
     load.add_argument("--strict", action="store_true", help="write nothing if any check fails")
+    load.add_argument("--report", help="folder for the findings of a refused strict load")
+    load.add_argument("--blank", default=USUAL.empty_attribute, help="text for a missing attribute")
+    load.add_argument(
+        "--aggregate-area", type=int, default=USUAL.aggregate_area, help="code of the whole country"
+    )
+    load.add_argument(
+        "--quantiles", type=float, nargs=3, default=USUAL.quantiles, help="of the grades A, B and C"
+    )
 
     run = commands.add_parser("run", help="run one job on a folder of tables")
     run.set_defaults(command=_run)

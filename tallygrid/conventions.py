@@ -1,5 +1,7 @@
 """Values that the reporting offices, the masters and the warehouse's readers agree on."""
 
+from dataclasses import dataclass
+
 # The years that a sheet has one column for, and the ending of a finished sheet's name.
 SHEET_YEARS = (2018, 2019, 2020, 2021, 2022, 2023)
 FINISHED_SUFFIX = "cleaned"
@@ -27,3 +29,24 @@ INCOME_LEVELS = ("L", "LM", "UM", "H")
 # The columns that identify one area's time series and one cell of it.
 SERIES_KEY = ("area_code", "indicator_code")
 CELL_KEY = ("area_code", "indicator_code", "year")
+
+
+@dataclass(frozen=True)
+class Conventions:
+    """The values above that a warehouse may set otherwise. `quantiles` are those of A, B and C."""
+
+    empty_attribute: str = EMPTY_ATTRIBUTE
+    aggregate_area: int = AGGREGATE_AREA
+    quantiles: tuple[float, ...] = tuple(THRESHOLD_QUANTILES.values())
+
+    def __post_init__(self) -> None:
+        bounded = [1, *self.quantiles, 0]
+        if len(self.quantiles) != len(GRADE_THRESHOLDS) or bounded != sorted(bounded, reverse=True):
+            raise ValueError(f"expected three falling quantiles from 1 to 0, not {self.quantiles}")
+
+    @property
+    def threshold_quantiles(self) -> dict[str, float]:
+        return dict(zip(THRESHOLD_QUANTILES, self.quantiles))
+
+
+USUAL = Conventions()

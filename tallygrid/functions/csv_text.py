@@ -29,6 +29,12 @@ def csv_header(text: Column) -> Column:
     return F.coalesce(_quoted_fields(first_record), F.array().cast("array<string>"))
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line's last field opens a quote and does not close it."""
+    inside = r'"(?:[^"]++|"")*+'
+    return line.rlike(rf'\A(?:(?:{inside}"|(?!"))[^,]*+,)*+{inside}\z')
+
+
 def _quoted_fields(record: Column) -> Column:
     fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
     return F.transform(fields, _unquote)

@@ -5,20 +5,22 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallygrid.conventions import GRADE_THRESHOLDS, LOWEST_GRADE
+from tallygrid.conventions import AGGREGATE_AREA, GRADE_THRESHOLDS, LOWEST_GRADE
 from tallygrid.functions.keys import is_aggregate_area
 
 THRESHOLD_COLUMNS = tuple(GRADE_THRESHOLDS.values())
 
 
-def grade(thresholds: Iterable[str] = THRESHOLD_COLUMNS) -> Column:
+def grade(
+    thresholds: Iterable[str] = THRESHOLD_COLUMNS, aggregate_area: int = AGGREGATE_AREA
+) -> Column:
     """The grade of a row's `value`, given the columns holding the thresholds of A, B and C.
 
     It is the first grade whose threshold the value strictly exceeds, else D. A null or NaN
     threshold is never exceeded. Rows without a value and the aggregate area have no grade.
     """
     value = F.col("value")
-    letter = F.when(value.isNull() | is_aggregate_area(), F.lit(None).cast("string"))
+    letter = F.when(value.isNull() | is_aggregate_area(aggregate_area), F.lit(None).cast("string"))
     for name, threshold in zip(GRADE_THRESHOLDS, thresholds, strict=True):
         letter = letter.when(value > F.col(threshold), name)
     return letter.otherwise(LOWEST_GRADE)

@@ -6,6 +6,11 @@ from pyspark.sql import functions as F
 from tallygrid.conventions import AGGREGATE_AREA
 
 
+def quoted(name: str) -> str:
+    """A column name in a form that Spark takes literally, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def padded_code(number: str) -> Column:
     """An area's number as text, zero-padded to at least two characters and never shortened."""
     text = F.col(number).cast("string")
@@ -26,9 +31,9 @@ def folder_name(key: str) -> Column:
     return F.when(is_plain, F.col(key)).otherwise(F.concat(F.lit("~"), F.md5(key)))
 
 
-def is_aggregate_area(area_code: str = "area_code") -> Column:
-    """Whether an area code, as a number or as padded text, stands for the whole country."""
-    return F.col(area_code).cast("bigint") == AGGREGATE_AREA
+def is_aggregate_area(aggregate_area: int = AGGREGATE_AREA) -> Column:
+    """Whether `area_code`, as a number or as padded text, stands for the whole country."""
+    return F.col("area_code").cast("bigint") == aggregate_area
 
 
 def all_present(*columns: str) -> Column:

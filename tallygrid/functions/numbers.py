@@ -26,8 +26,6 @@ UNIT_RULES: UnitRules = {
     "Rupiah": NumberRule.PLAIN,
 }
 
-REJECTED_STATUSES = ("bad_unit", "bad_number")
-
 # A cast alone would also accept `1d`, `0x1p3` and `inf`.
 _DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 _MISSING = r"(?i)\A(?:|-|nan)\z"

@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallygrid.functions.keys import quoted
+
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: str = "row_no") -> DataFrame:
     """The row with the lowest `order` per key. Different rows of a key must differ in `order`."""
@@ -21,6 +23,6 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: str = "row_no") -> Da
 
 def _keep(rows: DataFrame, keys: Sequence[str], order: str, pick: str) -> DataFrame:
     # One aggregate per column lets the optimizer prune the columns that nobody reads.
-    others = [name for name in rows.columns if name not in keys]
-    picked = [F.expr(f"{pick}(`{name}`, `{order}`) AS `{name}`") for name in others]
-    return rows.groupBy(*keys).agg(*picked).selectExpr(*(f"`{name}`" for name in rows.columns))
+    others = [quoted(name) for name in rows.columns if name not in keys]
+    picked = [F.expr(f"{pick}({name}, {quoted(order)}) AS {name}") for name in others]
+    return rows.groupBy(*keys).agg(*picked).select(*map(quoted, rows.columns))

@@ -1,10 +1,12 @@
 """Fill out a dense grid by repeating rows along its short axes, such as indicators and years."""
 
 import math
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallygrid.functions.keys import quoted
 from tallygrid.operators.joins import lookup
 from tallygrid.operators.sizing import is_small
 
@@ -12,18 +14,24 @@ MEMBERS_PER_BLOCK = 10_000
 
 
 def repeat_along(
-    rows: DataFrame, axis: DataFrame, members_per_block: int = MEMBERS_PER_BLOCK
+    rows: DataFrame,
+    axis: DataFrame,
+    members_per_block: int = MEMBERS_PER_BLOCK,
+    where: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """Repeat every row once per member of `axis`, adding the member's columns.
 
     A small axis becomes one array that each task unfolds in place, so the grid is never shuffled.
     An axis too large for that is packed into blocks of bounded size, which are joined by number.
+    `where` picks a row's members before they are unfolded.
     """
-    members = F.collect_list(F.struct(*axis.columns)).alias("_members")
+    members = F.collect_list(F.struct("*")).alias("_members")
     if is_small(axis):
-        return rows.select("*", F.inline(axis.agg(members).scalar()))
-    block_count = max(1, math.ceil(axis.count() / members_per_block))
-    block = F.pmod(F.hash(*axis.columns), F.lit(block_count)).alias("_block")
-    per_block = rows.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(block_count - 1))))
-    packed = lookup(per_block, axis.groupBy(block).agg(members), ["_block"], "inner")
-    return packed.select(*rows.columns, F.inline("_members"))
+        packed = rows.withColumn("_members", axis.agg(members).scalar())
+    else:
+        block_count = max(1, math.ceil(axis.count() / members_per_block))
+        block = F.pmod(F.hash(*map(quoted, axis.columns)), F.lit(block_count)).alias("_block")
+        per_block = rows.withColumn("_block", F.expr(f"explode(sequence(0, {block_count - 1}))"))
+        packed = lookup(per_block, axis.groupBy(block).agg(members), ["_block"], "inner")
+    wanted = F.filter("_members", where) if where else F.col("_members")
+    return packed.select(*map(quoted, rows.columns), F.inline(wanted))

@@ -14,13 +14,19 @@ _SALTS_PER_TASK = 4
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", balanced: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    balanced: bool = False,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows` to a `table` that has one or a few rows per key. Null keys match nothing.
 
     The table is broadcast if its size allows. Unless it is plainly small, it is first written out
     and measured. A table that is too large is joined by shuffle, with the hot keys of `rows`
-    salted. Finding those takes a pass over `rows`; say `balanced` if there cannot be any.
+    salted. Finding those takes a pass over `rows`; say `balanced` if there cannot be any, or pass
+    the `count` of each key in `key_counts` if it is known.
 
     `how` is `left` or `inner`, or `semi` or `anti`, for which the table's keys may repeat at will.
     """
@@ -30,7 +36,10 @@ def lookup(
     if not is_small(table):
         table = materialize(table.distinct() if tests_membership else table)
         if not fits_broadcast(table):
-            return _shuffled_lookup(rows, table, on, how, balanced)
+            hot_keys = None if balanced else _hot_keys(rows, on, key_counts)
+            return _shuffled_lookup(rows, table, on, how, hot_keys)
+    elif tests_membership:
+        table = table.coalesce(1).distinct()
     return rows.join(F.broadcast(table), list(on), how)
 
 
@@ -47,20 +56,21 @@ def left_join_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Data
 
 
 def _shuffled_lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, balanced: bool
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, hot_keys: DataFrame | None
 ) -> DataFrame:
-    if balanced or (hot_keys := _hot_keys(rows, on)).isEmpty():
+    if hot_keys is None or hot_keys.isEmpty():
         return rows.join(table.hint("merge"), list(on), how)
     salted, copied = _salt(rows, table, on, hot_keys, "_left_salt")
     return salted.join(copied.hint("merge"), [*on, "_left_salt"], how).drop("_left_salt")
 
 
-def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+def _hot_keys(rows: DataFrame, on: Sequence[str], key_counts: DataFrame | None = None) -> DataFrame:
     """The keys with more than one task's share of the rows, and the number of salts for each.
 
     Shares add up to one, so there are fewer such keys than tasks, whatever the data's size.
     """
-    counts = rows.groupBy(_key_hash(on).alias("_key")).count()
+    source, weight = (rows, F.lit(1)) if key_counts is None else (key_counts, F.col("count"))
+    counts = source.groupBy(_key_hash(on).alias("_key")).agg(F.sum(weight).alias("count"))
     tasks = F.col("count") / counts.agg(F.sum("count")).scalar() * task_count(rows.sparkSession)
     hot = counts.withColumn("_tasks", tasks).where("_tasks > 1")
     return materialize(hot.selectExpr("_key", f"int(_tasks * {_SALTS_PER_TASK}) AS _ways"))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallygrid.functions.keys import quoted
 from tallygrid.operators.joins import lookup
 from tallygrid.session import task_count
 from tallygrid.sources.scratch import materialize
@@ -31,7 +32,7 @@ def number_in_file_order(scan: DataFrame, name: str) -> DataFrame:
     rows_before = F.sum("count").over(Window.orderBy("_file")) - F.col("count")
     offsets = located.groupBy("_file").count().select("_file", rows_before.alias("_offset"))
     return lookup(located, offsets, ["_file"]).select(
-        *scan.columns, (F.col("_offset") + F.col("_row") + 1).alias(name)
+        *map(quoted, scan.columns), (F.col("_offset") + F.col("_row") + 1).alias(name)
     )
 
 

@@ -36,13 +36,7 @@ def group_quantiles(
 def split_quantiles(split: SplitGroups, quantiles: Mapping[str, float]) -> DataFrame:
     """`group_quantiles` of groups that are already split, for instance to be ranked as well."""
     positions = {name: _locate(probability)[0] for name, probability in quantiles.items()}
-    holds_position = " OR ".join(
-        f"{position} BETWEEN rows_before AND rows_before + part_size"
-        for position in positions.values()
-    )
-    wanted = split.parts.where(f"part_size > 0 AND ({holds_position})").select(
-        *split.part_key, "group_size", "rows_before"
-    )
+    wanted = parts_holding(split.parts, quantiles).select(*split.part_key, "group_size", "rows_before")
     rows_so_far = F.sum(split.weight) if split.weight else F.row_number()
     placed = lookup(split.rows, wanted, split.part_key, "inner").withColumn(
         "value_position", F.col("rows_before") + rows_so_far.over(split.within_part)
@@ -54,6 +48,15 @@ def split_quantiles(split: SplitGroups, quantiles: Mapping[str, float]) -> DataF
     )
 
 
+def parts_holding(parts: DataFrame, quantiles: Mapping[str, float]) -> DataFrame:
+    """The summaries of the parts with a value that some quantile is interpolated from."""
+    holds_position = " OR ".join(
+        f"{_locate(probability)[0]} BETWEEN rows_before AND rows_before + part_size"
+        for probability in quantiles.values()
+    )
+    return parts.where(f"part_size > 0 AND ({holds_position})")
+
+
 def ranked_quantile(probability: float) -> Column:
     """A quantile as an aggregate over rows that `rank_within` has placed.
 

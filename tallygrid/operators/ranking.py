@@ -12,14 +12,16 @@ columns must not be null; wrap a nullable group column in a struct.
 import math
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallygrid.functions.keys import quoted
 from tallygrid.operators.sizing import is_tiny, stored_bytes
 from tallygrid.session import task_count
+from tallygrid.sources.scratch import materialize
 
 _PART = ("_range", "_salt")
 
@@ -52,6 +54,17 @@ class SplitGroups:
     def within_part(self) -> WindowSpec:
         return Window.partitionBy(*self.part_key).orderBy(self.order)
 
+    def stored(self) -> "SplitGroups":
+        """The same split with its summaries written out, for when they are used more than once."""
+        return replace(self, parts=materialize(self.parts))
+
+    def pooled(self, groups: Sequence[str]) -> "SplitGroups":
+        """The split of coarser groups, whose summaries are added up from these."""
+        sizes = self.parts.groupBy(*groups, *_PART).agg(
+            F.sum("part_size").alias("part_size"), F.max("_last").alias("_last")
+        )
+        return replace(self, parts=summarise_parts(sizes, groups), groups=groups)
+
     def ranked(self) -> DataFrame:
         """The rows with their places in their groups.
 
@@ -101,7 +114,7 @@ def sequence_within(rows: DataFrame, groups: Sequence[str], order: str) -> DataF
     split = split_groups(rows, groups, order, split_ties=False)
     local = numbered(split.rows, split.within_part)
     return split.beside_parts(local).select(
-        *rows.columns,
+        *map(quoted, rows.columns),
         F.expr("rows_before + sequence_no AS sequence_no"),
         F.coalesce(previous, "last_before").alias(previous),
     )
@@ -120,23 +133,25 @@ def split_groups(
     the whole row, so rows should carry their key.
     """
     tagged = _tag_parts(rows, order, split_ties)
-    part_key = [*groups, *_PART]
-    sizes = tagged.groupBy(*part_key).agg(
+    sizes = tagged.groupBy(*groups, *_PART).agg(
         (F.sum(weight) if weight else F.count("*")).alias("part_size"), F.max(order).alias("_last")
     )
+    return SplitGroups(tagged, summarise_parts(sizes, groups), groups, order, weight)
+
+
+def summarise_parts(sizes: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """The summaries of `SplitGroups`, from each part's `part_size` and highest value `_last`."""
     whole_group = Window.partitionBy(*groups)
     in_order = whole_group.orderBy(*_PART)
     lower_ranges = whole_group.orderBy("_range").rangeBetween(Window.unboundedPreceding, -1)
     size = F.sum("part_size")
-    parts = sizes.select(
-        *part_key,
-        "part_size",
+    return sizes.select(
+        "*",
         (size.over(in_order) - F.col("part_size")).alias("rows_before"),
         F.lag("_last").over(in_order).alias("last_before"),
         F.coalesce(size.over(lower_ranges), F.lit(0)).alias("rows_below"),
         size.over(whole_group).alias("group_size"),
     )
-    return SplitGroups(tagged, parts, groups, order, weight)
 
 
 def _tag_parts(rows: DataFrame, order: str, split_ties: bool) -> DataFrame:
@@ -159,7 +174,7 @@ def _tag_parts(rows: DataFrame, order: str, split_ties: bool) -> DataFrame:
         salt_counts = ", ".join(str(heavy.get(bound, 1)) for bound in bounds)
         ways = F.expr(f"array({salt_counts})")[range_no]
         salt = F.coalesce(F.pmod(F.hash(*rows.columns), ways), salt)
-    return ranged.select(*rows.columns, range_no.alias("_range"), salt.alias("_salt"))
+    return ranged.withColumns({"_range": range_no, "_salt": salt}).drop("_point", "_bucket")
 
 
 def _cut_points(rows: DataFrame, column: str) -> list[float]:

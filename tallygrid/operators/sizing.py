@@ -1,7 +1,11 @@
 """Decisions that depend on how large a table is."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 
+from tallygrid.sources.filesystem import StoragePath
+
 BROADCAST_LIMIT_SETTING = "spark.tallygrid.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
 MAX_BROADCAST_ROWS = 2_000_000
@@ -19,8 +23,13 @@ def stored_bytes(rows: DataFrame) -> int:
 
 
 def is_small(table: DataFrame) -> bool:
-    """Whether the table is so far below the broadcast limit that it need not be measured."""
-    return stored_bytes(table) <= min(_SMALL_BYTES, _broadcast_limit(table))
+    """Whether the files behind a table have so few bytes and rows that no job need measure it."""
+    if stored_bytes(table) > min(_SMALL_BYTES, _broadcast_limit(table)):
+        return False
+    # A row of a CSV file takes at least a byte, whereas Parquet packs millions into a few pages.
+    packed = [unquote(uri) for uri in table.inputFiles() if not uri.endswith(".csv")]
+    rows = (StoragePath(table.sparkSession, file).parquet_rows() for file in packed)
+    return sum(rows) <= MAX_BROADCAST_ROWS
 
 
 def fits_broadcast(stored: DataFrame) -> bool:

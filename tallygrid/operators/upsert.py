@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallygrid.functions.keys import quoted
 from tallygrid.operators.joins import lookup
 from tallygrid.operators.ranking import sequence_within
 
@@ -21,13 +22,14 @@ def upsert_dimension(
     Member columns that are not stored are dropped, unless `widen` is set. Then they are added, and
     are null in the rows that were already stored.
     """
-    latest = F.coalesce("incoming", "current")
+    latest, columns = F.coalesce("_incoming", "_current"), [quoted(name) for name in stored.columns]
+    attributes = _attributes(stored, members, key)
     overwritten = _beside_members(stored, members, key).withColumns(
-        {attribute: latest[attribute] for attribute in _attributes(stored, members, key)}
+        {attribute: latest[attribute] for attribute in attributes}
     )
-    appended = new_members(stored, members, key).drop("row_no")
-    refreshed = overwritten.select(*stored.columns).unionByName(appended, allowMissingColumns=True)
-    return refreshed if widen else refreshed.select(*stored.columns)
+    wanted = members if widen else members.select("row_no", key, *map(quoted, attributes))
+    appended = new_members(stored, wanted, key).drop("row_no")
+    return overwritten.select(*columns).unionByName(appended, allowMissingColumns=True)
 
 
 def new_members(stored: DataFrame, members: DataFrame, key: str) -> DataFrame:
@@ -35,15 +37,15 @@ def new_members(stored: DataFrame, members: DataFrame, key: str) -> DataFrame:
     unseen = lookup(members, stored, [key], "anti", balanced=True)
     highest_id = stored.selectExpr("coalesce(max(id), 0)").scalar()
     return sequence_within(unseen, [], "row_no").select(
-        (highest_id + F.col("sequence_no")).alias("id"), *members.columns
+        (highest_id + F.col("sequence_no")).alias("id"), *map(quoted, members.columns)
     )
 
 
 def count_changes(stored: DataFrame, members: DataFrame, key: str) -> DataFrame:
     """One row with the numbers of rows that an upsert inserts, changes, leaves and retains."""
     stored_outcomes = _beside_members(stored, members, key).selectExpr(
-        """CASE WHEN incoming IS NULL THEN 'retained'
-                WHEN incoming <=> current THEN 'unchanged'
+        """CASE WHEN _incoming IS NULL THEN 'retained'
+                WHEN _incoming <=> _current THEN 'unchanged'
                 ELSE 'changed' END AS outcome"""
     )
     unseen = lookup(members, stored, [key], "anti", balanced=True)
@@ -59,12 +61,12 @@ def overwritten_attributes(stored: DataFrame, members: DataFrame, key: str) -> D
     pairs = [
         F.struct(
             F.lit(attribute).alias("attribute_name"),
-            F.col("current")[attribute].alias("old_text"),
-            F.col("incoming")[attribute].alias("new_text"),
+            F.col("_current")[attribute].alias("old_text"),
+            F.col("_incoming")[attribute].alias("new_text"),
         )
         for attribute in _attributes(stored, members, key)
     ]
-    matched = _beside_members(stored, members, key).where("incoming IS NOT NULL")
+    matched = _beside_members(stored, members, key).where("_incoming IS NOT NULL")
     return matched.select("id", key, F.inline(F.array(*pairs))).where("NOT old_text <=> new_text")
 
 
@@ -91,11 +93,13 @@ def merge_values(
 
 def _attributes(stored: DataFrame, members: DataFrame, key: str) -> list[str]:
     """The stored columns that members overwrite. One that they lack keeps its stored values."""
-    return [name for name in stored.columns if name in members.columns and name != key]
+    supplied = set(members.columns) - {"id", "row_no", key}
+    return [name for name in stored.columns if name in supplied]
 
 
 def _beside_members(stored: DataFrame, members: DataFrame, key: str) -> DataFrame:
-    """Add each stored row's `current` attributes and the `incoming` ones, null without a member."""
-    attributes = F.struct(*_attributes(stored, members, key))
-    incoming = members.select(key, attributes.alias("incoming"))
-    return lookup(stored.withColumn("current", attributes), incoming, [key])
+    """Add each stored row's `_current` attributes and the `_incoming` ones, null without a member."""
+    packed = F.struct(key, *map(quoted, _attributes(stored, members, key)))
+    incoming = members.select(key, packed.alias("_incoming"))
+    as_incoming = packed.cast(incoming.schema.toNullable()["_incoming"].dataType)
+    return lookup(stored.withColumn("_current", as_incoming), incoming, [key])

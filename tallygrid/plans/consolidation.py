@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from tallygrid.functions.numbers import UNIT_RULES, NumberRule, UnitRules
 from tallygrid.operators.upsert import merge_values
 from tallygrid.session import run_together
 from tallygrid.sources.releases import output_folder
-from tallygrid.sources.schemas import source_layout
+from tallygrid.sources.schemas import STAGED_PANEL, source_layout
 from tallygrid.sources.scratch import materialize
 from tallygrid.sources.sheets import sheet_records
 from tallygrid.sources.tables import Tables
@@ -21,6 +22,8 @@ from tallygrid.warehouse.masters import Axes
 
 logger = logging.getLogger(__name__)
 
+_ROW_IDS = ("row_id", "winning_row_id")
+
 # Rules under discussion: money is typed with thousands separators, and `Index` is a unit.
 PROPOSED_UNIT_RULES: UnitRules = {
     **UNIT_RULES,
@@ -108,21 +111,25 @@ def consolidate_panel(
     """Stage the grid of all areas, indicators and years with its values, and return it as stored.
 
     A cell that nobody filled usably is a row with a null value. The checks' findings and the
-    quarantine are published beside it.
+    quarantine are published beside it. Any job over a `staged_panel` can read the output folder.
     """
     tables = Tables(spark, data_dir)
     rows, axes = finished_rows(tables.source_rows), Axes.read(tables)
+    usage = materialize(checks.key_usage(rows))
     findings = checks.findings(
-        {"domains": checks.unknown_keys(rows, axes), "grid_keys": checks.grid_key_problems(axes)}
+        {"domains": checks.unknown_keys(usage, axes), "grid_keys": checks.grid_key_problems(axes)}
     )
     with output_folder(spark, output_dir, "staging").publishing() as release:
         screening, _ = run_together(
             spark,
-            lambda: observations.screen_sheets(rows, axes),
+            lambda: observations.screen_sheets(rows, axes, usage=usage),
             lambda: release.write("findings", findings),
         )
-        dense = panel.dense_panel(screening.series, axes)
-        return release.write_all({"panel": dense, **screening.quarantine})["panel"]
+        # Every cell is staged once, so row numbers have to differ but need no order.
+        row_no = F.monotonically_increasing_id().alias("row_no")
+        dense = panel.dense_panel(screening.series, axes).select(row_no, "*")
+        written = release.write_all({STAGED_PANEL.name: dense, **screening.quarantine})
+    return written[STAGED_PANEL.name].drop("row_no")
 
 
 def densify_raw_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,30 +163,53 @@ def reload_with_late_files(
     """Publish the observations, apply the inbox's late sheets, and return the cells that change.
 
     The earlier sheets are not screened a second time: a late row simply replaces its whole series.
+    The second release has the offenders of both runs, and each row's id tells where it came from.
     """
     tables = Tables(spark, data_dir)
     output = output_folder(spark, output_dir, "observations")
     files = inbox.finished_files(tables.inbox_files)
     late_rows = inbox.as_source_rows(sheet_records(files, inbox.SHEET_HEADERS))
 
-    def first_run() -> DataFrame:
+    def first_run() -> tuple[observations.Screening, DataFrame]:
+        screening = _screen(tables)
+        ids = {name: inbox.delivery_id(False, F.col(name), F.lit(0)) for name in _ROW_IDS}
+        screening = replace(screening, rows=screening.rows.withColumns(ids))
         with output.publishing() as first:
-            return _screen(tables).write(first)
+            return screening, screening.write(first, with_raw_cells=True)
 
     def screen_late_rows() -> observations.Screening:
         return observations.screen_sheets(materialize(late_rows), Axes.read(tables))
 
-    old, late = run_together(spark, first_run, screen_late_rows)
-    late_cells = late.cells.select(*CELL_KEY, "value", "row_id.*")
+    (earlier, old), late = run_together(spark, first_run, screen_late_rows)
     with output.publishing() as release:
-        release.write_all(
-            {
-                "observations": observations.apply_late_cells(old, late_cells),
-                "refused_files": inbox.refused_files(files),
-                **late.quarantine,
-            }
+        run_together(
+            spark,
+            lambda: earlier.followed_by(late).write(release, with_raw_cells=True),
+            lambda: release.write("refused_files", inbox.refused_files(files)),
         )
-    return observations.changes_by_late_cells(old, late_cells)
+    return observations.changes_by_late_cells(old, late.cells)
+
+
+def account_source_cells(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Reload with the late files, and tell what became of every filled cell that was delivered.
+
+    The answer comes from the published tables alone, so it proves that they lose nothing.
+    """
+    output = output_folder(spark, output_dir, "observations")
+    reload_with_late_files(spark, data_dir, str(output.root))
+    return observations.cell_outcomes(output.latest()).selectExpr(
+        "IF(row_id.is_late, 'file', 'sheet') AS origin",
+        "row_id.source_id",
+        "row_id.record_no",
+        "year",
+        "raw_cell",
+        "outcome",
+        "area_code",
+        "indicator_code",
+        "value",
+    )
 
 
 def upsert_panel_values(

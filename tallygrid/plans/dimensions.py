@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.operators.upsert import overwritten_attributes
+from tallygrid.sources import schemas
 from tallygrid.sources.releases import output_folder
-from tallygrid.sources.schemas import MASTER_AREA, MASTER_INCOME, MASTER_INDICATOR, MASTER_YEAR
 from tallygrid.sources.tables import Tables
 from tallygrid.warehouse import dimensions
+from tallygrid.warehouse.inputs import stored_dimensions
 from tallygrid.warehouse.masters import Masters
 
 
@@ -16,9 +17,7 @@ def load_dim_area(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     Retired areas stay, because older facts refer to them.
     """
-    tables = Tables(spark, data_dir)
-    areas, levels = tables.read_checked(MASTER_AREA), tables.read_checked(MASTER_INCOME)
-    update = dimensions.area_update(tables.dim_area, areas, levels)
+    update = _area_update(Tables(spark, data_dir))
     return update.publish(output_folder(spark, output_dir, update.table))
 
 
@@ -30,8 +29,8 @@ def load_dim_indicator(
     Thresholds stay in the master; the dimension holds only what describes an indicator.
     """
     tables = Tables(spark, data_dir)
-    master = tables.read_checked(MASTER_INDICATOR)
-    update = dimensions.indicator_update(tables.dim_indicator, master)
+    master = tables.read_with_added_columns(schemas.MASTER_INDICATOR)
+    update = dimensions.indicator_update(tables.read_dimension(schemas.DIM_INDICATOR), master)
     return update.publish(output_folder(spark, output_dir, update.table))
 
 
@@ -41,7 +40,8 @@ def load_dim_year(spark: SparkSession, data_dir: str, output_dir: str | None = N
     Master columns that the dimension lacks are dropped; `widen_dim_year` adds them instead.
     """
     tables = Tables(spark, data_dir)
-    update = dimensions.year_update(tables.dim_year, tables.read_checked(MASTER_YEAR))
+    master = tables.read_with_added_columns(schemas.MASTER_YEAR)
+    update = dimensions.year_update(tables.read_dimension(schemas.DIM_YEAR), master)
     return update.publish(output_folder(spark, output_dir, update.table))
 
 
@@ -51,11 +51,24 @@ def widen_dim_year(spark: SparkSession, data_dir: str, output_dir: str | None =
     The run that adds a column fills it only for new years.
     """
     tables = Tables(spark, data_dir)
-    master = tables.read_with_added_columns(MASTER_YEAR)
-    update = dimensions.year_update(tables.dim_year, master, widen=True)
+    master = tables.read_with_added_columns(schemas.MASTER_YEAR)
+    update = dimensions.year_update(tables.read_dimension(schemas.DIM_YEAR), master, widen=True)
     return update.publish(output_folder(spark, output_dir, update.table))
 
 
+def refresh_dimensions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish all three dimensions without a fact, and return every attribute of every row.
+
+    Each keeps the columns that its owner has given it, and takes the master columns so named.
+    """
+    output = output_folder(spark, output_dir, "dimensions")
+    stored, masters = stored_dimensions(output, data_dir), Masters.read(Tables(spark, data_dir))
+    with output.publishing() as release:
+        return dimensions.attribute_rows(dimensions.write_dimensions(release, stored, masters))
+
+
 def dimension_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the three upserts: rows inserted, changed, unchanged and retained.
 
@@ -85,8 +98,7 @@ def overwritten_area_attributes(spark: SparkSession, data_dir: str) -> DataFrame
 
     Keep the result if you need an audit trail, as the dimension holds only the latest text.
     """
-    tables = Tables(spark, data_dir)
-    update = dimensions.area_update(tables.dim_area, tables.master_area, tables.master_income)
+    update = _area_update(Tables(spark, data_dir))
     return overwritten_attributes(update.stored, update.members, update.key).select(
         "id", "attribute_name", F.col("area_code").cast("bigint"), "old_text", "new_text"
     )
@@ -99,3 +111,11 @@ def enrich_area_income(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     return dimensions.income_candidates(tables.master_area, tables.master_income)
+
+
+def _area_update(tables: Tables) -> dimensions.DimensionUpdate:
+    return dimensions.area_update(
+        tables.read_dimension(schemas.DIM_AREA),
+        tables.read_with_added_columns(schemas.MASTER_AREA),
+        tables.read_with_added_columns(schemas.MASTER_INCOME),
+    )

@@ -7,10 +7,10 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygrid.operators.joins import lookup
 from tallygrid.sources.releases import Release, output_folder
 from tallygrid.sources.tables import Tables
-from tallygrid.warehouse.dimensions import DIMENSION_KEYS, read_dimensions
+from tallygrid.warehouse.contents import fact_with_keys
+from tallygrid.warehouse.dimensions import read_dimensions
 from tallygrid.warehouse.facts import PERCENTILE, FactSources
 from tallygrid.warehouse.load import run_load
 from tallygrid.warehouse.surrogate_keys import SURROGATE_KEYS
@@ -62,11 +62,7 @@ def resume_interrupted_load(
     if warehouse.latest().name != visible:
         raise RuntimeError(f"readers of {warehouse.root} can see a load that did not finish")
 
-    release = load(fact=PERCENTILE).release
-    fact = release.read("fact")
-    for name, key in DIMENSION_KEYS.items():
-        keys = release.read(f"dim_{name}").selectExpr(f"id AS dim_{name}_id", key)
-        fact = lookup(fact, keys, [f"dim_{name}_id"])
+    fact = fact_with_keys(load(fact=PERCENTILE).release)
     business_keys = ("year", "indicator_code", "area_code")
     return fact.select(*SURROGATE_KEYS, *business_keys, "value", "grade_index")
 

@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallygrid.conventions import USUAL, Conventions
 from tallygrid.functions.keys import folder_name
 from tallygrid.operators.numbering import number_in_file_order, sort_for_files
 from tallygrid.sources.releases import output_folder
+from tallygrid.sources.schemas import MASTER_INDICATOR
 from tallygrid.sources.scratch import materialize
 from tallygrid.sources.tables import Tables
 from tallygrid.warehouse import scoring, staged
@@ -18,15 +20,20 @@ STAGED_YEARS = (2013, 2014, 2015, 2016, 2017, 2018)
 
 
 def export_threshold_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    conventions: Conventions = USUAL,
 ) -> DataFrame:
     """Publish the indicator master as CSV with computed thresholds beside its own, and return it.
 
     The master's keepers use it to revise the hand-set thresholds.
     """
     tables = Tables(spark, data_dir)
-    thresholds = scoring.computed_thresholds(staged.scorable_rows(tables.staged_panel))
-    report = materialize(scoring.threshold_report(tables.master_indicator, thresholds))
+    scorable = staged.scorable_rows(tables.staged_panel, conventions.aggregate_area)
+    thresholds = scoring.computed_thresholds(scorable, conventions)
+    master = tables.read_with_added_columns(MASTER_INDICATOR)
+    report = materialize(scoring.threshold_report(master, thresholds))
     with output_folder(spark, output_dir, "thresholds").publishing() as release:
         release.write_csv("threshold_report", report.orderBy("row_no"))
     return report
@@ -40,13 +47,16 @@ def export_wide_sheets(
 ) -> DataFrame:
     """Publish the staged panel as CSV sheets with a column per year, and return their rows.
 
-    Each indicator gets a folder, so that it can go to the people who check that indicator.
+    Each indicator gets a folder, so that it can go to the people who check that indicator. The
+    table `folders` tells which, since a code that is no plain name is filed under its hash.
     """
     sheets = materialize(staged.wide_series(Tables(spark, data_dir).staged_panel, years))
     filed = sheets.withColumn("indicator", folder_name("indicator_code"))
     with output_folder(spark, output_dir, "sheets").publishing() as release:
         # Sorting by area as well splits a large indicator over several tasks and files.
         release.write_csv("sheets", filed.orderBy("indicator", "area_code"), ["indicator"])
+        folders = filed.selectExpr("indicator_code", "concat('indicator=', indicator) AS folder")
+        release.write_csv("folders", folders.distinct())
     return sheets
 
 

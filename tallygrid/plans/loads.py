@@ -3,11 +3,17 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tallygrid.conventions import CELL_KEY, USUAL, Conventions
+from tallygrid.functions.grades import THRESHOLD_COLUMNS
+from tallygrid.operators.numbering import sort_for_files
+from tallygrid.plans.consolidation import consolidate_panel
+from tallygrid.plans.scoring import score_panel
+from tallygrid.session import run_together
 from tallygrid.sources.releases import output_folder
-from tallygrid.warehouse import facts
-from tallygrid.warehouse.dimensions import DIMENSION_KEYS, per_dimension
+from tallygrid.sources.schemas import MASTER_INDICATOR
+from tallygrid.sources.tables import Tables
+from tallygrid.warehouse import contents, facts, scoring, staged
 from tallygrid.warehouse.inputs import STRICT_CHECKS, LoadRefusedError
 from tallygrid.warehouse.load import LoadResult, run_load, run_staged_load
 
@@ -59,6 +65,65 @@ def load_staged_panel(
     return release.read("fact")
 
 
+def load_in_two_halves(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, staging_dir: str | None = None
+) -> DataFrame:
+    """Stage the panel, then load and score it from staging alone, and return each cell's results.
+
+    The later steps know only the staging folder, so they can as well run on another day or cluster.
+    """
+    staging = str(output_folder(spark, staging_dir, "staging").root)
+    warehouse = str(output_folder(spark, output_dir, "warehouse").root)
+    consolidate_panel(spark, data_dir, staging)
+    release, scores = run_together(
+        spark,
+        lambda: run_staged_load(spark, staging, data_dir, warehouse, initial_dimensions=data_dir),
+        lambda: score_panel(spark, staging),
+    )
+    positions = staged.with_text_keys(scores.where("q_position IS NOT NULL"))
+    return contents.fact_with_keys(release).join(
+        positions.select(*CELL_KEY, "q_position").hint("merge"), list(CELL_KEY), "left"
+    )
+
+
+def adopt_computed_thresholds(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    master_dir: str | None = None,
+    conventions: Conventions = USUAL,
+) -> DataFrame:
+    """Put computed thresholds into the indicator master, reload by it, and count the new grades.
+
+    The revised sheet is published to `master_dir` under the master's own headers, with all its
+    columns, and is read back like any other. One row is returned for each of its rows.
+    """
+    tables, revised = Tables(spark, data_dir), output_folder(spark, master_dir, "masters")
+    scorable = staged.scorable_rows(tables.staged_panel, conventions.aggregate_area)
+    adopted = scoring.with_adopted_thresholds(
+        tables.read_with_added_columns(MASTER_INDICATOR),
+        scoring.computed_thresholds(scorable, conventions),
+    )
+    headers = {name: header for header, name in MASTER_INDICATOR.headers.items()}
+    with revised.publishing() as export:
+        sheet = sort_for_files(adopted, ["row_no"]).drop("row_no").withColumnsRenamed(headers)
+        export.write_csv(f"{MASTER_INDICATOR.name}.csv", sheet)
+
+    release = run_staged_load(
+        spark,
+        data_dir,
+        data_dir,
+        str(output_folder(spark, output_dir, "warehouse").root),
+        initial_dimensions=data_dir,
+        revised_masters=str(revised.root),
+        conventions=conventions,
+    )
+    read_back = Tables(spark, str(revised.root)).master_indicator.selectExpr(
+        "row_no AS line_no", "indicator_code", "indicator_name", "unit", *THRESHOLD_COLUMNS
+    )
+    return contents.with_grade_counts(read_back, release)
+
+
 def load_run_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the graded load and return one count per stage, from sheets read to grades given.
 
@@ -98,14 +163,7 @@ def bootstrap_warehouse(
     """
     warehouse = str(output_folder(spark, output_dir, "warehouse").root)
     release = run_load(spark, data_dir, data_dir, warehouse, fact=facts.PERCENTILE).release
-    fact = release.read("fact")
-    members = {
-        name: release.read(f"dim_{name}")
-        .join(fact.groupBy(F.expr(f"dim_{name}_id AS id")).count(), "id", "left")
-        .selectExpr(f"{key} AS member_key", "id", "coalesce(count, 0) AS fact_count")
-        for name, key in DIMENSION_KEYS.items()
-    }
-    return per_dimension(members)
+    return contents.member_usage(release).select("dimension", "member_key", "id", "fact_count")
 
 
 def _load(

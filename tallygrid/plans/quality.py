@@ -28,7 +28,8 @@ def check_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     Each comes with its number of rows and the first of them.
     """
     tables = Tables(spark, data_dir)
-    return checks.unknown_keys(finished_rows(tables.source_rows), Axes.read(tables))
+    usage = checks.key_usage(finished_rows(tables.source_rows))
+    return checks.unknown_keys(usage, Axes.read(tables))
 
 
 def check_income_provinces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.analytics import grading, previews
-from tallygrid.conventions import CELL_KEY
+from tallygrid.conventions import CELL_KEY, USUAL, Conventions
 from tallygrid.operators.numbering import sort_for_files
 from tallygrid.sources.releases import output_folder
 from tallygrid.sources.scratch import materialize
@@ -17,13 +17,13 @@ from tallygrid.warehouse.panel import dense_panel
 from tallygrid.warehouse.staged import area_cells, is_scorable, scorable_rows
 
 
-def score_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_panel(spark: SparkSession, data_dir: str, conventions: Conventions = USUAL) -> DataFrame:
     """Every staged row with its rank, position and thresholds among its indicator's values.
 
     The aggregate area, blank values and rows without a key are kept but not scored.
     """
     panel = Tables(spark, data_dir).staged_panel.select("row_no", *CELL_KEY, "value")
-    return scoring.PanelScores(panel).rows(with_thresholds=True)
+    return scoring.PanelScores(panel, conventions).rows(with_thresholds=True)
 
 
 def score_consolidated_panel(

@@ -1,23 +1,22 @@
 """Create a Spark session, and share one between jobs that run side by side."""
 
-from collections.abc import Callable, Mapping
+import tempfile
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_LOCAL_FOLDER_SETTING = "spark.tallygrid.localFolder"
 _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Streaming state has no expiry here, so it is kept off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # A load has more generated stages than the default cache holds, and would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression makes plans several times slower to build.
@@ -35,6 +34,29 @@ def build_session(
     return builder.config(map={**_DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def changed_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a session setting another value for the length of the block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
+def local_folder(spark: SparkSession) -> str | None:
+    """A temporary folder that stands in for shared storage on one machine; none on a cluster."""
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        return None
+    if not spark.conf.get(_LOCAL_FOLDER_SETTING, None):
+        spark.conf.set(_LOCAL_FOLDER_SETTING, tempfile.mkdtemp(prefix="tallygrid-"))
+    return spark.conf.get(_LOCAL_FOLDER_SETTING)
+
+
 def task_count(spark: SparkSession) -> int:
     """The number of tasks that a stage needs to keep the cluster busy."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,6 +1,8 @@
 """Folder operations on any file system that Spark can reach (HDFS, object stores, local disk)."""
 
-from pyspark.sql import SparkSession
+from contextlib import closing
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 class StoragePath:
@@ -27,6 +29,11 @@ class StoragePath:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
+    def matching_names(self, pattern: str) -> list[str]:
+        """The names in this folder that match a glob pattern."""
+        system, path = (self / pattern).hadoop()
+        return [status.getPath().getName() for status in system.globStatus(path) or []]
+
     def make_folder(self) -> None:
         system, path = self.hadoop()
         system.mkdirs(path)
@@ -41,8 +48,24 @@ class StoragePath:
         if not system.rename(path, target.hadoop()[1]):
             raise OSError(f"could not move {self} to {target}")
 
+    def parquet_rows(self) -> int:
+        """The number of rows in this Parquet file, from its footer."""
+        system, path = self.hadoop()
+        jvm, package = self.spark.sparkContext._jvm, "org.apache.parquet.hadoop"
+        file = getattr(jvm, f"{package}.util.HadoopInputFile").fromPath(path, system.getConf())
+        with closing(getattr(jvm, f"{package}.ParquetFileReader").open(file)) as reader:
+            return reader.getRecordCount()
+
     def hadoop(self) -> tuple:
         """The Hadoop `FileSystem` and `Path` behind this path."""
         context = self.spark.sparkContext
         path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(self._location)
         return path.getFileSystem(context._jsc.hadoopConfiguration()), path
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The URI of each file that a scan has listed, as `value`. The list never enters Python."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark)

@@ -1,18 +1,25 @@
 """The declared layout of every input, as a table and as a sheet."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallygrid.conventions import SHEET_YEARS
+from tallygrid.functions.keys import quoted, whole_number
+from tallygrid.functions.numbers import decimal_number
 
 _TEXT, _INT, _LONG, _DOUBLE = T.StringType(), T.IntegerType(), T.LongType(), T.DoubleType()
 
 
 class LayoutError(ValueError):
-    """An input is absent or lacks a column that its layout declares."""
+    """An input is absent or does not fit its layout. `report` is a table of all its problems."""
+
+    def __init__(self, message: str, report: str | None = None) -> None:
+        super().__init__(message)
+        self.report = report
 
 
 @dataclass(frozen=True)
@@ -20,10 +27,15 @@ class Layout:
     """An input's columns, each with its type and, if sheets have the column, its header there.
 
     The first column tells the rows apart. Where sheets lack it, it is the rows' reading order.
+    A table may lack the `optional` columns and may go by one of its `other_names`. CSV files with
+    `one_line_records` are split between tasks; others may have line breaks inside quotes.
     """
 
     name: str
     columns: Mapping[str, tuple[T.DataType, str | None]]
+    optional: Sequence[str] = ()
+    other_names: Sequence[str] = ()
+    one_line_records: bool = False
 
     @property
     def schema(self) -> T.StructType:
@@ -40,14 +52,40 @@ class Layout:
             names.get(name, name): (kind, names.get(header, header))
             for name, (kind, header) in self.columns.items()
         }
-        return Layout(self.name, columns)
-
-    def require_columns(self, table: DataFrame, origin: str) -> DataFrame:
-        """Return the table if it has all declared columns."""
-        missing = [name for name in self.columns if name not in table.columns]
+        return replace(self, columns=columns)
+
+    def with_added(self, found: Mapping[str, T.DataType]) -> "Layout":
+        """The required columns, followed by whatever others were found, as optional ones."""
+        required = {name: self.columns[name] for name in self.columns if name not in self.optional}
+        taken = {name.lower() for name in (*required, *self.headers)}
+        added = {name.lower(): name for name in found if name.lower() not in taken}.values()
+        columns = required | {name: (found[name], name) for name in added}
+        return replace(self, columns=columns, optional=list(added))
+
+    def reshaped(self, found: Mapping[str, T.DataType]) -> "Layout":
+        """A layout of exactly these columns, of which the declared ones keep their types."""
+        columns = {name: self.columns.get(name, (kind, name)) for name, kind in found.items()}
+        return replace(self, columns=columns)
+
+    def conform(self, table: DataFrame, origin: str) -> DataFrame:
+        """The declared columns of a table. It is refused if it lacks one that is not optional."""
+        missing = [name for name in self.columns if name not in (*table.columns, *self.optional)]
         if missing:
             raise LayoutError(f"{origin} lacks the columns {', '.join(missing)}")
-        return table
+        if table.schema == self.schema:
+            return table
+        return table.select(*(as_declared(table, field) for field in self.schema))
+
+
+def as_declared(rows: DataFrame, field: T.StructField) -> Column:
+    """A column in its declared type, also from text such as `11.0`; null if the rows lack it."""
+    cell = F.col(quoted(field.name))
+    if field.name not in rows.columns:
+        cell = F.lit(None)
+    elif rows.schema[field.name].dataType == _TEXT and isinstance(field.dataType, T.NumericType):
+        is_whole = isinstance(field.dataType, T.IntegralType)
+        cell = (whole_number(field.name) if is_whole else decimal_number(cell)).try_cast(field.dataType)
+    return cell.cast(field.dataType).alias(field.name)
 
 
 def source_layout(years: Sequence[int] = SHEET_YEARS) -> Layout:
@@ -93,6 +131,7 @@ STAGED_PANEL = Layout(
         "year": (_INT, "Year"),
         "value": (_DOUBLE, "Value"),
     },
+    one_line_records=True,
 )
 
 MASTER_AREA = Layout(
@@ -144,6 +183,7 @@ MASTER_YEAR = Layout(
         "notes": (_TEXT, "Notes"),
         "survey_wave": (_TEXT, None),
     },
+    optional=["survey_wave"],
 )
 
 
@@ -171,6 +211,11 @@ INDICATOR_ATTRIBUTES = (
     "unit",
 )
 
-DIM_AREA = _dimension("dim_area", "area_code", _LONG, AREA_ATTRIBUTES)
+# The names under which a percentile warehouse keeps two of the indicator attributes.
+OTHER_NAMES = {"area_type_id": "indicator_area_id", "area_type_name": "indicator_area_name"}
+
+DIM_AREA = replace(
+    _dimension("dim_area", "area_code", _LONG, AREA_ATTRIBUTES), other_names=["dim_location"]
+)
 DIM_INDICATOR = _dimension("dim_indicator", "indicator_code", _TEXT, INDICATOR_ATTRIBUTES)
 DIM_YEAR = _dimension("dim_year", "year", _INT, ["note"])

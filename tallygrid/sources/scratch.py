@@ -1,6 +1,5 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -8,6 +7,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallygrid.session import local_folder
 from tallygrid.sources.filesystem import StoragePath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -17,13 +17,9 @@ _scope_folder: ContextVar[StoragePath | None] = ContextVar("scratch_scope", defa
 
 def shared_folder(spark: SparkSession) -> StoragePath:
     """The folder that all executors can reach. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    location = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not location:
-        if not context.master.startswith("local"):
-            raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallygrid-"))
-        location = context.getCheckpointDir()
+    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not (location := named or local_folder(spark)):
+        raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     return StoragePath(spark, location)
 
 

@@ -5,41 +5,61 @@ tasks, so a single scan reads any mix of layouts.
 """
 
 from collections.abc import Iterable, Mapping
+from urllib.parse import quote
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tallygrid.functions.csv_text import csv_fields, csv_header, csv_records
-from tallygrid.functions.keys import whole_number
-from tallygrid.functions.numbers import decimal_number, is_missing
-from tallygrid.operators.numbering import number_rows
 from tallygrid.session import task_count
-from tallygrid.sources.filesystem import StoragePath
-from tallygrid.sources.schemas import Layout, LayoutError
+from tallygrid.sources.filesystem import StoragePath, listed_files
+from tallygrid.sources.schemas import LayoutError
 
-_SHEETS_NAMED_IN_ERROR = 10
 _RECORDS_PER_CHUNK = 1_000
 
 
 def read_files(spark: SparkSession, path: str, name_suffix: str = "") -> DataFrame:
     """(`sheet_name`, `content`) of one CSV file, or of those that lie directly in a folder.
 
-    Only files whose name, less `.csv`, ends in `name_suffix` are opened. Spark passes over files of
-    zero bytes; they are added with null content, so that a failed upload does not go unnoticed.
+    Only files whose name, less `.csv`, ends in `name_suffix` are opened. The content of an empty or
+    hidden file is null.
     """
-    if not StoragePath(spark, path).exists():
-        raise LayoutError(f"{path} does not exist")
-    scan = spark.read.format("binaryFile").load(path, pathGlobFilter=f"*{name_suffix}.csv")
+    scan = scan_files(spark.read.format("binaryFile"), spark, path, name_suffix)
     # Sheets are small, and Spark would otherwise start a task for every few of them.
     filled = scan.selectExpr("_metadata.file_name", "string(content) AS content").coalesce(
         task_count(spark)
     )
-    names = pa.array([uri.rpartition("/")[2] for uri in scan.inputFiles()], pa.string())
-    empty = spark.createDataFrame(pa.table({"file_name": names})).subtract(filled.drop("content"))
-    files = filled.unionByName(empty, allowMissingColumns=True)
-    return files.select(sheet_name("file_name").alias("sheet_name"), "content")
+    return with_unread_files(filled, scan, path, name_suffix).select("sheet_name", "content")
+
+
+def scan_files(
+    reader: DataFrameReader, spark: SparkSession, path: str, name_suffix: str = ""
+) -> DataFrame:
+    """The reader's scan of the CSV files at `path`."""
+    if not StoragePath(spark, path).exists():
+        raise LayoutError(f"{path} does not exist")
+    return reader.load(path, pathGlobFilter=f"*{name_suffix}.csv")
+
+
+def with_unread_files(
+    files: DataFrame, scan: DataFrame, path: str, name_suffix: str = ""
+) -> DataFrame:
+    """Add `sheet_name` to a row per `file_name`, and a blank row for each file that gave none.
+
+    Spark passes over empty files and those named `_*` or `.*`, and a sheet must not get lost so.
+    """
+    spark = files.sparkSession
+    listed = listed_files(scan).selectExpr("substring_index(value, '/', -1) AS file_name")
+    if hidden := StoragePath(spark, path).matching_names(f"[_.]*{name_suffix}.csv"):
+        listed = listed.union(spark.createDataFrame(map(quote, hidden), "string"))
+    unread = listed.subtract(files.select("file_name"))
+    every_file = files.unionByName(unread, allowMissingColumns=True)
+    return every_file.withColumn("sheet_name", sheet_name("file_name"))
+
+
+def is_hidden() -> Column:
+    """Whether Spark would not open a file that is named like the sheet."""
+    return F.col("sheet_name").rlike(r"\A[_.]")
 
 
 def sheet_name(file_name: str) -> Column:
@@ -77,56 +97,3 @@ def sheet_records(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
         for index, column in enumerate(headers.values())
     ]
     return records.selectExpr(*carried, "CAST(pos AS BIGINT) AS record_no", *cells)
-
-
-def read_sheets(spark: SparkSession, path: str, layout: Layout, name_suffix: str = "") -> DataFrame:
-    """Stack the sheets at `path` into a table of the declared layout, by file name and line.
-
-    Raises `LayoutError` if there is no sheet, and, naming the sheet, if one lacks a required column
-    or has other text where the layout declares a number.
-    """
-    files = read_files(spark, path, name_suffix)
-    _require_headers(files, layout, path)
-    rows = sheet_records(files, layout.headers)
-    row_key = next(iter(layout.columns))
-    if row_key not in rows.columns:
-        file_name = F.concat("sheet_name", F.lit(".csv"))
-        rows = number_rows(rows, [file_name, "record_no"], row_key)
-    _require_numbers(rows, layout, path)
-    return rows.select(*(_typed(rows, field) for field in layout.schema))
-
-
-def _require_headers(files: DataFrame, layout: Layout, path: str) -> None:
-    inspected = files.select("sheet_name", missing_headers(layout.headers).alias("missing"))
-    incomplete_first = inspected.orderBy(F.expr("size(missing) = 0"), "sheet_name")
-    worst = incomplete_first.take(_SHEETS_NAMED_IN_ERROR)
-    if not worst:
-        raise LayoutError(f"{path} holds no sheet for {layout.name}")
-    problems = [f"sheet {name} lacks {', '.join(missing)}" for name, missing in worst if missing]
-    if problems:
-        raise LayoutError(f"{path}: {'; '.join(problems)}")
-
-
-def _require_numbers(rows: DataFrame, layout: Layout, path: str) -> None:
-    """A mistyped threshold or id must not pass as a blank one."""
-    unreadable = [
-        F.when(_typed(rows, field).isNull() & ~is_missing(rows[field.name]), rows[field.name])
-        for field in layout.schema
-        if isinstance(field.dataType, T.NumericType) and field.name in layout.headers.values()
-    ]
-    if unreadable:
-        texts = rows.select("sheet_name", "record_no", F.coalesce(*unreadable).alias("text"))
-        for name, record_no, text in texts.where("text IS NOT NULL").take(1):
-            raise LayoutError(f"{path}: {text!r} in record {record_no} of {name} is not a number")
-
-
-def _typed(rows: DataFrame, field: T.StructField) -> Column:
-    if field.name not in rows.columns:
-        cell = F.lit(None)
-    elif isinstance(field.dataType, T.IntegralType):
-        cell = whole_number(field.name)
-    elif isinstance(field.dataType, T.DoubleType):
-        cell = decimal_number(F.col(field.name))
-    else:
-        cell = F.col(field.name)
-    return cell.try_cast(field.dataType).alias(field.name)

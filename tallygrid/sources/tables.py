@@ -1,48 +1,53 @@
 """A folder of input tables, each read with its declared schema."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType
 
 from tallygrid.operators.sizing import unshuffled_if_tiny
 from tallygrid.sources import schemas
+from tallygrid.sources.csv_tables import CsvTable
 from tallygrid.sources.filesystem import StoragePath
-from tallygrid.sources.schemas import Layout, LayoutError
-from tallygrid.sources.sheets import read_sheets
+from tallygrid.sources.releases import ReleaseFolder
+from tallygrid.sources.schemas import OTHER_NAMES, Layout, LayoutError
 
 
 class Tables:
-    """The inputs in a folder. Each is `<name>.parquet` or `<name>.csv`, a file or a folder."""
+    """The inputs in a folder. Each is `<name>.parquet` or `<name>.csv`, a file or a folder.
+
+    If a job has published to the folder, the tables of its newest release come first. An input
+    that lacks a declared column is refused, and never read as nulls.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = StoragePath(spark, folder)
+        self._release = ReleaseFolder(spark, folder).latest()
 
     def has(self, layout: Layout) -> bool:
-        return self._parquet(layout).exists() or self._sheets(layout).exists()
+        return self._find(layout) is not None
 
     def read(self, layout: Layout) -> DataFrame:
         """The input with exactly its layout's columns."""
-        if self._parquet(layout).exists():
-            table = self.spark.read.schema(layout.schema).parquet(str(self._parquet(layout)))
-            return unshuffled_if_tiny(table)
-        if self._sheets(layout).exists():
-            return read_sheets(self.spark, str(self._sheets(layout)), layout)
-        raise LayoutError(f"{self.folder} has neither {layout.name}.parquet nor {layout.name}.csv")
+        return self._open(layout).read(layout)
 
     def read_with_added_columns(self, layout: Layout) -> DataFrame:
-        """Like `read`, followed by the columns that a Parquet table has beyond its layout."""
-        if not self._parquet(layout).exists():
-            return self.read(layout)
-        schema = layout.schema
-        for field in self._as_written(layout).schema:
-            if field.name not in layout.columns:
-                schema.add(field)
-        return self.spark.read.schema(schema).parquet(str(self._parquet(layout)))
-
-    def read_checked(self, layout: Layout) -> DataFrame:
-        """Like `read`, but refuse a Parquet table that lacks a column instead of reading nulls."""
-        if self._parquet(layout).exists():
-            self._as_written(layout)
-        return self.read(layout)
+        """Like `read`, followed by the columns that the input has beyond its layout."""
+        table = self._open(layout)
+        return table.read(layout.with_added(table.column_types()))
+
+    def read_dimension(self, layout: Layout) -> DataFrame:
+        """A stored dimension with the columns that its owner has given it.
+
+        If its id and key do not bear their usual names, all columns are named by position.
+        """
+        table = self._open(layout)
+        found = table.column_types()
+        if not found.keys() >= set(list(layout.columns)[:2]):
+            return table.read_by_position(layout)
+        usual_names = {other: name for name, other in OTHER_NAMES.items() if name not in found}
+        return table.read(layout.reshaped(found)).withColumnsRenamed(usual_names)
 
     @property
     def source_rows(self) -> DataFrame:
@@ -74,22 +79,54 @@ class Tables:
 
     @property
     def dim_area(self) -> DataFrame:
-        return self.read(schemas.DIM_AREA)
+        return self._declared_dimension(schemas.DIM_AREA)
 
     @property
     def dim_indicator(self) -> DataFrame:
-        return self.read(schemas.DIM_INDICATOR)
+        return self._declared_dimension(schemas.DIM_INDICATOR)
 
     @property
     def dim_year(self) -> DataFrame:
-        return self.read(schemas.DIM_YEAR)
+        return self._declared_dimension(schemas.DIM_YEAR)
+
+    def _declared_dimension(self, layout: Layout) -> DataFrame:
+        return layout.conform(self.read_dimension(layout), str(self._find(layout)))
+
+    def _find(self, layout: Layout) -> StoragePath | None:
+        places = [(self._release.folder, ("", ".csv"))] if self._release else []
+        candidates = (
+            folder / f"{name}{ending}"
+            for folder, endings in (*places, (self.folder, (".parquet", ".csv")))
+            for name in (layout.name, *layout.other_names)
+            for ending in endings
+        )
+        return next(filter(StoragePath.exists, candidates), None)
 
-    def _as_written(self, layout: Layout) -> DataFrame:
-        path = str(self._parquet(layout))
-        return layout.require_columns(self.spark.read.parquet(path), path)
+    def _open(self, layout: Layout) -> "CsvTable | _ParquetTable":
+        if (path := self._find(layout)) is None:
+            name = layout.name
+            raise LayoutError(f"{self.folder} has neither {name}.parquet nor {name}.csv")
+        return (CsvTable if str(path).endswith(".csv") else _ParquetTable)(self.spark, str(path))
 
-    def _parquet(self, layout: Layout) -> StoragePath:
-        return self.folder / f"{layout.name}.parquet"
 
-    def _sheets(self, layout: Layout) -> StoragePath:
-        return self.folder / f"{layout.name}.csv"
+class _ParquetTable:
+    """The counterpart of `CsvTable`."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
+        self._rows = unshuffled_if_tiny(spark.read.parquet(path))
+
+    def column_types(self) -> Mapping[str, DataType]:
+        return {field.name: field.dataType for field in self._rows.schema}
+
+    def read(self, layout: Layout) -> DataFrame:
+        return layout.conform(self._rows, self.path)
+
+    def read_by_position(self, layout: Layout) -> DataFrame:
+        found, wanted = len(self._rows.columns), len(layout.columns)
+        if found != wanted:
+            raise LayoutError(
+                f"{self.path} lacks one of the columns {', '.join(list(layout.columns)[:2])}, "
+                f"and has {found} columns instead of {wanted}"
+            )
+        return layout.conform(self._rows.toDF(*layout.columns), self.path)

@@ -93,8 +93,8 @@ def unfold_numbers(rows: DataFrame, rules: SheetRules) -> DataFrame:
 
 
 def rejected_cells(parsed: DataFrame) -> DataFrame:
-    """The parsed cells that hold something unreadable, with where they stand and the `reason`."""
-    return parsed.where(F.col("status").isin(*numbers.REJECTED_STATUSES)).selectExpr(
+    """The parsed cells that hold something unusable, with where they stand and the `reason`."""
+    return parsed.where("status NOT IN ('ok', 'missing')").selectExpr(
         "row_id",
         "sheet_name",
         "province",

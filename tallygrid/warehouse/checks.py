@@ -19,27 +19,28 @@ from tallygrid.warehouse.masters import Axes
 from tallygrid.warehouse.staged import with_text_keys
 
 
-def unknown_keys(rows: DataFrame, axes: Axes, years: Sequence[int] = SHEET_YEARS) -> DataFrame:
-    """The areas, indicators and years that sheet rows use and the masters lack, null included."""
-
-    def unlisted(domain: str, usage: DataFrame, listed: DataFrame) -> DataFrame:
-        known = listed.toDF("offending_key")
-        offending = lookup(usage, known, ["offending_key"], "anti", balanced=True)
-        return offending.select(F.lit(domain).alias("domain_name"), "*")
+def key_usage(rows: DataFrame, years: Sequence[int] = SHEET_YEARS) -> DataFrame:
+    """How many sheet rows use each area name, indicator code and year, from one pass over them."""
+    keys = "stack(3, 'area', province, 'indicator', indicator_id, 'year', '')"
+    counts = (
+        rows.selectExpr("row_id", f"{keys} AS (domain_name, used_key)")
+        .groupBy("domain_name", "used_key")
+        .agg(F.expr("count(*) AS row_count"), F.expr("min(row_id) AS first_row_id"))
+    )
+    # Every row uses every year column, even where its cell is empty.
+    headers = F.when(F.col("domain_name") == "year", F.lit([str(year) for year in years]))
+    return counts.withColumn("used_key", F.explode(headers.otherwise(F.array("used_key"))))
 
-    def usage(*key: str) -> DataFrame:
-        return rows.groupBy(*(F.col(column).alias("offending_key") for column in key)).agg(
-            F.expr("count(*) AS row_count"), F.expr("min(row_id) AS first_row_id")
-        )
 
-    # Every row uses every year column, even where its cell is empty.
-    headers = F.explode(F.lit([str(year) for year in years]))
-    year_usage = usage().where("row_count > 0").withColumn("offending_key", headers)
-    return _stack(
-        unlisted("area", usage("province"), axes.area.select("area_name")),
-        unlisted("indicator", usage("indicator_id"), axes.indicator.select("indicator_code")),
-        unlisted("year", year_usage, axes.year.selectExpr("string(year)")),
+def unknown_keys(usage: DataFrame, axes: Axes) -> DataFrame:
+    """The areas, indicators and years in a `key_usage` that the masters lack, null included."""
+    listed = (
+        axes.area.selectExpr("'area' AS domain_name", "area_name AS used_key")
+        .union(axes.indicator.selectExpr("'indicator'", "indicator_code"))
+        .union(axes.year.selectExpr("'year'", "string(year)"))
     )
+    unknown = lookup(usage, listed, listed.columns, "anti", balanced=True)
+    return unknown.withColumnRenamed("used_key", "offending_key")
 
 
 def unknown_income_names(master_income: DataFrame, master_area: DataFrame) -> DataFrame:

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.conventions import EMPTY_ATTRIBUTE
+from tallygrid.functions.keys import quoted
 from tallygrid.operators import upsert
 from tallygrid.operators.dedupe import keep_first
 from tallygrid.operators.joins import left_join_many, lookup
 from tallygrid.operators.sizing import spread_small_input
 from tallygrid.session import run_together
 from tallygrid.sources.releases import Release, ReleaseFolder
-from tallygrid.sources.schemas import DIM_AREA, DIM_INDICATOR, DIM_YEAR, INDICATOR_ATTRIBUTES
+from tallygrid.sources.schemas import DIM_AREA, DIM_INDICATOR, DIM_YEAR
 from tallygrid.sources.tables import Tables
 from tallygrid.warehouse.masters import Masters, current_rows
 from tallygrid.warehouse.staged import with_text_keys
@@ -38,9 +39,6 @@ _INDICATOR_NAMES = {
 }
 _YEAR_NAMES = {"notes": "note"}
 
-# The names under which a percentile warehouse publishes two of the indicator attributes.
-OTHER_NAMES = {"area_type_id": "indicator_area_id", "area_type_name": "indicator_area_name"}
-
 Dimensions = Mapping[str, DataFrame]
 
 
@@ -80,12 +78,16 @@ class DimensionUpdate:
 
 
 def read_dimensions(tables: Tables) -> Dimensions:
-    """The three stored dimensions by name."""
-    return {name: tables.read(layout) for name, layout in DIMENSION_LAYOUTS.items()}
+    """The three stored dimensions by name, each with the columns that it has."""
+    reads = [partial(tables.read_dimension, layout) for layout in DIMENSION_LAYOUTS.values()]
+    return dict(zip(DIMENSION_LAYOUTS, run_together(tables.spark, *reads)))
 
 
 def area_update(
-    dim_area: DataFrame, master_area: DataFrame, master_income: DataFrame
+    dim_area: DataFrame,
+    master_area: DataFrame,
+    master_income: DataFrame,
+    blank: str = EMPTY_ATTRIBUTE,
 ) -> DimensionUpdate:
     """Areas with their income levels. Rows without an id or of an unknown name are set aside."""
     quarantine = {
@@ -94,54 +96,86 @@ def area_update(
             unknown_income_rows(master_income, master_area), "unknown_area"
         ),
     }
-    members = area_members(master_area, master_income)
+    members = area_members(master_area, master_income, blank)
     return DimensionUpdate("area", with_text_keys(dim_area), members, quarantine)
 
 
-def indicator_update(dim_indicator: DataFrame, master_indicator: DataFrame) -> DimensionUpdate:
-    """Indicators without their thresholds, which the dimension does not hold."""
-    renamed = master_indicator.withColumnsRenamed(_INDICATOR_NAMES)
-    members = current_rows(
-        renamed.select("row_no", "indicator_code", *INDICATOR_ATTRIBUTES), "indicator_code"
-    )
+def indicator_update(
+    dim_indicator: DataFrame, master_indicator: DataFrame, blank: str = EMPTY_ATTRIBUTE
+) -> DimensionUpdate:
+    """Indicators with all master columns, of which the dimension takes those that it has."""
+    members = current_rows(_with_aliases(master_indicator, _INDICATOR_NAMES), "indicator_code")
     keyless = _set_aside(master_indicator.where("indicator_code IS NULL"), "null_key")
     quarantine = {"quarantined_master_indicator": keyless}
-    return DimensionUpdate("indicator", dim_indicator, _fill_blanks(members), quarantine)
+    return DimensionUpdate("indicator", dim_indicator, _fill_blanks(members, blank), quarantine)
 
 
 def year_update(
-    dim_year: DataFrame, master_year: DataFrame, widen: bool = False
+    dim_year: DataFrame, master_year: DataFrame, widen: bool = False, blank: str = EMPTY_ATTRIBUTE
 ) -> DimensionUpdate:
     """Years with their notes and, to `widen` the dimension, any further master columns."""
-    members = _fill_blanks(current_rows(master_year.withColumnsRenamed(_YEAR_NAMES), "year"))
+    renamed = master_year.drop("id", *_YEAR_NAMES.values()).withColumnsRenamed(_YEAR_NAMES)
+    members = _fill_blanks(current_rows(renamed, "year"), blank)
     keyless = _set_aside(master_year.where("year IS NULL"), "null_key")
     quarantine = {"quarantined_master_year": keyless}
     return DimensionUpdate("year", with_text_keys(dim_year), members, quarantine, widen)
 
 
-def dimension_updates(stored: Dimensions, masters: Masters) -> list[DimensionUpdate]:
-    """The updates of all three dimensions."""
+def dimension_updates(
+    stored: Dimensions, masters: Masters, blank: str = EMPTY_ATTRIBUTE
+) -> list[DimensionUpdate]:
+    """The updates of all three dimensions. `blank` stands for an attribute that is left empty."""
     return [
-        year_update(stored["year"], masters.year),
-        area_update(stored["area"], masters.area, masters.income),
-        indicator_update(stored["indicator"], masters.indicator),
+        year_update(stored["year"], masters.year, blank=blank),
+        area_update(stored["area"], masters.area, masters.income, blank),
+        indicator_update(stored["indicator"], masters.indicator, blank),
     ]
 
 
 def write_dimensions(
-    release: Release, stored: Dimensions, masters: Masters, renamed: Mapping[str, str] | None = None
+    release: Release,
+    stored: Dimensions,
+    masters: Masters,
+    renamed: Mapping[str, str] | None = None,
+    blank: str = EMPTY_ATTRIBUTE,
 ) -> Dimensions:
     """Write the three refreshed dimensions side by side, and return them as stored."""
-    updates = dimension_updates(stored, masters)
+    updates = dimension_updates(stored, masters, blank)
     written = run_together(release.spark, *(partial(u.write, release, renamed) for u in updates))
     return {update.name: table for update, table in zip(updates, written)}
 
 
-def area_members(master_area: DataFrame, master_income: DataFrame) -> DataFrame:
+def area_members(
+    master_area: DataFrame, master_income: DataFrame, blank: str = EMPTY_ATTRIBUTE
+) -> DataFrame:
     """Each area's last master row, with the last income level listed for its name."""
-    areas = current_rows(master_area.withColumnsRenamed(_AREA_NAMES), "area_code")
-    levels = current_rows(master_income.withColumnsRenamed(_INCOME_NAMES), "area_name")
-    return _fill_blanks(with_text_keys(lookup(areas, levels.drop("row_no"), ["area_name"])))
+    return with_income_levels(master_area, income_levels(master_income), blank)
+
+
+def income_levels(master_income: DataFrame) -> DataFrame:
+    """The last row of each `area_name` in the income master."""
+    return current_rows(_with_aliases(master_income, _INCOME_NAMES), "area_name").drop("row_no")
+
+
+def with_income_levels(
+    master_area: DataFrame, levels: DataFrame, blank: str = EMPTY_ATTRIBUTE
+) -> DataFrame:
+    """`area_members`, given the `income_levels`. Of a column in both, the area's counts."""
+    areas = current_rows(_with_aliases(master_area, _AREA_NAMES).drop("id"), "area_code")
+    levels = levels.drop("id", *(name for name in areas.columns if name != "area_name"))
+    return _fill_blanks(with_text_keys(lookup(areas, levels, ["area_name"])), blank)
+
+
+def attribute_rows(stored: Dimensions) -> DataFrame:
+    """One row per dimension row and attribute, with its `attribute_name` and `attribute_text`."""
+
+    def unfolded(table: DataFrame, key: str) -> DataFrame:
+        names = table.drop("id", key).columns
+        texts = F.array(*(F.col(quoted(name)).cast("string") for name in names))
+        attributes = F.map_from_arrays(F.lit(names), texts).cast("map<string, string>")
+        return table.select("id", F.explode(attributes).alias("attribute_name", "attribute_text"))
+
+    return per_dimension({name: unfolded(stored[name], key) for name, key in DIMENSION_KEYS.items()})
 
 
 def unknown_income_rows(master_income: DataFrame, master_area: DataFrame) -> DataFrame:
@@ -196,10 +230,16 @@ def stored_attributes(dimension: DataFrame, key: str, *attributes: str) -> DataF
     return keep_first(rows, [key], "id").drop("id")
 
 
-def _fill_blanks(members: DataFrame) -> DataFrame:
+def _with_aliases(master: DataFrame, names: Mapping[str, str]) -> DataFrame:
+    """Offer columns under the dimension's names as well as under the master's own."""
+    return master.withColumns({alias: F.col(name) for name, alias in names.items()})
+
+
+def _fill_blanks(members: DataFrame, blank: str) -> DataFrame:
     """Members as text, so that a blank in the master overwrites what is stored."""
-    texts = [f"CAST(`{name}` AS STRING)" for name in members.columns if name != "row_no"]
-    return members.selectExpr("row_no", *texts).fillna(EMPTY_ATTRIBUTE)
+    names = [name for name in members.columns if name != "row_no"]
+    texts = [F.coalesce(F.expr(f"string({quoted(name)})"), F.lit(blank)) for name in names]
+    return members.select("row_no", *texts).toDF("row_no", *names)
 
 
 def _set_aside(rows: DataFrame, reason: str) -> DataFrame:

@@ -6,13 +6,15 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallygrid.conventions import Conventions
 from tallygrid.operators.joins import lookup
 from tallygrid.operators.numbering import sort_for_files
 from tallygrid.session import run_together
 from tallygrid.sources.releases import Release
+from tallygrid.sources.schemas import OTHER_NAMES
 from tallygrid.sources.scratch import materialize
 from tallygrid.warehouse import scoring
-from tallygrid.warehouse.dimensions import OTHER_NAMES, Dimensions
+from tallygrid.warehouse.dimensions import Dimensions
 from tallygrid.warehouse.masters import Masters
 from tallygrid.warehouse.observations import Screening
 from tallygrid.warehouse.panel import dense_panel
@@ -27,6 +29,7 @@ class FactSources:
     screening: Screening
     masters: Masters
     dimensions: Dimensions
+    conventions: Conventions
 
     def panel(self) -> DataFrame:
         """The dense panel, with the `dim_area_id` of each row."""
@@ -41,9 +44,12 @@ class Fact:
     renamed_columns: Mapping[str, str] = field(default_factory=dict)
 
 
-def graded_fact(panel: DataFrame, master_indicator: DataFrame, dimensions: Dimensions) -> DataFrame:
+def graded_fact(
+    panel: DataFrame, master_indicator: DataFrame, dimensions: Dimensions, conventions: Conventions
+) -> DataFrame:
     """A panel under surrogate ids, graded by the master's thresholds, in order of value."""
-    keyed = with_surrogate_keys(scoring.with_supplied_grades(panel, master_indicator), dimensions)
+    graded = scoring.with_supplied_grades(panel, master_indicator, conventions)
+    keyed = with_surrogate_keys(graded, dimensions)
     # Most cells are empty; the last two columns let those ties spread over all tasks.
     order = [F.asc_nulls_last("value"), "dim_indicator_id", "dim_area_id", "dim_year_id"]
     fact = sort_for_files(keyed.select(*SURROGATE_KEYS, "value", "grade"), order)
@@ -53,22 +59,27 @@ def graded_fact(panel: DataFrame, master_indicator: DataFrame, dimensions: Dimen
 def _write_graded(release: Release, sources: FactSources) -> None:
     """Every grid cell, graded by the master's thresholds, by way of the staged `panel`."""
     panel = release.write("panel", sources.panel())
-    release.write("fact", graded_fact(panel, sources.masters.indicator, sources.dimensions))
+    fact = graded_fact(panel, sources.masters.indicator, sources.dimensions, sources.conventions)
+    release.write("fact", fact)
 
 
 def _write_quantile_graded(release: Release, sources: FactSources) -> None:
     """Every grid cell, graded by `thresholds` computed from the observations themselves."""
-    computed = scoring.computed_thresholds(sources.screening.observations.where(is_scorable()))
+    conventions = sources.conventions
+    scorable = sources.screening.observations.where(is_scorable(conventions.aggregate_area))
+    computed = scoring.computed_thresholds(scorable, conventions)
     floors = release.write("thresholds", computed).select(*scoring.INDICATOR, "floors")
     keyed = with_surrogate_keys(sources.panel(), sources.dimensions)
-    fact = lookup(keyed, floors, scoring.INDICATOR).withColumn("grade", scoring.computed_grade())
+    letter = scoring.computed_grade(conventions=conventions)
+    fact = lookup(keyed, floors, scoring.INDICATOR).withColumn("grade", letter)
     release.write("fact", fact.select(*SURROGATE_KEYS, "value", "grade"))
 
 
 def _write_percentile(release: Release, sources: FactSources) -> None:
     """The cells that have a value, with their positions, and the `threshold_report`."""
     observations = sources.screening.observations.drop("row_id")
-    scores = scoring.PanelScores(materialize(with_surrogate_keys(observations, sources.dimensions)))
+    keyed = materialize(with_surrogate_keys(observations, sources.dimensions))
+    scores = scoring.PanelScores(keyed, sources.conventions)
     fact = scores.rows().selectExpr(*SURROGATE_KEYS, "value", "q_position AS grade_index")
 
     def export_thresholds() -> None:

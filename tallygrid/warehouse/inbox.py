@@ -9,7 +9,8 @@ from tallygrid.conventions import FINISHED_SUFFIX
 from tallygrid.functions.csv_text import csv_header
 from tallygrid.sources.releases import Release, ReleaseFolder
 from tallygrid.sources.schemas import SOURCE_ROWS
-from tallygrid.sources.sheets import missing_headers, read_files, sheet_records
+from tallygrid.sources.scratch import materialize, scratch_scope
+from tallygrid.sources.sheets import is_hidden, missing_headers, read_files, sheet_records
 
 # The folder and the kind of file, as a listing names them, that sheets are taken from.
 INBOX_FOLDER = "inbox"
@@ -30,9 +31,8 @@ def finished_files(listing: DataFrame) -> DataFrame:
 
 
 def refused_files(files: DataFrame, headers: Mapping[str, str] = SHEET_HEADERS) -> DataFrame:
-    """The files that lack required headers, with those in `missing_columns`."""
-    lacking = files.withColumn("missing_columns", _joined(missing_headers(headers)))
-    return lacking.where("missing_columns IS NOT NULL").drop("content")
+    """The files that give no rows, with their `missing_columns` and the `reason`."""
+    return _refusals(_inspected(files, headers))
 
 
 def audit_listing(listing: DataFrame, headers: Mapping[str, str] = SHEET_HEADERS) -> DataFrame:
@@ -57,11 +57,17 @@ def audit_listing(listing: DataFrame, headers: Mapping[str, str] = SHEET_HEADERS
     ).distinct()
 
 
+def delivery_id(is_late: bool, source_id: Column, record_no: Column) -> Column:
+    """A row id under which the records of late files sort after all rows of the stacked sheets."""
+    parts = F.lit(is_late).alias("is_late"), source_id.alias("source_id")
+    return F.when(source_id.isNotNull(), F.struct(*parts, record_no.cast("bigint").alias("record_no")))
+
+
 def as_source_rows(records: DataFrame) -> DataFrame:
     """Shape the records of listed files like source rows, ordered by file and then by record."""
-    return records.withColumns(
-        {"row_id": F.struct("file_id", "record_no"), "numeric_cells": F.lit(False)}
-    ).drop("file_id", "record_no")
+    row_id = delivery_id(True, F.col("file_id"), F.col("record_no"))
+    shaped = records.withColumns({"row_id": row_id, "numeric_cells": F.lit(False)})
+    return shaped.drop("file_id", "record_no")
 
 
 def ingest_folder(
@@ -72,15 +78,26 @@ def ingest_folder(
 ) -> Release:
     """Publish a folder's finished sheets as `stacked_rows`, and list the `refused_files`."""
     files = read_files(spark, folder, FINISHED_SUFFIX)
-    with output.publishing() as release:
+    with output.publishing() as release, scratch_scope(spark):
+        inspected = materialize(_inspected(files, headers))
         release.write_all(
             {
-                "stacked_rows": sheet_records(files, headers),
-                "refused_files": refused_files(files, headers),
+                "stacked_rows": sheet_records(inspected.select(*files.columns), headers),
+                "refused_files": _refusals(inspected),
             }
         )
     return release
 
 
+def _inspected(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+    was_skipped = is_hidden() & F.col("content").isNull()
+    reason = F.when(was_skipped, "hidden_name").otherwise("missing_columns")
+    return files.withColumns({"missing_columns": _joined(missing_headers(headers)), "reason": reason})
+
+
+def _refusals(inspected: DataFrame) -> DataFrame:
+    return inspected.where("missing_columns IS NOT NULL").drop("content")
+
+
 def _joined(names: Column) -> Column:
     return F.nullif(F.array_join(names, "|"), F.lit(""))

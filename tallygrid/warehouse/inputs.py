@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Callable, Mapping
-from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
 
@@ -10,16 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.conventions import FINISHED_SUFFIX
-from tallygrid.operators.sizing import unshuffled_if_tiny
 from tallygrid.session import run_together
+from tallygrid.sources.csv_tables import read_sheets
 from tallygrid.sources.releases import ReleaseFolder
 from tallygrid.sources.schemas import Layout, LayoutError, source_layout
 from tallygrid.sources.scratch import materialize
-from tallygrid.sources.sheets import read_sheets
 from tallygrid.sources.tables import Tables
 from tallygrid.warehouse import cells, checks
 from tallygrid.warehouse.cells import STANDARD_RULES, SheetRules
-from tallygrid.warehouse.dimensions import DIMENSION_LAYOUTS, OTHER_NAMES, Dimensions
+from tallygrid.warehouse.dimensions import DIMENSION_LAYOUTS, Dimensions
 from tallygrid.warehouse.masters import Masters
 
 logger = logging.getLogger(__name__)
@@ -48,9 +46,10 @@ class LoadRefusedError(RuntimeError):
 
 @dataclass(frozen=True)
 class LoadInputs:
-    """The finished sheet rows, the masters, and the dimensions as they are stored now."""
+    """The finished sheet rows with their `key_usage`, the masters, and the stored dimensions."""
 
     rows: DataFrame
+    usage: DataFrame
     masters: Masters
     stored: Dimensions
     rules: SheetRules = STANDARD_RULES
@@ -65,13 +64,18 @@ class LoadInputs:
         rules: SheetRules = STANDARD_RULES,
     ) -> "LoadInputs":
         spark = warehouse.spark
-        parts = run_together(
+
+        def read_rows() -> tuple[DataFrame, DataFrame]:
+            rows = read_finished_rows(spark, sources, source_layout(rules.years))
+            return rows, materialize(checks.key_usage(rows, rules.years))
+
+        sheets, *others = run_together(
             spark,
-            lambda: read_finished_rows(spark, sources, source_layout(rules.years)),
+            read_rows,
             lambda: Masters.read(Tables(spark, masters)),
             lambda: stored_dimensions(warehouse, initial_dimensions),
         )
-        return cls(*parts, rules)
+        return cls(*sheets, *others, rules)
 
     def validate(self, strict: bool = False) -> Validation:
         """Run the checks, all of them over the whole input, in one job.
@@ -96,7 +100,7 @@ def _unreadable_cells(inputs: LoadInputs) -> DataFrame:
 Check = Callable[[LoadInputs], DataFrame]
 
 KEY_CHECKS: Mapping[str, Check] = {
-    "domains": lambda i: checks.unknown_keys(i.rows, i.masters, i.rules.years),
+    "domains": lambda i: checks.unknown_keys(i.usage, i.masters),
     "income_provinces": lambda i: checks.unknown_income_names(i.masters.income, i.masters.area),
     "grid_keys": lambda i: checks.grid_key_problems(i.masters),
     "stored_dimensions": lambda i: checks.unsound_stored_keys(i.stored),
@@ -113,7 +117,7 @@ def read_finished_rows(spark: SparkSession, sources: str, layout: Layout) -> Dat
     tables = Tables(spark, sources)
     if not tables.has(layout):
         return read_sheets(spark, sources, layout, FINISHED_SUFFIX)
-    return cells.finished_rows(tables.read_checked(layout))
+    return cells.finished_rows(tables.read(layout))
 
 
 def stored_dimensions(warehouse: ReleaseFolder, initial_dimensions: str | None) -> Dimensions:
@@ -122,33 +126,23 @@ def stored_dimensions(warehouse: ReleaseFolder, initial_dimensions: str | None)
     A dimension that is stored nowhere starts empty. A folder with none of them is taken for a
     mistake, since going on would renumber every member.
     """
-    spark, latest = warehouse.spark, warehouse.latest()
-    initial = Tables(spark, initial_dimensions) if initial_dimensions and not latest else None
-    if initial and not any(map(initial.has, DIMENSION_LAYOUTS.values())):
-        raise LayoutError(f"{initial_dimensions} holds no dimension")
+    spark = warehouse.spark
+    folder = str(warehouse.root) if warehouse.latest() else initial_dimensions
+    stored = Tables(spark, folder) if folder else None
+    if stored and not any(map(stored.has, DIMENSION_LAYOUTS.values())):
+        raise LayoutError(f"{folder} holds no dimension")
 
     def read(layout: Layout) -> DataFrame:
-        if latest:
-            stored = unshuffled_if_tiny(latest.read(layout.name))
-        elif initial and initial.has(layout):
-            stored = _under_either_naming(initial, layout)
-        else:
-            stored = _empty(spark, layout)
-        return stored.withColumnsRenamed({other: name for name, other in OTHER_NAMES.items()})
+        if stored and stored.has(layout):
+            return stored.read_dimension(layout)
+        if stored:
+            logger.warning("%s has no %s, so its members are numbered from 1", folder, layout.name)
+        return _empty(spark, layout)
 
     tables = run_together(spark, *(partial(read, layout) for layout in DIMENSION_LAYOUTS.values()))
     return dict(zip(DIMENSION_LAYOUTS, tables))
 
 
-def _under_either_naming(tables: Tables, layout: Layout) -> DataFrame:
-    try:
-        return tables.read_checked(layout)
-    except LayoutError:
-        with suppress(LayoutError):
-            return tables.read_checked(layout.renamed(OTHER_NAMES))
-        raise
-
-
 def _empty(spark: SparkSession, layout: Layout) -> DataFrame:
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in layout.schema]
     return spark.range(0).select(*nulls)

@@ -7,9 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallygrid.conventions import USUAL, Conventions
 from tallygrid.session import run_together
 from tallygrid.sources.releases import Release, ReleaseFolder
-from tallygrid.sources.schemas import STAGED_PANEL
 from tallygrid.sources.scratch import scratch_scope
 from tallygrid.sources.tables import Tables
 from tallygrid.warehouse.cells import STANDARD_RULES, SheetRules
@@ -58,6 +58,7 @@ def run_load(
     fact: Fact = GRADED,
     initial_dimensions: str | None = None,
     rules: SheetRules = STANDARD_RULES,
+    conventions: Conventions = USUAL,
     strict: bool = False,
 ) -> LoadResult:
     """Load the sheets into the warehouse. Readers see all of the load or none of it.
@@ -73,7 +74,7 @@ def run_load(
         if strict:
             inputs.validate(strict=True).require_pass()
         with scratch_scope(spark):
-            _write_load(release, inputs, fact)
+            _write_load(release, inputs, fact, conventions)
     logger.info("published %s", release.folder)
     return LoadResult(inputs, release)
 
@@ -85,18 +86,24 @@ def run_staged_load(
     warehouse: str,
     *,
     initial_dimensions: str | None = None,
+    revised_masters: str | None = None,
+    conventions: Conventions = USUAL,
 ) -> Release:
-    """Publish refreshed dimensions and the graded fact from the `staged_panel` in `staging`."""
+    """Publish refreshed dimensions and the graded fact from the `staged_panel` in `staging`.
+
+    Masters in the folder `revised_masters` take the place of their namesakes in `masters`.
+    """
+    revised = Tables(spark, revised_masters) if revised_masters else None
     target = ReleaseFolder(spark, warehouse)
     with target.publishing() as release, scratch_scope(spark):
         panel, listed, stored = run_together(
             spark,
-            lambda: Tables(spark, staging).read_checked(STAGED_PANEL),
-            lambda: Masters.read(Tables(spark, masters)),
+            lambda: Tables(spark, staging).staged_panel,
+            lambda: Masters.read(Tables(spark, masters), revised),
             lambda: stored_dimensions(target, initial_dimensions),
         )
-        dimensions = write_dimensions(release, stored, listed)
-        graded = graded_fact(staged_values(panel), listed.indicator, dimensions)
+        dimensions = write_dimensions(release, stored, listed, blank=conventions.empty_attribute)
+        graded = graded_fact(staged_values(panel), listed.indicator, dimensions, conventions)
         fact = release.write("fact", graded)
         counts = release.write("fact_counts", fact_counts(fact))
     logger.info("published %s: %s", release.folder, counts.first().asDict())
@@ -112,18 +119,22 @@ def fact_counts(fact: DataFrame) -> DataFrame:
     )
 
 
-def _write_load(release: Release, inputs: LoadInputs, fact: Fact) -> None:
+def _write_load(release: Release, inputs: LoadInputs, fact: Fact, conventions: Conventions) -> None:
     spark, masters = release.spark, inputs.masters
 
     def validate_and_refresh() -> Dimensions:
         release.write("findings", inputs.validate().findings)
-        return write_dimensions(release, inputs.stored, masters, fact.renamed_columns)
+        return write_dimensions(
+            release, inputs.stored, masters, fact.renamed_columns, conventions.empty_attribute
+        )
 
     dimensions, screening = run_together(
-        spark, validate_and_refresh, lambda: screen_sheets(inputs.rows, masters, inputs.rules)
+        spark,
+        validate_and_refresh,
+        lambda: screen_sheets(inputs.rows, masters, inputs.rules, inputs.usage),
     )
     run_together(
         spark,
-        lambda: fact.write(release, FactSources(screening, masters, dimensions)),
+        lambda: fact.write(release, FactSources(screening, masters, dimensions, conventions)),
         lambda: release.write_all(screening.quarantine),
     )

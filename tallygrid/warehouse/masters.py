@@ -9,8 +9,14 @@ from pyspark.sql import functions as F
 from tallygrid.functions.keys import padded_code
 from tallygrid.operators.dedupe import keep_last
 from tallygrid.session import run_together
-from tallygrid.sources.schemas import MASTER_AREA, MASTER_INCOME, MASTER_INDICATOR, MASTER_YEAR
-from tallygrid.sources.sheets import read_sheets
+from tallygrid.sources.csv_tables import CsvTable
+from tallygrid.sources.schemas import (
+    MASTER_AREA,
+    MASTER_INCOME,
+    MASTER_INDICATOR,
+    MASTER_YEAR,
+    Layout,
+)
 from tallygrid.sources.tables import Tables
 
 
@@ -24,7 +30,10 @@ class Axes:
 
     @classmethod
     def read(cls, tables: Tables) -> "Axes":
-        return cls(tables.master_area, tables.master_indicator, tables.master_year)
+        """With all their columns, also those that no layout declares."""
+        layouts = (MASTER_AREA, MASTER_INDICATOR, MASTER_YEAR)
+        reads = [partial(tables.read_with_added_columns, layout) for layout in layouts]
+        return cls(*run_together(tables.spark, *reads))
 
 
 @dataclass(frozen=True)
@@ -34,16 +43,20 @@ class Masters(Axes):
     income: DataFrame
 
     @classmethod
-    def read(cls, tables: Tables) -> "Masters":
-        """Also checks their columns, since a lost one would blank a dimension's attribute."""
+    def read(cls, tables: Tables, overrides: Tables | None = None) -> "Masters":
+        """A master that `overrides` holds is taken from there."""
+
+        def read(layout: Layout) -> DataFrame:
+            source = overrides if overrides and overrides.has(layout) else tables
+            return source.read_with_added_columns(layout)
+
         layouts = (MASTER_AREA, MASTER_INDICATOR, MASTER_YEAR, MASTER_INCOME)
-        reads = [partial(tables.read_checked, layout) for layout in layouts]
-        return cls(*run_together(tables.spark, *reads))
+        return cls(*run_together(tables.spark, *(partial(read, layout) for layout in layouts)))
 
 
 def read_area_sheets(spark: SparkSession, path: str) -> DataFrame:
     """The area master in CSV sheets, in line order and under the warehouse's names and codes."""
-    return read_sheets(spark, path, MASTER_AREA).select(
+    return CsvTable(spark, path).read(MASTER_AREA).select(
         F.expr("row_no AS line_no"),
         padded_code("id").alias("area_code"),
         "area_name",

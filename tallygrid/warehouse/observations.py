@@ -1,14 +1,16 @@
 """Screen sheet rows against the masters and keep one number per area, indicator and year."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.conventions import CELL_KEY
 from tallygrid.functions.keys import padded_code
+from tallygrid.functions.numbers import is_missing
 from tallygrid.operators.joins import lookup
-from tallygrid.operators.sizing import spread_small_input
+from tallygrid.operators.reshape import years_to_rows
+from tallygrid.operators.sizing import is_small, spread_small_input
 from tallygrid.sources.releases import Release
 from tallygrid.sources.scratch import materialize
 from tallygrid.warehouse.cells import (
@@ -18,7 +20,8 @@ from tallygrid.warehouse.cells import (
     unfold_numbers,
     with_numbers,
 )
-from tallygrid.warehouse.masters import Axes, area_ids_by_name, indicator_units
+from tallygrid.warehouse.checks import key_usage
+from tallygrid.warehouse.masters import Axes, area_ids_by_name, indicator_units, listed_years
 
 
 @dataclass(frozen=True)
@@ -49,9 +52,7 @@ class Screening:
     @property
     def cells(self) -> DataFrame:
         """The accepted rows' cells in the master's years; `value` may be null."""
-        years = self.master_year.selectExpr("string(year) AS year")
-        listed = lookup(self._parsed(), years, ["year"], "semi")
-        return listed.select(*_warehouse_keys(), "year", "value", "row_id")
+        return self._listed_cells().drop("raw_cell")
 
     @property
     def observations(self) -> DataFrame:
@@ -60,10 +61,10 @@ class Screening:
 
     @property
     def quarantine(self) -> dict[str, DataFrame]:
-        """What the offices have to correct, by table name."""
+        """The rows and cells set aside, by table name. Any other filled cell is an observation."""
         return {
             "quarantined_rows": quarantined_rows(self.rows).drop("numbers"),
-            "quarantined_cells": rejected_cells(self._parsed()),
+            "quarantined_cells": rejected_cells(self._unfolded(accepted_rows(self.rows))),
         }
 
     def sheet_outcomes(self) -> DataFrame:
@@ -74,7 +75,7 @@ class Screening:
         is_row = f"year = '{self.rules.years[0]}'"
         is_filled = "status != 'missing' AND NOT reason <=> 'superseded'"
         return (
-            unfold_numbers(self.rows, self.rules)
+            self._unfolded(self.rows)
             .groupBy("sheet_name")
             .agg(
                 F.expr(f"count_if({is_row} AND reason IS NULL) AS accepted_rows"),
@@ -86,27 +87,67 @@ class Screening:
             .withColumn("lost_share", F.expr("1 - try_divide(usable_cells, filled_cells)"))
         )
 
-    def write(self, release: Release) -> DataFrame:
+    def followed_by(self, late: "Screening") -> "Screening":
+        """These rows and later ones, whose accepted rows supersede the earlier rows of their series."""
+        series = ["area_id", "indicator_id"]
+        winners = accepted_rows(late.rows).selectExpr(*series, "row_id AS late_row_id")
+        is_overruled = "late_row_id IS NOT NULL AND coalesce(reason = 'superseded', true)"
+        earlier = lookup(self.rows, winners, series).withColumns(
+            {
+                "reason": F.expr(f"IF({is_overruled}, 'superseded', reason)"),
+                "winning_row_id": F.expr(f"IF({is_overruled}, late_row_id, winning_row_id)"),
+            }
+        )
+        rows = earlier.select(*self.rows.columns).unionByName(late.rows, allowMissingColumns=True)
+        return replace(self, rows=materialize(rows))
+
+    def write(self, release: Release, with_raw_cells: bool = False) -> DataFrame:
         """Write the observations and the quarantine, and return the observations as stored."""
-        tables = {"observations": self.observations, **self.quarantine}
+        cells = self._listed_cells() if with_raw_cells else self.cells
+        tables = {"observations": cells.where("value IS NOT NULL"), **self.quarantine}
         return release.write_all(tables)["observations"]
 
-    def _parsed(self) -> DataFrame:
-        return unfold_numbers(accepted_rows(self.rows), self.rules)
+    def _listed_cells(self) -> DataFrame:
+        listed = self._unfolded(accepted_rows(self.rows)).where("is_listed")
+        return listed.select(*_warehouse_keys(), "year", "value", "row_id", "raw_cell")
 
+    def _unfolded(self, rows: DataFrame) -> DataFrame:
+        """The rows' cells. A filled one in a year that the master lacks is an `unknown_year`."""
+        years = listed_years(self.master_year).withColumn("is_listed", F.lit(True))
+        status = F.expr("IF(is_listed OR status = 'missing', status, 'unknown_year')")
+        return lookup(unfold_numbers(rows, self.rules), years, ["year"]).withColumn("status", status)
 
-def screen_sheets(rows: DataFrame, axes: Axes, rules: SheetRules = STANDARD_RULES) -> Screening:
+
+def screen_sheets(
+    rows: DataFrame, axes: Axes, rules: SheetRules = STANDARD_RULES, usage: DataFrame | None = None
+) -> Screening:
     """Decide which rows count and parse their cells, once."""
-    return Screening.of(screen_rows(rows, axes.area, axes.indicator), axes.year, rules)
+    return Screening.of(screen_rows(rows, axes.area, axes.indicator, usage), axes.year, rules)
+
 
+def cell_outcomes(release: Release, rules: SheetRules = STANDARD_RULES) -> DataFrame:
+    """Every filled cell of a screening that was written with raw cells: `loaded`, or its reason."""
+    cell = ["row_id", "year", "raw_cell"]
+    of_rows = years_to_rows(release.read("quarantined_rows"), rules.years)
+    set_aside = of_rows.where(~is_missing(F.col("raw_cell"))).selectExpr(*cell, "reason AS outcome")
+    set_aside = set_aside.union(release.read("quarantined_cells").select(*cell, "reason"))
+    loaded = release.read("observations").withColumn("outcome", F.lit("loaded"))
+    return set_aside.unionByName(loaded, allowMissingColumns=True)
 
-def resolve_keys(rows: DataFrame, names: DataFrame, master_indicator: DataFrame) -> DataFrame:
+
+def resolve_keys(
+    rows: DataFrame,
+    names: DataFrame,
+    master_indicator: DataFrame,
+    name_counts: DataFrame | None = None,
+) -> DataFrame:
     """Add each row's `unit`, a `reason` if its keys cannot be used, and what `names` knows.
 
     `names` has at least the columns of `area_ids_by_name`.
     """
     units = indicator_units(master_indicator).withColumn("is_listed", F.lit(True))
-    return lookup(lookup(rows, names, ["province"]), units, ["indicator_id"]).selectExpr(
+    named = lookup(rows, names, ["province"], key_counts=name_counts)
+    return lookup(named, units, ["indicator_id"]).selectExpr(
         *rows.columns,
         *names.drop("province", "is_ambiguous").columns,
         "unit",
@@ -117,17 +158,30 @@ def resolve_keys(rows: DataFrame, names: DataFrame, master_indicator: DataFrame)
     )
 
 
-def screen_rows(rows: DataFrame, master_area: DataFrame, master_indicator: DataFrame) -> DataFrame:
+def screen_rows(
+    rows: DataFrame,
+    master_area: DataFrame,
+    master_indicator: DataFrame,
+    usage: DataFrame | None = None,
+) -> DataFrame:
     """`resolve_keys`, with the reason `superseded` and a `winning_row_id` for overruled rows.
 
     Per area and indicator the highest `row_id`, which may be of any sortable type, wins whole. The
     winners are found from the keys alone and travel with the area names, so the wide rows take part
-    in a single join that grows with the data.
+    in a single join that grows with the data. The rows' `key_usage` spares looking for hot names.
     """
-    names = area_ids_by_name(master_area)
-    winners = _contest_winners(rows, names, master_indicator)
+    names, name_counts = area_ids_by_name(master_area), None
+    if not is_small(names):
+        names = materialize(names)
+        usage = materialize(key_usage(rows)) if usage is None else usage
+        areas = usage.where("domain_name = 'area'")
+        name_counts = areas.selectExpr("used_key AS province", "row_count AS count")
+    winners = _contest_winners(rows, names, master_indicator, name_counts)
     resolved = resolve_keys(
-        spread_small_input(rows, "row_id"), lookup(names, winners, ["area_id"]), master_indicator
+        spread_small_input(rows, "row_id"),
+        lookup(names, winners, ["area_id"]),
+        master_indicator,
+        name_counts,
     )
     is_superseded = "reason IS NULL AND row_id < winners[indicator_id]"
     return resolved.selectExpr(
@@ -149,14 +203,8 @@ def quarantined_rows(screened: DataFrame) -> DataFrame:
     return screened.where("reason IS NOT NULL").drop("area_id", "unit")
 
 
-def apply_late_cells(observations: DataFrame, late_cells: DataFrame) -> DataFrame:
-    """Let later cells replace observations. One without a value removes the older value."""
-    untouched = lookup(observations, late_cells, CELL_KEY, "anti", balanced=True)
-    return untouched.unionByName(late_cells.where("value IS NOT NULL"), allowMissingColumns=True)
-
-
 def changes_by_late_cells(observations: DataFrame, late_cells: DataFrame) -> DataFrame:
-    """The cells whose value `apply_late_cells` has `added`, `removed` or `changed`."""
+    """The cells whose value later cells have `added`, `changed` or, being blank, `removed`."""
     replaced = lookup(observations, late_cells, CELL_KEY, "semi", balanced=True)
     before = replaced.selectExpr(*CELL_KEY, "value AS old_value")
     after = late_cells.selectExpr(*CELL_KEY, "value AS new_value")
@@ -169,13 +217,16 @@ def changes_by_late_cells(observations: DataFrame, late_cells: DataFrame) -> Dat
     )
 
 
-def _contest_winners(rows: DataFrame, names: DataFrame, master_indicator: DataFrame) -> DataFrame:
+def _contest_winners(
+    rows: DataFrame, names: DataFrame, master_indicator: DataFrame, name_counts: DataFrame | None
+) -> DataFrame:
     """Per `area_id`, a map from each listed indicator with several rows to its last `row_id`."""
     keys = rows.select("row_id", "province", "indicator_id")
     listed = master_indicator.selectExpr("indicator_code AS indicator_id")
     usable = lookup(keys, listed, ["indicator_id"], "semi")
+    unambiguous = names.where("NOT is_ambiguous")
     return (
-        lookup(usable, names.where("NOT is_ambiguous"), ["province"], "inner")
+        lookup(usable, unambiguous, ["province"], "inner", key_counts=name_counts)
         .groupBy("area_id", "indicator_id")
         .agg(F.expr("max(row_id) AS last_row_id"), F.expr("count(*) AS deliveries"))
         .where("deliveries > 1")

@@ -43,7 +43,10 @@ def key_grid(axes: Axes) -> DataFrame:
 
 
 def attribute_grid(axes: Axes) -> DataFrame:
-    """The grid with every attribute of the masters, taken from the first row of each member."""
+    """The grid with every attribute of the masters, taken from the first row of each member.
+
+    A column whose name an earlier master has too is prefixed with `indicator_` or `year_`.
+    """
     areas = keep_first(axes.area.where("id IS NOT NULL"), ["id", "area_name"])
     indicators = keep_first(
         axes.indicator.where("indicator_code IS NOT NULL"), ["indicator_code", "unit"]
@@ -51,8 +54,11 @@ def attribute_grid(axes: Axes) -> DataFrame:
     years = keep_first(axes.year.where("year IS NOT NULL"), ["year"]).withColumn(
         "year", F.col("year").cast("string")
     )
-    series = repeat_along(_area_axis(areas.drop("row_no")), indicators.drop("row_no"))
-    return repeat_along(series, years.drop("row_no"))
+    grid = _area_axis(areas.drop("row_no"))
+    for prefix, axis in (("indicator", indicators), ("year", years)):
+        distinct_names = {name: f"{prefix}_{name}" for name in grid.columns}
+        grid = repeat_along(grid, axis.drop("row_no").withColumnsRenamed(distinct_names))
+    return grid
 
 
 def raw_panel(rows: DataFrame, axes: Axes, years: Sequence[int] = SHEET_YEARS) -> DataFrame:

@@ -3,9 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tallygrid.conventions import THRESHOLD_QUANTILES
+from tallygrid.conventions import USUAL, Conventions
 from tallygrid.functions.grades import THRESHOLD_COLUMNS, grade, percentile_position
+from tallygrid.functions.keys import quoted
 from tallygrid.functions.numbers import finite_or_null
 from tallygrid.operators.joins import lookup
 from tallygrid.operators.quantiles import group_quantiles, split_quantiles
@@ -16,21 +18,24 @@ from tallygrid.warehouse.staged import is_scorable
 INDICATOR = ("indicator_code",)
 
 
-def with_supplied_grades(rows: DataFrame, master_indicator: DataFrame) -> DataFrame:
+def with_supplied_grades(
+    rows: DataFrame, master_indicator: DataFrame, conventions: Conventions = USUAL
+) -> DataFrame:
     """Add the master's hand-set thresholds and the `grade`. Unlisted indicators are left out."""
     supplied = master_indicator.select("row_no", *INDICATOR, *THRESHOLD_COLUMNS)
     thresholds = current_rows(supplied, "indicator_code").drop("row_no")
-    return lookup(rows, thresholds, INDICATOR, "inner").withColumn("grade", grade())
+    letter = grade(aggregate_area=conventions.aggregate_area)
+    return lookup(rows, thresholds, INDICATOR, "inner").withColumn("grade", letter)
 
 
-def computed_thresholds(scorable: DataFrame, groups: Sequence[str] = INDICATOR) -> DataFrame:
-    """Per group, `group_size`, the three exact thresholds, and their `floors` for grading."""
-    return group_quantiles(scorable, groups, THRESHOLD_QUANTILES)
+def computed_thresholds(scorable: DataFrame, conventions: Conventions = USUAL) -> DataFrame:
+    """Per indicator, `group_size`, the three exact thresholds, and their `floors` for grading."""
+    return group_quantiles(scorable, INDICATOR, conventions.threshold_quantiles)
 
 
-def computed_grade(floors: str = "floors") -> Column:
+def computed_grade(floors: str = "floors", conventions: Conventions = USUAL) -> Column:
     """The grade of a value that is among those the thresholds were computed from."""
-    return grade(f"{floors}.{threshold}" for threshold in THRESHOLD_COLUMNS)
+    return grade([f"{floors}.{name}" for name in THRESHOLD_COLUMNS], conventions.aggregate_area)
 
 
 def with_positions(scorable: DataFrame, groups: Sequence[str] = INDICATOR) -> DataFrame:
@@ -42,19 +47,30 @@ def threshold_report(master_indicator: DataFrame, thresholds: DataFrame) -> Data
     """Every master row beside its indicator's `computed_grade_a`, `_b` and `_c`."""
     names = [name.replace("threshold", "computed") for name in THRESHOLD_COLUMNS]
     computed = thresholds.select(*INDICATOR, *THRESHOLD_COLUMNS).toDF(*INDICATOR, *names)
-    return lookup(master_indicator, computed, INDICATOR).select(*master_indicator.columns, *names)
+    columns = map(quoted, master_indicator.columns)
+    return lookup(master_indicator, computed, INDICATOR).select(*columns, *names)
+
+
+def with_adopted_thresholds(master_indicator: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """The master with computed thresholds in place of its own. Other rows keep their finite ones."""
+    computed = thresholds.select(*INDICATOR, F.struct(*THRESHOLD_COLUMNS).alias("_computed"))
+    adopted = {name: F.coalesce(f"_computed.{name}", finite_or_null(name)) for name in THRESHOLD_COLUMNS}
+    merged = lookup(master_indicator, computed, INDICATOR).withColumns(adopted)
+    return merged.select(*map(quoted, master_indicator.columns))
 
 
 class PanelScores:
     """A panel's positions and thresholds, which share the work of splitting its indicators."""
 
-    def __init__(self, panel: DataFrame) -> None:
-        self._split = split_groups(panel.where(is_scorable()), INDICATOR)
-        self._unscorable = panel.where(~is_scorable()).withColumn("value", finite_or_null("value"))
+    def __init__(self, panel: DataFrame, conventions: Conventions = USUAL) -> None:
+        scorable = is_scorable(conventions.aggregate_area)
+        self._quantiles = conventions.threshold_quantiles
+        self._split = split_groups(panel.where(scorable), INDICATOR).stored()
+        self._unscorable = panel.where(~scorable).withColumn("value", finite_or_null("value"))
 
     def thresholds(self) -> DataFrame:
         """The same table as `computed_thresholds` gives."""
-        return split_quantiles(self._split, THRESHOLD_QUANTILES)
+        return split_quantiles(self._split, self._quantiles)
 
     def rows(self, with_thresholds: bool = False) -> DataFrame:
         """All rows of the panel; the scorable ones have a position, and thresholds if asked."""

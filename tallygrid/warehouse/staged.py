@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygrid.conventions import CELL_KEY, SERIES_KEY
+from tallygrid.conventions import AGGREGATE_AREA, CELL_KEY, SERIES_KEY
 from tallygrid.functions.keys import all_present, is_aggregate_area, padded_code
 from tallygrid.functions.numbers import finite_or_null, is_finite
 from tallygrid.operators.dedupe import keep_last
@@ -17,14 +17,14 @@ def staged_values(staged_panel: DataFrame) -> DataFrame:
     return staged_panel.select("row_no", *CELL_KEY, finite_or_null("value").alias("value"))
 
 
-def is_scorable() -> Column:
+def is_scorable(aggregate_area: int = AGGREGATE_AREA) -> Column:
     """Whether a row takes part in ranks and thresholds: a real area's finite, fully keyed value."""
-    return all_present(*CELL_KEY, "value") & ~is_aggregate_area() & is_finite("value")
+    return all_present(*CELL_KEY, "value") & ~is_aggregate_area(aggregate_area) & is_finite("value")
 
 
-def scorable_rows(staged_panel: DataFrame) -> DataFrame:
+def scorable_rows(staged_panel: DataFrame, aggregate_area: int = AGGREGATE_AREA) -> DataFrame:
     """The scorable rows, repeats included."""
-    return staged_panel.where(is_scorable()).select("row_no", *CELL_KEY, "value")
+    return staged_panel.where(is_scorable(aggregate_area)).select("row_no", *CELL_KEY, "value")
 
 
 def latest_rows(staged_panel: DataFrame, *carried: Column | str) -> DataFrame:

@@ -16,6 +16,7 @@ STATEMENTS = job_statements(JOBS)
 # These only repeat whole loads that other jobs run, so one kind of input is enough by default.
 REPEATED_LOADS = {
     "bootstrap_warehouse",
+    "load_in_two_halves",
     "load_run_report",
     "rerun_load_unchanged",
     "resume_interrupted_load",
@@ -28,6 +29,7 @@ USUAL_JOBS = {
         "densify_raw_panel",
         "enrich_area_income",
         "load_dim_area",
+        "load_graded_warehouse",
         "score_panel",
         "stream_daily_intake",
     ],

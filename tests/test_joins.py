@@ -48,6 +48,15 @@ def test_only_tables_known_to_be_small_fit_a_broadcast(spark):
     assert not fits_broadcast(spark.range(10**9).where("id < 5").selectExpr("id % 3").distinct())
 
 
+def test_millions_of_equal_keys_in_a_tiny_file_are_not_broadcast_as_they_are(spark, tmp_path):
+    spark.range(5_000_000, numPartitions=1).selectExpr("7L AS id").write.parquet(str(tmp_path / "t"))
+    repeated = spark.read.parquet(str(tmp_path / "t"))
+    assert not fits_broadcast(repeated)
+    members = lookup(spark.range(10), repeated, ["id"], "semi")
+    assert rows_of(members) == [(7,)]
+    assert spark.read.parquet(*members.inputFiles()).count() == 1
+
+
 @pytest.mark.parametrize("members", [0, 25])
 @pytest.mark.parametrize("is_large", [False, True])
 def test_rows_are_repeated_once_per_member(request, spark, members, is_large):

@@ -7,12 +7,11 @@ import pytest
 
 from tallygrid.cli import EXIT_REFUSED, main
 from tallygrid.conventions import EMPTY_ATTRIBUTE, SHEET_YEARS
-from tallygrid.plans.dimensions import load_dim_year
+from tallygrid.plans.dimensions import load_dim_indicator, load_dim_year, refresh_dimensions
 from tallygrid.plans.loads import strict_load_gate
 from tallygrid.session import run_together
 from tallygrid.sources.releases import ReleaseFolder
-from tallygrid.sources.schemas import DIM_INDICATOR, LayoutError
-from tallygrid.warehouse.dimensions import OTHER_NAMES
+from tallygrid.sources.schemas import DIM_INDICATOR, OTHER_NAMES, LayoutError
 from tallygrid.warehouse.facts import FACTS
 from tallygrid.warehouse.inputs import stored_dimensions
 from tallygrid.warehouse.load import run_load
@@ -146,10 +145,42 @@ def test_dimensions_are_taken_over_from_sheets_under_either_naming(spark, tmp_pa
         stored_dimensions(warehouse, str(tmp_path / "mistyped"))
 
 
+def test_a_retired_indicator_keeps_its_attributes_under_the_other_naming(spark, tmp_path):
+    folder = write_tables(tmp_path, dim_indicator=records("indicator_code area_type_id", ("OLD", "T1")))
+    path = tmp_path / "dim_indicator.parquet"
+    pq.write_table(pq.read_table(path).rename_columns(OTHER_NAMES), path)
+    assert rows_of(load_dim_indicator(spark, folder), "area_type_id") == [("T1",)]
+
+
+def test_dimensions_keep_their_ids_and_their_own_columns(spark, tmp_path):
+    sheets = {name.removeprefix("masters/"): text for name, text in INPUTS.items()} | {
+        "master_year.csv": "Year,Notes,Wave no.,Clerk\n2018,a,W1,x\n2019,b,,x\n",
+        "dim_year.csv": "id,year,Wave no.,current\n4,2018.0,old,yes\n",
+        "dim_location.csv": "id,Kode,Nama,c3,c4,c5,c6,c7\n9,12.0,Old Beta,,,,,\n",
+    }
+    folder, output = write_files(tmp_path / "in", sheets), str(tmp_path / "out")
+    for _ in range(2):
+        attributes = refresh_dimensions(spark, folder, output)
+        assert rows_of(attributes.where("dimension = 'year'").drop("dimension")) == [
+            (4, "Wave no.", "W1"),
+            (4, "current", "yes"),
+            (5, "Wave no.", EMPTY_ATTRIBUTE),
+            (5, "current", None),
+        ]
+        names = rows_of(attributes.where("attribute_name = 'area_name'"), "id", "attribute_text")
+        assert names == [(9, "Beta"), (10, "National"), (11, "Alpha"), (12, "Gamma")]
+
+    write_files(tmp_path / "in", {"dim_location.csv": "id,Kode,Nama\n"})
+    with pytest.raises(LayoutError, match="sheet dim_location has 3 columns instead of 8"):
+        refresh_dimensions(spark, folder)
+
+
 def test_a_strict_load_with_a_violation_writes_nothing(spark, root, tmp_path, capsys):
     write_files(tmp_path, {"sheets/a_cleaned.csv": SHEET_HEADER + "alpha,NET,1\n"})
-    code = load_command(tmp_path / "sheets", root / "masters", tmp_path / "warehouse", "--strict")
+    options = ["--strict", f"--report={tmp_path / 'report'}"]
+    code = load_command(tmp_path / "sheets", root / "masters", tmp_path / "warehouse", *options)
     assert code == EXIT_REFUSED
+    assert ReleaseFolder(spark, str(tmp_path / "report")).read("findings").count() == 1
     assert '"offending_key":"alpha"' in capsys.readouterr().out
     assert not (tmp_path / "warehouse").exists()
 

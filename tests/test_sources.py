@@ -8,16 +8,19 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from tallygrid.plans.consolidation import unpivot_years
 from tallygrid.plans.dimensions import widen_dim_year
 from tallygrid.plans.exports import export_threshold_report, export_wide_sheets, sorted_fact_export
 from tallygrid.session import run_together
+from tallygrid.sources.csv_tables import CsvTable, read_sheets
 from tallygrid.sources.releases import ConcurrentPublishError, ReleaseFolder
 from tallygrid.sources.schemas import MASTER_AREA, MASTER_YEAR, LayoutError, source_layout
 from tallygrid.sources.scratch import materialize, scratch_scope, shared_folder
-from tallygrid.sources.sheets import read_sheets, sheet_records
+from tallygrid.sources.sheets import sheet_records
 from tallygrid.sources.tables import Tables
 from tallygrid.warehouse.inbox import ingest_folder
 from tallygrid.warehouse.masters import read_area_sheets
+from tests.conftest import settings_changed
 from tests.tables import AREA_HEADER, csv_rows, frame, records, rows_of, write_files, write_tables
 
 
@@ -29,6 +32,7 @@ def test_a_folder_is_stacked_by_header_name_and_refusals_are_named(spark, tmp_pa
             "uncleaned.csv": "\N{BYTE ORDER MARK}2030,No,Indicator ID,Province\r\n7,1,Y, D\r\n",
             "short_cleaned.csv": "Province,2029\nE,1\n",
             "void_cleaned.csv": "",
+            "_x y_cleaned.csv": "Province,Indicator ID,2030\nI,X,1\n",
             "draft.csv": "Province,Indicator ID,2030\nF,X,1\n",
             "loud_Cleaned.csv": "Province,Indicator ID,2030\nG,X,1\n",
             "old/past_cleaned.csv": "Province,Indicator ID,2030\nH,X,1\n",
@@ -42,8 +46,9 @@ def test_a_folder_is_stacked_by_header_name_and_refusals_are_named(spark, tmp_pa
         ("uncleaned", 1, " D", "Y", "7"),
     ]
     assert rows_of(release.read("refused_files")) == [
-        ("short_cleaned", "Indicator ID|2030"),
-        ("void_cleaned", "Province|Indicator ID|2030"),
+        ("_x y_cleaned", "Province|Indicator ID|2030", "hidden_name"),
+        ("short_cleaned", "Indicator ID|2030", "missing_columns"),
+        ("void_cleaned", "Province|Indicator ID|2030", "missing_columns"),
     ]
 
 
@@ -78,6 +83,50 @@ def test_a_sheet_without_a_required_column_is_refused_by_name(spark, tmp_path):
         read_sheets(spark, folder, MASTER_AREA)
 
 
+def test_all_refused_sheets_are_counted_and_listed(spark, tmp_path):
+    sheets = {f"bad {n}.csv": "ID\n" for n in range(11)} | {"void.csv": "", ".x.csv": AREA_HEADER}
+    with pytest.raises(LayoutError, match="all 13 problems") as refusal:
+        read_area_sheets(spark, write_files(tmp_path, sheets))
+    listed = rows_of(spark.read.parquet(refusal.value.report), "sheet_name")
+    assert [f"{name}.csv" for (name,) in listed] == sorted(sheets, key=lambda name: name[:-4])
+
+
+def test_each_file_of_a_table_has_its_own_header_and_may_break_lines(spark, tmp_path):
+    sheets = {
+        "a.csv": '\N{BYTE ORDER MARK}Year,Notes\r\n\r\n2018,"two\nlines, ""quoted"""\r\n',
+        "b.csv": "\nNotes,Other,Year\n#1,x,2019.0,surplus\n",
+    }
+    years = CsvTable(spark, write_files(tmp_path, sheets)).read(MASTER_YEAR)
+    assert rows_of(years) == [(1, 2018, 'two\nlines, "quoted"', None), (2, 2019, "#1", None)]
+
+
+def test_one_large_staged_file_is_split_between_tasks_and_keeps_its_order(spark, tmp_path):
+    header = "Value,Area Code,Area,Indicator Code,Indicator Name,Unit,Year\n"
+    lines = "".join(f'{n},1,"a,",X,,%,2018\n' for n in range(1, 5001))
+    folder = write_files(tmp_path, {"staged_panel.csv": header + lines})
+    with settings_changed(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        panel = Tables(spark, folder).staged_panel
+    assert rows_of(panel, "row_no", "value") == [(n, n) for n in range(1, 5001)]
+
+    write_files(tmp_path, {"staged_panel.csv": header + '1,1,"a\nb",X,,%,2018\n'})
+    with pytest.raises(LayoutError, match="has a line break inside"):
+        Tables(spark, folder).staged_panel.count()
+
+
+def test_a_year_column_that_the_sheets_lack_is_refused(spark, tmp_path):
+    with pytest.raises(LayoutError, match="lacks the columns y2031"):
+        unpivot_years(spark, write_tables(tmp_path), years=[2018, 2031])
+
+
+def test_a_master_sheet_widens_the_dimension(spark, tmp_path):
+    sheets = {
+        "master_year.csv": "Year,Source,Notes,survey_wave\n2019,census,b,W9\n",
+        "dim_year.csv": "id,year,note\n",
+    }
+    widened = widen_dim_year(spark, write_files(tmp_path, sheets))
+    assert rows_of(widened, "id", "note", "survey_wave", "Source") == [(1, "b", "W9", "census")]
+
+
 def test_a_mistyped_number_in_a_master_is_refused_rather_than_read_as_blank(spark, tmp_path):
     folder = write_files(tmp_path, {"areas.csv": AREA_HEADER + "-,Blank\n1O,Mistyped\n"})
     with pytest.raises(LayoutError, match="'1O' in record 2 of areas is not a number"):
@@ -95,7 +144,7 @@ def test_a_table_without_a_declared_column_is_refused(spark, tmp_path):
     pq.write_table(pa.table({"row_no": [1], "notes": ["x"]}), tmp_path / "master_year.parquet")
     tables = Tables(spark, str(tmp_path))
     with pytest.raises(LayoutError, match="lacks the columns year"):
-        tables.read_checked(MASTER_YEAR)
+        tables.read(MASTER_YEAR)
     with pytest.raises(LayoutError, match="neither master_area.parquet nor master_area.csv"):
         tables.read(MASTER_AREA)
 
@@ -169,6 +218,8 @@ def test_wide_sheets_are_filed_by_indicator_and_replace_earlier_ones(spark, tmp_
         ("01", "A", "1.5", "", "indicator=A"),
         ("00", "B", "", "2.0", "indicator=B"),
     ]
+    index = spark.read.csv(ReleaseFolder(spark, output).latest().path("folders"), header=True)
+    assert rows_of(index) == [("A", "indicator=A"), ("B", "indicator=B")]
 
 
 def test_the_sorted_fact_is_in_order_by_file_name(spark, odd_dir, tmp_path, as_if_large):
