@@ -11,7 +11,7 @@ from tallygrid.sources.schemas import AREA_ATTRIBUTES
 from tallygrid.sources.scratch import materialize
 from tallygrid.streaming.job import StreamJob
 from tallygrid.streaming.tables import MergedTable
-from tallygrid.warehouse.dimensions import area_members
+from tallygrid.warehouse.dimensions import income_levels, with_income_levels
 from tallygrid.warehouse.staged import with_text_keys
 
 
@@ -26,22 +26,28 @@ class AreaUpkeep(StreamJob):
         self, output: ReleaseFolder, dim_area: DataFrame, master_income: DataFrame
     ) -> None:
         super().__init__(output)
-        self.master_income = master_income
+        self.levels = materialize(income_levels(master_income))
         self.starting_rows = with_text_keys(dim_area).selectExpr(
             "*", "id AS stored_id", "CAST(NULL AS BIGINT) AS row_no"
         )
-        self.dimension = MergedTable(output, "dim_area", _latest_edits)
+        self.dimension = MergedTable(output, "dim_area", _latest_edits, ["area_code"])
 
     def write_batch(self, batch: DataFrame, release: Release) -> None:
-        is_first = release.number == 1
-        stored = self.starting_rows if is_first else self.dimension.unmerged()
-        members = materialize(area_members(batch, self.master_income))
+        members = with_income_levels(batch, self.levels)
+        members = materialize(members.select("row_no", "area_code", *AREA_ATTRIBUTES))
+        if is_first := release.number == 1:
+            stored = self.starting_rows
+        else:
+            # The highest id stands in for all the rows that this batch does not touch.
+            highest = self.output.read("highest_id")
+            stored = self.dimension.near(members).unionByName(highest, allowMissingColumns=True)
         ids = stored.select("id", "stored_id", "area_code")
-        edited = lookup(ids, members, ["area_code"], "inner")
-        changes = edited.distinct().unionByName(
-            new_members(stored, members, "area_code"), allowMissingColumns=True
-        )
+        appended = materialize(new_members(ids, members, "area_code"))
+        edited = lookup(ids, members, ["area_code"], "inner").distinct()
+        changes = edited.unionByName(appended, allowMissingColumns=True)
         self.dimension.merge(release, changes.unionByName(stored) if is_first else changes)
+        given_ids = ids.select("id").union(appended.select("id"))
+        release.write("highest_id", given_ids.agg(F.max("id").alias("id")))
 
     def result(self) -> DataFrame:
         return self.dimension.read().select("area_code", "stored_id", "id", *AREA_ATTRIBUTES)

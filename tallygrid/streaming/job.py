@@ -5,9 +5,14 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallygrid.session import changed_setting
 from tallygrid.sources.releases import Release, ReleaseFolder
 from tallygrid.sources.scratch import scratch_scope
 
+# State has no expiry here, so it is kept off the heap unless the session names a store.
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class StreamJob(ABC):
     """Batch `n` of the stream becomes release `n + 1` of `output`.
@@ -40,14 +45,17 @@ class StreamJob(ABC):
         if self.output.latest() and not checkpoint.exists():
             raise ValueError(f"{self.output.root} holds releases that no checkpoint accounts for")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self._publish_batch)
             .option("checkpointLocation", str(checkpoint))
             .trigger(**trigger)
-            .start()
         )
+        spark = stream.sparkSession
+        store = spark.conf.get(_STATE_STORE_SETTING, _ROCKSDB)
+        with changed_setting(spark, _STATE_STORE_SETTING, store):
+            return writer.start()
 
     def _publish_batch(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id + 1 < self.output.next_number():

@@ -1,5 +1,7 @@
 """Streaming jobs on arriving panel rows."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,8 @@ from tallygrid.conventions import CELL_KEY, THRESHOLD_QUANTILES
 from tallygrid.functions.keys import all_present, is_aggregate_area
 from tallygrid.operators.dedupe import keep_last
 from tallygrid.operators.joins import lookup
-from tallygrid.operators.quantiles import group_quantiles
+from tallygrid.operators.quantiles import parts_holding, split_quantiles
+from tallygrid.operators.ranking import SplitGroups, summarise_parts
 from tallygrid.session import run_together
 from tallygrid.sources.releases import Release, ReleaseFolder
 from tallygrid.sources.scratch import materialize
@@ -16,6 +19,10 @@ from tallygrid.streaming.tables import MergedTable, read_appended
 from tallygrid.warehouse.scoring import INDICATOR, with_supplied_grades
 from tallygrid.warehouse.staged import latest_rows, staged_values
 
+# Numbers each value's range, of which there are 4,096 between a power of two and the next.
+_VALUE_RANGE = "int(signum(value) * floor(4096 * (coalesce(log2(abs(value)), 0) + 1100))) AS _range"
+_RANGE_KEY = (*INDICATOR, "_range")
+
 
 class CellGrading(StreamJob):
     """Append each panel row to `graded_cells` with its grade, or else to `quarantined_rows`."""
@@ -46,22 +53,24 @@ class CellGrading(StreamJob):
 class ThresholdUpkeep(StreamJob):
     """Keep each indicator's exact `thresholds` current as values arrive, change and are withdrawn.
 
-    The job stores each cell's latest row and how often each value occurs. A correction takes one
-    off the old value's count and adds one to the new value's, and the thresholds are read from the
-    counts, so a batch does not have to regroup and sort the cells of all earlier ones.
+    The job stores each cell's latest row, how often each value occurs, and how many values lie in
+    each of some fixed, narrow ranges. A correction takes one off the old value's counts and adds
+    one to the new value's. The range counts tell where the thresholds lie, so a batch reads only
+    the cells near its own areas and the values of those few ranges.
     """
 
     def __init__(self, output: ReleaseFolder) -> None:
         super().__init__(output)
-        self.cells = MergedTable(output, "cells", lambda rows: keep_last(rows, CELL_KEY))
-        self.value_counts = MergedTable(output, "value_counts", _add_up_counts)
+        self.cells = MergedTable(output, "cells", partial(keep_last, keys=CELL_KEY), ["area_code"])
+        self.value_counts = MergedTable(output, "value_counts", _add_up_counts, _RANGE_KEY)
+        self.range_counts = MergedTable(output, "range_counts", _add_up_counts, INDICATOR)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(~is_aggregate_area()).select("row_no", *CELL_KEY, "value")
 
     def write_batch(self, batch: DataFrame, release: Release) -> None:
         arrived = materialize(latest_rows(batch))
-        stored = self.cells.unmerged() if release.number > 1 else arrived.limit(0)
+        stored = self.cells.near(arrived) if release.number > 1 else arrived.limit(0)
         touched = lookup(stored, arrived, CELL_KEY, "semi", balanced=True)
         previous = keep_last(touched, CELL_KEY)
         replaced = previous.selectExpr(*CELL_KEY, "value AS old_value", "row_no AS old_row_no")
@@ -70,14 +79,16 @@ class ThresholdUpkeep(StreamJob):
             .where("old_row_no IS NULL OR row_no > old_row_no")
             .selectExpr(*INDICATOR, "stack(2, value, 1, old_value, -1) AS (value, occurrences)")
             .where("value IS NOT NULL")
+            .selectExpr("*", _VALUE_RANGE)
         )
+        count_changes = materialize(_add_up_counts(count_changes))
         run_together(
             release.spark,
             lambda: self.cells.merge(release, arrived),
-            lambda: self.value_counts.merge(release, _add_up_counts(count_changes)),
+            lambda: self.value_counts.merge(release, count_changes),
+            lambda: self.range_counts.merge(release, _add_up_counts(count_changes.drop("value"))),
         )
-        counts = self.value_counts.unmerged(release)
-        thresholds = group_quantiles(counts, INDICATOR, THRESHOLD_QUANTILES, weight="occurrences")
+        thresholds = self._thresholds(release)
         release.write(
             "thresholds",
             thresholds.selectExpr(*INDICATOR, "group_size AS cell_count", *THRESHOLD_QUANTILES),
@@ -86,7 +97,16 @@ class ThresholdUpkeep(StreamJob):
     def result(self) -> DataFrame:
         return self.output.read("thresholds")
 
+    def _thresholds(self, release: Release) -> DataFrame:
+        sizes = _add_up_counts(self.range_counts.unmerged(release)).selectExpr(
+            *_RANGE_KEY, "0 AS _salt", "occurrences AS part_size", "double(NULL) AS _last"
+        )
+        wanted = materialize(parts_holding(summarise_parts(sizes, INDICATOR), THRESHOLD_QUANTILES))
+        values = self.value_counts.near(wanted, release).withColumn("_salt", F.lit(0))
+        split = SplitGroups(values, wanted, INDICATOR, "value", weight="occurrences")
+        return split_quantiles(split, THRESHOLD_QUANTILES)
+
 
 def _add_up_counts(counts: DataFrame) -> DataFrame:
-    totals = counts.groupBy(*INDICATOR, "value").agg(F.expr("sum(occurrences) AS occurrences"))
-    return totals.where("occurrences != 0")
+    totals = counts.groupBy(*counts.drop("occurrences").columns)
+    return totals.agg(F.expr("sum(occurrences) AS occurrences")).where("occurrences != 0")

@@ -43,13 +43,12 @@ class InboxIntake(StreamJob):
     def __init__(self, output: ReleaseFolder) -> None:
         super().__init__(output)
         # Entries are only ever added; every batch reads them, so they are worth compacting.
-        self.ledger = MergedTable(output, "ledger", lambda entries: entries)
+        self.ledger = MergedTable(output, "ledger", lambda entries: entries, ["file_id"])
 
     def write_batch(self, batch: DataFrame, release: Release) -> None:
         files = finished_files(batch)
         if release.number > 1:
-            # The ledger is scanned for this batch's ids, but not shuffled.
-            seen = lookup(self.result(), files, ["file_id"], "semi", balanced=True)
+            seen = lookup(self.ledger.near(files), files, ["file_id"], "semi", balanced=True)
             files = lookup(files, seen, ["file_id"], "anti", balanced=True)
         files = materialize(files)
 
@@ -85,15 +84,16 @@ class ObservationUpkeep(StreamJob):
     def __init__(self, output: ReleaseFolder, axes: Axes) -> None:
         super().__init__(output)
         self.axes = axes
+        self.names = materialize(area_ids_by_name(axes.area))
         self.cells = MergedTable(
-            output, "observations", lambda rows: keep_last(rows, CELL_KEY, "row_id")
+            output, "observations", lambda rows: keep_last(rows, CELL_KEY, "row_id"), ["area_code"]
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return finished_rows(stream)
 
     def write_batch(self, batch: DataFrame, release: Release) -> None:
-        resolved = resolve_keys(batch, area_ids_by_name(self.axes.area), self.axes.indicator)
+        resolved = resolve_keys(batch, self.names, self.axes.indicator)
         screening = Screening.of(resolved, self.axes.year)
         run_together(
             release.spark,
@@ -116,8 +116,8 @@ class DailyIntake(StreamJob):
 
     def __init__(self, output: ReleaseFolder, master_area: DataFrame) -> None:
         super().__init__(output)
-        self.names = distinct_keys(master_area, "area_name", "province")
-        self.counts = MergedTable(output, "daily_counts", self._add_up, compact_every=1)
+        self.names = materialize(distinct_keys(master_area, "area_name", "province"))
+        self.counts = MergedTable(output, "daily_counts", self._add_up, ["entry_day"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # Counted from the epoch, the day does not depend on the session's time zone.

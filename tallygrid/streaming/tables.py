@@ -1,12 +1,14 @@
 """Tables that grow batch by batch without being rewritten for every batch."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallygrid.sources.releases import Release, ReleaseFolder
 
-COMPACT_EVERY = 16
+RUNS_PER_MERGE = 4
+BUCKETS = 2048
 
 
 def read_appended(output: ReleaseFolder, table: str) -> DataFrame:
@@ -21,8 +23,12 @@ class MergedTable:
     """A keyed table into which each batch is merged.
 
     `merge_rows` reduces rows to one per key, in whatever order they come: the latest wins, say, or
-    counts add up. A release stores only its batch's changes, which readers merge with what came
-    before, and every `compact_every` releases the merged table is stored whole.
+    counts add up. Each release stores one *run* of rows. Every fourth merges the last four into its
+    own, every sixteenth the last sixteen, and so on. So after n batches a row has been rewritten,
+    and a reader opens runs, only in proportion to log n.
+
+    A run's files are sorted by a hash bucket of the columns `bucket_by`. Parquet's statistics then
+    let `near` skip the pages that hold none of the wanted buckets.
     """
 
     def __init__(
@@ -30,31 +36,47 @@ class MergedTable:
         output: ReleaseFolder,
         name: str,
         merge_rows: Callable[[DataFrame], DataFrame],
-        compact_every: int = COMPACT_EVERY,
+        bucket_by: Sequence[str],
     ) -> None:
-        self.output = output
-        self.merge_rows = merge_rows
-        self.compact_every = compact_every
-        self._whole, self._changes = name, f"{name}_changes"
+        self.output, self.name = output, name
+        self.merge_rows, self.bucket_by = merge_rows, bucket_by
 
     def merge(self, release: Release, changes: DataFrame) -> None:
         """Merge a batch into the table. It takes effect when `release` is published."""
-        if release.number == 1:
-            release.write(self._whole, self.merge_rows(changes))
-        elif release.number % self.compact_every == 0:
-            release.write(self._whole, self.merge_rows(self.unmerged().unionByName(changes)))
-        else:
-            release.write(self._changes, changes)
+        if (span := _span(release.number)) > 1:
+            earlier = self._runs(None, after=release.number - span).drop("_bucket")
+            changes = self.merge_rows(earlier.unionByName(changes))
+        run = changes.withColumn("_bucket", self._bucket()).sortWithinPartitions("_bucket")
+        release.write(self.name, run)
 
     def read(self) -> DataFrame:
         """The table as of the last published release, one row per key."""
         return self.merge_rows(self.unmerged())
 
     def unmerged(self, pending: Release | None = None) -> DataFrame:
-        """The last whole table and the changes since, with those of a release being written."""
-        paths = []
-        for release in reversed([*self.output.published(), *filter(None, [pending])]):
-            if release.has(self._whole):
-                return self.output.spark.read.parquet(release.path(self._whole), *paths)
-            paths.append(release.path(self._changes))
-        raise FileNotFoundError(f"no batch has been published to {self.output.root}")
+        """The rows of the current runs, with those of a release being written."""
+        return self._runs(pending).drop("_bucket")
+
+    def near(self, rows: DataFrame, pending: Release | None = None) -> DataFrame:
+        """The part of `unmerged` in the buckets of these rows, so all that has one of their keys."""
+        buckets = [str(bucket) for (bucket,) in rows.select(self._bucket()).distinct().collect()]
+        runs = self._runs(pending)
+        return runs.where(f"_bucket IN ({', '.join(buckets) or 'NULL'})").drop("_bucket")
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(*self.bucket_by), F.lit(BUCKETS))
+
+    def _runs(self, pending: Release | None, after: int = 0) -> DataFrame:
+        releases = [*self.output.published(), *filter(None, [pending])]
+        if not releases:
+            raise FileNotFoundError(f"no batch has been published to {self.output.root}")
+        paths, number = [], len(releases)
+        while number > after:
+            paths.append(releases[number - 1].path(self.name))
+            number -= _span(number)
+        return self.output.spark.read.parquet(*paths)
+
+
+def _span(number: int) -> int:
+    """How many batches the run of a release covers."""
+    return RUNS_PER_MERGE * _span(number // RUNS_PER_MERGE) if number % RUNS_PER_MERGE == 0 else 1

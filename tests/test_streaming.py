@@ -106,6 +106,7 @@ def test_a_batch_published_but_not_recorded_by_spark_is_not_repeated(spark, tmp_
         record.unlink()
     landing.deliver(job, rows("Birch", "Cedar"))
     assert rows_of(job.result(), "province") == [("Alder",), ("Birch",), ("Cedar",)]
+    assert "RocksDB" in (tmp_path / "out" / "_checkpoint" / "offsets" / "0").read_text()
 
 
 def test_a_stream_refuses_an_output_that_something_else_published_to(spark, tmp_path):
@@ -152,11 +153,19 @@ def test_streamed_area_edits_end_in_the_batch_dimension_with_stable_ids(spark, o
     assert ever_written.select("id", "area_code").distinct().count() == len(streamed)
 
 
-def test_compaction_keeps_the_table_and_shortens_its_reading(spark, tmp_path):
+def test_many_batches_are_merged_in_tiers_and_a_few_keys_read_only_their_buckets(spark, tmp_path, capsys):
     output = ReleaseFolder(spark, str(tmp_path))
-    table = MergedTable(output, "latest", lambda rows: keep_last(rows, ["key"]), compact_every=3)
-    for change in [("a", 5), ("b", 1), ("a", 2), ("b", 7)]:
+    table = MergedTable(output, "latest", lambda rows: keep_last(rows, ["key"]), ["key"])
+    for batch in range(21):
+        keys = spark.range(batch * 1000, batch * 1000 + 1001, numPartitions=1)
         with output.publishing() as release:
-            table.merge(release, frame(spark, "key string, row_no long", [change]))
-    assert rows_of(table.read()) == [("a", 5), ("b", 7)]
-    assert table.unmerged().count() == 3
+            table.merge(release, keys.selectExpr("id AS key", f"{batch} AS row_no"))
+    assert rows_of(table.read()) == [(key, min(key // 1000, 20)) for key in range(21_001)]
+    run_sizes = [release.read("latest").count() // 1000 for release in output.published()]
+    assert run_sizes == [1, 1, 1, 4] * 3 + [1, 1, 1, 16, 1, 1, 1, 4, 1]
+    assert len({Path(file).parent for file in table.unmerged().inputFiles()}) == 3
+
+    near = table.near(frame(spark, "key long", [(5,), (20_000,)]))
+    assert {(5, 0), (20_000, 19), (20_000, 20)} <= set(rows_of(near)) and near.count() < 50
+    near.explain("formatted")
+    assert "PushedFilters: [In(_bucket" in capsys.readouterr().out
