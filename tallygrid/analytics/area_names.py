@@ -1,8 +1,5 @@
 """Help the keepers of the area master with misspelt names and tangled codes."""
 
-import re
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,12 +18,12 @@ def folded_name(column: str) -> Column:
 
     @F.pandas_udf("string")
     def fold(names: pd.Series) -> pd.Series:
-        return names.map(
-            lambda name: re.sub(" +", " ", unicodedata.normalize("NFC", name).lower()).strip(" "),
-            na_action="ignore",
-        )
+        return names.str.normalize("NFC").str.lower()
 
-    return fold(column)
+    # Spark has no Unicode normalisation, so Python gets the names that are not plain ASCII.
+    name = F.col(column)
+    lowered = F.coalesce(fold(F.when(F.octet_length(name) > F.length(name), name)), F.lower(name))
+    return F.trim(F.regexp_replace(lowered, " +", " "))
 
 
 def name_suggestions(rows: DataFrame, master_area: DataFrame) -> DataFrame:

@@ -4,12 +4,13 @@ from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.conventions import INCOME_LEVELS
 from tallygrid.operators.joins import lookup
+from tallygrid.operators.numbering import number_rows
 from tallygrid.operators.quantiles import group_quantiles
 from tallygrid.session import run_together
 from tallygrid.sources.releases import Release
@@ -18,14 +19,12 @@ from tallygrid.warehouse.dimensions import stored_attributes
 
 FOLD_COUNT = 4
 
-# Indicators are hashed to this many features, so a saved model also accepts new indicators.
-_INDICATOR_SLOTS = 64
-
 
 @dataclass(frozen=True)
 class IncomeModel:
     """The indicators' quartiles, which put values on one scale, and a classifier on that scale.
 
+    `scales` also gives each indicator its own `feature`; others are ignored when predicting.
     Without any labelled area there is no classifier, and all predictions are null.
     """
 
@@ -54,11 +53,13 @@ def fit_income_model(cells: DataFrame, dim_area: DataFrame) -> tuple[IncomeModel
     """A model of all labels, and (`area_code`, `known_level`, `predicted_level`) for every area.
 
     Areas are dealt into folds by their code, and each is predicted by a model of the other folds.
-    So neither an area's label nor the fact that it has one can reach its own prediction.
+    So neither an area's label nor the fact that it has one can reach its own prediction. Should
+    the other folds have no label, it gets the commonest level among all other areas.
     """
     cells = materialize(cells)
     quartiles = {"lower": 0.25, "middle": 0.5, "upper": 0.75}
     scales = materialize(group_quantiles(cells, ["indicator_code"], quartiles).drop("floors"))
+    scales = materialize(number_rows(scales, ["indicator_code"], "feature"))
     labels = (
         stored_attributes(dim_area, "area_code", "income_level_code")
         .withColumnRenamed("income_level_code", "known_level")
@@ -75,9 +76,11 @@ def fit_income_model(cells: DataFrame, dim_area: DataFrame) -> tuple[IncomeModel
 
     folds = [partial(held_out, fold) for fold in range(FOLD_COUNT)]
     classifier, *predicted = run_together(cells.sparkSession, partial(_train, areas), *folds)
-    predictions = reduce(DataFrame.union, predicted)
-    return IncomeModel(scales, classifier), predictions.select(
-        "area_code", "known_level", "predicted_level"
+    predictions = reduce(DataFrame.union, predicted).withColumn("counts", _level_counts(areas))
+    others = "transform(counts, c -> struct(c.count - int(c.level <=> known_level) AS n, c.level))"
+    commonest = f"array_max(filter({others}, c -> c.n > 0)).level"
+    return IncomeModel(scales, classifier), predictions.selectExpr(
+        "area_code", "known_level", f"coalesce(predicted_level, {commonest}) AS predicted_level"
     )
 
 
@@ -95,18 +98,24 @@ def held_out_accuracy(predictions: DataFrame) -> DataFrame:
     )
 
 
+def _level_counts(areas: DataFrame) -> Column:
+    counts = areas.where("known_level IS NOT NULL").groupBy(F.expr("known_level AS level")).count()
+    return counts.agg(F.collect_list(F.struct("level", "count"))).scalar()
+
+
 def _features(cells: DataFrame, scales: DataFrame) -> DataFrame:
-    """Per area, its mean standing over all indicators (slot 0) and in each indicator."""
+    """Per area, its mean standing over all indicators (feature 0) and in each indicator."""
     standings = lookup(cells, scales, ["indicator_code"]).selectExpr(
         "area_code",
-        f"explode(array(0, 1 + pmod(hash(indicator_code), {_INDICATOR_SLOTS}))) AS slot",
+        "explode(array(0, coalesce(feature, -1))) AS feature",
         "coalesce(try_divide(value - middle, upper - lower), 0) AS deviation",
         "greatest(-2, least(2, deviation)) AS standing",
     )
-    slots = list(range(_INDICATOR_SLOTS + 1))
-    wide = standings.groupBy("area_code").pivot("slot", slots).avg("standing").fillna(0.0)
-    assembler = VectorAssembler(inputCols=[str(slot) for slot in slots], outputCol="features")
-    return assembler.transform(wide).select("area_code", "features")
+    means = standings.groupBy("area_code", "feature").agg(F.avg("standing").alias("standing"))
+    as_map = F.expr("map_from_entries(collect_list(struct(feature, standing))) AS standings")
+    filled = F.expr(f"transform(sequence(0L, {scales.count()}), n -> nvl(standings[n], 0))")
+    areas = means.groupBy("area_code").agg(as_map)
+    return areas.select("area_code", array_to_vector(filled).alias("features"))
 
 
 def _train(areas: DataFrame) -> LogisticRegressionModel | None:

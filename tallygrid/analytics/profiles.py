@@ -11,51 +11,45 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.operators.joins import lookup
+from tallygrid.operators.numbering import number_rows
 from tallygrid.session import run_together
 from tallygrid.sources.scratch import materialize
 
 # The coordinate of a category in which an area has no score.
 NEUTRAL_SCORE = 50.0
 
-# Profiles are dense vectors, and their covariance matrix has to fit in memory.
-MAX_CATEGORIES = 4_096
-
-_MANY_PROFILES = 500
-_MIN_ATTEMPTS, _MAX_ATTEMPTS = 3, 20
-
 
 @dataclass(frozen=True)
 class Profiles:
-    """(`area_code`, `category_count`, `profile`), and the category of each coordinate."""
+    """(`area_code`, `category_count`, `profile`), and each `category_id`'s `coordinate`."""
 
     areas: DataFrame
-    categories: list[str]
+    categories: DataFrame
 
     @classmethod
     def from_scores(cls, scores: DataFrame) -> "Profiles":
         """Average the yearly `score` of each `area_code` and `category_id`."""
         # Without their last digits, means that differ only by the order of summing are equal.
         mean = F.expr("bround(avg(score), 11) AS score")
-        means = scores.groupBy("area_code", "category_id").agg(mean)
-        as_map = F.expr("map_from_entries(collect_list(struct(category_id, score))) AS scores")
-        areas = materialize(means.groupBy("area_code").agg(as_map))
-        found = areas.select(F.explode(F.map_keys("scores"))).distinct().take(MAX_CATEGORIES + 1)
-        if len(found) > MAX_CATEGORIES:
-            raise ValueError(f"profiles support at most {MAX_CATEGORIES} indicator categories")
-        categories = sorted(category for (category,) in found)
-        names = F.lit(categories).cast("array<string>")
-        filled = F.transform(names, lambda name: F.nvl(areas["scores"][name], F.lit(NEUTRAL_SCORE)))
+        means = materialize(scores.groupBy("area_code", "category_id").agg(mean))
+        categories = number_rows(means.select("category_id").distinct(), ["category_id"], "coordinate")
+        categories = materialize(categories.withColumn("coordinate", F.expr("int(coordinate - 1)")))
+        as_map = F.expr("map_from_entries(collect_list(struct(coordinate, score))) AS scores")
+        areas = lookup(means, categories, ["category_id"]).groupBy("area_code").agg(as_map)
+        neutral = F.array_repeat(F.lit(NEUTRAL_SCORE), categories.count())
+        filled = F.transform(neutral, lambda score, at: F.nvl(F.col("scores")[at], score))
         profile = array_to_vector(filled).alias("profile")
         count = F.expr("bigint(size(scores)) AS category_count")
-        return cls(areas.select("area_code", count, profile), categories)
+        return cls(materialize(areas.select("area_code", count, profile)), categories)
 
     def distinct_count(self, up_to: int) -> int:
         """The number of different profiles, or `up_to` if there are more."""
         return self.areas.select("profile").distinct().limit(up_to).count()
 
-    def by_category(self, values: Column) -> Column:
-        """An array of coordinates as a map from category to value."""
-        return F.map_from_arrays(F.lit(self.categories).cast("array<string>"), values)
+    def by_category(self, rows: DataFrame, column: str) -> DataFrame:
+        """Unfold an array of coordinates into one row per `category_id`."""
+        unfolded = rows.select(*rows.drop(column).columns, F.posexplode(column).alias("coordinate", column))
+        return lookup(unfolded, self.categories, ["coordinate"]).drop("coordinate")
 
 
 def principal_index(profiles: Profiles) -> tuple[DataFrame, DataFrame]:
@@ -63,31 +57,30 @@ def principal_index(profiles: Profiles) -> tuple[DataFrame, DataFrame]:
 
     Both are null if all profiles are the same.
     """
-    weights = [None] * len(profiles.categories)
+    weights = [None] * profiles.categories.count()
     if profiles.distinct_count(up_to=2) == 2:
         component = PCA(k=1, inputCol="profile").fit(profiles.areas).pc.toArray()[:, 0]
         weights = (component if component.sum() >= 0 else -component).tolist()
     weight_array = F.lit(weights).cast("array<double>")
 
     index = _total(F.zip_with(vector_to_array("profile"), weight_array, lambda x, w: x * w))
-    weight_table = profiles.areas.sparkSession.range(1).select(
-        F.explode(profiles.by_category(weight_array)).alias("category_id", "weight")
-    )
+    vector = profiles.areas.sparkSession.range(1).select(weight_array.alias("weight"))
+    weight_table = profiles.by_category(vector, "weight").select("category_id", "weight")
     areas = profiles.areas.select("area_code", "category_count", index.alias("area_index"))
     return areas, weight_table
 
 
-def segment_areas(profiles: Profiles, segment_count: int = 5) -> tuple[DataFrame, DataFrame]:
+def segment_areas(
+    profiles: Profiles, segment_count: int = 5, attempts: int = 10
+) -> tuple[DataFrame, DataFrame]:
     """Each area's k-means `segment` and `centre_distance`, and each segment's centre and size.
 
-    k-means can settle in a poor local optimum, so the best of several seeded attempts is kept. The
-    fewer the profiles, the likelier that is and the cheaper an attempt, so the more are made.
+    k-means can settle in a poor local optimum, so the best of several seeded `attempts` is kept.
     """
-    distinct = profiles.distinct_count(up_to=_MANY_PROFILES + segment_count)
+    distinct = profiles.distinct_count(up_to=segment_count + 1)
     if distinct < 2:
         assigned = profiles.areas.withColumn("segment", F.lit(1))
     else:
-        attempts = min(max(_MANY_PROFILES // distinct, _MIN_ATTEMPTS), _MAX_ATTEMPTS)
         fits = [
             partial(_fit_segments, profiles.areas, segment_count, distinct, seed)
             for seed in range(attempts)
@@ -106,7 +99,8 @@ def segment_areas(profiles: Profiles, segment_count: int = 5) -> tuple[DataFrame
     areas = lookup(assigned, centres, ["segment"]).select(
         "area_code", "category_count", "segment", F.sqrt(_total(squares)).alias("centre_distance")
     )
-    return areas, centres.withColumn("centre", profiles.by_category(F.col("centre")))
+    as_map = F.expr("map_from_entries(collect_list(struct(category_id, centre))) AS centre")
+    return areas, profiles.by_category(centres, "centre").groupBy("segment", "area_count").agg(as_map)
 
 
 def _fit_segments(areas: DataFrame, segment_count: int, distinct: int, seed: int) -> KMeansModel:
@@ -114,7 +108,7 @@ def _fit_segments(areas: DataFrame, segment_count: int, distinct: int, seed: int
     if distinct > segment_count:
         return kmeans.fit(areas)
     # With no more profiles than segments, drawing without replacement gives each its own.
-    return kmeans.setInitMode("random").fit(areas.select("profile").distinct())
+    return kmeans.setK(distinct).setInitMode("random").fit(areas.select("profile").distinct())
 
 
 def _total(values: Column) -> Column:

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from tallygrid.analytics.imputation import estimate_cells
-from tallygrid.analytics.income_model import IncomeModel, fit_income_model
+from tallygrid.analytics.income_model import FOLD_COUNT, IncomeModel, fit_income_model
 from tallygrid.analytics.profiles import Profiles, principal_index, segment_areas
 from tallygrid.analytics.year_effects import coverage_adjusted_means
 from tallygrid.plans import models
@@ -126,6 +126,24 @@ def test_an_areas_own_label_does_not_reach_its_prediction(spark):
     assert run_together(spark, lambda: predicted("H"), lambda: predicted(None)) == ["UM", "UM"]
 
 
+def test_each_of_many_indicators_has_its_own_feature_and_one_fold_may_hold_all_labels(spark):
+    one_fold = spark.range(1, 200).where(f"pmod(xxhash64(id), {FOLD_COUNT}) = 0").limit(12)
+    areas = [area for (area,) in one_fold.collect()]
+    cells = [(area, f"X{n}", 2018, float(area * n % 7)) for area in areas for n in range(100)]
+    labels = [(area, area, "H" if area == areas[0] else "L") for area in areas]
+    dim_area = frame(spark, "id long, area_code long, income_level_code string", labels)
+    model, predictions = fit_income_model(frame(spark, CELLS, cells), dim_area)
+    assert sorted(row.feature for row in model.scales.collect()) == list(range(1, 101))
+    assert model.classifier.numFeatures == 101
+    assert [row.predicted_level for row in predictions.collect()] == ["L"] * 12
+
+
+def test_profiles_take_thousands_of_categories(spark):
+    scores = [(area, f"C{n}", float(area)) for area in (1, 2) for n in range(5000)]
+    areas, _ = segment_areas(Profiles.from_scores(frame(spark, SCORES, scores)), attempts=1)
+    assert len({area.segment for area in areas.collect()}) == 2
+
+
 @pytest.mark.parametrize("levels", [["L"], ["H"], ["LM", "H"], [None]])
 def test_only_levels_that_occur_are_predicted_from_uninformative_values(spark, tmp_path, levels):
     constant = [(area, "X", 2018, 5.0) for area in range(1, 15)]
