@@ -56,6 +56,7 @@ def subword_features(
     """Each word's feature numbers, below `2 ** bits`, and the words' bounds among them.
 
     The features are the word itself and the character n-grams of the word with a mark at each end.
+    An n-gram that ends with the word differs from one that goes on, as a stem does from a word.
     """
     texts = Texts.of(words)
     # The line feeds between the words serve as the marks.
@@ -78,6 +79,7 @@ def subword_features(
         grams *= arrays.GOLDEN
         if size in gram_sizes:
             column = gram_sizes.index(size) + 1
-            features[:, column], present[:, column] = grams >> (64 - bits), room >= size
+            features[:, column] = grams >> (64 - bits) ^ (room == size + 1)
+            present[:, column] = room >= size
     counts = 1 + sum(np.maximum(np.diff(marks) + 2 - size, 0) for size in gram_sizes)
     return features[present], arrays.bounds_of(counts)

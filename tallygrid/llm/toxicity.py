@@ -50,7 +50,7 @@ class ToxicityModel:
         return F.arrow_udf(judge, _VERDICT).asNondeterministic()(text)
 
     def _judge(self, sentences: "_Sentences", threshold: float) -> pa.StructArray:
-        hazards = np.logaddexp(0, sentences.logits(self.weights, self.bias))
+        hazards = sentences.hazards(sentences.word_scores(self.weights), self.bias)
         scores = -np.expm1(-hazards)
         flagged = scores >= threshold
         offending = pa.StructArray.from_arrays(
@@ -94,8 +94,9 @@ def fit_noisy_or(
 ) -> ToxicityModel:
     """Maximise the likelihood of the document labels with Adam.
 
-    Weights cannot be negative, so harmless words never excuse an insult. Each unit of weight costs
-    `sparsity`, which leaves most words at zero and keeps long clean texts from adding up to toxic.
+    A word's weights add up to no less than zero. So an innocent word can cancel a stem that it
+    shares with insults, but never excuse another word. Each unit of weight costs `sparsity`, which
+    leaves most words at zero and keeps long clean texts from adding up to toxic.
     """
     weights = np.zeros(2**_FEATURE_BITS + 1, np.float32)
     if not labels.any():
@@ -108,14 +109,14 @@ def fit_noisy_or(
         if step % _FULL_STEP_INTERVAL == 1:
             active = parts
         elif step % _FULL_STEP_INTERVAL == 2:
-            active = [part.restricted_to(weights > 0) for part in parts]
+            active = [part.restricted_to(weights != 0) for part in parts]
         slope = sum(part.gradient(weights, own) for part, own in zip(active, part_labels))
-        slope[:-1] += sparsity
         momentum += 0.2 * (slope - momentum)
         energy += 0.1 * (slope**2 - energy)
         scale = np.sqrt(energy / (1 - 0.9**step)) + 1
         weights -= rate * momentum / (1 - 0.8**step) / scale
-        np.maximum(weights[:-1], 0, out=weights[:-1])
+        shrinkage = rate * sparsity / scale[:-1]
+        weights[:-1] -= weights[:-1].clip(-shrinkage, shrinkage)
     return ToxicityModel(weights[:-1], float(weights[-1]))
 
 
@@ -168,19 +169,24 @@ class _Sentences:
             sentence_bounds=arrays.bounds_of(matters)[self.sentence_bounds],
         )
 
-    def logits(self, weights: np.ndarray, bias: float) -> np.ndarray:
-        word_scores = arrays.row_sums(weights.take(self.features), self.word_bounds)
+    def word_scores(self, weights: np.ndarray) -> np.ndarray:
+        return np.maximum(arrays.row_sums(weights.take(self.features), self.word_bounds), 0)
+
+    def hazards(self, word_scores: np.ndarray, bias: float) -> np.ndarray:
+        """Minus the log of each sentence's chance of being clean, which adds up over a text."""
         sums = arrays.row_sums(word_scores.take(self.words), self.sentence_bounds)
-        return sums.astype(np.float64) + bias
+        return np.logaddexp(0, sums.astype(np.float64) + bias)
 
     def gradient(self, weights: np.ndarray, labels: np.ndarray) -> np.ndarray:
         """Of the texts' negative log-likelihood, for weights whose last entry is the bias."""
-        hazards = np.logaddexp(0, self.logits(weights, weights[-1]))
+        word_scores = self.word_scores(weights)
+        hazards = self.hazards(word_scores, weights[-1])
         totals = arrays.row_sums(hazards, self.text_bounds).clip(1e-12, 50)
         by_text = np.where(labels == 1, -1 / np.expm1(totals), 1)
         by_sentence = by_text.repeat(np.diff(self.text_bounds)) * -np.expm1(-hazards)
         by_token = by_sentence.repeat(np.diff(self.sentence_bounds))
         by_word = np.bincount(self.words, by_token, len(self.word_bounds) - 1)
+        by_word = np.where(word_scores > 0, by_word, np.minimum(by_word, 0))
         slope = np.bincount(self.features, by_word.repeat(np.diff(self.word_bounds)), len(weights))
         slope = slope.astype(np.float32)
         slope[-1] = by_sentence.sum()
