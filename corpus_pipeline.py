@@ -17,7 +17,7 @@ from tallygrid.sources.scratch import scratch_path
 
 
 def remove_toxic(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the rows that a model of the folder's labelled documents finds toxic. Empty ones stay."""
+    """Drop the rows that a model of the folder's labels finds toxic. Empty texts stay."""
     labelled = read_table(spark, data_dir, "documents")
     model = train_toxicity(labelled, training_labels(spark, data_dir, "toxic"))
     return drop_toxic(documents, model)

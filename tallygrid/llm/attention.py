@@ -2,8 +2,8 @@
 
 One block of masked attention and a feed-forward layer, both residual (Vaswani et al., 2017).
 Positions enter as a penalty on distance (Press, Smith and Lewis, 2022), so a window may start
-anywhere. The next subword is predicted by yes-or-no decisions down a Huffman tree (Morin and Bengio,
-2005), which gives exact probabilities over the whole vocabulary for about ten dot products.
+anywhere. The next subword is predicted by yes-or-no decisions down a Huffman tree (Morin and
+Bengio, 2005), which gives exact probabilities over the whole vocabulary for about ten dot products.
 """
 
 import heapq
@@ -39,7 +39,9 @@ class Windows(NamedTuple):
     text: np.ndarray
 
 
-def context_windows(subwords: np.ndarray, bounds: np.ndarray, end: int, shape: Architecture) -> Windows:
+def context_windows(
+    subwords: np.ndarray, bounds: np.ndarray, end: int, shape: Architecture
+) -> Windows:
     """Overlapping windows that score each subword of each text once, and then its `end`.
 
     `end` also stands before each text. The overlap serves as context only.
@@ -79,7 +81,8 @@ class CodeTree:
         while (turn := levels[-1]).max() >= 0:
             levels.append(np.where(turn >= 0, turn_into[size + turn // 2], -1))
         paths = np.column_stack(levels)
-        return cls(arrays.bounds_of((paths >= 0).sum(axis=1)), paths[paths >= 0], np.log(log_odds).ravel())
+        taken = paths >= 0
+        return cls(arrays.bounds_of(taken.sum(axis=1)), paths[taken], np.log(log_odds).ravel())
 
     def paths(self, subwords: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The turns of these subwords, end to end, and the subwords' bounds among them."""
@@ -91,7 +94,9 @@ class CodeTree:
 class Network:
     """All parameters are rows of one `table`: subword vectors, tree nodes, then the layers."""
 
-    def __init__(self, shape: Architecture, tree: CodeTree, table: np.ndarray | None = None) -> None:
+    def __init__(
+        self, shape: Architecture, tree: CodeTree, table: np.ndarray | None = None
+    ) -> None:
         self.shape, self.tree = shape, tree
         self._size = len(tree.bounds) - 1
         self._first_layer_row = 2 * self._size - 1
@@ -188,7 +193,8 @@ class Network:
         rows = np.concatenate([subwords[:, :-1].ravel(), self._size + (turns >> 1), layer_rows])
         order = rows.argsort()
         runs = arrays.run_bounds(rows[order])
-        return rows[order[runs[:-1]]], arrays.row_sums(np.concatenate(slopes).take(order, axis=0), runs)
+        by_row = arrays.row_sums(np.concatenate(slopes).take(order, axis=0), runs)
+        return rows[order[runs[:-1]]], by_row
 
 
 class _Trace(NamedTuple):
@@ -214,4 +220,6 @@ def _signs(turns: np.ndarray) -> np.ndarray:
 
 
 def _in_batches(subwords: np.ndarray, scored: np.ndarray, size: int) -> list[tuple]:
-    return [(subwords[at : at + size], scored[at : at + size]) for at in range(0, len(scored), size)]
+    return [
+        (subwords[at : at + size], scored[at : at + size]) for at in range(0, len(scored), size)
+    ]

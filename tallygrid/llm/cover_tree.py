@@ -63,7 +63,8 @@ class CoverTree:
                 start += len(child)
             radii.append(radius)
             child_bounds.append(len(nodes))
-        return cls(points[order], *np.array(nodes).T, np.array(radii), np.array(child_bounds)), order
+        starts, stops = np.array(nodes).T
+        return cls(points[order], starts, stops, np.array(radii), np.array(child_bounds)), order
 
     def descend(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The nodes' children, and how many each has. A single point is its own child."""
@@ -92,7 +93,8 @@ def linked_nodes(
         bridged = (reach + SLACK + left.radii[ours])[:, None] + right.radii[theirs]
         rows, columns = (wanted & (cosines >= 1 - bridged**2 / 2)).nonzero()
 
-        cosines, radii = cosines[rows, columns], left.radii[ours[rows]] + right.radii[theirs[columns]]
+        cosines = cosines[rows, columns]
+        radii = left.radii[ours[rows]] + right.radii[theirs[columns]]
         whole = np.where(radii > 0, chord(cosines) + radii <= reach, cosines >= min_cosine)
         yield ours[rows[whole]], theirs[columns[whole]]
 
@@ -100,7 +102,8 @@ def linked_nodes(
         undecided[rows, columns] = ~whole & (radii > 0)
         is_open, is_point = undecided.any(axis=1), left.radii[ours] == 0
         for row in np.flatnonzero(is_open & ~is_point):
-            children, partners = left.descend(ours[[row]])[0], right.descend(theirs[undecided[row]])[0]
+            children, _ = left.descend(ours[[row]])
+            partners, _ = right.descend(theirs[undecided[row]])
             pending.append((children, partners, np.ones((len(children), len(partners)), bool)))
         # Points cannot be opened, so they go down the other tree together.
         if len(undecided := undecided[is_open & is_point]):

@@ -39,7 +39,8 @@ COMMON_OPENERS = """a after all an and as at before but by each every for from h
 
 _NUMBER, _UNIT, _NAME = 1, 2, 3
 _BITMAP_BITS = 26
-_WINDOWS = "position bigint, start bigint, stop bigint, key bigint, exact boolean, slots array<bigint>"
+_WINDOWS = """document struct<doc_id: bigint, variant: bigint>, width bigint, position bigint,
+    start bigint, stop bigint, key bigint, exact boolean, slots array<bigint>"""
 
 
 @dataclass(frozen=True)
@@ -89,13 +90,11 @@ def benchmark_matches(
     equal texts go by their smallest id, and those without text match nothing.
     """
     items = benchmark.groupBy("text").agg(F.min(F.col("item_id").cast("bigint")).alias("doc_id"))
-    schema = f"document struct<doc_id: bigint, variant: bigint>, width bigint, {_WINDOWS}"
-    index = stage(
-        items.select(document_key(), "text").mapInArrow(partial(_item_windows, rules=rules), schema)
-    )
+    items = items.select(document_key(), "text")
+    index = stage(items.mapInArrow(partial(_item_windows, rules=rules), _WINDOWS))
     widths = [row.width for row in index.select("width").distinct().collect()]
     probe = partial(_suspect_windows, widths=widths, bitmap=_bitmap(index))
-    suspects = stage(documents.select(document_key(), "text").mapInArrow(probe, schema))
+    suspects = stage(documents.select(document_key(), "text").mapInArrow(probe, _WINDOWS))
 
     index = index.selectExpr("key", "document AS item", "position AS offset", "slots AS item_slots")
     bindings = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots"))))
@@ -133,7 +132,9 @@ def _bitmap(index: DataFrame) -> np.ndarray:
     return words.view(np.uint8)
 
 
-def _item_windows(batches: Iterator[pa.RecordBatch], rules: WindowRules) -> Iterator[pa.RecordBatch]:
+def _item_windows(
+    batches: Iterator[pa.RecordBatch], rules: WindowRules
+) -> Iterator[pa.RecordBatch]:
     for rows in row_portions(batches):
         templates = _Templates.of(rows)
         lengths = np.diff(templates.bounds)
@@ -189,16 +190,17 @@ class _Templates:
         follows_number[tokens.bounds] = False
         kinds[follows_number[:-1] & is_unit[word]] = _UNIT
         values = arrays.span_hashes(data, bounds[:-1], bounds[1:])[word]
-        return cls(
-            rows["document"], tokens.bounds, texts.bounds, tokens.starts, tokens.stops, values, kinds
-        )
+        spans = tokens.starts, tokens.stops
+        return cls(rows["document"], tokens.bounds, texts.bounds, *spans, values, kinds)
 
     def keys(self, width: int) -> Iterator[tuple[bool, np.ndarray]]:
         """The hashes of the windows from every token on: as written, then as templates."""
         yield True, arrays.window_hashes(self.values, width)
         yield False, arrays.window_hashes(np.where(self.kinds, self.kinds, self.values), width)
 
-    def windows(self, firsts: np.ndarray, width: int, keys: np.ndarray, exact: bool) -> pa.RecordBatch:
+    def windows(
+        self, firsts: np.ndarray, width: int, keys: np.ndarray, exact: bool
+    ) -> pa.RecordBatch:
         """The windows from these tokens on that lie within one text.
 
         A template needs a slot, and more words than slots, or any list of names would match it.
@@ -220,4 +222,5 @@ class _Templates:
             "exact": np.full(len(rows), exact),
             "slots": arrays.to_lists(slots, arrays.bounds_of(slot_counts)),
         }
-        return pa.record_batch(windows).filter(exact | (slot_counts > 0) & (2 * slot_counts < width))
+        is_template = (slot_counts > 0) & (2 * slot_counts < width)
+        return pa.record_batch(windows).filter(exact | is_template)

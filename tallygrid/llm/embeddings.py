@@ -98,7 +98,10 @@ def _unit_vectors(embeddings: DataFrame) -> DataFrame:
     cell = F.to_json(F.struct("label", F.size("unit").alias("length")))
     content = F.struct(*(F.xxhash64(F.lit(half), cell, "unit").alias(half) for half in "ab"))
     return embeddings.select(F.col("vec_id").cast("bigint"), "label", unit.alias("unit")).select(
-        "vec_id", "unit", F.when(usable, cell).alias("cell"), F.when(usable, content).alias("content")
+        "vec_id",
+        "unit",
+        F.when(usable, cell).alias("cell"),
+        F.when(usable, content).alias("content"),
     )
 
 
@@ -125,7 +128,9 @@ def _split_cells(points: DataFrame, reach: float, cell_points: int) -> tuple[Dat
         )
         children = nets.selectExpr("cell AS parent", "posexplode(centres) AS (child, centre)")
         children = children.selectExpr("concat_ws('/', parent, child) AS cell", "parent", "centre")
-        sizes = points.groupBy("cell").agg(F.expr("count(*) AS count"), F.expr("max(distance) AS radius"))
+        sizes = points.groupBy("cell").agg(
+            F.expr("count(*) AS count"), F.expr("max(distance) AS radius")
+        )
         cells = stage(sizes.join(children, "cell"))
         pairs = stage(_child_pairs(pairs, cells, reach))
 
@@ -213,7 +218,9 @@ def _summarise(rows: np.ndarray, own: np.ndarray, other: np.ndarray) -> pa.Recor
     """Count and connect, given that all points of each `own` range link to all of its `other`."""
     point, vec_id, copies = rows
 
-    def add_to_ranges(starts: np.ndarray, stops: np.ndarray, values: np.ndarray | int) -> np.ndarray:
+    def add_to_ranges(
+        starts: np.ndarray, stops: np.ndarray, values: np.ndarray | int
+    ) -> np.ndarray:
         changes = np.zeros(len(point) + 1, np.int64)
         np.add.at(changes, starts, values)
         np.subtract.at(changes, stops, values)

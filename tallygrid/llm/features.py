@@ -36,8 +36,9 @@ def labelled_sample(
     known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
     draw = [F.xxhash64("doc_id"), F.col("doc_id")]
+    sizes = documents.groupBy("doc_id").agg(F.sum(size).alias("size"))
     chosen = (
-        lookup(documents.groupBy("doc_id").agg(F.sum(size).alias("size")), known, ["doc_id"], "inner", balanced=True)
+        lookup(sizes, known, ["doc_id"], "inner", balanced=True)
         .where(F.col("size") <= bounds.max_bytes // 16)
         .orderBy(*draw)
         .limit(bounds.max_documents)

@@ -1,6 +1,6 @@
 """DataFrame steps that several corpus operators share."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import wraps
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallygrid.operators.components import connected_components
 from tallygrid.operators.joins import lookup
+from tallygrid.session import changed_setting
 from tallygrid.sources.scratch import materialize, scratch_path, scratch_scope
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -15,13 +16,8 @@ _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 def stage(rows: DataFrame) -> DataFrame:
     """Store `rows` in the shared folder, and let Spark free the shuffle files that led to them."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLE_FILES)
-    settings.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    with changed_setting(rows.sparkSession, _FREE_SHUFFLE_FILES, "true"):
         return materialize(rows)
-    finally:
-        settings.set(_FREE_SHUFFLE_FILES, before)
 
 
 def keeps_only_result(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -31,7 +27,7 @@ def keeps_only_result(build: Callable[..., DataFrame]) -> Callable[..., DataFram
     def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
         spark = rows.sparkSession
         path = str(scratch_path(spark))
-        with scratch_scope(spark):
+        with scratch_scope(spark), changed_setting(spark, _FREE_SHUFFLE_FILES, "true"):
             result = build(rows, *args, **kwargs)
             result.write.parquet(path)
         return spark.read.schema(result.schema).parquet(path)
@@ -53,7 +49,7 @@ def beside(rows: DataFrame, key: Column, table: DataFrame, how: str = "left") ->
 
 def unpack(packed: DataFrame, **added: Column) -> DataFrame:
     """The columns packed in `row`, with `added` replacing those of their names or following."""
-    names: Sequence[str] = packed.schema["row"].dataType.names
+    names = packed.schema["row"].dataType.names
     kept = [added.pop(name.lower(), F.col("row")[name]).alias(name) for name in names]
     return packed.select(*kept, *(column.alias(name) for name, column in added.items()))
 

@@ -17,7 +17,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.llm import arrays
@@ -77,7 +77,8 @@ class Lexicon:
             lengths = bounds[entries + 1] - starts
             subwords = np.append(self.subwords, more)[arrays.ranges(starts, lengths)]
             text_bounds = arrays.bounds_of(lengths)[words.bounds]
-            yield rows, words, common, context_windows(subwords, text_bounds, len(self.ranks), shape)
+            windows = context_windows(subwords, text_bounds, len(self.ranks), shape)
+            yield rows, words, common, windows
 
 
 @dataclass(frozen=True)
@@ -108,7 +109,7 @@ def train_language_model(
         "count(*)", "coalesce(sum(count), 0)", "coalesce(max(IF(word = '', count, 0)), 0)"
     ).first()
 
-    vocabulary = counts.where("word != ''").withColumn("subwords", _splitter(ranks)("word"))
+    vocabulary = counts.where("word != ''").withColumn("subwords", _subwords_of("word", ranks))
     vocabulary = stage(vocabulary)
     is_common = F.col("count") >= _least_common_count(vocabulary, training.common_words)
     lexicon = _lexicon(ranks, vocabulary.where(is_common).toArrow())
@@ -168,13 +169,13 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from summed(pending)
 
 
-def _splitter(ranks: dict[bytes, int]):
+def _subwords_of(word: str, ranks: dict[bytes, int]) -> Column:
     def subwords(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         split = WordSplitter(ranks)
         for words in batches:
             yield arrays.to_lists(*split(words))
 
-    return F.arrow_udf(subwords, "array<int>")
+    return F.arrow_udf(subwords, "array<int>")(word)
 
 
 def _least_common_count(vocabulary: DataFrame, most_words: int) -> float:
@@ -192,7 +193,9 @@ def _lexicon(ranks: dict[bytes, int], common: pa.Table) -> Lexicon:
     data, bounds = raw_bytes(common["word"])
     hashes, firsts = np.unique(arrays.span_hashes(data, bounds[:-1], bounds[1:]), return_index=True)
     common, hashes = common.take(np.sort(firsts)), pd.Index(hashes[firsts.argsort()])
-    return Lexicon(ranks, hashes, common["count"].to_numpy(), *arrays.from_lists(common["subwords"]))
+    return Lexicon(
+        ranks, hashes, common["count"].to_numpy(), *arrays.from_lists(common["subwords"])
+    )
 
 
 def _subword_counts(vocabulary: DataFrame, size: int, n_texts: int) -> np.ndarray:
@@ -206,7 +209,9 @@ def _subword_counts(vocabulary: DataFrame, size: int, n_texts: int) -> np.ndarra
 
 def _fit(network: Network, texts: DataFrame, lexicon: Lexicon, training: Training) -> Network:
     cut = partial(_training_windows, lexicon=lexicon, shape=training.shape)
-    windows = stage(texts.mapInArrow(cut, "draw bigint, subwords array<int>, scored array<tinyint>"))
+    windows = stage(
+        texts.mapInArrow(cut, "draw bigint, subwords array<int>, scored array<tinyint>")
+    )
     workers = math.ceil(windows.count() / training.windows_per_worker)
     for epoch in range(training.epochs if workers else 0):
         train = partial(_train_copy, network, _LEARNING_RATE / (epoch + 1))
@@ -254,6 +259,8 @@ def _score(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[
         is_other = common < 0
         other_bounds = arrays.bounds_of(is_other)[words.bounds]
         word_logs = arrays.row_sums(count_logs[common], words.bounds)
+        others = words.strings(np.flatnonzero(is_other)).cast(pa.string())
+        own_windows = arrays.run_bounds(windows.text)
         by_window = model.network.log_probabilities(windows)
         yield pa.record_batch(
             {
@@ -261,8 +268,8 @@ def _score(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[
                 "n_tokens": np.diff(words.bounds) + 1,
                 "n_known": np.diff(words.bounds - other_bounds) + (model.n_texts > 0),
                 "count_logs": word_logs + math.log10(model.n_texts + 1),
-                "score": np.bincount(windows.text, by_window) / math.log(10),
-                "n_subwords": np.bincount(windows.text, windows.scored.sum(axis=1)).astype(np.int64),
-                "others": arrays.to_lists(words.strings(is_other.nonzero()[0]).cast(pa.string()), other_bounds),
+                "score": arrays.row_sums(by_window, own_windows) / math.log(10),
+                "n_subwords": arrays.row_sums(windows.scored.sum(axis=1), own_windows),
+                "others": arrays.to_lists(others, other_bounds),
             }
         )

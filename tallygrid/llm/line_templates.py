@@ -103,13 +103,16 @@ def _templates(shapes: DataFrame, rules: TemplateRules) -> DataFrame:
     fields = shapes.select(
         "leaf", "shape", "n_documents", F.posexplode("tokens").alias("position", "token")
     ).withColumn("field", F.xxhash64("leaf", "position", "token"))
-    shared = fields.groupBy("field").agg(F.sum("n_documents").alias("support"), F.count("*").alias("shapes"))
-    supported = lookup(fields.drop("leaf"), stage(shared.where("shapes > 1").drop("shapes")), ["field"])
+    shared = fields.groupBy("field").agg(
+        F.sum("n_documents").alias("support"), F.count("*").alias("shapes")
+    )
+    supported = lookup(fields, shared.where("shapes > 1").drop("shapes"), ["field"])
     field = F.struct("position", "token", F.coalesce("support", "n_documents").alias("support"))
     lines = supported.groupBy("shape").agg(F.sort_array(F.collect_list(field)).alias("fields"))
 
     # The leading tokens are those of the whole leaf, so they rank first by themselves.
-    constants = f"{rules.depth} + ceil((size(fields) - {rules.depth}L) * {rules.constant_percent} / 100)"
+    trailing = f"(size(fields) - {rules.depth}L)"
+    constants = f"{rules.depth} + ceil({trailing} * {rules.constant_percent} / 100)"
     needed = f"sort_array(fields.support, false)[int(least({constants}, size(fields))) - 1]"
     tokens = f"""zip_with(fields, array_repeat({needed}, size(fields)),
                  (field, needed) -> IF(field.support >= needed, field.token, '{WILDCARD}'))"""

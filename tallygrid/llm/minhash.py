@@ -31,6 +31,9 @@ _DOCUMENT_WEIGHT = 1024
 _MATRIX_CELLS = 2**22
 _UNFILLED = np.iinfo(np.uint64).max
 
+_SETS = "doc_id bigint, digest binary, shingles array<bigint>"
+_SKETCHES = "doc_id bigint, n_shingles bigint, digest binary, buckets array<bigint>"
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -68,12 +71,7 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     are one document with the links of all of them. Other columns are ignored.
     """
     texts = documents.select(F.col("doc_id").cast("bigint"), "text")
-    sketches = stage(
-        texts.mapInArrow(
-            partial(_sketches, similarity),
-            "doc_id bigint, n_shingles bigint, digest binary, buckets array<bigint>",
-        )
-    )
+    sketches = stage(texts.mapInArrow(partial(_sketches, similarity), _SKETCHES))
     linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
     originals = linkable.groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"),
@@ -164,12 +162,13 @@ def _links(texts: DataFrame, originals: DataFrame, similarity: Similarity) -> Da
     members = stage(lookup(entries, stage(buckets.where("size > 1")), ["bucket"], "inner"))
     sets = stage(
         lookup(texts, members, ["doc_id"], "semi")
-        .mapInArrow(partial(_sets, similarity), "doc_id bigint, digest binary, shingles array<bigint>")
+        .mapInArrow(partial(_sets, similarity), _SETS)
         .dropDuplicates(["doc_id", "digest"])
         .drop("digest")
     )
 
-    leaders = connected_components(_confirm(_batches_with_first(members, similarity), sets, similarity))
+    first_links = _confirm(_batches_with_first(members, similarity), sets, similarity)
+    leaders = connected_components(first_links)
     placed = lookup(
         members.where("size > 2"), leaders.withColumnRenamed("node", "doc_id"), ["doc_id"]
     ).select("bucket", "doc_id", "n_shingles", F.expr("coalesce(leader, doc_id) AS component"))
@@ -212,7 +211,8 @@ def _unsettled(placed: DataFrame, sets: DataFrame, similarity: Similarity) -> Da
     crowded = mixed.where("blocks > 1")
     if crowded.isEmpty():
         return mixed
-    shingles = stage(lookup(sets, crowded.select("doc_id", "component").distinct(), ["doc_id"], "inner")).selectExpr(
+    components = crowded.select("doc_id", "component").distinct()
+    shingles = stage(lookup(sets, components, ["doc_id"], "inner")).selectExpr(
         "doc_id", "component", "size(shingles) AS size", "explode(shingles) AS shingle"
     )
     spread = shingles.groupBy("shingle").agg(
@@ -245,17 +245,22 @@ def _block_pairs(mixed: DataFrame) -> DataFrame:
 
 
 def _confirm(batches: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Edges that span the true links within each distinct batch."""
     return stage(
         batches.select(F.sort_array("batch").alias("batch"))
         .distinct()
         .select(F.xxhash64("batch").alias("batch_id"), F.explode("batch").alias("doc_id"))
         .join(sets.hint("merge"), "doc_id")
         .groupBy("batch_id")
-        .applyInArrow(lambda batch: _spanning_links(batch, similarity.percent), "a bigint, b bigint")
+        .applyInArrow(
+            lambda batch: _spanning_links(batch, similarity.percent), "a bigint, b bigint"
+        )
     )
 
 
-def _sketches(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketches(
+    similarity: Similarity, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     slots, rows = similarity.slots, similarity.band_rows
     bands = slots // rows
     slot_salts = arrays.mix(np.arange(slots, dtype=np.uint64))

@@ -37,15 +37,15 @@ def source_rates(
     summed = weights.groupBy(_source_key()).agg(F.sum("weight").cast("double").alias("weight"))
     sources = stage(
         lookup(totals, summed, ["key"], balanced=True).selectExpr(
-            "key.source", "coalesce(source_size, 0) AS source_size", "greatest(weight, 0D) AS weight"
+            "key.source",
+            "coalesce(source_size, 0) AS source_size",
+            "greatest(weight, 0D) AS weight",
         )
     )
     ceiling = F.col("source_size") * float(max_rate)
     target = F.least(F.col("weight") * _words_per_weight(sources, ceiling, budget), ceiling)
-    rate = F.coalesce(F.try_divide(target, "source_size"), F.lit(0.0))
-    return sources.select(
-        "source", "source_size", target.alias("target"), F.least(rate, F.lit(max_rate)).alias("rate")
-    )
+    rate = F.least(F.coalesce(F.try_divide(target, "source_size"), F.lit(0.0)), F.lit(max_rate))
+    return sources.select("source", "source_size", target.alias("target"), rate.alias("rate"))
 
 
 def count_copies(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
@@ -84,8 +84,9 @@ def _words_per_weight(sources: DataFrame, ceiling: Column, budget: float) -> flo
     level = 0.0
     while True:
         is_capped = F.col("weight") * level >= ceiling
-        words = F.sum(F.col("source_size") * float(budget) - F.when(is_capped, ceiling).otherwise(0))
-        raised = sources.agg(F.try_divide(words, F.sum(F.when(~is_capped, F.col("weight"))))).first()[0]
+        words = F.sum("source_size") * float(budget) - F.sum(ceiling * is_capped.cast("int"))
+        weight = F.sum(F.when(~is_capped, F.col("weight")))
+        (raised,) = sources.agg(F.try_divide(words, weight)).first()
         if raised is None or raised <= level:
             return level
         level = raised

@@ -68,7 +68,9 @@ class Layout:
     def read(self) -> DataFrame:
         """All rows, with `shard` and `slot` (from 0, without gaps) replacing columns so named."""
         files = self._files().join(self._scan().groupBy("file").count(), "file")
-        first_slots = files.select("file", "shard", _before("count", "shard", "file_no").alias("first"))
+        first_slots = files.select(
+            "file", "shard", _before("count", "shard", "file_no").alias("first")
+        )
         rows = lookup(self._scan(), first_slots, ["file"])
         return unpack(rows, shard=F.col("shard"), slot=F.col("first") + F.col("row_no"))
 
@@ -150,12 +152,16 @@ def plan_transfers(
         network.connect(("old", shard), ("new", shard))
     for shard, size in enumerate(room):
         network.connect(("new", shard), "sink", size)
-    exits = [network.connect(("old", shard), hubs[shard], cost=2) for shard in range(len(old_sizes))]
+    exits = [
+        network.connect(("old", shard), hubs[shard], cost=2) for shard in range(len(old_sizes))
+    ]
     entries = [network.connect(hubs[shard], ("new", shard)) for shard in range(len(room))]
     network.saturate("source", "sink")
 
     leaving, arriving = [arc.flow for arc in exits], [arc.flow for arc in entries]
-    transfers = [Transfer(shard, shard, size - leaving[shard]) for shard, size in enumerate(old_sizes)]
+    transfers = [
+        Transfer(shard, shard, size - leaving[shard]) for shard, size in enumerate(old_sizes)
+    ]
     neighbours = defaultdict(list)
     for shard, hub in enumerate(hubs):
         neighbours[hub].append(shard)
@@ -216,8 +222,12 @@ def _row_blocks(rows: DataFrame, transfers: Sequence[Transfer]) -> dict[int, lis
 
 def _rewrite(layout: Layout, cuts: Mapping[str, list[_Block]], path: str) -> dict[int, list[str]]:
     """Write every block of the cut files by itself, and return each block's new files in order."""
-    listed = [(file, own[0].number, [block.first_row for block in own]) for file, own in cuts.items()]
-    plan = _table(layout.spark, listed, file=pa.string(), first=pa.int64(), starts=pa.list_(pa.int64()))
+    listed = [
+        (file, own[0].number, [block.first_row for block in own]) for file, own in cuts.items()
+    ]
+    plan = _table(
+        layout.spark, listed, file=pa.string(), first=pa.int64(), starts=pa.list_(pa.int64())
+    )
     block = F.expr("first + size(filter(starts, start -> start <= row_no)) - 1")
     piece = f"piece{uuid.uuid4().hex[:8]}"
     (

@@ -2,7 +2,7 @@
 
 This is multiple-instance learning with a noisy-or (Viola, Platt and Zhang, 2005). A logistic model
 over hashed words and character n-grams gives each sentence a probability, and a document is clean
-only if all its sentences are. One insult therefore weighs the same in a long text as in a short one.
+only if all its sentences are. So an insult weighs the same in a long text as in a short one.
 """
 
 from collections.abc import Iterator

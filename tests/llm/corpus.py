@@ -39,6 +39,13 @@ def write_table(folder, name: str, **columns) -> None:
     pq.write_table(pa.table(columns), folder / f"{name}.parquet")
 
 
+def read_texts(folder) -> dict[int, str]:
+    return {
+        row["doc_id"]: row["text"]
+        for row in pq.read_table(folder / "documents.parquet").to_pylist()
+    }
+
+
 def in_order(rows: Iterable) -> list[tuple]:
     """Rows as tuples in a fixed order, with nulls allowed."""
     return sorted(map(tuple, rows), key=repr)

@@ -40,7 +40,13 @@ def test_features_are_the_word_and_its_marked_character_grams():
 
 def test_the_offending_sentence_is_found_at_the_end_of_a_long_text(spark, toxicity_model):
     clean = sentences(random.Random(2), 3000)
-    rows = [(1, clean), (2, f"{clean} Ba ñu SNARVY ke! Mi so."), (None, "grolf"), (3, None), (3, "?")]
+    rows = [
+        (1, clean),
+        (2, f"{clean} Ba ñu SNARVY ke! Mi so."),
+        (None, "grolf"),
+        (3, None),
+        (3, "?"),
+    ]
     table = documents(spark, rows)
     scored = {row.text: row for row in score_toxicity(table, toxicity_model).collect()}
     assert [scored[text].score > 0.5 for _, text in rows] == [False, True, True, False, False]
@@ -60,34 +66,47 @@ def test_quality_is_judged_on_the_whole_text(spark):
     texts = [sentences(draw, 5), good[0] + " BUY!!" * 300_000, "unseen " * 50, None, "", " "]
     scored = score_quality(documents(spark, [(None, text) for text in texts * 2]), model).collect()
     scores = {row.text: row.score for row in scored}
-    assert len(scored) == 12 and scores[texts[0]] > 0.9 > 0.1 > max(scores[texts[1]], scores[texts[2]])
+    assert len(scored) == 12
+    assert scores[texts[0]] > 0.9 > 0.1 > max(scores[texts[1]], scores[texts[2]])
     assert 0 < scores[None] == scores[""] == scores[" "] < 1
 
 
 def test_the_sample_keeps_its_bounds_and_ignores_unusable_labels(spark):
     table = documents(spark, [(n, f"{n:09}") for n in range(100)] + [(None, "x"), (200, "y" * 99)])
-    labels = documents(spark, [(n, n % 2) for n in (*range(50), 200)] + [(None, 1), (60, None), (0, 1)], LABELS)
+    labels = documents(
+        spark, [(n, n % 2) for n in (*range(50), 200)] + [(None, 1), (60, None), (0, 1)], LABELS
+    )
     texts, known = labelled_sample(table, labels, SampleBounds(max_bytes=1000))
-    assert sorted(zip(map(int, texts.to_pylist()), known)) == [(n, n % 2 or n == 0) for n in range(50)]
+    assert sorted(
+        zip(map(int, texts.to_pylist()), known)
+    ) == [(n, n % 2 or n == 0) for n in range(50)]
     few, _ = labelled_sample(table.repartition(5), labels, SampleBounds(20, max_bytes=1000))
     assert few == texts[:20] == labelled_sample(table, labels, SampleBounds(max_bytes=200))[0]
 
 
 def test_models_without_examples_are_neutral(spark):
-    empty, labels, one = documents(spark, []), documents(spark, [], LABELS), documents(spark, [(1, "a")])
+    empty, labels = documents(spark, []), documents(spark, [], LABELS)
+    one = documents(spark, [(1, "a")])
     toxicity, quality = train_toxicity(empty, labels), train_quality(empty, labels)
-    assert (score_toxicity(one, toxicity).first().score, score_quality(one, quality).first().score) == (0, 0.5)
-    assert score_toxicity(empty, toxicity).collect() == score_quality(empty, quality).collect() == []
+    assert score_toxicity(one, toxicity).first().score == 0
+    assert score_quality(one, quality).first().score == 0.5
+    assert score_toxicity(empty, toxicity).isEmpty() and score_quality(empty, quality).isEmpty()
 
 
-@pytest.mark.parametrize(("job", "label"), [(noisy_or_toxicity, "toxic"), (subword_quality, "quality")])
+@pytest.mark.parametrize(
+    ("job", "label"), [(noisy_or_toxicity, "toxic"), (subword_quality, "quality")]
+)
 def test_held_out_labels_are_predicted_without_being_seen(spark, data_root, tmp_path, job, label):
     folder = data_root / "sf0.01"
-    truth = {row["doc_id"]: row[label] for row in pq.read_table(folder / "labels.parquet").to_pylist()}
+    truth = {
+        row["doc_id"]: row[label] for row in pq.read_table(folder / "labels.parquet").to_pylist()
+    }
     held_out = {doc_id for doc_id in truth if zlib.crc32(str(doc_id).encode()) % 5 == 0}
     results = job(spark, str(folder)).collect()
     assert {row.doc_id for row in results if row.held_out} & set(truth) == held_out
-    assert np.mean([row.predicted == truth[row.doc_id] for row in results if row.doc_id in held_out]) > 0.95
+    assert np.mean(
+        [row.predicted == truth[row.doc_id] for row in results if row.doc_id in held_out]
+    ) > 0.95
 
     (tmp_path / "documents.parquet").symlink_to(folder / "documents.parquet")
     flipped = [value ^ (doc_id in held_out) for doc_id, value in truth.items()]

@@ -7,7 +7,7 @@ from tallygrid.llm.jobs import template_decontamination
 from tests.llm.corpus import documents, in_order, prose
 
 # The questions and the people in them are made up.
-QUESTION = "{} walks {} {} to school and then {} cycles {} {} back. How far does {} travel in total?"
+QUESTION = "{} walks {} {} to school and then {} cycles {} {} back. How far does {} travel today?"
 ITEM = QUESTION.format("Mira", 3, "km", "Mira", 12, "km", "Mira")
 SHORT_ITEM = "name the longest river in town"
 ITEMS = [(1, ITEM), (5, ITEM), (2, SHORT_ITEM), (3, "yes or no"), (4, None), (None, "")]
@@ -23,7 +23,11 @@ def test_quotes_and_consistent_rewrites_are_flagged(spark):
     cases = [
         (1, f"{filler} {ITEM}", quoted),
         (2, "“" + ITEM.upper().replace(" ", " \n") + "”", quoted),
-        (3, QUESTION.format("Élan", "seven", "miles", "Élan", "1,250.5", "miles", "Élan"), rewritten),
+        (
+            3,
+            QUESTION.format("Élan", "seven", "miles", "Élan", "1,250.5", "miles", "Élan"),
+            rewritten,
+        ),
         (4, QUESTION.format("Tom", 5, "km", "Ana", 8, "km", "Joe"), clean),
         (5, QUESTION.format("Tom", 5, "km", "Tom", 5, "km", "Tom"), clean),
         (6, f"{SHORT_ITEM}: {ITEM}", (True, False, [1, 2])),

@@ -59,7 +59,8 @@ def test_groups_across_many_cells_match_brute_force(spark):
 def test_unusable_vectors_link_with_nothing_and_a_tie_links(spark, tmp_path):
     unit, at_threshold = [1.0, 0.0, 0.0, 0.0], [49.0, 9.0, 3.0, 3.0]
     unusable = [None, [], [0.0] * 4, *([1.0, 0.0, 0.0, odd] for odd in (None, math.nan, math.inf))]
-    alone = [(vector, 1) for vector in unusable * 2] + [(unit, None)] * 2 + [(unit, 2), (unit[:3], 1)]
+    alone = [(vector, 1) for vector in unusable * 2]
+    alone += [(unit, None)] * 2 + [(unit, 2), (unit[:3], 1)]
     rows = [(1, unit, 1), (1, unit, 1), (2, at_threshold, 1), (None, unit, 1)]
     rows += [(number, *row) for number, row in enumerate(alone, start=10)]
     write_table(tmp_path, "embeddings", **dict(zip(("vec_id", "embedding", "label"), zip(*rows))))

@@ -24,14 +24,18 @@ def rank_file(tmp_path_factory):
     """A made-up vocabulary: all bytes, and the plain syllables of the test texts."""
     subwords = [bytes([n]) for n in range(256)] + [s.encode() for s in SYLLABLES if s.isascii()]
     path = tmp_path_factory.mktemp("ranks") / "tiny.tiktoken"
-    path.write_text("".join(f"{base64.b64encode(s).decode()} {n}\n" for n, s in enumerate(subwords)))
+    path.write_text(
+        "".join(f"{base64.b64encode(s).decode()} {n}\n" for n, s in enumerate(subwords))
+    )
     return str(path)
 
 
 @pytest.fixture
 def network():
     untrained = Network(SHAPE, CodeTree.from_counts(np.arange(1.0, VOCABULARY + 1) ** 2))
-    return Network(SHAPE, untrained.tree, np.random.default_rng(1).normal(0, 0.5, untrained.table.shape))
+    return Network(
+        SHAPE, untrained.tree, np.random.default_rng(1).normal(0, 0.5, untrained.table.shape)
+    )
 
 
 def unigram_scores(training: list, text) -> tuple:
@@ -50,7 +54,8 @@ def test_windows_score_every_subword_and_the_end_once():
     subwords = np.array([subword for text in texts for subword in text])
     windows = context_windows(subwords, bounds_of(list(map(len, texts))), 0, SHAPE)
     for number, text in enumerate(texts):
-        rows, scored = windows.subwords[windows.text == number], windows.scored[windows.text == number]
+        own = windows.text == number
+        rows, scored = windows.subwords[own], windows.scored[own]
         assert rows[:, 1:][scored].tolist() == [*text, 0]
         assert rows[:, :-1][scored].tolist() == [0, *text]
         assert not scored[1:, : SHAPE.overlap].any()
@@ -91,7 +96,14 @@ def test_word_order_is_learned_and_rare_words_get_their_counts(spark, rank_file)
     model = train_language_model(documents(spark, enumerate(texts)), training, rank_file)
     assert len(model.lexicon.counts) <= 20
 
-    probes = ["BA ke mi so tu ra " * 5, "ra tu so mi ke ba " * 5, None, "", "qq É", prose(draw, 200_000)]
+    probes = [
+        "BA ke mi so tu ra " * 5,
+        "ra tu so mi ke ba " * 5,
+        None,
+        "",
+        "qq É",
+        prose(draw, 200_000),
+    ]
     rows = [*enumerate(probes), (0, probes[0]), (None, None)]
     scored = score_texts(documents(spark, rows), model).collect()
     assert len(scored) == len(rows)

@@ -13,7 +13,8 @@ def test_variable_fields_become_wildcards(spark):
     texts += [f"Page  {n}\tof 9, mail {name}@example.org" for n, name in enumerate("abc")]
     texts += ["This page was lost in a flood last spring", "seen twice only", "seen twice only"]
     found = template_lines(documents(spark, enumerate(texts)), RULES)
-    assert in_order(found.select("document.doc_id", "template", "n_documents").collect()) == in_order(
+    found = found.select("document.doc_id", "template", "n_documents")
+    assert in_order(found.collect()) == in_order(
         [(n, "This page was written by <*> for the archive", 7) for n in range(7)]
         + [(n, "Page <*> of <*> mail <*>", 3) for n in range(7, 10)]
     )

@@ -2,12 +2,23 @@ import random
 from itertools import combinations
 
 import numpy as np
-import pyarrow.parquet as pq
 
 from tallygrid.llm import arrays
 from tallygrid.llm.jobs import superminhash_dedup
-from tallygrid.llm.minhash import Similarity, drop_near_duplicates, near_duplicate_groups, superminhash
-from tests.llm.corpus import documents, in_order, prose, smallest_linked, with_words_changed
+from tallygrid.llm.minhash import (
+    Similarity,
+    drop_near_duplicates,
+    near_duplicate_groups,
+    superminhash,
+)
+from tests.llm.corpus import (
+    documents,
+    in_order,
+    prose,
+    read_texts,
+    smallest_linked,
+    with_words_changed,
+)
 
 
 def brute_force(texts: dict, width: int, percent: int) -> list[tuple]:
@@ -87,5 +98,5 @@ def test_an_empty_table_has_no_groups(spark):
 
 def test_the_job_matches_brute_force(spark, data_root):
     folder = data_root / "sf0.001"
-    texts = dict(zip(*pq.read_table(folder / "documents.parquet").select([0, 1]).to_pydict().values()))
+    texts = read_texts(folder)
     assert in_order(superminhash_dedup(spark, str(folder)).collect()) == brute_force(texts, 3, 85)

@@ -43,7 +43,7 @@ def test_rows_are_emitted_by_floor_and_fraction_of_their_rate(spark):
     by_source = Counter(source for _, source in emitted.elements())
     assert by_source == pytest.approx({"a": 4500, "b": 1000, None: 3}, rel=0.06)
 
-    counted = count_copies(table.repartition(7), rates).select("doc_id", "source", "copies").collect()
+    counted = count_copies(table.repartition(7), rates)["doc_id", "source", "copies"].collect()
     assert Counter(row[:2] for row in counted for _ in range(row.copies)) == emitted
     assert in_order(mix_sources(table, rates, seed=1).collect()) != in_order(mixed.collect())
 

@@ -3,7 +3,6 @@ import random
 import re
 
 import numpy as np
-import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,7 +11,7 @@ from tallygrid.llm.arrays import bounds_of
 from tallygrid.llm.jobs import suffix_array_dedup
 from tallygrid.llm.repeats import remove_repeats
 from tallygrid.llm.suffix_array import suffix_arrays
-from tests.llm.corpus import documents, in_order, prose, with_words_changed
+from tests.llm.corpus import documents, in_order, prose, read_texts, with_words_changed
 
 
 def brute_force(texts: dict, window: int) -> dict:
@@ -51,7 +50,9 @@ def test_copies_quotes_runs_and_odd_rows_match_brute_force(spark):
     original, quote, footer, long_text = (prose(draw, words) for words in (150, 30, 10, 30_000))
     texts = [None, "", "x" * 99, "y" * 100, "y" * 101, "é" * 4000, long_text + long_text[60_000:]]
     texts += [original] * 70 + [with_words_changed(draw, original, 3) for _ in range(70)]
-    texts += [f"{prose(draw, 20)} {quote} {prose(draw, 9)} {footer} {prose(draw, 9)}" for _ in range(150)]
+    texts += [
+        f"{prose(draw, 20)} {quote} {prose(draw, 9)} {footer} {prose(draw, 9)}" for _ in range(150)
+    ]
     texts = dict(zip(draw.sample(range(-500, 500), len(texts)), texts))
     # A window never reaches from one document into the next.
     texts |= {600: "p" * 60, 601: "q" * 60, 602: "p" * 60 + "q" * 60, 2**62: original}
@@ -84,9 +85,11 @@ def test_an_empty_table_stays_empty(spark):
 
 def test_the_job_reports_what_brute_force_removes(spark, data_root):
     folder = data_root / "sf0.001"
-    texts = dict(zip(*pq.read_table(folder / "documents.parquet").select([0, 1]).to_pydict().values()))
+    texts = read_texts(folder)
     expected = []
     for doc_id, (spans, kept) in brute_force(texts, 100).items():
         size = len(texts[doc_id].encode())
-        expected.append((doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
+        expected.append(
+            (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        )
     assert in_order(suffix_array_dedup(spark, str(folder)).collect()) == in_order(expected)
