@@ -32,7 +32,9 @@ class Profiles:
         # Without their last digits, means that differ only by the order of summing are equal.
         mean = F.expr("bround(avg(score), 11) AS score")
         means = materialize(scores.groupBy("area_code", "category_id").agg(mean))
-        categories = number_rows(means.select("category_id").distinct(), ["category_id"], "coordinate")
+        categories = number_rows(
+            means.select("category_id").distinct(), ["category_id"], "coordinate"
+        )
         categories = materialize(categories.withColumn("coordinate", F.expr("int(coordinate - 1)")))
         as_map = F.expr("map_from_entries(collect_list(struct(coordinate, score))) AS scores")
         areas = lookup(means, categories, ["category_id"]).groupBy("area_code").agg(as_map)
@@ -48,7 +50,9 @@ class Profiles:
 
     def by_category(self, rows: DataFrame, column: str) -> DataFrame:
         """Unfold an array of coordinates into one row per `category_id`."""
-        unfolded = rows.select(*rows.drop(column).columns, F.posexplode(column).alias("coordinate", column))
+        unfolded = rows.select(
+            *rows.drop(column).columns, F.posexplode(column).alias("coordinate", column)
+        )
         return lookup(unfolded, self.categories, ["coordinate"]).drop("coordinate")
 
 
@@ -100,7 +104,8 @@ def segment_areas(
         "area_code", "category_count", "segment", F.sqrt(_total(squares)).alias("centre_distance")
     )
     as_map = F.expr("map_from_entries(collect_list(struct(category_id, centre))) AS centre")
-    return areas, profiles.by_category(centres, "centre").groupBy("segment", "area_count").agg(as_map)
+    coordinates = profiles.by_category(centres, "centre")
+    return areas, coordinates.groupBy("segment", "area_count").agg(as_map)
 
 
 def _fit_segments(areas: DataFrame, segment_count: int, distinct: int, seed: int) -> KMeansModel:

@@ -43,14 +43,18 @@ def _load(options: argparse.Namespace) -> int:
             fact=FACTS[options.fact],
             initial_dimensions=options.initial_dimensions,
             rules=SheetRules(options.years, {**UNIT_RULES, **dict(options.unit)}),
-            conventions=Conventions(options.blank, options.aggregate_area, tuple(options.quantiles)),
+            conventions=Conventions(
+                options.blank, options.aggregate_area, tuple(options.quantiles)
+            ),
             strict=options.strict,
         )
     except LoadRefusedError as refusal:
         with output_folder(spark, options.report, "refusal").publishing() as report:
             report.write("findings", refusal.validation.findings).show(truncate=False)
         count = sum(refusal.validation.violations.values())
-        print(f"tallygrid: {refusal}; all {count} are in {report.path('findings')}", file=sys.stderr)
+        print(
+            f"tallygrid: {refusal}; all {count} are in {report.path('findings')}", file=sys.stderr
+        )
         return EXIT_REFUSED
     result.stage_sizes().show(truncate=False)
     return 0

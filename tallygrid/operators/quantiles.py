@@ -36,7 +36,9 @@ def group_quantiles(
 def split_quantiles(split: SplitGroups, quantiles: Mapping[str, float]) -> DataFrame:
     """`group_quantiles` of groups that are already split, for instance to be ranked as well."""
     positions = {name: _locate(probability)[0] for name, probability in quantiles.items()}
-    wanted = parts_holding(split.parts, quantiles).select(*split.part_key, "group_size", "rows_before")
+    wanted = parts_holding(split.parts, quantiles).select(
+        *split.part_key, "group_size", "rows_before"
+    )
     rows_so_far = F.sum(split.weight) if split.weight else F.row_number()
     placed = lookup(split.rows, wanted, split.part_key, "inner").withColumn(
         "value_position", F.col("rows_before") + rows_so_far.over(split.within_part)

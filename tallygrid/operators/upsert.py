@@ -98,7 +98,7 @@ def _attributes(stored: DataFrame, members: DataFrame, key: str) -> list[str]:
 
 
 def _beside_members(stored: DataFrame, members: DataFrame, key: str) -> DataFrame:
-    """Add each stored row's `_current` attributes and the `_incoming` ones, null without a member."""
+    """Add each stored row's `_current` attributes and the `_incoming` ones, null if none."""
     packed = F.struct(key, *map(quoted, _attributes(stored, members, key)))
     incoming = members.select(key, packed.alias("_incoming"))
     as_incoming = packed.cast(incoming.schema.toNullable()["_incoming"].dataType)

@@ -66,7 +66,10 @@ def load_staged_panel(
 
 
 def load_in_two_halves(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, staging_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    staging_dir: str | None = None,
 ) -> DataFrame:
     """Stage the panel, then load and score it from staging alone, and return each cell's results.
 

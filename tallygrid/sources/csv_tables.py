@@ -88,7 +88,8 @@ class CsvTable:
 
     def _records(self, files: DataFrame, headers: Mapping[str, str], multi_line: bool) -> DataFrame:
         width = files.agg(F.max(F.size("header"))).first()[0]
-        reader = self.spark.read.format("csv").schema(", ".join(f"c{n} string" for n in range(width)))
+        all_text = ", ".join(f"c{place} string" for place in range(width))
+        reader = self.spark.read.format("csv").schema(all_text)
         reader = reader.options(header=True, escape='"', multiLine=multi_line)
         records = scan_files(reader, self.spark, self.path).selectExpr(
             "_metadata.file_name",

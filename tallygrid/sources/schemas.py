@@ -84,7 +84,8 @@ def as_declared(rows: DataFrame, field: T.StructField) -> Column:
         cell = F.lit(None)
     elif rows.schema[field.name].dataType == _TEXT and isinstance(field.dataType, T.NumericType):
         is_whole = isinstance(field.dataType, T.IntegralType)
-        cell = (whole_number(field.name) if is_whole else decimal_number(cell)).try_cast(field.dataType)
+        number = whole_number(field.name) if is_whole else decimal_number(cell)
+        cell = number.try_cast(field.dataType)
     return cell.cast(field.dataType).alias(field.name)
 
 

@@ -58,7 +58,7 @@ class MergedTable:
         return self._runs(pending).drop("_bucket")
 
     def near(self, rows: DataFrame, pending: Release | None = None) -> DataFrame:
-        """The part of `unmerged` in the buckets of these rows, so all that has one of their keys."""
+        """The part of `unmerged` in these rows' buckets, which includes all of their keys."""
         buckets = [str(bucket) for (bucket,) in rows.select(self._bucket()).distinct().collect()]
         runs = self._runs(pending)
         return runs.where(f"_bucket IN ({', '.join(buckets) or 'NULL'})").drop("_bucket")

@@ -18,7 +18,9 @@ def fact_with_keys(release: Release) -> DataFrame:
     fact = rows = release.read("fact")
     for name, key in DIMENSION_KEYS.items():
         reference = _reference(fact, name)
-        rows = lookup(rows, release.read(f"dim_{name}").selectExpr(f"id AS {reference}", key), [reference])
+        rows = lookup(
+            rows, release.read(f"dim_{name}").selectExpr(f"id AS {reference}", key), [reference]
+        )
     return rows.select(*CELL_KEY, *fact.columns)
 
 
@@ -47,7 +49,9 @@ def member_usage(release: Release, blank: str = EMPTY_ATTRIBUTE) -> DataFrame:
 def with_grade_counts(indicators: DataFrame, release: Release) -> DataFrame:
     """Add `a_count` to `d_count`: the rows of each `indicator_code` in a graded fact, by grade."""
     names = {letter: f"{letter.lower()}_count" for letter in (*GRADE_THRESHOLDS, LOWEST_GRADE)}
-    counts = [F.count_if(F.col("relative_value") == letter).alias(name) for letter, name in names.items()]
+    counts = [
+        F.count_if(F.col("relative_value") == letter).alias(name) for letter, name in names.items()
+    ]
     by_id = release.read("fact").groupBy(F.col("dim_indicator_id").alias("id")).agg(*counts)
     by_code = lookup(by_id, release.read("dim_indicator").select("id", "indicator_code"), ["id"])
     counted = lookup(indicators, by_code, ["indicator_code"]).fillna(0, list(names.values()))

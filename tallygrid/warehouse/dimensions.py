@@ -175,7 +175,9 @@ def attribute_rows(stored: Dimensions) -> DataFrame:
         attributes = F.map_from_arrays(F.lit(names), texts).cast("map<string, string>")
         return table.select("id", F.explode(attributes).alias("attribute_name", "attribute_text"))
 
-    return per_dimension({name: unfolded(stored[name], key) for name, key in DIMENSION_KEYS.items()})
+    return per_dimension(
+        {name: unfolded(stored[name], key) for name, key in DIMENSION_KEYS.items()}
+    )
 
 
 def unknown_income_rows(master_income: DataFrame, master_area: DataFrame) -> DataFrame:

@@ -58,9 +58,14 @@ def audit_listing(listing: DataFrame, headers: Mapping[str, str] = SHEET_HEADERS
 
 
 def delivery_id(is_late: bool, source_id: Column, record_no: Column) -> Column:
-    """A row id under which the records of late files sort after all rows of the stacked sheets."""
+    """A row id under which the records of late files sort after all rows of the stacked sheets.
+
+    It is null without a `source_id`.
+    """
     parts = F.lit(is_late).alias("is_late"), source_id.alias("source_id")
-    return F.when(source_id.isNotNull(), F.struct(*parts, record_no.cast("bigint").alias("record_no")))
+    return F.when(
+        source_id.isNotNull(), F.struct(*parts, record_no.cast("bigint").alias("record_no"))
+    )
 
 
 def as_source_rows(records: DataFrame) -> DataFrame:
@@ -92,7 +97,9 @@ def ingest_folder(
 def _inspected(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     was_skipped = is_hidden() & F.col("content").isNull()
     reason = F.when(was_skipped, "hidden_name").otherwise("missing_columns")
-    return files.withColumns({"missing_columns": _joined(missing_headers(headers)), "reason": reason})
+    return files.withColumns(
+        {"missing_columns": _joined(missing_headers(headers)), "reason": reason}
+    )
 
 
 def _refusals(inspected: DataFrame) -> DataFrame:

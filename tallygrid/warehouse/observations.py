@@ -88,7 +88,7 @@ class Screening:
         )
 
     def followed_by(self, late: "Screening") -> "Screening":
-        """These rows and later ones, whose accepted rows supersede the earlier rows of their series."""
+        """These rows and later ones, which supersede the earlier rows of their series."""
         series = ["area_id", "indicator_id"]
         winners = accepted_rows(late.rows).selectExpr(*series, "row_id AS late_row_id")
         is_overruled = "late_row_id IS NOT NULL AND coalesce(reason = 'superseded', true)"
@@ -115,7 +115,8 @@ class Screening:
         """The rows' cells. A filled one in a year that the master lacks is an `unknown_year`."""
         years = listed_years(self.master_year).withColumn("is_listed", F.lit(True))
         status = F.expr("IF(is_listed OR status = 'missing', status, 'unknown_year')")
-        return lookup(unfold_numbers(rows, self.rules), years, ["year"]).withColumn("status", status)
+        cells = lookup(unfold_numbers(rows, self.rules), years, ["year"])
+        return cells.withColumn("status", status)
 
 
 def screen_sheets(

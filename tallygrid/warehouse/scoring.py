@@ -52,9 +52,11 @@ def threshold_report(master_indicator: DataFrame, thresholds: DataFrame) -> Data
 
 
 def with_adopted_thresholds(master_indicator: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """The master with computed thresholds in place of its own. Other rows keep their finite ones."""
+    """The master with computed thresholds in place of its own, which otherwise stay if finite."""
     computed = thresholds.select(*INDICATOR, F.struct(*THRESHOLD_COLUMNS).alias("_computed"))
-    adopted = {name: F.coalesce(f"_computed.{name}", finite_or_null(name)) for name in THRESHOLD_COLUMNS}
+    adopted = {
+        name: F.coalesce(f"_computed.{name}", finite_or_null(name)) for name in THRESHOLD_COLUMNS
+    }
     merged = lookup(master_indicator, computed, INDICATOR).withColumns(adopted)
     return merged.select(*map(quoted, master_indicator.columns))
 

@@ -37,7 +37,9 @@ def folder(tmp_path_factory):
         master_area=records("id area_name", (1, "Alder"), (2, "Birch")),
         master_income=records("provinsi id_pendapatan", ("Alder", "L"), ("Elm", "H")),
         master_indicator=records(
-            "indicator_code unit threshold_grade_a", ("NET", "%", 5), ("ODD", "?", 1), (None, "%", None)
+            "indicator_code unit threshold_grade_a", ("NET", "%", 5), ("ODD", "?", 1), (
+                None, "%", None
+            )
         ),
         master_year=records("year notes", (2018, None), (2019, None), (None, "keyless")),
     )
@@ -121,7 +123,9 @@ def test_later_jobs_start_from_the_published_staging_table(spark, folder, tmp_pa
         (2, 2018, 0, 5.5),
         (2, 2019, 100, 5.5),
     ]
-    release = run_staged_load(spark, staging, folder, str(tmp_path / "out"), conventions=conventions)
+    release = run_staged_load(
+        spark, staging, folder, str(tmp_path / "out"), conventions=conventions
+    )
     graded = rows_of(release.read("fact"), "value", "relative_value")
     assert graded == [(1.0, None), (5.0, "D"), (6.0, "A")] + [(None, None)] * 5
     assert rows_of(release.read("fact_counts")) == [(8, 3, 2)]

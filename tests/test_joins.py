@@ -49,7 +49,7 @@ def test_only_tables_known_to_be_small_fit_a_broadcast(spark):
 
 
 def test_millions_of_equal_keys_in_a_tiny_file_are_not_broadcast_as_they_are(spark, tmp_path):
-    spark.range(5_000_000, numPartitions=1).selectExpr("7L AS id").write.parquet(str(tmp_path / "t"))
+    spark.range(5_000_000).selectExpr("7L AS id").write.parquet(str(tmp_path / "t"))
     repeated = spark.read.parquet(str(tmp_path / "t"))
     assert not fits_broadcast(repeated)
     members = lookup(spark.range(10), repeated, ["id"], "semi")

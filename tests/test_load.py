@@ -146,7 +146,9 @@ def test_dimensions_are_taken_over_from_sheets_under_either_naming(spark, tmp_pa
 
 
 def test_a_retired_indicator_keeps_its_attributes_under_the_other_naming(spark, tmp_path):
-    folder = write_tables(tmp_path, dim_indicator=records("indicator_code area_type_id", ("OLD", "T1")))
+    folder = write_tables(
+        tmp_path, dim_indicator=records("indicator_code area_type_id", ("OLD", "T1"))
+    )
     path = tmp_path / "dim_indicator.parquet"
     pq.write_table(pq.read_table(path).rename_columns(OTHER_NAMES), path)
     assert rows_of(load_dim_indicator(spark, folder), "area_type_id") == [("T1",)]

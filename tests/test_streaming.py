@@ -153,7 +153,9 @@ def test_streamed_area_edits_end_in_the_batch_dimension_with_stable_ids(spark, o
     assert ever_written.select("id", "area_code").distinct().count() == len(streamed)
 
 
-def test_many_batches_are_merged_in_tiers_and_a_few_keys_read_only_their_buckets(spark, tmp_path, capsys):
+def test_many_batches_are_merged_in_tiers_and_a_few_keys_read_only_their_buckets(
+    spark, tmp_path, capsys
+):
     output = ReleaseFolder(spark, str(tmp_path))
     table = MergedTable(output, "latest", lambda rows: keep_last(rows, ["key"]), ["key"])
     for batch in range(21):
