@@ -77,9 +77,8 @@ def test_the_sample_keeps_its_bounds_and_ignores_unusable_labels(spark):
         spark, [(n, n % 2) for n in (*range(50), 200)] + [(None, 1), (60, None), (0, 1)], LABELS
     )
     texts, known = labelled_sample(table, labels, SampleBounds(max_bytes=1000))
-    assert sorted(
-        zip(map(int, texts.to_pylist()), known)
-    ) == [(n, n % 2 or n == 0) for n in range(50)]
+    drawn = sorted(zip(map(int, texts.to_pylist()), known))
+    assert drawn == [(n, n % 2 or n == 0) for n in range(50)]
     few, _ = labelled_sample(table.repartition(5), labels, SampleBounds(20, max_bytes=1000))
     assert few == texts[:20] == labelled_sample(table, labels, SampleBounds(max_bytes=200))[0]
 
@@ -104,9 +103,8 @@ def test_held_out_labels_are_predicted_without_being_seen(spark, data_root, tmp_
     held_out = {doc_id for doc_id in truth if zlib.crc32(str(doc_id).encode()) % 5 == 0}
     results = job(spark, str(folder)).collect()
     assert {row.doc_id for row in results if row.held_out} & set(truth) == held_out
-    assert np.mean(
-        [row.predicted == truth[row.doc_id] for row in results if row.doc_id in held_out]
-    ) > 0.95
+    hits = [row.predicted == truth[row.doc_id] for row in results if row.doc_id in held_out]
+    assert np.mean(hits) > 0.95
 
     (tmp_path / "documents.parquet").symlink_to(folder / "documents.parquet")
     flipped = [value ^ (doc_id in held_out) for doc_id, value in truth.items()]

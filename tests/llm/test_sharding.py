@@ -43,9 +43,8 @@ def test_flow_is_taken_back_where_that_lowers_the_cost():
 def test_only_the_surplus_of_a_shard_or_zone_leaves_it(old_sizes, weights):
     room, zones = capacities(sum(old_sizes), weights), {shard: shard % 3 for shard in range(9)}
     transfers = plan_transfers(old_sizes, room, zones)
-    assert [
-        sum(t.size for t in transfers if t.old == n) for n in range(len(old_sizes))
-    ] == old_sizes
+    sent = [sum(t.size for t in transfers if t.old == n) for n in range(len(old_sizes))]
+    assert sent == old_sizes
     assert [sum(t.size for t in transfers if t.new == n) for n in range(len(room))] == room
     assert sum(t.size for t in transfers if t.old == t.new) == sum(map(min, old_sizes, room))
     within_zones = sum(min(sum(old_sizes[zone::3]), sum(room[zone::3])) for zone in range(3))
@@ -85,9 +84,8 @@ def test_the_job_evens_out_bytes_with_odd_texts(spark, tmp_path):
     write_table(tmp_path, "documents", doc_id=range(len(texts)), text=texts)
     rows = min_cost_resharding(spark, str(tmp_path)).collect()
     assert sorted(row[:4] for row in rows) == [
-        (
-            n, size_of(text), zlib.crc32((text or "").encode()), "bytes"
-        ) for n, text in enumerate(texts)
+        (n, size_of(text), zlib.crc32((text or "").encode()), "bytes")
+        for n, text in enumerate(texts)
     ]
     assert_gapless(rows)
     sizes = [sum(row.size for row in rows if row.shard == shard) for shard in range(16)]
