@@ -8,15 +8,11 @@ allows two, and is settled by that evidence.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygrid.functions.numbers import (
-    UNIT_RULES,
-    NumberRule,
-    UnitRules,
-    finite_or_null,
-    follows_rule,
-)
+from tallygrid.functions.numbers import NumberRule, cell_status, finite_or_null, follows_rule
 from tallygrid.operators.joins import lookup
+from tallygrid.operators.reshape import year_columns
 from tallygrid.sources.scratch import materialize
+from tallygrid.warehouse.cells import STANDARD_RULES, SheetRules, with_numbers
 
 # What people type around and inside numbers: a currency, a percent sign, spaces and underscores.
 _DECORATION = r"(?i)\A\h*+(?:Rp\.?|IDR)|%\h*+\z|[\h_']"
@@ -26,28 +22,34 @@ _FULL_WIDTH_DIGITS = "".join(chr(ord("\N{FULLWIDTH DIGIT ZERO}") + digit) for di
 PLAUSIBLE_FACTOR = 3.0
 
 
-def proposed_repairs(parsed: DataFrame, units: UnitRules = UNIT_RULES) -> DataFrame:
-    """One row per doubtful cell of `parsed`, with a `repaired_value` and the `evidence` for it.
+def proposed_repairs(rows: DataFrame, rules: SheetRules = STANDARD_RULES) -> DataFrame:
+    """One row per doubtful cell of rows with a `unit`, with a `repaired_value` and its `evidence`.
 
     The evidence is the first that decides: `notation` (the text allows one number), `other_years`,
     `sheet_habit`, or `none`, which leaves the value null. `is_plausible` compares the proposal with
     the row's other years, and is null if there are none.
     """
-    readings = materialize(_readings(parsed.where("raw_cell IS NOT NULL"), units))
-    doubtful = readings.where(
-        "status != 'missing' AND (status != 'ok' OR NOT parsed_value <=> only_reading)"
+    judged_rows = _readings(rows, rules).selectExpr(
+        "*",
+        """filter(cells, c -> c.status != 'missing'
+                  AND (c.status != 'ok' OR NOT c.parsed_value <=> c.only_reading)) AS doubtful""",
+        """transform(filter(cells, c -> c.only_reading IS NOT NULL),
+                     c -> struct(abs(c.only_reading) AS size, c.year)) AS settled""",
     )
-    settled = (
-        lookup(readings, doubtful, ["row_id"], "semi", balanced=True)
-        .where("only_reading IS NOT NULL")
-        .groupBy("row_id")
-        .agg(F.expr("collect_list(struct(abs(only_reading) AS size, year)) AS settled"))
+    # Of a row without doubts, only what it tells about its sheet's typist is stored.
+    readings = materialize(
+        judged_rows.selectExpr(
+            "sheet_name",
+            "aggregate(cells, 0, (total, c) -> total + c.notation) AS notation",
+            """IF(size(doubtful) = 0, NULL,
+                  struct(row_id, province, indicator_id, unit, doubtful, settled)) AS doubts""",
+        )
     )
     habits = readings.groupBy("sheet_name").agg(F.expr("sum(notation) AS habit"))
     is_point_nearer = (
         "abs(ln(abs(point_reading) / typical)) <= abs(ln(abs(comma_reading) / typical))"
     )
-    beside_others = lookup(doubtful, settled, ["row_id"], balanced=True)
+    beside_others = readings.select("sheet_name", "doubts.*", F.inline("doubts.doubtful"))
     judged = lookup(beside_others, habits, ["sheet_name"]).selectExpr(
         "*",
         "sort_array(filter(settled, other -> other.year != year)) AS others",
@@ -80,39 +82,45 @@ def proposed_repairs(parsed: DataFrame, units: UnitRules = UNIT_RULES) -> DataFr
     )
 
 
-def _readings(parsed: DataFrame, units: UnitRules) -> DataFrame:
-    """Each cell's two readings, its `only_reading` if it has just one, and its `notation`.
+def _readings(rows: DataFrame, rules: SheetRules) -> DataFrame:
+    """Add `cells`: each one's two readings, its `only_reading` if it has one, and its `notation`.
 
     `notation` is 1 for a cell that must use a decimal point, -1 for a decimal comma, else 0.
     """
-    undecorated = F.regexp_replace("raw_cell", _DECORATION, "")
-    bare = F.translate(undecorated, _FULL_WIDTH_DIGITS, "0123456789")
-    read = parsed.withColumn("bare", bare).select(
-        "*",
-        _reading(F.col("bare"), decimal=".", thousands=",").alias("point_reading"),
-        _reading(F.col("bare"), decimal=",", thousands=".").alias("comma_reading"),
-        follows_rule(F.col("unit"), NumberRule.WHOLE_NUMBER, units).alias("is_whole"),
-    )
-    return read.selectExpr(
-        "row_id",
-        "year",
-        "sheet_name",
-        "province",
-        "indicator_id",
-        "unit",
-        "raw_cell",
-        "status",
-        "value AS parsed_value",
-        "point_reading",
-        "comma_reading",
-        "int(comma_reading IS NULL) - int(point_reading IS NULL) AS notation",
-        """CASE WHEN numeric_cells AND value IS NOT NULL THEN value
-                WHEN point_reading IS NULL OR comma_reading IS NULL OR point_reading = comma_reading
-                    THEN coalesce(point_reading, comma_reading, value)
-                WHEN is_whole
-                    THEN IF(abs(point_reading) > abs(comma_reading), point_reading, comma_reading)
-           END AS only_reading""",
+    unit = F.col("unit")
+
+    def strip(cell: Column) -> Column:
+        undecorated = F.regexp_replace(cell["raw_cell"], _DECORATION, "")
+        return cell.withField("bare", F.translate(undecorated, _FULL_WIDTH_DIGITS, "0123456789"))
+
+    def read(cell: Column) -> Column:
+        status = cell_status(cell["raw_cell"], unit, cell["parsed_value"], rules.units)
+        return (
+            cell.withField("status", status)
+            .withField("point_reading", _reading(cell["bare"], decimal=".", thousands=","))
+            .withField("comma_reading", _reading(cell["bare"], decimal=",", thousands="."))
+        )
+
+    def settle(cell: Column) -> Column:
+        value, point, comma = cell["parsed_value"], cell["point_reading"], cell["comma_reading"]
+        larger = F.when(F.abs(point) > F.abs(comma), point).otherwise(comma)
+        only_reading = (
+            F.when(F.col("numeric_cells") & value.isNotNull(), value)
+            .when(F.coalesce(point == comma, F.lit(True)), F.coalesce(point, comma, value))
+            .when(follows_rule(unit, NumberRule.WHOLE_NUMBER, rules.units), larger)
+        )
+        notation = comma.isNull().cast("int") - point.isNull().cast("int")
+        return cell.withField("only_reading", only_reading).withField("notation", notation)
+
+    cells = F.arrays_zip(
+        F.lit([str(year) for year in rules.years]).alias("year"),
+        F.array(*year_columns(rules.years)).alias("raw_cell"),
+        F.col("parsed_value"),
     )
+    cells = F.filter(cells, lambda cell: cell["raw_cell"].isNotNull())
+    for step in (strip, read, settle):
+        cells = F.transform(cells, step)
+    return with_numbers(rows, rules, "parsed_value").withColumn("cells", cells)
 
 
 def _reading(text: Column, decimal: str, thousands: str) -> Column:

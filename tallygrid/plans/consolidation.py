@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -167,18 +166,19 @@ def reload_with_late_files(
     """
     tables = Tables(spark, data_dir)
     output = output_folder(spark, output_dir, "observations")
-    files = inbox.finished_files(tables.inbox_files)
+    axes, files = Axes.read(tables), inbox.finished_files(tables.inbox_files)
     late_rows = inbox.as_source_rows(sheet_records(files, inbox.SHEET_HEADERS))
 
     def first_run() -> tuple[observations.Screening, DataFrame]:
-        screening = _screen(tables)
+        rows = finished_rows(tables.source_rows)
+        judged = observations.screen_rows(rows, axes.area, axes.indicator)
         ids = {name: inbox.delivery_id(False, F.col(name), F.lit(0)) for name in _ROW_IDS}
-        screening = replace(screening, rows=screening.rows.withColumns(ids))
+        screening = observations.Screening.of(judged.withColumns(ids), axes.year)
         with output.publishing() as first:
             return screening, screening.write(first, with_raw_cells=True)
 
     def screen_late_rows() -> observations.Screening:
-        return observations.screen_sheets(materialize(late_rows), Axes.read(tables))
+        return observations.screen_sheets(materialize(late_rows), axes)
 
     (earlier, old), late = run_together(spark, first_run, screen_late_rows)
     with output.publishing() as release:

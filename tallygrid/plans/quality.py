@@ -160,4 +160,4 @@ def repair_misread_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     rows = cells.with_units(finished_rows(tables.source_rows), tables.master_indicator)
-    return number_repair.proposed_repairs(cells.parsed_cells(rows))
+    return number_repair.proposed_repairs(rows)

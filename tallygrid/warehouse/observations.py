@@ -122,8 +122,14 @@ class Screening:
 def screen_sheets(
     rows: DataFrame, axes: Axes, rules: SheetRules = STANDARD_RULES, usage: DataFrame | None = None
 ) -> Screening:
-    """Decide which rows count and parse their cells, once."""
-    return Screening.of(screen_rows(rows, axes.area, axes.indicator, usage), axes.year, rules)
+    """Decide which rows count and parse their cells, once.
+
+    Only the rows that are set aside keep their `remarks`, which can be long.
+    """
+    judged = screen_rows(rows, axes.area, axes.indicator, usage)
+    if "remarks" in judged.columns:
+        judged = judged.withColumn("remarks", F.expr("IF(reason IS NULL, NULL, remarks)"))
+    return Screening.of(judged, axes.year, rules)
 
 
 def cell_outcomes(release: Release, rules: SheetRules = STANDARD_RULES) -> DataFrame:

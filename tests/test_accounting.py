@@ -37,9 +37,8 @@ def folder(tmp_path_factory):
         master_area=records("id area_name", (1, "Alder"), (2, "Birch")),
         master_income=records("provinsi id_pendapatan", ("Alder", "L"), ("Elm", "H")),
         master_indicator=records(
-            "indicator_code unit threshold_grade_a", ("NET", "%", 5), ("ODD", "?", 1), (
-                None, "%", None
-            )
+            "indicator_code unit threshold_grade_a",
+            *[("NET", "%", 5), ("ODD", "?", 1), (None, "%", None)],
         ),
         master_year=records("year notes", (2018, None), (2019, None), (None, "keyless")),
     )

@@ -8,7 +8,7 @@ import pytest
 from tallygrid.analytics.number_repair import proposed_repairs
 from tallygrid.plans.quality import approx_distinct_areas, repair_misread_numbers
 from tallygrid.plans.scoring import approx_percentile_positions, approx_thresholds
-from tallygrid.warehouse.cells import SheetRules, parsed_cells
+from tallygrid.warehouse.cells import SheetRules
 from tests.comparison import expected_table
 from tests.tables import frame, rows_of, write_tables
 
@@ -77,7 +77,7 @@ def test_each_kind_of_evidence_settles_a_cell(spark):
         "row_id long, sheet_name string, unit string, y1 string, y2 string",
         [(number, *row) for number, row in enumerate(rows)],
     ).selectExpr("*", "'Alder' AS province", "'X' AS indicator_id", "false AS numeric_cells")
-    repairs = proposed_repairs(parsed_cells(wide, SheetRules(years=[1, 2])))
+    repairs = proposed_repairs(wide, SheetRules(years=[1, 2]))
     assert rows_of(repairs, "raw_cell", "repaired_value", "evidence", "is_plausible") == [
         ("#REF!", None, "none", None),
         ("1.500", None, "none", None),
