@@ -36,8 +36,7 @@ def lookup(
     if not is_small(table):
         table = materialize(table.distinct() if tests_membership else table)
         if not fits_broadcast(table):
-            hot_keys = None if balanced else _hot_keys(rows, on, key_counts)
-            return _shuffled_lookup(rows, table, on, how, hot_keys)
+            return shuffled_lookup(rows, table, on, how, balanced, key_counts)
     elif tests_membership:
         table = table.coalesce(1).distinct()
     return rows.join(F.broadcast(table), list(on), how)
@@ -55,10 +54,16 @@ def left_join_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Data
     return matched.unionByName(unmatched, allowMissingColumns=True)
 
 
-def _shuffled_lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, hot_keys: DataFrame | None
+def shuffled_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    balanced: bool = False,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
-    if hot_keys is None or hot_keys.isEmpty():
+    """`lookup` in a stored table that is never to be broadcast."""
+    if balanced or (hot_keys := _hot_keys(rows, on, key_counts)).isEmpty():
         return rows.join(table.hint("merge"), list(on), how)
     salted, copied = _salt(rows, table, on, hot_keys, "_left_salt")
     return salted.join(copied.hint("merge"), [*on, "_left_salt"], how).drop("_left_salt")
