@@ -35,7 +35,8 @@ def remove_benchmark_leaks(spark: SparkSession, documents: DataFrame, data_dir:
 
 def mix(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or omit rows so that sources, null last, weigh 1, 2, 3. Copies keep their id."""
-    sizes = documents.select("source", mixing.word_count(F.col("text")).alias("size"))
+    size = mixing.word_count(F.col("text")).alias("size")
+    sizes = stage(documents.select("doc_id", "source", size))
     rates = mixing.source_rates(sizes, mixing.cycling_weights(sizes))
     return mixing.mix_sources(documents, rates)
 

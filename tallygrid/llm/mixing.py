@@ -1,5 +1,7 @@
 """Repeat and thin out documents so that each source gets its intended share of the words."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,14 +26,21 @@ def cycling_weights(documents: DataFrame, cycle: tuple[float, ...] = (1, 2, 3))
 
 
 def source_rates(
-    sizes: DataFrame, weights: DataFrame, budget: float = 1.0, max_rate: float = 3.0
+    sizes: DataFrame,
+    weights: DataFrame,
+    budget: float = 1.0,
+    max_rate: float = 3.0,
+    seeds: Sequence[int] = range(16),
 ) -> DataFrame:
-    """Per `source`: `source_size`, its `target` in words, and the `rate` of repetition to meet it.
+    """Per `source`: `source_size`, its `target` in words, the `rate` of repetition, and a `seed`.
+
+    `sizes` has `doc_id`, `source` and `size`. The sources share `budget` times all words by their
+    `weights`. A target stops at `max_rate` times its source's size, and the excess is shared again
+    among the others. Null is a source like any other. A source without words or without a positive
+    weight gets nothing, and repeated weights add up.
 
-    `sizes` has `source` and `size` for each document. The sources share `budget` times all words by
-    their `weights`. A target stops at `max_rate` times its source's size, and the excess is shared
-    again among the others. Null is a source like any other. A source without words or without a
-    positive weight gets nothing, and repeated weights add up.
+    A few long documents can throw a small source far off its target, so each source gets the one
+    of `seeds` whose draws come nearest, or on a tie the smallest.
     """
     totals = sizes.groupBy(_source_key()).agg(F.sum("size").alias("source_size"))
     summed = weights.groupBy(_source_key()).agg(F.sum("weight").cast("double").alias("weight"))
@@ -45,25 +54,26 @@ def source_rates(
     ceiling = F.col("source_size") * float(max_rate)
     target = F.least(F.col("weight") * _words_per_weight(sources, ceiling, budget), ceiling)
     rate = F.least(F.coalesce(F.try_divide(target, "source_size"), F.lit(0.0)), F.lit(max_rate))
-    return sources.select("source", "source_size", target.alias("target"), rate.alias("rate"))
+    rates = sources.select("source", "source_size", target.alias("target"), rate.alias("rate"))
+    return stage(_with_nearest_seed(sizes, rates, seeds))
 
 
-def count_copies(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
+def count_copies(documents: DataFrame, rates: DataFrame) -> DataFrame:
     """Every row, with its source's `source_size` and `target`, and the `copies` that a mix holds.
 
     The added columns replace any of the same names.
     """
-    drawn = _draw_copies(documents, rates, seed)
+    drawn = _draw_copies(documents, rates)
     return unpack(drawn, **{name: F.col(name) for name in ("source_size", "target", "copies")})
 
 
-def mix_sources(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
+def mix_sources(documents: DataFrame, rates: DataFrame) -> DataFrame:
     """Each row floor(`rate`) times, and once more with a chance of the fraction, unchanged.
 
-    The draw is a hash of `seed` and `doc_id`, so reruns agree, and rows whose id is the same or
-    null share one draw. Rows of a source that `rates` lacks are left out.
+    The draw is a hash of the source's `seed` and `doc_id`, so reruns agree, and rows whose id is
+    the same or null share one draw. Rows of a source that `rates` lacks are left out.
     """
-    drawn = _draw_copies(documents, rates, seed)
+    drawn = _draw_copies(documents, rates)
     return unpack(drawn.withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies")))))
 
 
@@ -71,12 +81,27 @@ def _source_key() -> Column:
     return F.struct("source").alias("key")
 
 
-def _draw_copies(documents: DataFrame, rates: DataFrame, seed: int) -> DataFrame:
-    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row.doc_id"), 11) / float(2**53)
+def _copies(seed: Column) -> Column:
+    uniform = F.shiftrightunsigned(F.xxhash64(seed.cast("bigint"), "row.doc_id"), 11) / float(2**53)
     rate = F.coalesce("rate", F.lit(0.0))
-    copies = F.floor(rate).cast("int") + (uniform < rate - F.floor(rate)).cast("int")
-    keyed = rates.select(_source_key(), "source_size", "target", "rate")
-    return beside(documents, _source_key(), keyed).withColumn("copies", copies)
+    return F.floor(rate).cast("int") + (uniform < rate - F.floor(rate)).cast("int")
+
+
+def _beside_rates(documents: DataFrame, rates: DataFrame) -> DataFrame:
+    return beside(documents, _source_key(), rates.withColumn("key", _source_key()))
+
+
+def _draw_copies(documents: DataFrame, rates: DataFrame) -> DataFrame:
+    return _beside_rates(documents, rates).withColumn("copies", _copies(F.col("seed")))
+
+
+def _with_nearest_seed(sizes: DataFrame, rates: DataFrame, seeds: Sequence[int]) -> DataFrame:
+    def trial(seed: Column) -> Column:
+        miss = F.abs(F.sum(F.col("row.size") * _copies(seed)) - F.col("target"))
+        return F.struct(miss.alias("miss"), seed.alias("seed"))
+
+    nearest = F.array_min(F.array(*(trial(F.lit(seed)) for seed in seeds)))["seed"]
+    return _beside_rates(sizes, rates).groupBy(*rates.columns).agg(nearest.alias("seed"))
 
 
 def _words_per_weight(sources: DataFrame, ceiling: Column, budget: float) -> float:

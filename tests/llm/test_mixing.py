@@ -35,7 +35,7 @@ def test_rows_are_emitted_by_floor_and_fraction_of_their_rate(spark):
     rows = [(n, "ab"[n % 2]) for n in range(4000)] + [(None, None), (7, "unlisted"), (0, "a")]
     table = documents(spark, rows, "doc_id bigint, source string")
     rates = spark.sql("VALUES ('a', 0, 0, 2.25D), ('b', 0, 0, 0.5D), (NULL, 0, 0, 3D)")
-    rates = rates.toDF("source", "source_size", "target", "rate")
+    rates = rates.toDF("source", "source_size", "target", "rate").selectExpr("*", "0 AS seed")
     mixed = mix_sources(table, rates)
     assert mixed.columns == table.columns
     emitted = Counter(map(tuple, mixed.select("doc_id", "source").collect()))
@@ -45,10 +45,22 @@ def test_rows_are_emitted_by_floor_and_fraction_of_their_rate(spark):
 
     counted = count_copies(table.repartition(7), rates)["doc_id", "source", "copies"].collect()
     assert Counter(row[:2] for row in counted for _ in range(row.copies)) == emitted
-    assert in_order(mix_sources(table, rates, seed=1).collect()) != in_order(mixed.collect())
+    reseeded = rates.replace(0, 1, "seed")
+    assert in_order(mix_sources(table, reseeded).collect()) != in_order(mixed.collect())
+
+
+def test_small_sources_with_long_documents_come_near_their_targets(spark):
+    sizes = spark.range(500).selectExpr("id AS doc_id", "id % 10 AS source", "id * id AS size")
+
+    def worst_miss(seeds) -> float:
+        rates = source_rates(sizes, cycling_weights(sizes), seeds=seeds)
+        taken = mix_sources(sizes, rates).groupBy("source").sum("size").join(rates, "source")
+        return max(abs(row["sum(size)"] / row.target - 1) for row in taken.collect())
+
+    assert worst_miss(range(16)) < 0.05 < worst_miss([0])
 
 
 def test_an_empty_table_mixes_to_nothing(spark):
     empty = documents(spark, [], "doc_id bigint, source string")
-    rates = source_rates(empty.selectExpr("source", "0L AS size"), cycling_weights(empty))
+    rates = source_rates(empty.selectExpr("doc_id", "source", "0L AS size"), cycling_weights(empty))
     assert mix_sources(empty, rates).isEmpty()
