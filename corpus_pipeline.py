@@ -4,6 +4,8 @@ A stage is a function of (spark, documents, data_dir). All keep the columns that
 extra ones included, and accept empty tables and texts of any length. A null text counts as empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from tallygrid.llm.frames import stage
 from tallygrid.llm.jobs import equal_shards, read_table, training_labels
 from tallygrid.llm.minhash import Similarity, drop_near_duplicates
 from tallygrid.llm.toxicity import drop_toxic, train_toxicity
+from tallygrid.session import build_session
 from tallygrid.sources.scratch import scratch_path
 
 
@@ -63,3 +66,15 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     for _, apply in STAGES:
         documents = stage(apply(spark, documents, data_dir))
     return documents
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents, labels and benchmark")
+    parser.add_argument("output", help="new folder that gets one subfolder per shard")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.partitionBy("shard").parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

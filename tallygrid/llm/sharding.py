@@ -56,6 +56,8 @@ class Layout:
     def of_files(cls, spark: SparkSession, path: str) -> "Layout":
         """A plain Parquet table, in which every file that has rows is a shard, in name order."""
         table = spark.read.parquet(path)
+        if table.columns != spark.read.parquet(path, recursiveFileLookup=True).columns:
+            raise ValueError(f"{path} keeps columns in folder names, which shards would lose")
         return cls(spark, table.schema, [[file] for file in _file_names(table)])
 
     @classmethod

@@ -56,6 +56,12 @@ def test_too_little_room_is_refused():
         plan_transfers([5, 5], [9])
 
 
+def test_a_table_with_columns_in_folder_names_is_refused(spark, tmp_path):
+    documents(spark, [(1, "a")]).write.partitionBy("doc_id").parquet(str(tmp_path / "old"))
+    with pytest.raises(ValueError, match="folder names"):
+        Layout.of_files(spark, str(tmp_path / "old"))
+
+
 def test_only_cut_files_are_rewritten_and_a_layout_can_be_resharded_again(spark, tmp_path):
     old = tmp_path / "old 100% é"
     old.mkdir()
