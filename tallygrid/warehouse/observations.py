@@ -177,12 +177,12 @@ def screen_rows(
     winners are found from the keys alone and travel with the area names, so the wide rows take part
     in a single join that grows with the data. The rows' `key_usage` spares looking for hot names.
     """
-    names, name_counts = area_ids_by_name(master_area), None
+    names = area_ids_by_name(master_area)
     if not is_small(names):
         names = materialize(names)
-        usage = materialize(key_usage(rows)) if usage is None else usage
-        areas = usage.where("domain_name = 'area'")
-        name_counts = areas.selectExpr("used_key AS province", "row_count AS count")
+        usage = usage or materialize(key_usage(rows))
+    areas = (usage or key_usage(rows)).where("domain_name = 'area'")
+    name_counts = areas.selectExpr("used_key AS province", "row_count AS count")
     winners = _contest_winners(rows, names, master_indicator, name_counts)
     resolved = resolve_keys(
         spread_small_input(rows, "row_id"),
