@@ -51,9 +51,15 @@ class StoragePath:
     def parquet_rows(self) -> int:
         """The number of rows in this Parquet file, from its footer."""
         system, path = self.hadoop()
-        jvm, package = self.spark.sparkContext._jvm, "org.apache.parquet.hadoop"
-        file = getattr(jvm, f"{package}.util.HadoopInputFile").fromPath(path, system.getConf())
-        with closing(getattr(jvm, f"{package}.ParquetFileReader").open(file)) as reader:
+        jvm, settings = self.spark.sparkContext._jvm, system.getConf()
+        files, options, readers = (
+            getattr(jvm, f"org.apache.parquet.{name}")
+            for name in (
+                "hadoop.util.HadoopInputFile", "HadoopReadOptions", "hadoop.ParquetFileReader"
+            )
+        )
+        file = files.fromPath(path, settings)
+        with closing(readers.open(file, options.builder(settings).build())) as reader:
             return reader.getRecordCount()
 
     def hadoop(self) -> tuple:
