@@ -25,7 +25,7 @@ from tallygrid.llm.attention import Architecture, CodeTree, Network, Windows, co
 from tallygrid.llm.frames import keeps_only_result, stage
 from tallygrid.llm.subwords import WordSplitter, read_ranks
 from tallygrid.llm.texts import Texts, Tokens, raw_bytes, row_portions
-from tallygrid.operators.joins import lookup
+from tallygrid.operators.joins import shuffled_lookup
 
 _COUNTED_WORDS_PER_FLUSH = 2**20
 _UNSEEN_SUBWORD_COUNT = 0.05
@@ -138,7 +138,7 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     )
     scores = stage(scores.withColumn("row_id", F.monotonically_increasing_id()))
     others = scores.select("row_id", F.explode("others").alias("word"))
-    rare = lookup(others, model.rare_words, ["word"], "inner").groupBy("row_id")
+    rare = shuffled_lookup(others, model.rare_words, ["word"], "inner").groupBy("row_id")
     rare = rare.agg(F.expr("count(*) AS n_rare"), F.expr("sum(log10(count + 1)) AS rare_logs"))
     scale = math.log10(model.n_tokens + model.n_distinct + 1)
     return scores.join(rare.hint("merge"), "row_id", "left").selectExpr(
