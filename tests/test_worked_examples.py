@@ -3,6 +3,7 @@
 A case is a condition that picks some of a job's rows, and those rows in sorted order.
 """
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, date, datetime
 
 import pytest
@@ -244,17 +245,21 @@ SHEET_CASES = {
 
 
 @pytest.fixture(scope="module")
-def panel_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("panel"), **PANEL)
+def picked_rows(spark, tmp_path_factory):
+    """The jobs run a few at a time, since small ones mostly wait for planning."""
 
+    def run(job: str, folder: str, condition: str) -> list[tuple]:
+        return rows_of(JOBS[job](spark, folder).where(condition))
 
-@pytest.fixture(scope="module")
-def sheets_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("sheets"), **SHEETS)
+    pool, futures = ThreadPoolExecutor(3), {}
+    for tables, cases in ((PANEL, PANEL_CASES), (SHEETS, SHEET_CASES)):
+        folder = write_tables(tmp_path_factory.mktemp("worked"), **tables)
+        futures |= {job: pool.submit(run, job, folder, case[0]) for job, case in cases.items()}
+    yield futures
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("job", PANEL_CASES | SHEET_CASES)
-def test_job_gives_the_rows_worked_out_by_hand(spark, panel_dir, sheets_dir, job):
-    condition, *expected = (PANEL_CASES | SHEET_CASES)[job]
-    result = JOBS[job](spark, panel_dir if job in PANEL_CASES else sheets_dir)
-    assert rows_of(result.where(condition)) == [pytest.approx(row) for row in expected]
+def test_job_gives_the_rows_worked_out_by_hand(picked_rows, job):
+    _, *expected = (PANEL_CASES | SHEET_CASES)[job]
+    assert picked_rows[job].result() == [pytest.approx(row) for row in expected]
