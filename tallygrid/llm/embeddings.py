@@ -2,15 +2,15 @@
 
 The upper levels of each label's tree are built on Spark. A *cell* with too many points is split
 around a net of centres, and pairs of cells descend with it, unless their covering radii rule them
-out. Each final cell gets the lower levels in one task, and each remaining pair of cells is
-traversed in one task, which returns link counts and a spanning forest, never the pairs.
+out. Each final cell gets the lower levels in one task. The cells of a subtree of bounded size form
+a *bundle*, and one task traverses the remaining pairs between two bundles, so that a tree is not
+shipped once per partner. It returns link counts and a spanning forest, never the pairs.
 
 Pruning needs clustered data. For vectors spread evenly over many dimensions no radius rules
 anything out, and the work grows with the square of a label's size, still in tasks of bounded size.
 """
 
 import io
-from collections.abc import Iterator
 from functools import partial
 from itertools import count
 
@@ -26,6 +26,7 @@ from tallygrid.operators.joins import lookup
 
 _MAX_CHILDREN = 16
 _CENTRE_CANDIDATES = 64
+_FULL_CELLS_PER_BUNDLE = 8
 
 
 @keeps_only_result
@@ -55,10 +56,11 @@ def embedding_groups(
     placed, cell_pairs = _split_cells(points.drop("content"), chord(min_cosine), cell_points)
     trees = stage(placed.groupBy("cell").applyInArrow(_plant_tree, "cell string, tree binary"))
     found = stage(
-        cell_pairs.join(trees.toDF("a", "left").hint("merge"), "a")
-        .join(trees.toDF("b", "right").hint("merge"), "b")
-        .mapInArrow(
-            partial(_traverse, min_cosine=min_cosine),
+        _assignments(cell_pairs)
+        .join(trees.hint("merge"), "cell")
+        .groupBy("bundles")
+        .applyInArrow(
+            lambda cells: _traverse(cells, min_cosine),
             "point bigint, links bigint, a bigint, b bigint",
         )
     )
@@ -106,9 +108,10 @@ def _unit_vectors(embeddings: DataFrame) -> DataFrame:
 
 
 def _split_cells(points: DataFrame, reach: float, cell_points: int) -> tuple[DataFrame, DataFrame]:
-    """The points in cells of bounded size, and the pairs (`a`, `b`) of cells that may link."""
-    cells = stage(points.groupBy("cell").count())
-    pairs = cells.selectExpr("cell AS a", "cell AS b")
+    """The points in cells of bounded size, and the pairs (`a`, `b`, `bundles`) that may link."""
+    own_bundle = F.when(F.col("count") <= _FULL_CELLS_PER_BUNDLE * cell_points, F.col("cell"))
+    cells = stage(points.groupBy("cell").count().withColumn("bundle", own_bundle))
+    pairs = cells.selectExpr("cell AS a", "cell AS b", "array(bundle, bundle) AS bundles")
     for level in count():
         if cells.where(F.col("count") > cell_points).isEmpty():
             return points, pairs
@@ -126,12 +129,16 @@ def _split_cells(points: DataFrame, reach: float, cell_points: int) -> tuple[Dat
                 "nearest.distance",
             )
         )
-        children = nets.selectExpr("cell AS parent", "posexplode(centres) AS (child, centre)")
-        children = children.selectExpr("concat_ws('/', parent, child) AS cell", "parent", "centre")
+        children = (
+            nets.join(cells.select("cell", "bundle"), "cell")
+            .selectExpr("cell AS parent", "bundle", "posexplode(centres) AS (child, centre)")
+            .withColumn("cell", F.concat_ws("/", "parent", "child"))
+        )
         sizes = points.groupBy("cell").agg(
             F.expr("count(*) AS count"), F.expr("max(distance) AS radius")
         )
-        cells = stage(sizes.join(children, "cell"))
+        cells = sizes.join(children, "cell")
+        cells = stage(cells.withColumn("bundle", F.coalesce("bundle", own_bundle)))
         pairs = stage(_child_pairs(pairs, cells, reach))
 
 
@@ -170,17 +177,25 @@ def _nets(points: DataFrame, cells: DataFrame, cell_points: int, level: int) ->
 
 
 def _child_pairs(pairs: DataFrame, cells: DataFrame, reach: float) -> DataFrame:
-    balls = cells.select("parent", F.struct("cell", "centre", "radius"))
+    balls = cells.select("parent", F.struct("cell", "centre", "radius", "bundle"))
     gap = _distance(F.col("left.centre"), F.col("right.centre"))
     return (
         pairs.join(balls.toDF("a", "left"), "a")
         .join(balls.toDF("b", "right"), "b")
         .where("a != b OR left.cell <= right.cell")
         .where(gap <= F.col("left.radius") + F.col("right.radius") + float(reach + SLACK))
-        .selectExpr("left.cell AS a", "right.cell AS b")
+        .selectExpr(
+            "left.cell AS a", "right.cell AS b", "array(left.bundle, right.bundle) AS bundles"
+        )
     )
 
 
+def _assignments(pairs: DataFrame) -> DataFrame:
+    """Each `cell` that two `bundles` need, with the `partners` that it is to be compared to."""
+    ends = pairs.selectExpr("bundles", "stack(2, a, b, b, NULL) AS (cell, partner)")
+    return ends.groupBy("bundles", "cell").agg(F.collect_list("partner").alias("partners"))
+
+
 def _matrix(units: pa.ChunkedArray) -> np.ndarray:
     return arrays.from_lists(units)[0].reshape(len(units), -1)
 
@@ -192,26 +207,28 @@ def _plant_tree(cell: pa.Table) -> pa.Table:
     return pa.table({"cell": cell["cell"][:1], "tree": [packed.getvalue()]})
 
 
-def _unpack_tree(packed: pa.Scalar) -> tuple[CoverTree, np.ndarray]:
-    parts = dict(np.load(io.BytesIO(packed.as_py())))
+def _unpack_tree(packed: bytes) -> tuple[CoverTree, np.ndarray]:
+    parts = dict(np.load(io.BytesIO(packed)))
     rows = parts.pop("rows")
     return CoverTree(**parts), rows
 
 
-def _traverse(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterator[pa.RecordBatch]:
-    """For each linked point of a pair of cells: the rows it links with there, and one edge."""
-    for batch in batches:
-        for a, b, ours, theirs in zip(*(batch[name] for name in ("a", "b", "left", "right"))):
-            (left, left_rows), (right, right_rows) = _unpack_tree(ours), _unpack_tree(theirs)
-            first, second = map(np.concatenate, zip(*linked_nodes(left, right, min_cosine)))
-            own = np.stack([left.starts[first], left.stops[first]])
-            other = np.stack([right.starts[second], right.stops[second]])
-            if a == b:
-                yield _summarise(left_rows, own, other)
-            else:
-                other += len(left.points)
-                rows = np.hstack([left_rows, right_rows])
-                yield _summarise(rows, np.hstack([own, other]), np.hstack([other, own]))
+def _traverse(cells: pa.Table, min_cosine: float) -> pa.Table:
+    """For each linked point of each pair of cells: the rows it links with there, and one edge."""
+    listed, found = cells.to_pylist(), []
+    trees = {cell["cell"]: _unpack_tree(cell["tree"]) for cell in listed}
+    for a, b in ((cell["cell"], partner) for cell in listed for partner in cell["partners"]):
+        (left, left_rows), (right, right_rows) = trees[a], trees[b]
+        first, second = map(np.concatenate, zip(*linked_nodes(left, right, min_cosine)))
+        own = np.stack([left.starts[first], left.stops[first]])
+        other = np.stack([right.starts[second], right.stops[second]])
+        if a == b:
+            found.append(_summarise(left_rows, own, other))
+        else:
+            other += len(left.points)
+            rows = np.hstack([left_rows, right_rows])
+            found.append(_summarise(rows, np.hstack([own, other]), np.hstack([other, own])))
+    return pa.Table.from_batches(found)
 
 
 def _summarise(rows: np.ndarray, own: np.ndarray, other: np.ndarray) -> pa.RecordBatch:
