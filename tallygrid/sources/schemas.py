@@ -46,14 +46,6 @@ class Layout:
         """The column behind each header that a sheet must have."""
         return {header: name for name, (_, header) in self.columns.items() if header}
 
-    def renamed(self, names: Mapping[str, str]) -> "Layout":
-        """The layout with other names for some columns and for headers of the same spelling."""
-        columns = {
-            names.get(name, name): (kind, names.get(header, header))
-            for name, (kind, header) in self.columns.items()
-        }
-        return replace(self, columns=columns)
-
     def with_added(self, found: Mapping[str, T.DataType]) -> "Layout":
         """The required columns, followed by whatever others were found, as optional ones."""
         required = {name: self.columns[name] for name in self.columns if name not in self.optional}

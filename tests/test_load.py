@@ -135,7 +135,7 @@ def test_a_later_load_keeps_ids_and_quarantines_what_it_cannot_use(spark, root,
 
 
 def test_dimensions_are_taken_over_from_sheets_under_either_naming(spark, tmp_path):
-    header = ",".join(DIM_INDICATOR.renamed(OTHER_NAMES).headers)
+    header = ",".join(OTHER_NAMES.get(name, name) for name in DIM_INDICATOR.headers)
     folder = write_files(tmp_path / "old", {"dim_indicator.csv": f"{header}\n7.0,NET,,,,,,T1,,%\n"})
     warehouse = ReleaseFolder(spark, str(tmp_path / "warehouse"))
     stored = stored_dimensions(warehouse, folder)
