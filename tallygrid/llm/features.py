@@ -12,6 +12,8 @@ from tallygrid.llm import arrays
 from tallygrid.llm.texts import Texts
 from tallygrid.operators.joins import lookup
 
+_WORDS_PER_STEP = 2**13
+
 
 @dataclass(frozen=True)
 class SampleBounds:
@@ -59,6 +61,14 @@ def subword_features(
     The features are the word itself and the character n-grams of the word with a mark at each end.
     An n-gram that ends with the word differs from one that goes on, as a stem does from a word.
     """
+    slices = (words[at : at + _WORDS_PER_STEP] for at in range(0, len(words) + 1, _WORDS_PER_STEP))
+    features, counts = zip(*(_hash_subwords(part, gram_sizes, bits) for part in slices))
+    return np.concatenate(features), arrays.bounds_of(np.concatenate(counts))
+
+
+def _hash_subwords(
+    words: pa.Array, gram_sizes: Sequence[int], bits: int
+) -> tuple[np.ndarray, np.ndarray]:
     texts = Texts.of(words)
     # The line feeds between the words serve as the marks.
     data = np.append(np.uint8(ord("\n")), texts.data)
@@ -83,4 +93,4 @@ def subword_features(
             features[:, column] = grams >> (64 - bits) ^ (room == size + 1)
             present[:, column] = room >= size
     counts = 1 + sum(np.maximum(np.diff(marks) + 2 - size, 0) for size in gram_sizes)
-    return features[present], arrays.bounds_of(counts)
+    return features[present], counts

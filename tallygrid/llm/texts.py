@@ -42,11 +42,11 @@ class Tokens:
         encoded = self.strings(np.arange(len(self.starts))).dictionary_encode()
         return encoded.dictionary, encoded.indices.to_numpy()
 
-    def lowered_vocabulary(self) -> tuple[pa.Array, np.ndarray]:
-        """As `vocabulary`, in lower case for all scripts."""
+    def in_lower_case(self) -> pa.DictionaryArray:
+        """The tokens in lower case, in all scripts."""
         words, positions = self.vocabulary()
         encoded = pc.utf8_lower(words).dictionary_encode()
-        return encoded.dictionary, encoded.indices.to_numpy()[positions]
+        return encoded.take(positions)
 
 
 @dataclass(frozen=True)

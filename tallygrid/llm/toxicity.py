@@ -5,7 +5,7 @@ over hashed words and character n-grams gives each sentence a probability, and a
 only if all its sentences are. So an insult weighs the same in a long text as in a short one.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallygrid.llm import arrays
 from tallygrid.llm.features import SampleBounds, labelled_sample, subword_features
-from tallygrid.llm.texts import PORTION_BYTES, Texts, text_portions
+from tallygrid.llm.texts import Texts, text_portions
 
 _FEATURE_BITS = 20
 _GRAM_SIZES = (4, 5)
@@ -44,7 +44,7 @@ class ToxicityModel:
         def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for column in batches:
                 for texts in text_portions(column):
-                    yield self._judge(_Sentences.of(texts), sentence_threshold)
+                    yield self._judge(_Sentences.of([texts]), sentence_threshold)
 
         # The mark keeps Spark from evaluating it once more for a filter on the result.
         return F.arrow_udf(judge, _VERDICT).asNondeterministic()(text)
@@ -101,16 +101,15 @@ def fit_noisy_or(
     weights = np.zeros(2**_FEATURE_BITS + 1, np.float32)
     if not labels.any():
         return ToxicityModel(weights[:-1], -np.inf)
-    parts = [_Sentences.of(portion) for portion in text_portions(texts, 4 * PORTION_BYTES)]
-    part_labels = np.split(labels, np.cumsum([len(part.text_bounds) - 1 for part in parts]))
+    sample = _Sentences.of(text_portions(texts))
     weights[-1] = -8
     momentum, energy = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, steps + 1):
         if step % _FULL_STEP_INTERVAL == 1:
-            active = parts
+            active = sample
         elif step % _FULL_STEP_INTERVAL == 2:
-            active = [part.restricted_to(weights != 0) for part in parts]
-        slope = sum(part.gradient(weights, own) for part, own in zip(active, part_labels))
+            active = sample.restricted_to(weights != 0)
+        slope = active.gradient(weights, labels)
         momentum += 0.2 * (slope - momentum)
         energy += 0.1 * (slope**2 - energy)
         scale = np.sqrt(energy / (1 - 0.9**step)) + 1
@@ -133,48 +132,39 @@ class _Sentences:
     stops: np.ndarray
 
     @classmethod
-    def of(cls, texts: Texts) -> "_Sentences":
-        """A sentence ends at a line break, or at a full stop, ! or ? before white space."""
-        tokens = texts.tokens(texts.is_letter() | texts.is_digit())
-        vocabulary, words = tokens.lowered_vocabulary()
-        data = texts.data
-        ends = data == ord("\n")
-        for mark in _SENTENCE_ENDS:
-            ends[:-1] |= (data[:-1] == mark) & (data[1:] <= ord(" "))
-        bounds = np.unique(np.append(0, np.searchsorted(tokens.starts, np.flatnonzero(ends))))
-        parts = -(-np.diff(bounds) // _SENTENCE_WORDS)
-        offsets = arrays.ranges(np.zeros_like(parts), parts) * _SENTENCE_WORDS
-        bounds = np.append(bounds[:-1].repeat(parts) + offsets, bounds[-1])
-        text_bounds = np.searchsorted(bounds, tokens.bounds)
-        origins = texts.bounds[arrays.row_numbers(text_bounds)]
+    def of(cls, portions: Iterable[Texts]) -> "_Sentences":
+        words, *columns = zip(*map(_split_sentences, portions))
+        words = pa.chunked_array(words).unify_dictionaries().combine_chunks()
+        lengths, counts, starts, stops = map(np.concatenate, columns)
         return cls(
-            *subword_features(vocabulary, _GRAM_SIZES, _FEATURE_BITS),
-            words,
-            bounds,
-            text_bounds,
-            tokens.starts[bounds[:-1]] - origins,
-            tokens.stops[bounds[1:] - 1] - origins,
+            *subword_features(words.dictionary, _GRAM_SIZES, _FEATURE_BITS),
+            words.indices.to_numpy(),
+            arrays.bounds_of(lengths),
+            arrays.bounds_of(counts),
+            starts,
+            stops,
         )
 
     def restricted_to(self, is_wanted: np.ndarray) -> "_Sentences":
         """The same sentences without the other features, and without words that have none left."""
         kept = is_wanted[self.features]
-        word_bounds = arrays.bounds_of(kept)[self.word_bounds]
-        matters = (np.diff(word_bounds) > 0)[self.words]
+        counts = arrays.row_sums(kept.astype(np.int32), self.word_bounds)
+        matters = (counts > 0)[self.words]
+        lengths = arrays.row_sums(matters.astype(np.int16), self.sentence_bounds)
         return replace(
             self,
             features=self.features[kept],
-            word_bounds=word_bounds,
-            words=self.words[matters],
-            sentence_bounds=arrays.bounds_of(matters)[self.sentence_bounds],
+            word_bounds=arrays.bounds_of(counts[counts > 0]),
+            words=arrays.bounds_of(counts > 0).astype(np.int32)[self.words[matters]],
+            sentence_bounds=arrays.bounds_of(lengths),
         )
 
     def word_scores(self, weights: np.ndarray) -> np.ndarray:
-        return np.maximum(arrays.row_sums(weights.take(self.features), self.word_bounds), 0)
+        return np.maximum(arrays.row_sums(weights[self.features], self.word_bounds), 0)
 
     def hazards(self, word_scores: np.ndarray, bias: float) -> np.ndarray:
         """Minus the log of each sentence's chance of being clean, which adds up over a text."""
-        sums = arrays.row_sums(word_scores.take(self.words), self.sentence_bounds)
+        sums = arrays.row_sums(word_scores[self.words], self.sentence_bounds)
         return np.logaddexp(0, sums.astype(np.float64) + bias)
 
     def gradient(self, weights: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -184,10 +174,30 @@ class _Sentences:
         totals = arrays.row_sums(hazards, self.text_bounds).clip(1e-12, 50)
         by_text = np.where(labels == 1, -1 / np.expm1(totals), 1)
         by_sentence = by_text.repeat(np.diff(self.text_bounds)) * -np.expm1(-hazards)
-        by_token = by_sentence.repeat(np.diff(self.sentence_bounds))
-        by_word = np.bincount(self.words, by_token, len(self.word_bounds) - 1)
+        by_word, slope = np.zeros_like(word_scores), np.zeros_like(weights)
+        by_token = by_sentence.astype(np.float32).repeat(np.diff(self.sentence_bounds))
+        np.add.at(by_word, self.words, by_token)
         by_word = np.where(word_scores > 0, by_word, np.minimum(by_word, 0))
-        slope = np.bincount(self.features, by_word.repeat(np.diff(self.word_bounds)), len(weights))
-        slope = slope.astype(np.float32)
+        np.add.at(slope, self.features, by_word.repeat(np.diff(self.word_bounds)))
         slope[-1] = by_sentence.sum()
         return slope
+
+
+def _split_sentences(texts: Texts) -> tuple:
+    """The lowered words, words per sentence, sentences per text, and the sentences' byte ranges.
+
+    A sentence ends at a line break, or at a full stop, ! or ? before white space.
+    """
+    tokens, data = texts.tokens(texts.is_letter() | texts.is_digit()), texts.data
+    ends = data == ord("\n")
+    for mark in _SENTENCE_ENDS:
+        ends[:-1] |= (data[:-1] == mark) & (data[1:] <= ord(" "))
+    bounds = np.unique(np.append(0, np.searchsorted(tokens.starts, np.flatnonzero(ends))))
+    parts = -(-np.diff(bounds) // _SENTENCE_WORDS)
+    offsets = arrays.ranges(np.zeros_like(parts), parts) * _SENTENCE_WORDS
+    bounds = np.append(bounds[:-1].repeat(parts) + offsets, bounds[-1])
+
+    counts = np.diff(np.searchsorted(bounds, tokens.bounds))
+    origins = texts.bounds[:-1].repeat(counts)
+    starts, stops = tokens.starts[bounds[:-1]] - origins, tokens.stops[bounds[1:] - 1] - origins
+    return tokens.in_lower_case(), np.diff(bounds), counts, starts, stops
