@@ -1,9 +1,10 @@
 """DataFrame steps that several corpus operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from functools import wraps
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.operators.components import connected_components
@@ -11,12 +12,25 @@ from tallygrid.operators.joins import lookup
 from tallygrid.session import changed_setting
 from tallygrid.sources.scratch import materialize, scratch_path, scratch_scope
 
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STAGING_SETTINGS = {
+    # Once a result is stored, the shuffle files that led to it are of no further use.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tasks take texts a mebibyte at a time, so larger batches would only sit in memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
+
+
+@contextmanager
+def _staging(spark: SparkSession) -> Iterator[None]:
+    with ExitStack() as changes:
+        for name, value in _STAGING_SETTINGS.items():
+            changes.enter_context(changed_setting(spark, name, value))
+        yield
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Store `rows` in the shared folder, and let Spark free the shuffle files that led to them."""
-    with changed_setting(rows.sparkSession, _FREE_SHUFFLE_FILES, "true"):
+    """Store `rows` in the shared folder, where they outlive any executor, and return their scan."""
+    with _staging(rows.sparkSession):
         return materialize(rows)
 
 
@@ -27,7 +41,7 @@ def keeps_only_result(build: Callable[..., DataFrame]) -> Callable[..., DataFram
     def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
         spark = rows.sparkSession
         path = str(scratch_path(spark))
-        with scratch_scope(spark), changed_setting(spark, _FREE_SHUFFLE_FILES, "true"):
+        with scratch_scope(spark), _staging(spark):
             result = build(rows, *args, **kwargs)
             result.write.parquet(path)
         return spark.read.schema(result.schema).parquet(path)
