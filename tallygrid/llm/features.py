@@ -50,7 +50,11 @@ def labelled_sample(
     rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     sample = rows.select("total", "text", "label").distinct().toArrow()
     sample = sample.sort_by([("total", "ascending"), ("text", "ascending")])
-    return sample["text"].combine_chunks(), sample["label"].to_numpy().astype(np.int64)
+    texts, classes = sample["text"].combine_chunks(), sample["label"].to_numpy().astype(np.int64)
+    # Fitting allocates through numpy, which cannot reuse what Arrow has freed.
+    del sample
+    pa.default_memory_pool().release_unused()
+    return texts, classes
 
 
 def subword_features(

@@ -102,6 +102,7 @@ def fit_noisy_or(
     if not labels.any():
         return ToxicityModel(weights[:-1], -np.inf)
     sample = _Sentences.of(text_portions(texts))
+    pa.default_memory_pool().release_unused()
     weights[-1] = -8
     momentum, energy = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, steps + 1):
