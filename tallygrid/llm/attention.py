@@ -59,10 +59,9 @@ def context_windows(
 
 @dataclass(frozen=True)
 class CodeTree:
-    """The turns on every subword's path, and each turn's log-odds by the subwords' counts."""
+    """The turn that leads into each subword and then each node, and each turn's log-odds."""
 
-    bounds: np.ndarray
-    turns: np.ndarray
+    turn_into: np.ndarray
     log_odds: np.ndarray
 
     @classmethod
@@ -76,19 +75,19 @@ class CodeTree:
             heapq.heappush(heap, (light + heavy, size + node))
             turn_into[first], turn_into[second] = 2 * node, 2 * node + 1
             log_odds[node] = light / heavy, heavy / light
+        return cls(turn_into, np.log(log_odds).ravel())
 
-        levels = [turn_into[:size]]
-        while (turn := levels[-1]).max() >= 0:
-            levels.append(np.where(turn >= 0, turn_into[size + turn // 2], -1))
-        paths = np.column_stack(levels)
-        taken = paths >= 0
-        return cls(arrays.bounds_of(taken.sum(axis=1)), paths[taken], np.log(log_odds).ravel())
+    @property
+    def size(self) -> int:
+        return len(self.turn_into) // 2 + 1
 
     def paths(self, subwords: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The turns of these subwords, end to end, and the subwords' bounds among them."""
-        starts = self.bounds[subwords]
-        depths = self.bounds[subwords + 1] - starts
-        return self.turns[arrays.ranges(starts, depths)], arrays.bounds_of(depths)
+        levels = [self.turn_into[subwords]]
+        while (turn := levels[-1]).max() >= 0:
+            levels.append(np.where(turn >= 0, self.turn_into[self.size + (turn >> 1)], -1))
+        paths = np.column_stack(levels)
+        return paths[paths >= 0], arrays.bounds_of((paths >= 0).sum(axis=1))
 
 
 class Network:
@@ -98,7 +97,7 @@ class Network:
         self, shape: Architecture, tree: CodeTree, table: np.ndarray | None = None
     ) -> None:
         self.shape, self.tree = shape, tree
-        self._size = len(tree.bounds) - 1
+        self._size = tree.size
         self._first_layer_row = 2 * self._size - 1
         sizes = [shape.width] * 3 + [shape.hidden] * 2
         edges = self._first_layer_row + arrays.bounds_of(sizes)
