@@ -24,10 +24,10 @@ from tallygrid.llm import arrays
 from tallygrid.llm.attention import Architecture, CodeTree, Network, Windows, context_windows
 from tallygrid.llm.frames import keeps_only_result, stage
 from tallygrid.llm.subwords import WordSplitter, read_ranks
-from tallygrid.llm.texts import Texts, Tokens, raw_bytes, row_portions
+from tallygrid.llm.texts import PORTION_BYTES, Texts, Tokens, raw_bytes, row_portions
 from tallygrid.operators.joins import shuffled_lookup
 
-_COUNTED_WORDS_PER_FLUSH = 2**20
+_COUNTED_WORDS_PER_FLUSH = 2**19
 _UNSEEN_SUBWORD_COUNT = 0.05
 _LEARNING_RATE = 0.15
 
@@ -63,7 +63,7 @@ class Lexicon:
     ) -> Iterator[tuple[pa.RecordBatch, Tokens, np.ndarray, Windows]]:
         """Rows, their words, each word's place among the common ones or -1, and their windows."""
         split = WordSplitter(self.ranks)
-        for rows in row_portions(batches):
+        for rows in row_portions(batches, PORTION_BYTES // 2):
             words = Texts.of(rows["text"]).lowered().words()
             common = self.hashes.get_indexer(words.hashes())
             others = np.flatnonzero(common < 0)
@@ -167,6 +167,9 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pending = []
     if pending:
         yield from summed(pending)
+        pending.clear()
+    # The worker lives on to score, and numpy cannot reuse what Arrow has freed.
+    pa.default_memory_pool().release_unused()
 
 
 def _subwords_of(word: str, ranks: dict[bytes, int]) -> Column:
