@@ -1,7 +1,9 @@
 """What the text classifiers share: hashed subword features and a bounded training sample."""
 
-from collections.abc import Sequence
+import pickle
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +15,7 @@ from tallygrid.llm.texts import Texts
 from tallygrid.operators.joins import lookup
 
 _WORDS_PER_STEP = 2**13
+_SAMPLE = pa.schema({"text": pa.string(), "label": pa.int32()})
 
 
 @dataclass(frozen=True)
@@ -26,10 +29,8 @@ class SampleBounds:
     max_bytes: int = 32 * 2**20
 
 
-def labelled_sample(
-    documents: DataFrame, labels: DataFrame, bounds: SampleBounds
-) -> tuple[pa.Array, np.ndarray]:
-    """Texts and their 0/1 labels, in an order that does not depend on partitioning.
+def labelled_sample(documents: DataFrame, labels: DataFrame, bounds: SampleBounds) -> DataFrame:
+    """One partition of `text` and its 0/1 `label`, in an order that is the same on every run.
 
     `labels` has `doc_id` and `label`. Null ids and labels are ignored, and of conflicting labels 1
     counts. Each different text under an id is taken once.
@@ -48,13 +49,27 @@ def labelled_sample(
         .where(F.col("total") <= bounds.max_bytes)
     )
     rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    sample = rows.select("total", "text", "label").distinct().toArrow()
-    sample = sample.sort_by([("total", "ascending"), ("text", "ascending")])
-    texts, classes = sample["text"].combine_chunks(), sample["label"].to_numpy().astype(np.int64)
-    # Fitting allocates through numpy, which cannot reuse what Arrow has freed.
-    del sample
-    pa.default_memory_pool().release_unused()
-    return texts, classes
+    sample = rows.select("total", "text", "label").repartition(1).distinct()
+    return sample.sortWithinPartitions("total", "text").select("text", F.col("label").cast("int"))
+
+
+def fitted_fields(
+    sample: DataFrame, fit: Callable[[pa.ChunkedArray, np.ndarray], Any]
+) -> dict[str, Any]:
+    """Run `fit` on a `labelled_sample` in an executor, and fetch only the fields of its model."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"fields": [pickle.dumps(fit_rows(batches))]})
+        # The worker lives on to score, and numpy cannot reuse what Arrow has freed.
+        pa.default_memory_pool().release_unused()
+
+    def fit_rows(batches: Iterable[pa.RecordBatch]) -> dict[str, Any]:
+        rows = pa.Table.from_batches((batch.cast(_SAMPLE) for batch in batches), _SAMPLE)
+        return vars(fit(rows["text"], rows["label"].to_numpy()))
+
+    # Spark starts no task for a sample that it finds empty.
+    fitted = sample.mapInArrow(run, "fields binary").collect()
+    return pickle.loads(fitted[0].fields) if fitted else fit_rows([])
 
 
 def subword_features(

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.llm import arrays
-from tallygrid.llm.features import SampleBounds, labelled_sample, subword_features
+from tallygrid.llm.features import SampleBounds, fitted_fields, labelled_sample, subword_features
 from tallygrid.llm.texts import Texts, text_portions
 
 _FEATURE_BITS = 18
@@ -58,7 +58,7 @@ def train_quality(
 
     Without examples, the model scores every text 0.5.
     """
-    return fit_embeddings(*labelled_sample(documents, labels, sample))
+    return QualityModel(**fitted_fields(labelled_sample(documents, labels, sample), fit_embeddings))
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:

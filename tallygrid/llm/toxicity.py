@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.llm import arrays
-from tallygrid.llm.features import SampleBounds, labelled_sample, subword_features
+from tallygrid.llm.features import SampleBounds, fitted_fields, labelled_sample, subword_features
 from tallygrid.llm.texts import Texts, text_portions
 
 _FEATURE_BITS = 20
@@ -73,7 +73,7 @@ def train_toxicity(
 
     Without a toxic example, the model finds nothing toxic.
     """
-    return fit_noisy_or(*labelled_sample(documents, labels, sample))
+    return ToxicityModel(**fitted_fields(labelled_sample(documents, labels, sample), fit_noisy_or))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:

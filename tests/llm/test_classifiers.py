@@ -76,11 +76,12 @@ def test_the_sample_keeps_its_bounds_and_ignores_unusable_labels(spark):
     labels = documents(
         spark, [(n, n % 2) for n in (*range(50), 200)] + [(None, 1), (60, None), (0, 1)], LABELS
     )
-    texts, known = labelled_sample(table, labels, SampleBounds(max_bytes=1000))
-    drawn = sorted(zip(map(int, texts.to_pylist()), known))
+    sample = labelled_sample(table, labels, SampleBounds(max_bytes=1000)).collect()
+    drawn = sorted((int(text), label) for text, label in sample)
     assert drawn == [(n, n % 2 or n == 0) for n in range(50)]
-    few, _ = labelled_sample(table.repartition(5), labels, SampleBounds(20, max_bytes=1000))
-    assert few == texts[:20] == labelled_sample(table, labels, SampleBounds(max_bytes=200))[0]
+    few = labelled_sample(table.repartition(5), labels, SampleBounds(20, max_bytes=1000))
+    short = labelled_sample(table, labels, SampleBounds(max_bytes=200))
+    assert few.collect() == sample[:20] == short.collect()
 
 
 def test_models_without_examples_are_neutral(spark):
