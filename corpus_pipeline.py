@@ -14,9 +14,9 @@ from tallygrid.llm.decontamination import drop_contaminated
 from tallygrid.llm.frames import stage
 from tallygrid.llm.jobs import equal_shards, read_table, training_labels
 from tallygrid.llm.minhash import Similarity, drop_near_duplicates
+from tallygrid.llm.sharding import Layout
 from tallygrid.llm.toxicity import drop_toxic, train_toxicity
 from tallygrid.session import build_session
-from tallygrid.sources.scratch import scratch_path
 
 
 def remove_toxic(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
@@ -45,10 +45,8 @@ def mix(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Store the rows and even out their files. Each row, copies too, gets a `shard` and `slot`."""
-    table = str(scratch_path(spark))
-    documents.write.parquet(table)
-    return equal_shards(spark, table)
+    """Even out the rows' files. Each row, copies too, gets a `shard` and `slot`."""
+    return equal_shards(Layout.of_rows(documents))
 
 
 STAGES = [

@@ -95,7 +95,7 @@ def attention_lm_scores(
 
 def min_cost_resharding(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every document's shard and slot, once the table's files are resharded to equal sizes."""
-    return equal_shards(spark, f"{data_dir}/documents.parquet", output).select(
+    return equal_shards(Layout.of_files(spark, f"{data_dir}/documents.parquet"), output).select(
         "doc_id",
         row_size(F.col("text")).alias("size"),
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
@@ -123,10 +123,10 @@ def training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFram
     return labels.where(_fold(5) != 0).select("doc_id", F.col(column).alias("label"))
 
 
-def equal_shards(spark: SparkSession, table: str, output: str | None = None) -> DataFrame:
-    """A Parquet table's rows in `SHARD_COUNT` shards, kept in `output` or else in scratch space."""
-    folder = output or str(scratch_path(spark))
-    return reshard(Layout.of_files(spark, table), [1] * SHARD_COUNT, folder).read()
+def equal_shards(layout: Layout, output: str | None = None) -> DataFrame:
+    """A layout's rows in `SHARD_COUNT` shards, kept in `output` or else in scratch space."""
+    folder = output or str(scratch_path(layout.spark))
+    return reshard(layout, [1] * SHARD_COUNT, folder).read()
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:

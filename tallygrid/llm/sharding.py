@@ -58,7 +58,13 @@ class Layout:
         table = spark.read.parquet(path)
         if table.columns != spark.read.parquet(path, recursiveFileLookup=True).columns:
             raise ValueError(f"{path} keeps columns in folder names, which shards would lose")
-        return cls(spark, table.schema, [[file] for file in _file_names(table)])
+        return cls.of_rows(table)
+
+    @classmethod
+    def of_rows(cls, rows: DataFrame) -> "Layout":
+        """Like `of_files`. Rows that are not simply the content of their files are stored first."""
+        table = rows if _is_plain_scan(rows) else stage(rows)
+        return cls(rows.sparkSession, table.schema, [[file] for file in _file_names(table)])
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Layout":
@@ -250,6 +256,16 @@ def _before(amount: str, group: str, *order: str) -> Column:
     return F.sum(amount).over(Window.partitionBy(group).orderBy(*order)) - F.col(amount)
 
 
+def _is_plain_scan(rows: DataFrame) -> bool:
+    """Whether these are all rows of some Parquet files, with no column taken from folder names."""
+    plan = rows._jdf.queryExecution().analyzed()
+    return (
+        plan.nodeName() == "LogicalRelation"
+        and plan.relation().toString() == "parquet"
+        and plan.relation().partitionSchema().isEmpty()
+    )
+
+
 def _file_names(scan: DataFrame) -> list[str]:
     files = scan.select(scan.metadataColumn("_metadata")["file_path"]).distinct()
     return sorted(file for (file,) in files.collect())

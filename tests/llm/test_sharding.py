@@ -105,3 +105,16 @@ def test_fewer_rows_than_shards_leave_shards_empty(spark, tmp_path, rows):
     found = layout.read().collect()
     assert in_order(row[:2] for row in found) == in_order(rows)
     assert_gapless(found)
+
+
+def test_only_rows_that_differ_from_their_files_are_stored_anew(spark, tmp_path):
+    rows = spark.range(6).selectExpr("id AS doc_id", "string(id) AS text", "id % 2 AS half")
+    rows.write.parquet(f"{tmp_path}/plain")
+    rows.write.partitionBy("half").parquet(f"{tmp_path}/nested")
+    rows.write.json(f"{tmp_path}/lines")
+    plain, nested = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("plain", "nested"))
+
+    assert all(f"{tmp_path}/plain/" in file for (file,) in Layout.of_rows(plain).shards)
+    for table in (plain.where("doc_id > 3"), nested, spark.read.json(f"{tmp_path}/lines")):
+        stored = Layout.of_rows(table).read().drop("shard", "slot")
+        assert sorted(stored.collect()) == sorted(table.collect())
