@@ -13,6 +13,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -26,22 +27,23 @@ from tallygrid.llm.frames import keeps_only_result, stage
 from tallygrid.llm.subwords import WordSplitter, read_ranks
 from tallygrid.llm.texts import PORTION_BYTES, Texts, Tokens, raw_bytes, row_portions
 from tallygrid.operators.joins import shuffled_lookup
+from tallygrid.session import task_count
 
 _COUNTED_WORDS_PER_FLUSH = 2**19
 _UNSEEN_SUBWORD_COUNT = 0.05
 _LEARNING_RATE = 0.15
+# A task sums its workers' changes, each of which can be as large as the network.
+_WORKERS_PER_TASK = 16
 
 
 @dataclass(frozen=True)
 class Training:
-    """Gradient steps see texts with about `base_words` plus `share` of all words, drawn by hash.
+    """Each of the `epochs` takes gradient steps on every window of every text.
 
-    A `share` of 1 takes every text. Counts always cover all of them. Each worker gets about
-    `windows_per_worker`, and at most `common_words` words travel with the tasks.
+    Each worker gets about `windows_per_worker`, and at most `common_words` words travel with the
+    tasks.
     """
 
-    share: float = 0.01
-    base_words: int = 300_000
     epochs: int = 2
     windows_per_worker: int = 10_000
     common_words: int = 2**19
@@ -115,9 +117,7 @@ def train_language_model(
     lexicon = _lexicon(ranks, vocabulary.where(is_common).toArrow())
     tree = CodeTree.from_counts(_subword_counts(vocabulary, len(ranks), n_texts))
 
-    share = training.share + training.base_words / max(n_tokens, 1)
-    drawn = texts.where(F.shiftrightunsigned("draw", 11) / float(2**53) < share)
-    network = _fit(Network(training.shape, tree), drawn, lexicon, training)
+    network = _fit(Network(training.shape, tree), texts, lexicon, training)
     rare_words = vocabulary.where(~is_common).drop("subwords")
     return LanguageModel(network, lexicon, rare_words, n_texts, n_tokens, n_distinct)
 
@@ -216,44 +216,53 @@ def _fit(network: Network, texts: DataFrame, lexicon: Lexicon, training: Trainin
         texts.mapInArrow(cut, "draw bigint, subwords array<int>, scored array<tinyint>")
     )
     workers = math.ceil(windows.count() / training.windows_per_worker)
+    tasks = max(min(workers, task_count(texts.sparkSession)), workers // _WORKERS_PER_TASK)
+    sums = [F.sum(F.col("change")[column]) for column in range(training.shape.width)]
     for epoch in range(training.epochs if workers else 0):
-        train = partial(_train_copy, network, _LEARNING_RATE / (epoch + 1))
-        changes = (
+        train = partial(_train_copies, network=network, rate=_LEARNING_RATE / (epoch + 1))
+        changes = stage(
             windows.withColumn("draw", F.xxhash64("draw", F.lit(epoch)))
             .withColumn("worker", F.pmod("draw", F.lit(workers)))
-            .repartition(2 * workers, "worker")
-            .groupBy("worker")
-            .applyInArrow(lambda own: train(own), "parameter bigint, change float")
-            .groupBy("parameter")
-            .sum("change")
-            .toArrow()
-        )
-        network.table.ravel()[changes[0].to_numpy()] += changes[1].to_numpy() / workers
+            .repartitionById(tasks, (F.col("worker") % tasks).cast("int"))
+            .sortWithinPartitions("worker", "draw")
+            .mapInArrow(train, "row bigint, change array<float>")
+            .groupBy("row")
+            .agg(F.array(*sums).alias("change"))
+        ).toArrow()
+        summed = arrays.from_lists(changes["change"])[0].reshape(-1, training.shape.width)
+        network.table[changes["row"].to_numpy()] += summed / workers
     return network
 
 
 def _training_windows(
     batches: Iterator[pa.RecordBatch], lexicon: Lexicon, shape: Architecture
 ) -> Iterator[pa.RecordBatch]:
-    def as_lists(matrix: np.ndarray) -> pa.ListArray:
-        return arrays.to_lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
-
     for rows, _, _, windows in lexicon.encode(batches, shape):
         draws = arrays.ranges(rows["draw"].to_numpy(), np.bincount(windows.text))
-        subwords, scored = as_lists(windows.subwords), as_lists(windows.scored.view(np.int8))
+        subwords, scored = _as_lists(windows.subwords), _as_lists(windows.scored.view(np.int8))
         yield pa.record_batch({"draw": draws, "subwords": subwords, "scored": scored})
 
 
-def _train_copy(network: Network, rate: float, windows: pa.Table) -> pa.Table:
-    windows = windows.sort_by("draw")
-    subwords, scored = (
-        arrays.from_lists(windows[name])[0].reshape(len(windows), -1)
-        for name in ("subwords", "scored")
-    )
-    trained = Network(network.shape, network.tree, network.table.copy())
-    trained.fit(subwords, scored > 0, rate)
-    change = (trained.table - network.table).ravel()
-    return pa.table({"parameter": np.flatnonzero(change), "change": change[change != 0]})
+def _train_copies(
+    batches: Iterator[pa.RecordBatch], network: Network, rate: float
+) -> Iterator[pa.RecordBatch]:
+    """Train one copy of the network for each worker, and sum the changes to the table's rows."""
+    change = np.zeros_like(network.table)
+    for windows in arrays.whole_groups(batches, "worker"):
+        subwords, scored = (
+            arrays.from_lists(windows[name])[0].reshape(len(windows), -1)
+            for name in ("subwords", "scored")
+        )
+        for first, stop in pairwise(arrays.run_bounds(windows["worker"].to_numpy())):
+            trained = Network(network.shape, network.tree, network.table.copy())
+            trained.fit(subwords[first:stop], scored[first:stop] > 0, rate)
+            change += trained.table - network.table
+    rows = np.flatnonzero(change.any(axis=1))
+    yield pa.record_batch({"row": rows, "change": _as_lists(change[rows])})
+
+
+def _as_lists(matrix: np.ndarray) -> pa.ListArray:
+    return arrays.to_lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 
 
 def _score(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:

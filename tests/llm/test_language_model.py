@@ -1,6 +1,7 @@
 import base64
 import math
 import random
+import string
 import zlib
 from collections import Counter
 
@@ -132,3 +133,12 @@ def test_the_job_counts_only_the_training_folds(spark, tmp_path, rank_file):
     assert {row.train_tokens for row in rows} == {sum(r.n_tokens for r in rows if not r.held_out)}
     for row, text in zip(rows, texts):
         assert (row.n_tokens, row.n_known, row.base_score) == unigram_scores(training, text)
+
+
+def test_every_text_of_a_large_corpus_reaches_the_network(spark, rank_file):
+    marks = string.digits + string.punctuation
+    texts = [f"{mark} " + "ba " * 12_000 for mark in marks]
+    model = train_language_model(documents(spark, enumerate(texts)), rank_file=rank_file)
+    untrained = Network(model.network.shape, model.network.tree)
+    moved = (model.network.table != untrained.table).any(axis=1)
+    assert [mark for mark in marks if not moved[model.lexicon.ranks[mark.encode()]]] == []
