@@ -4,7 +4,8 @@ Both sides are turned into templates, in which such *slots* are placeholders of
 of tokens are hashed, as written and as templates, and joined by hash. Windows that place an item at
 the same spot of a document form one match. A match counts if some window is the item's own wording,
 or if its slots are consistent: each value of the item stands for just one value of the document
-throughout, and the reverse.
+throughout, and the reverse. An item so full of slots that no window tells it from other text is one
+template as a whole: all its windows have to match.
 
 A bitmap of fixed size over the benchmark's hashes keeps nearly all windows out of the join.
 """
@@ -16,7 +17,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygrid.llm import arrays
@@ -91,12 +92,14 @@ def benchmark_matches(
     """
     items = benchmark.groupBy("text").agg(F.min(F.col("item_id").cast("bigint")).alias("doc_id"))
     items = items.select(document_key(), "text")
-    index = stage(items.mapInArrow(partial(_item_windows, rules=rules), _WINDOWS))
+    index = stage(_index(items.mapInArrow(partial(_item_windows, rules=rules), _WINDOWS)))
     widths = [row.width for row in index.select("width").distinct().collect()]
     probe = partial(_suspect_windows, widths=widths, bitmap=_bitmap(index))
     suspects = stage(documents.select(document_key(), "text").mapInArrow(probe, _WINDOWS))
 
-    index = index.selectExpr("key", "document AS item", "position AS offset", "slots AS item_slots")
+    index = index.selectExpr(
+        "key", "document AS item", "position AS offset", "slots AS item_slots", "needed"
+    )
     bindings = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots"))))
     return (
         lookup(suspects, index, ["key"], "inner")
@@ -106,8 +109,10 @@ def benchmark_matches(
             F.min("start").alias("start"),
             F.max("stop").alias("stop"),
             F.max("exact").alias("quoted"),
+            (F.size(F.collect_set("offset")) >= F.max("needed")).alias("covered"),
             bindings.alias("bindings"),
         )
+        .where("quoted OR covered")
         .where(
             """quoted OR size(bindings) = size(array_distinct(bindings.item_slots))
                      AND size(bindings) = size(array_distinct(bindings.slots))"""
@@ -122,6 +127,22 @@ def benchmark_matches(
     )
 
 
+def _index(windows: DataFrame) -> DataFrame:
+    """The items' windows to look for, and how many of its item's are `needed` for a rewrite.
+
+    A template stands alone if it has more words than slots; any list of names would match one of
+    slots only. An item without such a template needs all its windows, and a word among them.
+    """
+    item = Window.partitionBy("document")
+    stands_alone = F.expr("NOT exact AND 2 * size(slots) < width")
+    has_word = F.max(F.expr("size(slots) < width")).over(item)
+    return (
+        windows.withColumn("whole", has_word & ~F.max(stands_alone).over(item))
+        .withColumn("needed", F.when(F.col("whole"), F.max("position").over(item) + 1).otherwise(1))
+        .where(F.col("exact") | stands_alone | F.col("whole"))
+    )
+
+
 def _bitmap(index: DataFrame) -> np.ndarray:
     """One bit for every value of the keys' leading bits."""
     bits = index.selectExpr(f"shiftrightunsigned(key, {64 - _BITMAP_BITS}) AS bit")
@@ -201,10 +222,7 @@ class _Templates:
     def windows(
         self, firsts: np.ndarray, width: int, keys: np.ndarray, exact: bool
     ) -> pa.RecordBatch:
-        """The windows from these tokens on that lie within one text.
-
-        A template needs a slot, and more words than slots, or any list of names would match it.
-        """
+        """The windows from these tokens on that lie within one text. A template needs a slot."""
         rows = np.searchsorted(self.bounds, firsts, "right") - 1
         fits = firsts + width <= self.bounds[rows + 1]
         firsts, rows = firsts[fits], rows[fits]
@@ -222,5 +240,4 @@ class _Templates:
             "exact": np.full(len(rows), exact),
             "slots": arrays.to_lists(slots, arrays.bounds_of(slot_counts)),
         }
-        is_template = (slot_counts > 0) & (2 * slot_counts < width)
-        return pa.record_batch(windows).filter(exact | is_template)
+        return pa.record_batch(windows).filter(exact | (slot_counts > 0))

@@ -63,3 +63,23 @@ def test_the_job_flags_the_documents_that_hold_an_item(spark, data_root):
     expected = {row["doc_id"] for row in rows if any(item in row["text"] for item in items)}
     found = template_decontamination(spark, str(folder)).where("contaminated").collect()
     assert expected and {row.doc_id for row in found} == expected
+
+
+def test_an_item_full_of_slots_is_matched_as_a_whole(spark):
+    # The questions and the people in them are made up.
+    race = "{} runs {} {} in {} minutes. How fast is {}?".format
+    items = [race("Mira", 3, "km", 20, "Mira"), "Mira owes Tom 5 euros", "Ada Bo Cy Di Ed"]
+    cases = [
+        (race("Tom", 5, "miles", 40, "Tom"), True, [0]),
+        (items[0], False, [0]),
+        (race("Tom", 5, "miles", 40, "Ana"), False, []),
+        ("Tom runs 5 miles in 40 minutes. How fast is that?", False, []),
+        ("so Ana owes Joe nine dollars now", True, [1]),
+        ("Ana owes Ana nine dollars", False, []),
+        (items[2], False, [2]),
+        ("Tom Ana Joe Mira Lee", False, []),
+    ] * 2
+    table = documents(spark, [(1, case[0]) for case in cases])
+    flagged = flag_contaminated(table, benchmark(spark, enumerate(items)))
+    found = flagged.select("text", "reparameterised", "item_ids")
+    assert in_order(found.collect()) == in_order(cases)
