@@ -29,7 +29,8 @@ _MAY_NEED_MASKING = r"[\x09-\x0D0-9@/]"
 class TemplateRules:
     """`depth` leading tokens choose the leaf, and `constant_percent` of the others stay constant.
 
-    A template recurs if at least `min_documents` documents hold a line of it.
+    Below 100 percent, one of the others may vary however short the line is. A template recurs if
+    at least `min_documents` documents hold a line of it.
     """
 
     depth: int = 3
@@ -113,6 +114,9 @@ def _templates(shapes: DataFrame, rules: TemplateRules) -> DataFrame:
     # The leading tokens are those of the whole leaf, so they rank first by themselves.
     trailing = f"(size(fields) - {rules.depth}L)"
     constants = f"{rules.depth} + ceil({trailing} * {rules.constant_percent} / 100)"
+    if rules.constant_percent < 100:
+        # Rounding up alone would leave a short line no field to vary.
+        constants = f"least({constants}, greatest(size(fields) - 1, {rules.depth}, 1))"
     needed = f"sort_array(fields.support, false)[int(least({constants}, size(fields))) - 1]"
     tokens = f"""zip_with(fields, array_repeat({needed}, size(fields)),
                  (field, needed) -> IF(field.support >= needed, field.token, '{WILDCARD}'))"""

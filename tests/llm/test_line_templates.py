@@ -42,3 +42,14 @@ def test_only_recurring_lines_are_cut_from_odd_rows(spark, as_if_large):
 
 def test_an_empty_table_stays_empty(spark):
     assert drop_template_lines(documents(spark, [])).isEmpty()
+
+
+def test_short_lines_may_differ_in_one_field(spark):
+    # The names are made up.
+    openings, names = ["Article was written by", "Photo taken by"], ["Ada", "Bo", "Cy"]
+    texts = [f"{opening} {name}" for opening in openings for name in names]
+    texts += [f"We went to {place}" for place in ("the lake", "a fair", "bed early")]
+    texts += [f"It was a very {rest}" for rest in ("cold day", "long road", "old house")]
+    found = template_lines(documents(spark, enumerate(texts)), RULES)
+    found = found.select("document.doc_id", "template", "n_documents")
+    assert in_order(found.collect()) == [(n, f"{openings[n // 3]} <*>", 3) for n in range(6)]
