@@ -69,12 +69,16 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
 def fit_embeddings(
     texts: pa.Array, labels: np.ndarray, dimensions: int = 8, steps: int = 12_000
 ) -> QualityModel:
-    """Stochastic gradient descent, one document per step, at rates that fall to zero."""
+    """Stochastic gradient descent, one document per step, at rates that fall to zero.
+
+    It takes at least `steps` steps, and at least one on every document.
+    """
     random = np.random.default_rng(0)
     embeddings = np.zeros((2**_FEATURE_BITS, dimensions), np.float32)
     output = random.standard_normal((dimensions, _CLASSES), np.float32)
     bias = np.zeros(_CLASSES, np.float32)
     examples = [bag for portion in text_portions(texts) for bag in _Bags.of(portion).shares()]
+    steps = max(steps, len(examples))
     epochs = [random.permutation(len(examples)) for _ in range(0, steps, len(examples) or steps)]
 
     for step, index in enumerate(np.concatenate(epochs)[:steps]):

@@ -111,3 +111,11 @@ def test_held_out_labels_are_predicted_without_being_seen(spark, data_root, tmp_
     flipped = [value ^ (doc_id in held_out) for doc_id, value in truth.items()]
     write_table(tmp_path, "labels", doc_id=list(truth), **{label: flipped})
     assert in_order(job(spark, str(tmp_path)).collect()) == in_order(results)
+
+
+def test_quality_is_learned_from_every_document_of_a_full_sample():
+    count = SampleBounds().max_documents
+    texts = pa.array([chr(0x4E00 + n) for n in range(count)])
+    model = fit_embeddings(texts, np.arange(count) % 2)
+    features, _ = subword_features(texts, (2, 3), 18)
+    assert model.embeddings[features].any(axis=1).all()
