@@ -90,6 +90,22 @@ class CodeTree:
         return paths[paths >= 0], arrays.bounds_of((paths >= 0).sum(axis=1))
 
 
+class _KnownPaths:
+    """The paths of some subwords, walked once, for a pass that meets each of them many times."""
+
+    def __init__(self, tree: CodeTree, subwords: np.ndarray) -> None:
+        occurs = np.bincount(subwords) > 0
+        self._places = occurs.cumsum() - 1
+        self._turns, self._bounds = tree.paths(np.flatnonzero(occurs))
+        self._lengths = np.diff(self._bounds)
+
+    def paths(self, subwords: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        places = self._places[subwords]
+        lengths = self._lengths[places]
+        turns = self._turns.take(arrays.ranges(self._bounds[places], lengths))
+        return turns, arrays.bounds_of(lengths)
+
+
 class Network:
     """All parameters are rows of one `table`: subword vectors, tree nodes, then the layers."""
 
@@ -126,10 +142,11 @@ class Network:
     def fit(self, subwords: np.ndarray, scored: np.ndarray, rate: float) -> None:
         """One pass of Adagrad over the windows, in their order."""
         energy = np.full(self.table.shape, 1.0, np.float32)
+        known = _KnownPaths(self.tree, subwords.ravel()) if len(subwords) else None
         for batch in _in_batches(subwords, scored, _TRAINING_WINDOWS):
-            rows, slopes = self.gradient(*batch)
-            energy[rows] = spent = energy[rows] + slopes**2
-            self.table[rows] -= rate * slopes / np.sqrt(spent)
+            rows, slopes = self.gradient(*batch, known)
+            energy[rows] = spent = energy.take(rows, axis=0) + slopes**2
+            self.table[rows] = self.table.take(rows, axis=0) - rate * slopes / np.sqrt(spent)
 
     def _attend(self, subwords: np.ndarray, scored: np.ndarray) -> "_Trace":
         query, key, value, widen, narrow = (self.table[rows] for rows in self._layer_rows)
@@ -163,15 +180,21 @@ class Network:
             losses[order[first:stop]] = np.log(1 + odds).sum(axis=0)
         return losses
 
-    def gradient(self, subwords: np.ndarray, scored: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def gradient(
+        self, subwords: np.ndarray, scored: np.ndarray, known: _KnownPaths | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The rows of the table that the windows' negative log-probability depends on, and how."""
         query, key, value, widen, narrow = (self.table[rows] for rows in self._layer_rows)
         trace = self._attend(subwords, scored)
-        turns, vectors, paths = self._decisions(subwords[:, 1:][scored])
+        turns, paths = (known or self.tree).paths(subwords[:, 1:][scored])
+        nodes, signs = self._size + (turns >> 1), _signs(turns).ravel()
+        vectors = self.table.take(nodes, axis=0)
         outputs = trace.outputs.repeat(np.diff(paths), axis=0)
-        logits = np.einsum("ij,ij->i", vectors, outputs) + self.tree.log_odds[turns]
-        d_logits = (np.tanh(logits / 2)[:, None] - 1) / 2
-        d_outputs = arrays.row_sums(d_logits * vectors, paths)
+        logits = np.einsum("ij,ij->i", vectors, outputs) * signs + self.tree.log_odds.take(turns)
+        d_products = (np.tanh(logits / 2) - 1) / 2 * signs
+        d_products = d_products.repeat(self.shape.width).reshape(vectors.shape)
+        d_outputs = np.add.reduceat(np.multiply(vectors, d_products, out=vectors), paths[:-1])
+        d_nodes = np.multiply(outputs, d_products, out=outputs)
         d_active = d_outputs @ narrow.T * (trace.active > 0)
         d_attended = np.zeros_like(trace.inputs)
         d_attended[scored] = d_outputs + d_active @ widen
@@ -185,15 +208,15 @@ class Network:
         d_inputs = _rows(d_attended) + d_queries @ query.T + d_keys @ key.T + d_values @ value.T
 
         inputs = _rows(trace.inputs).T
-        slopes = [d_inputs, d_logits * _signs(turns) * outputs]
+        slopes = [d_inputs, d_nodes]
         slopes += [inputs @ d_queries, inputs @ d_keys, inputs @ d_values]
         slopes += [d_active.T @ trace.attended, trace.active.T @ d_outputs]
         layer_rows = np.arange(self._first_layer_row, len(self.table))
-        rows = np.concatenate([subwords[:, :-1].ravel(), self._size + (turns >> 1), layer_rows])
+        rows = np.concatenate([subwords[:, :-1].ravel(), nodes, layer_rows])
         order = rows.argsort()
-        runs = arrays.run_bounds(rows[order])
-        by_row = arrays.row_sums(np.concatenate(slopes).take(order, axis=0), runs)
-        return rows[order[runs[:-1]]], by_row
+        starts = arrays.run_bounds(rows[order])[:-1]
+        by_row = np.add.reduceat(np.concatenate(slopes).take(order, axis=0), starts)
+        return rows[order[starts]], by_row
 
 
 class _Trace(NamedTuple):

@@ -83,6 +83,23 @@ def test_the_gradient_matches_finite_differences(network):
     np.testing.assert_allclose(analytic, numeric, atol=1e-3)
 
 
+def test_a_pass_walks_the_tree_once_and_takes_the_plain_steps(network, monkeypatch):
+    subwords = np.random.default_rng(1).integers(VOCABULARY, size=(64, SHAPE.context + 1))
+    scored = np.ones((64, SHAPE.context), bool)
+    plain, trained = (Network(SHAPE, network.tree, network.table.copy()) for _ in range(2))
+    energy = np.ones(plain.table.shape, np.float32)
+    for batch in (slice(0, 32), slice(32, 64)):
+        rows, slopes = plain.gradient(subwords[batch], scored[batch])
+        energy[rows] = spent = energy[rows] + slopes**2
+        plain.table[rows] -= 0.1 * slopes / np.sqrt(spent)
+
+    walks, paths = [], CodeTree.paths
+    monkeypatch.setattr(CodeTree, "paths", lambda *given: walks.append(given) or paths(*given))
+    trained.fit(subwords, scored, 0.1)
+    assert len(walks) == 1
+    assert np.array_equal(trained.table, plain.table)
+
+
 def test_subwords_spell_each_word_exactly(rank_file):
     ranks, words = read_ranks(rank_file), ["bake", "ñu \x1c", "<|endoftext|>", "mié" * 5000]
     ids, bounds = WordSplitter(ranks)(pa.array(words))
