@@ -1,14 +1,16 @@
 """Decisions that depend on how large a table is."""
 
+import math
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallygrid.sources.filesystem import StoragePath
 
 BROADCAST_LIMIT_SETTING = "spark.tallygrid.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
 MAX_BROADCAST_ROWS = 2_000_000
+ROWS_PER_TASK = 500_000
 
 _TINY_BYTES = 8 * 2**10
 _SMALL_BYTES = 2 * 2**20
@@ -61,5 +63,10 @@ def spread_small_input(rows: DataFrame, key: str) -> DataFrame:
     return rows if stored_bytes(rows) > cores * _SMALL_BYTES else rows.repartition(cores, key)
 
 
+def tasks_for(spark: SparkSession, row_count: int, rows_per_task: int = ROWS_PER_TASK) -> int:
+    """Enough tasks to use every core and to let each hold its share of the rows in memory."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(row_count / rows_per_task))
+
+
 def _broadcast_limit(table: DataFrame) -> int:
     return int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))

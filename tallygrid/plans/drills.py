@@ -2,11 +2,12 @@
 
 from contextlib import suppress
 from dataclasses import replace
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tallygrid.operators.differences import count_differences, count_grid_differences
+from tallygrid.session import run_together
 from tallygrid.sources.releases import Release, output_folder
 from tallygrid.sources.tables import Tables
 from tallygrid.warehouse.contents import fact_with_keys
@@ -15,6 +16,8 @@ from tallygrid.warehouse.facts import PERCENTILE, FactSources
 from tallygrid.warehouse.load import run_load
 from tallygrid.warehouse.surrogate_keys import SURROGATE_KEYS
 
+_AREA_ID = "dim_location_id"
+
 
 class _Outage(Exception):
     """The failure that the recovery drill brings about."""
@@ -36,10 +39,14 @@ def rerun_load_unchanged(
     first = run_load(spark, data_dir, data_dir, warehouse, initial_dimensions=data_dir).release
     second = run_load(spark, data_dir, data_dir, warehouse).release
     comparisons = [
-        _compare(table, first.read(table), second.read(table))
+        partial(_compare, table, first.read(table), second.read(table))
         for table in ("dim_year", "dim_area", "dim_indicator", "fact")
     ]
-    return reduce(DataFrame.union, comparisons)
+    return spark.createDataFrame(
+        run_together(spark, *comparisons),
+        "table_name string, first_count bigint, second_count bigint, differing_count bigint, "
+        "highest_id bigint",
+    )
 
 
 def resume_interrupted_load(
@@ -67,19 +74,17 @@ def resume_interrupted_load(
     return fact.select(*SURROGATE_KEYS, *business_keys, "value", "grade_index")
 
 
-def _compare(table: str, first: DataFrame, second: DataFrame) -> DataFrame:
-    """One row on two versions of a table, compared as multisets in a single shuffle."""
-    both = first.withColumn("is_first", F.lit(True)).unionByName(
-        second.withColumn("is_first", F.lit(False))
-    )
-    copies = both.groupBy(*first.columns).agg(
-        F.expr("count_if(is_first) AS in_first"), F.expr("count_if(NOT is_first) AS in_second")
-    )
-    own_id = "id" if "id" in first.columns else "bigint(NULL)"
-    return copies.selectExpr(
-        f"'{table}' AS table_name",
-        "coalesce(sum(in_first), 0) AS first_count",
-        "coalesce(sum(in_second), 0) AS second_count",
-        "coalesce(sum(abs(in_first - in_second)), 0) AS differing_count",
-        f"max(IF(in_second > 0, {own_id}, NULL)) AS highest_id",
-    )
+def _compare(table: str, first: DataFrame, second: DataFrame) -> tuple:
+    """A table's name, the sizes of two versions, their differing rows and the later highest id."""
+    if table == "fact":
+        filled, empty = "value IS NOT NULL", "value IS NULL"
+        counts = run_together(
+            first.sparkSession,
+            partial(count_grid_differences, first.where(empty), second.where(empty), _AREA_ID),
+            partial(count_differences, first.where(filled), second.where(filled)),
+        )
+        differing, highest_id = sum(counts), None
+    else:
+        differing = count_differences(first, second)
+        highest_id = second.selectExpr("max(id)").first()[0]
+    return table, first.count(), second.count(), differing, highest_id
