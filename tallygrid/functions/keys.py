@@ -21,8 +21,11 @@ def whole_number(text: str) -> Column:
     """The whole part of a spreadsheet number such as `11.0`; null if the text is no number.
 
     It goes through a decimal, because a double would lose the last digits of a long id.
+    Text without a point is first tried as an integer, which is much cheaper.
     """
-    return F.col(text).try_cast("decimal(38,18)").try_cast("bigint")
+    cell = F.col(text)
+    plain = F.when(~cell.contains("."), cell.try_cast("bigint"))
+    return F.coalesce(plain, cell.try_cast("decimal(38,18)").try_cast("bigint"))
 
 
 def folder_name(key: str) -> Column:

@@ -84,9 +84,12 @@ def load_in_two_halves(
         lambda: score_panel(spark, staging),
     )
     positions = staged.with_text_keys(scores.where("q_position IS NOT NULL"))
-    return contents.fact_with_keys(release).join(
+    fact = contents.fact_with_keys(release)
+    # An empty cell has no position, so most of the grid need not be shuffled to look for one.
+    filled = fact.where("value IS NOT NULL").join(
         positions.select(*CELL_KEY, "q_position").hint("merge"), list(CELL_KEY), "left"
     )
+    return filled.unionByName(fact.where("value IS NULL"), allowMissingColumns=True)
 
 
 def adopt_computed_thresholds(

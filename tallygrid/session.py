@@ -57,6 +57,11 @@ def local_folder(spark: SparkSession) -> str | None:
     return spark.conf.get(_LOCAL_FOLDER_SETTING)
 
 
+def compact_codec(spark: SparkSession) -> str:
+    """The Parquet compression for large tables: Zstandard, unless the session names another."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
+
+
 def task_count(spark: SparkSession) -> int:
     """The number of tasks that a stage needs to keep the cluster busy."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -18,7 +18,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallygrid.session import run_together
+from tallygrid.session import compact_codec, run_together
 from tallygrid.sources.filesystem import StoragePath
 from tallygrid.sources.scratch import new_folder
 
@@ -56,7 +56,7 @@ class Release:
 
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Write a Parquet table and return it as read back."""
-        rows.write.parquet(self.path(table))
+        rows.write.parquet(self.path(table), compression=compact_codec(self.spark))
         return self.read(table, rows.schema)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

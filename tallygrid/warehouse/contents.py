@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from tallygrid.conventions import CELL_KEY, EMPTY_ATTRIBUTE, GRADE_THRESHOLDS, LOWEST_GRADE
 from tallygrid.functions.keys import quoted
+from tallygrid.operators.folding import fold, unfold
 from tallygrid.operators.joins import lookup
+from tallygrid.operators.sizing import fits_broadcast
 from tallygrid.sources.releases import Release
 from tallygrid.warehouse.dimensions import DIMENSION_KEYS, per_dimension
 
@@ -14,13 +16,24 @@ _LABELS = {"year": "note", "area": "area_name", "indicator": "indicator_name"}
 
 
 def fact_with_keys(release: Release) -> DataFrame:
-    """The fact, preceded by the business keys behind its ids."""
-    fact = rows = release.read("fact")
-    for name, key in DIMENSION_KEYS.items():
-        reference = _reference(fact, name)
-        rows = lookup(
-            rows, release.read(f"dim_{name}").selectExpr(f"id AS {reference}", key), [reference]
-        )
+    """The fact, preceded by the business keys behind its ids.
+
+    If the areas are too many to broadcast, the empty cells of a series are shuffled as one row.
+    """
+    fact = release.read("fact")
+
+    def members(name: str) -> tuple[DataFrame, list[str]]:
+        reference, dimension = _reference(fact, name), release.read(f"dim_{name}")
+        return dimension.selectExpr(f"id AS {reference}", DIMENSION_KEYS[name]), [reference]
+
+    areas, area_id = members("area")
+    if fits_broadcast(areas):
+        rows = lookup(fact, areas, area_id)
+    else:
+        folded = fold(fact, "dim_year_id", where=F.isnull("value"))
+        rows = unfold(lookup(folded, areas, area_id), "dim_year_id")
+    for name in ("year", "indicator"):
+        rows = lookup(rows, *members(name))
     return rows.select(*CELL_KEY, *fact.columns)
 
 

@@ -1,6 +1,7 @@
 """Write small inputs for a test, and read results back."""
 
 import csv
+import re
 from collections.abc import Iterable, Mapping
 from pathlib import Path
 
@@ -68,3 +69,10 @@ def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
     """The table's rows, or some of their columns, sorted with nulls last."""
     rows = map(tuple, table.select(*(columns or ["*"])).collect())
     return sorted(rows, key=lambda row: [(cell is None, cell) for cell in row])
+
+
+def shuffled_columns(table: DataFrame, capsys) -> list[set[str]]:
+    """The names of the columns that each shuffle of the table's plan carries."""
+    table.explain("formatted")
+    inputs = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
