@@ -42,6 +42,24 @@ def lookup(
     return rows.join(F.broadcast(table), list(on), how)
 
 
+def peer_lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", balanced: bool = False
+) -> DataFrame:
+    """`lookup` in a table that is about as long as `rows`, such as a master beside its dimension.
+
+    Sending such a table through the driver to every executor costs more than shuffling both sides,
+    so only a plainly small one is broadcast.
+    """
+    tests_membership = how in ("semi", "anti")
+    if tests_membership:
+        table = table.select(*on)
+    if not is_small(table):
+        table = materialize(table.distinct() if tests_membership else table)
+        if not is_small(table):
+            return shuffled_lookup(rows, table, on, how, balanced)
+    return lookup(rows, table, on, how)
+
+
 def left_join_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """A left join of two stored tables in which a key may be hot on either side, or on both."""
     if fits_broadcast(right):

@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.functions.keys import quoted
-from tallygrid.operators.joins import lookup
+from tallygrid.operators.joins import peer_lookup
 from tallygrid.operators.ranking import sequence_within
+from tallygrid.operators.sizing import is_tiny
+from tallygrid.sources.scratch import materialize
 
 
 def upsert_dimension(
@@ -34,7 +36,10 @@ def upsert_dimension(
 
 def new_members(stored: DataFrame, members: DataFrame, key: str) -> DataFrame:
     """The members that are not stored, with ids in `row_no` order after the highest stored id."""
-    unseen = lookup(members, stored, [key], "anti", balanced=True)
+    unseen = peer_lookup(members, stored, [key], "anti", balanced=True)
+    if not is_tiny(unseen):
+        # Numbering scans its input three times, and would repeat the joins behind it.
+        unseen = materialize(unseen)
     highest_id = stored.selectExpr("coalesce(max(id), 0)").scalar()
     return sequence_within(unseen, [], "row_no").select(
         (highest_id + F.col("sequence_no")).alias("id"), *map(quoted, members.columns)
@@ -48,7 +53,7 @@ def count_changes(stored: DataFrame, members: DataFrame, key: str) -> DataFrame:
                 WHEN _incoming <=> _current THEN 'unchanged'
                 ELSE 'changed' END AS outcome"""
     )
-    unseen = lookup(members, stored, [key], "anti", balanced=True)
+    unseen = peer_lookup(members, stored, [key], "anti", balanced=True)
     outcomes = stored_outcomes.union(unseen.select(F.lit("inserted")))
     kinds = ("inserted", "changed", "unchanged", "retained")
     return outcomes.selectExpr(
@@ -102,4 +107,4 @@ def _beside_members(stored: DataFrame, members: DataFrame, key: str) -> DataFram
     packed = F.struct(key, *map(quoted, _attributes(stored, members, key)))
     incoming = members.select(key, packed.alias("_incoming"))
     as_incoming = packed.cast(incoming.schema.toNullable()["_incoming"].dataType)
-    return lookup(stored.withColumn("_current", as_incoming), incoming, [key])
+    return peer_lookup(stored.withColumn("_current", as_incoming), incoming, [key])

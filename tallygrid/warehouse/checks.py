@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.conventions import SHEET_YEARS
-from tallygrid.operators.joins import lookup
+from tallygrid.operators.joins import lookup, peer_lookup
 from tallygrid.operators.reshape import year_columns
 from tallygrid.warehouse.dimensions import (
     DIMENSION_KEYS,
@@ -39,7 +39,7 @@ def unknown_keys(usage: DataFrame, axes: Axes) -> DataFrame:
         .union(axes.indicator.selectExpr("'indicator'", "indicator_code"))
         .union(axes.year.selectExpr("'year'", "string(year)"))
     )
-    unknown = lookup(usage, listed, listed.columns, "anti", balanced=True)
+    unknown = peer_lookup(usage, listed, listed.columns, "anti", balanced=True)
     return unknown.withColumnRenamed("used_key", "offending_key")
 
 

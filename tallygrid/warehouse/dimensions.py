@@ -11,7 +11,7 @@ from tallygrid.conventions import EMPTY_ATTRIBUTE
 from tallygrid.functions.keys import quoted
 from tallygrid.operators import upsert
 from tallygrid.operators.dedupe import keep_first
-from tallygrid.operators.joins import left_join_many, lookup
+from tallygrid.operators.joins import left_join_many, peer_lookup
 from tallygrid.operators.sizing import spread_small_input
 from tallygrid.session import run_together
 from tallygrid.sources.releases import Release, ReleaseFolder
@@ -163,7 +163,7 @@ def with_income_levels(
     """`area_members`, given the `income_levels`. Of a column in both, the area's counts."""
     areas = current_rows(_with_aliases(master_area, _AREA_NAMES).drop("id"), "area_code")
     levels = levels.drop("id", *(name for name in areas.columns if name != "area_name"))
-    return _fill_blanks(with_text_keys(lookup(areas, levels, ["area_name"])), blank)
+    return _fill_blanks(with_text_keys(peer_lookup(areas, levels, ["area_name"])), blank)
 
 
 def attribute_rows(stored: Dimensions) -> DataFrame:
@@ -183,7 +183,7 @@ def attribute_rows(stored: Dimensions) -> DataFrame:
 def unknown_income_rows(master_income: DataFrame, master_area: DataFrame) -> DataFrame:
     """The income rows whose name is null or is borne by no row of the area master."""
     names = master_area.selectExpr("area_name AS provinsi")
-    return lookup(master_income, names, ["provinsi"], "anti").select(*master_income.columns)
+    return peer_lookup(master_income, names, ["provinsi"], "anti").select(*master_income.columns)
 
 
 def income_candidates(master_area: DataFrame, master_income: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallygrid.conventions import CELL_KEY
 from tallygrid.functions.keys import padded_code
 from tallygrid.functions.numbers import is_missing
-from tallygrid.operators.joins import lookup
+from tallygrid.operators.joins import lookup, peer_lookup
 from tallygrid.operators.reshape import years_to_rows
 from tallygrid.operators.sizing import is_small, spread_small_input
 from tallygrid.sources.releases import Release
@@ -183,10 +183,10 @@ def screen_rows(
         usage = usage or materialize(key_usage(rows))
     areas = (usage or key_usage(rows)).where("domain_name = 'area'")
     name_counts = areas.selectExpr("used_key AS province", "row_count AS count")
-    winners = _contest_winners(rows, names, master_indicator, name_counts)
+    winners = _contest_winners(rows, names, master_indicator)
     resolved = resolve_keys(
         spread_small_input(rows, "row_id"),
-        lookup(names, winners, ["area_id"]),
+        peer_lookup(names, winners, ["area_id"]),
         master_indicator,
         name_counts,
     )
@@ -224,18 +224,30 @@ def changes_by_late_cells(observations: DataFrame, late_cells: DataFrame) -> Dat
     )
 
 
-def _contest_winners(
-    rows: DataFrame, names: DataFrame, master_indicator: DataFrame, name_counts: DataFrame | None
-) -> DataFrame:
-    """Per `area_id`, a map from each listed indicator with several rows to its last `row_id`."""
+def _contest_winners(rows: DataFrame, names: DataFrame, master_indicator: DataFrame) -> DataFrame:
+    """Per `area_id`, a map from each listed indicator with several rows to its last `row_id`.
+
+    A row can have a rival only under its own name or under another name of its area, so the other
+    rows need not look up their area.
+    """
     keys = rows.select("row_id", "province", "indicator_id")
     listed = master_indicator.selectExpr("indicator_code AS indicator_id")
-    usable = lookup(keys, listed, ["indicator_id"], "semi")
+    by_name = (
+        lookup(keys, listed, ["indicator_id"], "semi")
+        .groupBy("province", "indicator_id")
+        .agg(F.expr("max(row_id) AS row_id"), F.expr("count(*) AS deliveries"))
+    )
     unambiguous = names.where("NOT is_ambiguous")
+    if not is_small(names):
+        renamed = unambiguous.groupBy("area_id").count().where("count > 1")
+        aliases = lookup(unambiguous, renamed, ["area_id"], "semi")
+        marks = aliases.selectExpr("province", "true AS has_alias")
+        marked = lookup(by_name, marks, ["province"], balanced=True)
+        by_name = marked.where("deliveries > 1 OR has_alias")
     return (
-        lookup(usable, unambiguous, ["province"], "inner", key_counts=name_counts)
+        peer_lookup(by_name, unambiguous, ["province"], "inner", balanced=True)
         .groupBy("area_id", "indicator_id")
-        .agg(F.expr("max(row_id) AS last_row_id"), F.expr("count(*) AS deliveries"))
+        .agg(F.expr("max(row_id) AS last_row_id"), F.expr("sum(deliveries) AS deliveries"))
         .where("deliveries > 1")
         .groupBy("area_id")
         .agg(F.expr("map_from_entries(collect_list((indicator_id, last_row_id))) AS winners"))
