@@ -14,14 +14,18 @@ from tallygrid.sources.scratch import materialize
 _MAX_SORTED_FILES = 100_000
 
 
-def sort_for_files(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def sort_for_files(
+    rows: DataFrame, order: Sequence[Column | str], tasks: int | None = None
+) -> DataFrame:
     """Sort so that the files written from the result hold `order` when read in name order.
 
     End the order in a unique column, so that long stretches of ties can be split between tasks.
+    Without `tasks`, Spark chooses their number by the rows' compressed size.
     """
-    if task_count(rows.sparkSession) <= _MAX_SORTED_FILES:
+    if tasks is None and task_count(rows.sparkSession) <= _MAX_SORTED_FILES:
         return rows.orderBy(*order)
-    return rows.repartitionByRange(_MAX_SORTED_FILES, *order).sortWithinPartitions(*order)
+    files = min(tasks or _MAX_SORTED_FILES, _MAX_SORTED_FILES)
+    return rows.repartitionByRange(files, *order).sortWithinPartitions(*order)
 
 
 def number_in_file_order(scan: DataFrame, name: str) -> DataFrame:

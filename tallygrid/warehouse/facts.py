@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.conventions import Conventions
+from tallygrid.operators.folding import FOLD_ORDER, fold, unfold
 from tallygrid.operators.joins import lookup
 from tallygrid.operators.numbering import sort_for_files
+from tallygrid.operators.sizing import tasks_for
 from tallygrid.session import run_together
 from tallygrid.sources.releases import Release
 from tallygrid.sources.schemas import OTHER_NAMES
@@ -21,6 +23,8 @@ from tallygrid.warehouse.panel import dense_panel
 from tallygrid.warehouse.staged import is_scorable
 from tallygrid.warehouse.surrogate_keys import SURROGATE_KEYS, with_surrogate_keys
 
+_CELLS_PER_FILE = 2_000_000
+
 
 @dataclass(frozen=True)
 class FactSources:
@@ -47,12 +51,21 @@ class Fact:
 def graded_fact(
     panel: DataFrame, master_indicator: DataFrame, dimensions: Dimensions, conventions: Conventions
 ) -> DataFrame:
-    """A panel under surrogate ids, graded by the master's thresholds, in order of value."""
+    """A stored panel under surrogate ids, graded by the master's thresholds, in order of value.
+
+    The empty cells of a series are neighbours in that order, so they are sorted as one row.
+    """
     graded = scoring.with_supplied_grades(panel, master_indicator, conventions)
-    keyed = with_surrogate_keys(graded, dimensions)
-    # Most cells are empty; the last two columns let those ties spread over all tasks.
-    order = [F.asc_nulls_last("value"), "dim_indicator_id", "dim_area_id", "dim_year_id"]
-    fact = sort_for_files(keyed.select(*SURROGATE_KEYS, "value", "grade"), order)
+    keyed = with_surrogate_keys(graded, {name: dimensions[name] for name in ("year", "indicator")})
+    area = "dim_area_id" if "dim_area_id" in panel.columns else "area_code"
+    cells = keyed.select("dim_year_id", "dim_indicator_id", area, "value", "grade")
+    folded = fold(cells, "dim_year_id", where=F.isnull("value"))
+    placed = with_surrogate_keys(folded, {"area": dimensions["area"]}).drop("area_code")
+    # Most cells are empty; the area and the years let those ties spread over all tasks.
+    order = [F.asc_nulls_last("value"), "dim_indicator_id", "dim_area_id", *FOLD_ORDER]
+    tasks = tasks_for(panel.sparkSession, panel.count(), _CELLS_PER_FILE)
+    ordered = unfold(sort_for_files(placed, order, tasks), "dim_year_id")
+    fact = ordered.select(*SURROGATE_KEYS, "value", "grade")
     return fact.withColumnsRenamed({"dim_area_id": "dim_location_id", "grade": "relative_value"})
 
 
