@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallygrid.functions.keys import quoted
 from tallygrid.operators.joins import lookup
+from tallygrid.operators.sizing import fits_broadcast
 from tallygrid.session import task_count
 from tallygrid.sources.scratch import materialize
 
@@ -28,6 +29,20 @@ def sort_for_files(
     return rows.repartitionByRange(files, *order).sortWithinPartitions(*order)
 
 
+def sorted_lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], order: Sequence[Column | str], tasks: int
+) -> DataFrame:
+    """A left `lookup`, sorted for files by columns of `rows`.
+
+    A broadcast join moves no row, so the columns of a table that allows one are not shuffled.
+    """
+    table = materialize(table)
+    if not fits_broadcast(table):
+        return sort_for_files(lookup(rows, table, on), order, tasks)
+    ranges = rows.repartitionByRange(min(tasks, _MAX_SORTED_FILES), *order)
+    return ranges.join(F.broadcast(table), list(on), "left").sortWithinPartitions(*order)
+
+
 def number_in_file_order(scan: DataFrame, name: str) -> DataFrame:
     """Add `name` to a Parquet scan: 1, 2, 3, ... by file name and then by place in the file."""
     located = scan.select(

@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 
 from tallygrid.analytics import grading, previews
 from tallygrid.conventions import CELL_KEY, USUAL, Conventions
-from tallygrid.operators.numbering import sort_for_files
+from tallygrid.functions.grades import THRESHOLD_COLUMNS
+from tallygrid.operators.joins import lookup
+from tallygrid.operators.numbering import sorted_lookup
+from tallygrid.operators.sizing import tasks_for
 from tallygrid.sources.releases import output_folder
 from tallygrid.sources.scratch import materialize
 from tallygrid.sources.tables import Tables
 from tallygrid.warehouse import scoring
 from tallygrid.warehouse.cells import finished_rows
-from tallygrid.warehouse.masters import Axes
+from tallygrid.warehouse.masters import Axes, current_rows
 from tallygrid.warehouse.observations import screen_sheets
 from tallygrid.warehouse.panel import dense_panel
 from tallygrid.warehouse.staged import area_cells, is_scorable, scorable_rows
@@ -38,10 +41,20 @@ def score_consolidated_panel(
     axes = Axes.read(tables)
     screening = screen_sheets(finished_rows(tables.source_rows), axes)
     panel = dense_panel(screening.series, axes)
-    scored = scoring.PanelScores(materialize(panel.where(is_scorable()))).rows(with_thresholds=True)
+    labels = ("indicator_name", "unit")
+    scorable = materialize(panel.where(is_scorable()).drop(*labels))
+    scored, tasks = scoring.PanelScores(scorable), tasks_for(spark, scorable.count())
+    positions = scored.rows().drop("group_size", "value_rank")
+    indicators = lookup(
+        scored.thresholds().select(*scoring.INDICATOR, *THRESHOLD_COLUMNS),
+        current_rows(axes.indicator, "indicator_code").select(*scoring.INDICATOR, *labels),
+        scoring.INDICATOR,
+    )
     order = ["indicator_code", "area_code", "year"]
     with output_folder(spark, output_dir, "scores").publishing() as release:
-        ordered = sort_for_files(scored.drop("group_size", "value_rank"), order)
+        ordered = sorted_lookup(positions, indicators, scoring.INDICATOR, order, tasks).select(
+            *panel.columns, "q_position", *THRESHOLD_COLUMNS
+        )
         scores = release.write_all({"scores": ordered, **screening.quarantine})["scores"]
     return scores.unionByName(panel.where(~is_scorable()), allowMissingColumns=True)
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygrid.conventions import SERIES_KEY, SHEET_YEARS
+from tallygrid.conventions import SHEET_YEARS
 from tallygrid.functions.keys import padded_code
 from tallygrid.operators.dedupe import keep_first
 from tallygrid.operators.grid import repeat_along
@@ -24,13 +24,29 @@ GRID_COLUMNS = (*_AREA, *_INDICATOR, "year")
 def dense_panel(series: DataFrame, axes: Axes, dim_area: DataFrame | None = None) -> DataFrame:
     """One row per area, indicator and year of the masters, with the observed `value` or null.
 
-    `series` has a map `value_by_year` per area and indicator. The years are unfolded after the
-    join, so the shuffle carries one row per series instead of one per cell. With `dim_area`, the
-    areas get their `dim_area_id` before they are repeated, which spares a fact a join of the grid.
+    `series` has a map `value_by_year` per area and indicator. Each area is joined to the list of
+    its series before indicators and years are unfolded, so no gap is shuffled. With `dim_area`, the
+    areas get their `dim_area_id` before that too, which spares a fact a join of the grid.
     """
-    areas = _area_axis(current_rows(axes.area, "id").select("id", "area_name"), dim_area)
+    listed = current_rows(axes.area, "id").select("id", "area_name")
+    areas, tasks = _coded(listed), _area_tasks(listed)
+    if dim_area is not None:
+        areas = with_surrogate_keys(areas, {"area": dim_area})
+    reports = (
+        series.repartition(tasks, "area_code")
+        .groupBy("area_code")
+        .agg(F.expr("collect_list((indicator_code, value_by_year)) AS _all"))
+        .selectExpr("area_code", "_all.indicator_code AS _codes", "_all.value_by_year AS _values")
+    )
+    joined = areas.repartition(tasks, "area_code").join(reports.hint("merge"), "area_code", "left")
     indicators = current_rows(axes.indicator, "indicator_code").select(*_INDICATOR)
-    reported = repeat_along(areas, indicators).join(series, list(SERIES_KEY), "left")
+    places = "sequence(nullif(int(array_position(_codes, indicator_code)), 0), size(_codes))"
+    reported = (
+        repeat_along(joined, indicators)
+        .withColumn("_place", F.explode_outer(F.expr(places)))
+        .where("_place IS NULL OR get(_codes, _place - 1) = indicator_code")
+        .selectExpr(*areas.columns, *_INDICATOR, "get(_values, _place - 1) AS value_by_year")
+    )
     return repeat_along(reported, listed_years(axes.year)).selectExpr(
         *areas.columns, *_INDICATOR, "year", "value_by_year[year] AS value"
     )
@@ -94,11 +110,15 @@ def _indicator_spellings(master_indicator: DataFrame) -> DataFrame:
     return master_indicator.where("indicator_code IS NOT NULL").select(*_INDICATOR).distinct()
 
 
-def _area_axis(areas: DataFrame, dim_area: DataFrame | None = None) -> DataFrame:
+def _area_axis(areas: DataFrame) -> DataFrame:
     """Areas under their padded code, dealt over all tasks since each becomes hundreds of rows."""
-    coded = areas.withColumn("id", padded_code("id")).withColumnRenamed("id", "area_code")
-    if dim_area is not None:
-        coded = with_surrogate_keys(coded, {"area": dim_area})
+    return _coded(areas).repartition(_area_tasks(areas), *_AREA)
+
+
+def _coded(areas: DataFrame) -> DataFrame:
+    return areas.withColumn("id", padded_code("id")).withColumnRenamed("id", "area_code")
+
+
+def _area_tasks(areas: DataFrame) -> int:
     spark = areas.sparkSession
-    tasks = spark.sparkContext.defaultParallelism if is_small(areas) else task_count(spark)
-    return coded.repartition(tasks, *_AREA)
+    return spark.sparkContext.defaultParallelism if is_small(areas) else task_count(spark)
