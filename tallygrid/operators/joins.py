@@ -11,6 +11,7 @@ from tallygrid.sources.scratch import materialize
 
 # Salts are hashed to tasks, so it takes several per task to even out their collisions.
 _SALTS_PER_TASK = 4
+_FILTER_WORDS = 2**20
 
 
 def lookup(
@@ -60,6 +61,28 @@ def peer_lookup(
     return lookup(rows, table, on, how)
 
 
+def with_may_match(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Add `may_match`, which holds for every row whose key is in `table`, and for some others.
+
+    The keys are broadcast as a Bloom filter of bounded size, so `rows` are not shuffled. The more
+    keys there are, the more other rows pass, so an exact join has to follow.
+    """
+
+    def probes(keyed: DataFrame) -> DataFrame:
+        bits = (f"shiftleft(1L, int(shiftright(_key, {start}) & 63))" for start in (32, 40))
+        return keyed.withColumn("_key", _key_hash(on)).selectExpr(
+            "*", f"pmod(_key, {_FILTER_WORDS}) AS _word", f"{' | '.join(bits)} AS _probe"
+        )
+
+    words = probes(table.select(*on)).groupBy("_word").agg(F.expr("bit_or(_probe) AS _set"))
+    return (
+        probes(rows)
+        .join(F.broadcast(words), "_word", "left")
+        .withColumn("may_match", F.expr("(coalesce(_set, 0) & _probe) = _probe"))
+        .drop("_key", "_word", "_probe", "_set")
+    )
+
+
 def left_join_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """A left join of two stored tables in which a key may be hot on either side, or on both."""
     if fits_broadcast(right):

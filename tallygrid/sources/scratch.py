@@ -53,11 +53,11 @@ def scratch_path(spark: SparkSession) -> StoragePath:
     return folder / uuid.uuid4().hex
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute `rows` once into a scratch table and return a scan of it.
 
     This cuts the lineage, fixes the result, and tells the optimizer the table's real size.
     """
     path = str(scratch_path(rows.sparkSession))
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

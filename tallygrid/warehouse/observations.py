@@ -5,12 +5,13 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygrid.conventions import CELL_KEY
+from tallygrid.conventions import CELL_KEY, SERIES_KEY
 from tallygrid.functions.keys import padded_code
 from tallygrid.functions.numbers import is_missing
-from tallygrid.operators.joins import lookup, peer_lookup
+from tallygrid.operators.joins import lookup, peer_lookup, with_may_match
 from tallygrid.operators.reshape import years_to_rows
 from tallygrid.operators.sizing import is_small, spread_small_input
+from tallygrid.session import compact_codec
 from tallygrid.sources.releases import Release
 from tallygrid.sources.scratch import materialize
 from tallygrid.warehouse.cells import (
@@ -40,7 +41,8 @@ class Screening:
         cls, judged: DataFrame, master_year: DataFrame, rules: SheetRules = STANDARD_RULES
     ) -> "Screening":
         """Parse rows that have their `area_id`, `unit` and `reason`."""
-        return cls(materialize(with_numbers(judged, rules)), master_year, rules)
+        parsed = materialize(with_numbers(judged, rules), compact_codec(judged.sparkSession))
+        return cls(parsed, master_year, rules)
 
     @property
     def series(self) -> DataFrame:
@@ -92,14 +94,16 @@ class Screening:
         series = ["area_id", "indicator_id"]
         winners = accepted_rows(late.rows).selectExpr(*series, "row_id AS late_row_id")
         is_overruled = "late_row_id IS NOT NULL AND coalesce(reason = 'superseded', true)"
-        earlier = lookup(self.rows, winners, series).withColumns(
+        marked = with_may_match(self.rows, winners, series)
+        touched = peer_lookup(marked.where("may_match"), winners, series).withColumns(
             {
                 "reason": F.expr(f"IF({is_overruled}, 'superseded', reason)"),
                 "winning_row_id": F.expr(f"IF({is_overruled}, late_row_id, winning_row_id)"),
             }
         )
+        earlier = marked.where("NOT may_match").unionByName(touched.drop("late_row_id"))
         rows = earlier.select(*self.rows.columns).unionByName(late.rows, allowMissingColumns=True)
-        return replace(self, rows=materialize(rows))
+        return replace(self, rows=materialize(rows, compact_codec(rows.sparkSession)))
 
     def write(self, release: Release, with_raw_cells: bool = False) -> DataFrame:
         """Write the observations and the quarantine, and return the observations as stored."""
@@ -212,8 +216,8 @@ def quarantined_rows(screened: DataFrame) -> DataFrame:
 
 def changes_by_late_cells(observations: DataFrame, late_cells: DataFrame) -> DataFrame:
     """The cells whose value later cells have `added`, `changed` or, being blank, `removed`."""
-    replaced = lookup(observations, late_cells, CELL_KEY, "semi", balanced=True)
-    before = replaced.selectExpr(*CELL_KEY, "value AS old_value")
+    touched = with_may_match(observations, late_cells, SERIES_KEY).where("may_match")
+    before = touched.selectExpr(*CELL_KEY, "value AS old_value")
     after = late_cells.selectExpr(*CELL_KEY, "value AS new_value")
     differing = before.join(after, list(CELL_KEY), "right").where("NOT old_value <=> new_value")
     return differing.selectExpr(
