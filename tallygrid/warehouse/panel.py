@@ -9,7 +9,7 @@ from tallygrid.conventions import SHEET_YEARS
 from tallygrid.functions.keys import padded_code
 from tallygrid.operators.dedupe import keep_first
 from tallygrid.operators.grid import repeat_along
-from tallygrid.operators.joins import lookup
+from tallygrid.operators.joins import lookup, peer_lookup
 from tallygrid.operators.reshape import year_columns, years_to_rows
 from tallygrid.operators.sizing import is_small, spread_small_input
 from tallygrid.session import task_count
@@ -81,7 +81,8 @@ def raw_panel(rows: DataFrame, axes: Axes, years: Sequence[int] = SHEET_YEARS) -
     """The key grid with the `row_id` and `raw_cell` of every sheet row that falls on each cell.
 
     This is a left join from the grid, but a much-repeated sheet row would overload that join's one
-    task for its key. So the sheet rows look up their grid cells, and the gaps are added apart.
+    task for its key. So the sheet rows look up their grid cells, and the gaps are added apart:
+    each area looks up which indicators it has delivered, and unfolds the rest in place.
     """
     areas, indicators = _area_spellings(axes.area), _indicator_spellings(axes.indicator)
     wide = rows.selectExpr(
@@ -91,11 +92,17 @@ def raw_panel(rows: DataFrame, axes: Axes, years: Sequence[int] = SHEET_YEARS) -
     on_grid = lookup(on_grid, indicators, ["indicator_code"], "inner")
     filled = lookup(years_to_rows(on_grid, years), listed_years(axes.year), ["year"], "semi")
 
-    names = ["area_name", "indicator_code"]
-    delivered = wide.select(*names).distinct().withColumn("is_delivered", F.lit(True))
-    series = lookup(repeat_along(areas, indicators), delivered, names)
+    delivered = (
+        lookup(wide, indicators, ["indicator_code"], "semi")
+        .groupBy("area_name")
+        .agg(F.collect_set("indicator_code").alias("_codes"))
+    )
+    reporting = peer_lookup(areas, delivered, ["area_name"]).repartition(_area_tasks(areas), *_AREA)
+    series = repeat_along(reporting, indicators).selectExpr(
+        *_AREA, *_INDICATOR, "array_contains(_codes, indicator_code) IS TRUE AS is_delivered"
+    )
     gaps = repeat_along(series, listed_years(axes.year)).where(
-        F.col("is_delivered").isNull() | ~F.col("year").isin([str(year) for year in years])
+        ~F.col("is_delivered") | ~F.col("year").isin([str(year) for year in years])
     )
     return filled.select(*GRID_COLUMNS, "row_id", "raw_cell").unionByName(
         gaps.select(*GRID_COLUMNS), allowMissingColumns=True

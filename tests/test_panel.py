@@ -38,3 +38,21 @@ def test_the_dense_panel_finds_every_series_without_shuffling_the_grid(spark, ax
         ("02", "NET", None),
         ("02", "PAY", None),
     ]
+
+
+def test_the_raw_panel_of_many_sheet_rows_does_not_shuffle_its_gaps(spark, axes, capsys):
+    rows = spark.range(2_100_000).selectExpr(
+        "id AS row_id",
+        "IF(id < 2, 'Alpha', string(id)) AS province",
+        "IF(id < 9, 'NET', 'OLD') AS indicator_id",
+        "'5' AS y2018",
+    )
+    raw = panel.raw_panel(rows, axes, [2018])
+    assert not shuffles_the_grid(raw, capsys)
+    assert rows_of(raw, "area_code", "indicator_code", "row_id") == [
+        ("01", "NET", 0),
+        ("01", "NET", 1),
+        ("01", "PAY", None),
+        ("02", "NET", None),
+        ("02", "PAY", None),
+    ]
