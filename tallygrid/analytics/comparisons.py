@@ -9,6 +9,7 @@ from tallygrid.operators.correlation import correlation_matrix
 from tallygrid.operators.joins import lookup
 from tallygrid.operators.quantiles import group_quantiles, ranked_quantile
 from tallygrid.operators.ranking import rank_within
+from tallygrid.operators.sizing import tasks_for
 from tallygrid.sources.scratch import materialize
 from tallygrid.warehouse.dimensions import stored_attributes
 from tallygrid.warehouse.scoring import with_positions
@@ -108,9 +109,12 @@ def revision_sizes(provisional: DataFrame, final: DataFrame) -> DataFrame:
 def category_scores(cells: DataFrame, dim_indicator: DataFrame) -> DataFrame:
     """The mean and extreme percentile positions per area, year and indicator category."""
     categories = stored_attributes(dim_indicator, "indicator_code", "category_id")
-    positioned = with_positions(materialize(cells)).where("group_size > 1")
+    cells = materialize(cells)
+    tasks = tasks_for(cells.sparkSession, cells.count())
+    positioned = with_positions(cells, tasks=tasks).where("group_size > 1")
     return (
         lookup(positioned, categories.where("category_id IS NOT NULL"), ["indicator_code"], "inner")
+        .repartition(tasks, "area_code")
         .groupBy("area_code", "year", "category_id")
         .agg(
             F.expr("count(*) AS indicator_count"),

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.functions.keys import quoted
+from tallygrid.operators.sizing import ROWS_PER_TASK, is_small, tasks_for
+
+_BUCKETS = 4096
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: str = "row_no") -> DataFrame:
@@ -21,6 +24,25 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: str = "row_no") -> Da
     return _keep(rows, keys, order, "max_by")
 
 
+def keep_last_of_many(
+    rows: DataFrame, keys: Sequence[str], deal_by: Sequence[str], rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """`keep_last` of a stored table with more keys than the tasks that scan it could hold.
+
+    The rows are first dealt out by `deal_by`, some of the keys, over as many tasks as their number
+    calls for. Only those of a crowded hash bucket, as of a hot key, collapse before the shuffle.
+    """
+    if is_small(rows):
+        return keep_last(rows, keys)
+    bucket = F.pmod(F.xxhash64(*deal_by), F.lit(_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    total = sum(sizes.values())
+    crowded = [number for number, size in sizes.items() if size > total / _BUCKETS + rows_per_task]
+    tasks = tasks_for(rows.sparkSession, total, rows_per_task)
+    kept = keep_last(rows.where(~bucket.isin(crowded)).repartition(tasks, *deal_by), keys)
+    return kept.union(keep_last(rows.where(bucket.isin(crowded)), keys)) if crowded else kept
+
+
 def _keep(rows: DataFrame, keys: Sequence[str], order: str, pick: str) -> DataFrame:
     # One aggregate per column lets the optimizer prune the columns that nobody reads.
     others = [quoted(name) for name in rows.columns if name not in keys]

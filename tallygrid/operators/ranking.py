@@ -58,6 +58,10 @@ class SplitGroups:
         """The same split with its summaries written out, for when they are used more than once."""
         return replace(self, parts=materialize(self.parts))
 
+    def dealt(self, tasks: int) -> "SplitGroups":
+        """The same split with its parts dealt over a given number of tasks."""
+        return replace(self, rows=self.rows.repartition(tasks, *self.part_key))
+
     def pooled(self, groups: Sequence[str]) -> "SplitGroups":
         """The split of coarser groups, whose summaries are added up from these."""
         sizes = self.parts.groupBy(*groups, *_PART).agg(

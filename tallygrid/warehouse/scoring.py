@@ -38,9 +38,12 @@ def computed_grade(floors: str = "floors", conventions: Conventions = USUAL) ->
     return grade([f"{floors}.{name}" for name in THRESHOLD_COLUMNS], conventions.aggregate_area)
 
 
-def with_positions(scorable: DataFrame, groups: Sequence[str] = INDICATOR) -> DataFrame:
-    """Add `group_size`, `value_rank` and `q_position`."""
-    return _positions(split_groups(scorable, groups))
+def with_positions(
+    scorable: DataFrame, groups: Sequence[str] = INDICATOR, tasks: int | None = None
+) -> DataFrame:
+    """Add `group_size`, `value_rank` and `q_position`, sorting in so many `tasks` if given."""
+    split = split_groups(scorable, groups)
+    return _positions(split.dealt(tasks) if tasks else split)
 
 
 def threshold_report(master_indicator: DataFrame, thresholds: DataFrame) -> DataFrame:

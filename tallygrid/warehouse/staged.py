@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallygrid.conventions import AGGREGATE_AREA, CELL_KEY, SERIES_KEY
 from tallygrid.functions.keys import all_present, is_aggregate_area, padded_code
 from tallygrid.functions.numbers import finite_or_null, is_finite
-from tallygrid.operators.dedupe import keep_last
+from tallygrid.operators.dedupe import keep_last_of_many
 from tallygrid.operators.reshape import years_to_columns
 
 
@@ -30,7 +30,8 @@ def scorable_rows(staged_panel: DataFrame, aggregate_area: int = AGGREGATE_AREA)
 def latest_rows(staged_panel: DataFrame, *carried: Column | str) -> DataFrame:
     """The last row staged for each cell, aggregate area included, with `value` finite or null."""
     keyed = staged_panel.where(all_present(*CELL_KEY))
-    latest = keep_last(keyed.select(*CELL_KEY, "value", "row_no", *carried), CELL_KEY)
+    cells = keyed.select(*CELL_KEY, "value", "row_no", *carried)
+    latest = keep_last_of_many(cells, CELL_KEY, deal_by=SERIES_KEY)
     return latest.withColumn("value", finite_or_null("value"))
 
 
