@@ -5,12 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygrid.conventions import CELL_KEY, THRESHOLD_QUANTILES
+from tallygrid.conventions import CELL_KEY, SERIES_KEY, THRESHOLD_QUANTILES
 from tallygrid.functions.keys import all_present, is_aggregate_area
 from tallygrid.operators.dedupe import keep_last
-from tallygrid.operators.joins import lookup
+from tallygrid.operators.joins import lookup, with_may_match
 from tallygrid.operators.quantiles import parts_holding, split_quantiles
 from tallygrid.operators.ranking import SplitGroups, summarise_parts
+from tallygrid.operators.sizing import tasks_for
 from tallygrid.session import run_together
 from tallygrid.sources.releases import Release, ReleaseFolder
 from tallygrid.sources.scratch import materialize
@@ -70,14 +71,13 @@ class ThresholdUpkeep(StreamJob):
 
     def write_batch(self, batch: DataFrame, release: Release) -> None:
         arrived = materialize(latest_rows(batch))
-        stored = self.cells.near(arrived) if release.number > 1 else arrived.limit(0)
-        touched = lookup(stored, arrived, CELL_KEY, "semi", balanced=True)
-        previous = keep_last(touched, CELL_KEY)
-        replaced = previous.selectExpr(*CELL_KEY, "value AS old_value", "row_no AS old_row_no")
+        if release.number > 1:
+            replacing = replacements(self.cells.near(arrived), arrived)
+        else:
+            replacing = arrived.selectExpr("*", "double(NULL) AS old_value")
+        both_values = "stack(2, value, 1, old_value, -1) AS (value, occurrences)"
         count_changes = (
-            arrived.join(replaced, list(CELL_KEY), "left")
-            .where("old_row_no IS NULL OR row_no > old_row_no")
-            .selectExpr(*INDICATOR, "stack(2, value, 1, old_value, -1) AS (value, occurrences)")
+            replacing.selectExpr(*INDICATOR, both_values)
             .where("value IS NOT NULL")
             .selectExpr("*", _VALUE_RANGE)
         )
@@ -107,6 +107,30 @@ class ThresholdUpkeep(StreamJob):
         return split_quantiles(split, THRESHOLD_QUANTILES)
 
 
+def replacements(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The arrived cells that are later than all their stored rows, with the last `old_value`.
+
+    Both tables are shuffled once, and of the stored one little more than the cells that arrived.
+    """
+    touched = with_may_match(stored, arrived, CELL_KEY).where("may_match")
+    old = touched.selectExpr(*CELL_KEY, "value", "row_no", "false AS is_new")
+    both = old.union(arrived.selectExpr(*CELL_KEY, "value", "row_no", "true"))
+    tasks = tasks_for(stored.sparkSession, stored.count() + arrived.count())
+    return (
+        both.repartition(tasks, *SERIES_KEY)
+        .groupBy(*CELL_KEY)
+        .agg(
+            F.expr("max(IF(is_new, value, NULL)) AS value"),
+            F.expr("max(IF(is_new, row_no, NULL)) AS new_row_no"),
+            F.expr("bool_or(is_new) AS has_arrived"),
+            F.expr("max_by(value, IF(is_new, NULL, row_no)) AS old_value"),
+            F.expr("max(IF(is_new, NULL, row_no)) AS old_row_no"),
+        )
+        .where("has_arrived AND (old_row_no IS NULL OR new_row_no > old_row_no)")
+        .select(*CELL_KEY, "value", "old_value")
+    )
+
+
 def _add_up_counts(counts: DataFrame) -> DataFrame:
     totals = counts.groupBy(*counts.drop("occurrences").columns)
     return totals.agg(F.expr("sum(occurrences) AS occurrences")).where("occurrences != 0")
