@@ -14,7 +14,7 @@ from tallygrid.operators.reshape import year_columns, years_to_rows
 from tallygrid.operators.sizing import is_small, spread_small_input
 from tallygrid.session import task_count
 from tallygrid.warehouse.masters import Axes, current_rows, listed_years
-from tallygrid.warehouse.surrogate_keys import with_surrogate_keys
+from tallygrid.warehouse.surrogate_keys import with_area_ids
 
 _AREA = ("area_code", "area_name")
 _INDICATOR = ("indicator_code", "indicator_name", "unit")
@@ -31,7 +31,7 @@ def dense_panel(series: DataFrame, axes: Axes, dim_area: DataFrame | None = None
     listed = current_rows(axes.area, "id").select("id", "area_name")
     areas, tasks = _coded(listed), _area_tasks(listed)
     if dim_area is not None:
-        areas = with_surrogate_keys(areas, {"area": dim_area})
+        areas = with_area_ids(areas, dim_area)
     reports = (
         series.repartition(tasks, "area_code")
         .groupBy("area_code")

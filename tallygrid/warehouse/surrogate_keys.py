@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.conventions import CELL_KEY
-from tallygrid.operators.joins import lookup
+from tallygrid.operators.joins import lookup, peer_lookup
 from tallygrid.operators.sizing import unshuffled_if_tiny
 from tallygrid.warehouse.dimensions import DIMENSION_KEYS, Dimensions
 from tallygrid.warehouse.staged import staged_values
@@ -18,14 +18,20 @@ def with_surrogate_keys(rows: DataFrame, dimensions: Dimensions, how: str = "inn
     Rows with a key that is not stored vanish, unless `how` is `left`.
     """
     for name, dimension in dimensions.items():
-        key, surrogate = DIMENSION_KEYS[name], f"dim_{name}_id"
-        if surrogate not in rows.columns:
-            as_in_rows = F.col(key).cast(rows.schema[key].dataType).alias(key)
-            members = unshuffled_if_tiny(dimension.select("id", as_in_rows))
-            rows = lookup(rows, members.groupBy(key).agg(F.min("id").alias(surrogate)), [key], how)
+        if f"dim_{name}_id" not in rows.columns:
+            rows = lookup(rows, _ids_by_key(rows, name, dimension), [DIMENSION_KEYS[name]], how)
     return rows
 
 
+def with_area_ids(rows: DataFrame, dim_area: DataFrame) -> DataFrame:
+    """Add `dim_area_id` like `with_surrogate_keys`, to a table with only a few rows per area.
+
+    Such rows are cheap to shuffle, so a long list of ids need not pass through the driver.
+    """
+    ids = _ids_by_key(rows, "area", dim_area)
+    return peer_lookup(rows, ids, ["area_code"], "inner", balanced=True)
+
+
 def unresolved_rows(staged_panel: DataFrame, dimensions: Dimensions) -> DataFrame:
     """The staged rows that a fact would lose, and which of their keys are not stored."""
     resolved = with_surrogate_keys(staged_values(staged_panel), dimensions, "left")
@@ -35,3 +41,10 @@ def unresolved_rows(staged_panel: DataFrame, dimensions: Dimensions) -> DataFram
         *(f"dim_{name}_id IS NULL AS {name}_missing" for name in ("area", "indicator", "year")),
         "value IS NOT NULL AS has_value",
     ).where("area_missing OR indicator_missing OR year_missing")
+
+
+def _ids_by_key(rows: DataFrame, name: str, dimension: DataFrame) -> DataFrame:
+    key = DIMENSION_KEYS[name]
+    as_in_rows = F.col(key).cast(rows.schema[key].dataType).alias(key)
+    members = unshuffled_if_tiny(dimension.select("id", as_in_rows))
+    return members.groupBy(key).agg(F.min("id").alias(f"dim_{name}_id"))
