@@ -17,11 +17,11 @@ from tallygrid.sources.schemas import OTHER_NAMES
 from tallygrid.sources.scratch import materialize
 from tallygrid.warehouse import scoring
 from tallygrid.warehouse.dimensions import Dimensions
-from tallygrid.warehouse.masters import Masters
+from tallygrid.warehouse.masters import Masters, listed_years
 from tallygrid.warehouse.observations import Screening
 from tallygrid.warehouse.panel import dense_panel
 from tallygrid.warehouse.staged import is_scorable
-from tallygrid.warehouse.surrogate_keys import SURROGATE_KEYS, with_surrogate_keys
+from tallygrid.warehouse.surrogate_keys import SURROGATE_KEYS, with_area_ids, with_surrogate_keys
 
 _CELLS_PER_FILE = 2_000_000
 
@@ -39,6 +39,13 @@ class FactSources:
         """The dense panel, with the `dim_area_id` of each row."""
         return dense_panel(self.screening.series, self.masters, self.dimensions["area"])
 
+    def observations(self) -> DataFrame:
+        """The cells that have a value, with a `dim_area_id` that is looked up once per series."""
+        series = with_area_ids(self.screening.series, self.dimensions["area"])
+        cells = series.select("*", F.explode("value_by_year").alias("year", "value"))
+        filled = cells.drop("value_by_year").where("value IS NOT NULL")
+        return lookup(filled, listed_years(self.masters.year), ["year"], "semi")
+
 
 @dataclass(frozen=True)
 class Fact:
@@ -90,8 +97,7 @@ def _write_quantile_graded(release: Release, sources: FactSources) -> None:
 
 def _write_percentile(release: Release, sources: FactSources) -> None:
     """The cells that have a value, with their positions, and the `threshold_report`."""
-    observations = sources.screening.observations.drop("row_id")
-    keyed = materialize(with_surrogate_keys(observations, sources.dimensions))
+    keyed = materialize(with_surrogate_keys(sources.observations(), sources.dimensions))
     scores = scoring.PanelScores(keyed, sources.conventions)
     fact = scores.rows().selectExpr(*SURROGATE_KEYS, "value", "q_position AS grade_index")
 

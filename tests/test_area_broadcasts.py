@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from tallygrid.conventions import CELL_KEY, USUAL
 from tallygrid.operators import sizing
 from tallygrid.sources.tables import Tables
+from tallygrid.warehouse.facts import FactSources
 from tallygrid.warehouse.masters import Masters
 from tallygrid.warehouse.observations import screen_sheets
 from tallygrid.warehouse.panel import dense_panel
@@ -45,3 +47,11 @@ def test_the_dense_panel_gets_its_area_ids_by_shuffle(tables, capsys):
     assert "dim_area_id" not in broadcast_columns(panel, capsys)
     cells = rows_of(panel.where("area_code = '17'"), "dim_area_id", "year", "value")
     assert cells == [(5, "2018", 1.5), (5, "2019", None)]
+
+
+def test_observations_get_their_area_ids_by_shuffle(tables, capsys):
+    masters = Masters.read(tables)
+    screening = screen_sheets(tables.source_rows, masters)
+    cells = FactSources(screening, masters, {"area": tables.dim_area}, USUAL).observations()
+    assert broadcast_columns(cells, capsys) == {"year"}
+    assert rows_of(cells, *CELL_KEY, "value", "dim_area_id") == [("17", "NET", "2018", 1.5, 5)]
