@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallygrid.functions.keys import quoted
 from tallygrid.operators.joins import peer_lookup
 from tallygrid.operators.ranking import sequence_within
-from tallygrid.operators.sizing import is_tiny
+from tallygrid.operators.sizing import is_small, is_tiny
 from tallygrid.sources.scratch import materialize
 
 
@@ -26,10 +26,13 @@ def upsert_dimension(
     """
     latest, columns = F.coalesce("_incoming", "_current"), [quoted(name) for name in stored.columns]
     attributes = _attributes(stored, members, key)
-    overwritten = _beside_members(stored, members, key).withColumns(
+    wanted = members if widen else members.select("row_no", key, *map(quoted, attributes))
+    if not is_small(wanted):
+        # Overwriting and appending would each repeat the joins and broadcasts behind the members.
+        wanted = materialize(wanted)
+    overwritten = _beside_members(stored, wanted, key).withColumns(
         {attribute: latest[attribute] for attribute in attributes}
     )
-    wanted = members if widen else members.select("row_no", key, *map(quoted, attributes))
     appended = new_members(stored, wanted, key).drop("row_no")
     return overwritten.select(*columns).unionByName(appended, allowMissingColumns=True)
 

@@ -3,15 +3,17 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallygrid.conventions import CELL_KEY, USUAL
 from tallygrid.operators import sizing
+from tallygrid.operators.upsert import upsert_dimension
 from tallygrid.sources.tables import Tables
 from tallygrid.warehouse.facts import FactSources
 from tallygrid.warehouse.masters import Masters
 from tallygrid.warehouse.observations import screen_sheets
 from tallygrid.warehouse.panel import dense_panel
-from tests.tables import records, rows_of, write_tables
+from tests.tables import frame, records, rows_of, write_tables
 
 AREAS = range(1, 20_001)
 
@@ -55,3 +57,19 @@ def test_observations_get_their_area_ids_by_shuffle(tables, capsys):
     cells = FactSources(screening, masters, {"area": tables.dim_area}, USUAL).observations()
     assert broadcast_columns(cells, capsys) == {"year"}
     assert rows_of(cells, *CELL_KEY, "value", "dim_area_id") == [("17", "NET", "2018", 1.5, 5)]
+
+
+def test_an_upsert_sends_what_its_members_look_up_only_once(spark, tables):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(level):
+        reads.add(1)
+        return level
+
+    level = F.udf(counted, "string")("id_pendapatan").alias("level")
+    levels = tables.master_income.select(F.col("provinsi").alias("area_name"), level)
+    members = tables.master_area.drop("id").join(F.broadcast(levels), "area_name", "left")
+    stored = frame(spark, "id bigint, area_name string, level string", [(9, "Area 17", "L")])
+    refreshed = upsert_dimension(stored, members, "area_name")
+    assert rows_of(refreshed.where("id < 11")) == [(9, "Area 17", "H"), (10, "Area 1", None)]
+    assert reads.value == 1
