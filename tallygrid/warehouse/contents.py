@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallygrid.conventions import CELL_KEY, EMPTY_ATTRIBUTE, GRADE_THRESHOLDS, LOWEST_GRADE
 from tallygrid.functions.keys import quoted
 from tallygrid.operators.folding import fold, unfold
-from tallygrid.operators.joins import lookup
+from tallygrid.operators.joins import lookup, peer_lookup
 from tallygrid.operators.sizing import fits_broadcast
 from tallygrid.sources.releases import Release
 from tallygrid.warehouse.dimensions import DIMENSION_KEYS, per_dimension
@@ -48,7 +48,7 @@ def member_usage(release: Release, blank: str = EMPTY_ATTRIBUTE) -> DataFrame:
         counts = fact.groupBy(F.col(_reference(fact, name)).alias("id")).agg(
             F.count("*").alias("facts"), F.count(fact.columns[-1]).alias("grades")
         )
-        members[name] = lookup(dimension, counts, ["id"], balanced=True).select(
+        members[name] = peer_lookup(dimension, counts, ["id"], balanced=True).select(
             "id",
             F.col(key).alias("member_key"),
             label.cast("string").alias("member_label"),

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tallygrid.conventions import CELL_KEY, USUAL
 from tallygrid.operators import sizing
 from tallygrid.operators.upsert import upsert_dimension
+from tallygrid.sources.releases import ReleaseFolder
 from tallygrid.sources.tables import Tables
+from tallygrid.warehouse.contents import member_usage
 from tallygrid.warehouse.facts import FactSources
 from tallygrid.warehouse.masters import Masters
 from tallygrid.warehouse.observations import screen_sheets
@@ -73,3 +75,16 @@ def test_an_upsert_sends_what_its_members_look_up_only_once(spark, tables):
     refreshed = upsert_dimension(stored, members, "area_name")
     assert rows_of(refreshed.where("id < 11")) == [(9, "Area 17", "H"), (10, "Area 1", None)]
     assert reads.value == 1
+
+
+def test_the_areas_fact_counts_are_not_broadcast(spark, tables, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr(sizing, "_SMALL_BYTES", 2**10)
+    columns = "dim_year_id bigint, dim_indicator_id bigint, dim_area_id bigint, grade string"
+    fact = frame(spark, columns, [(1, 1, 117, "A"), *((2, 1, code + 100, None) for code in AREAS)])
+    dimensions = {name: getattr(tables, name) for name in ("dim_area", "dim_indicator", "dim_year")}
+    with ReleaseFolder(spark, str(tmp_path / "warehouse")).publishing() as release:
+        release.write_all({"fact": fact, **dimensions})
+    areas = member_usage(release).where("dimension = 'area'")
+    assert "facts" not in broadcast_columns(areas, capsys)
+    counts = rows_of(areas.where("id IN (5, 117)"), "id", "fact_count", "grade_count")
+    assert counts == [(5, 0, 0), (117, 2, 1)]
