@@ -109,5 +109,8 @@ def _beside_members(stored: DataFrame, members: DataFrame, key: str) -> DataFram
     """Add each stored row's `_current` attributes and the `_incoming` ones, null if none."""
     packed = F.struct(key, *map(quoted, _attributes(stored, members, key)))
     incoming = members.select(key, packed.alias("_incoming"))
+    if is_tiny(stored) and not is_tiny(incoming) and stored.isEmpty():
+        # A first load has no row to overwrite, so the members need not be sent anywhere.
+        incoming = incoming.where(F.lit(False))
     as_incoming = packed.cast(incoming.schema.toNullable()["_incoming"].dataType)
     return peer_lookup(stored.withColumn("_current", as_incoming), incoming, [key])

@@ -88,3 +88,12 @@ def test_the_areas_fact_counts_are_not_broadcast(spark, tables, tmp_path, capsys
     assert "facts" not in broadcast_columns(areas, capsys)
     counts = rows_of(areas.where("id IN (5, 117)"), "id", "fact_count", "grade_count")
     assert counts == [(5, 0, 0), (117, 2, 1)]
+
+
+def test_members_are_not_sent_to_an_empty_dimension(spark, tmp_path, capsys):
+    areas = records("id area_name", *((code, f"Area {code}") for code in AREAS))
+    tables = Tables(spark, write_tables(tmp_path, master_area=areas))
+    members = tables.master_area.withColumnRenamed("id", "area_code")
+    first = upsert_dimension(tables.dim_area, members, "area_code")
+    assert "_incoming" not in broadcast_columns(first, capsys)
+    assert rows_of(first, "id", "area_code") == [(code, code) for code in AREAS]
