@@ -31,6 +31,7 @@ def keep_last_of_many(
 
     The rows are first dealt out by `deal_by`, some of the keys, over as many tasks as their number
     calls for. Only those of a crowded hash bucket, as of a hot key, collapse before the shuffle.
+    The result stays dealt like that, so a window by `deal_by` works on the same bounded shares.
     """
     if is_small(rows):
         return keep_last(rows, keys)
@@ -39,8 +40,10 @@ def keep_last_of_many(
     total = sum(sizes.values())
     crowded = [number for number, size in sizes.items() if size > total / _BUCKETS + rows_per_task]
     tasks = tasks_for(rows.sparkSession, total, rows_per_task)
-    kept = keep_last(rows.where(~bucket.isin(crowded)).repartition(tasks, *deal_by), keys)
-    return kept.union(keep_last(rows.where(bucket.isin(crowded)), keys)) if crowded else kept
+    if crowded:
+        is_crowded = bucket.isin(crowded)
+        rows = rows.where(~is_crowded).union(keep_last(rows.where(is_crowded), keys))
+    return keep_last(rows.repartition(tasks, *deal_by), keys)
 
 
 def _keep(rows: DataFrame, keys: Sequence[str], order: str, pick: str) -> DataFrame:

@@ -1,5 +1,9 @@
 """Jobs over series share one shuffle with the step that resolves the panel's repeats."""
 
+from tallygrid.analytics.series import implausible_values
+from tallygrid.conventions import CELL_KEY, SERIES_KEY
+from tallygrid.operators.dedupe import keep_last_of_many
+from tallygrid.operators.sizing import tasks_for
 from tallygrid.plans.quality import value_outliers
 from tests.tables import records, rows_of, shuffled_columns, write_tables
 
@@ -10,3 +14,17 @@ def test_outliers_of_a_large_panel_take_one_shuffle(spark, tmp_path, as_if_large
     outliers = value_outliers(spark, write_tables(tmp_path, staged_panel=cells))
     assert len(shuffled_columns(outliers, capsys)) == 1
     assert rows_of(outliers) == [(1, "NET", 2015, 400.0, 3.0, "too_large")]
+
+
+def test_a_much_repeated_cell_leaves_the_series_in_bounded_shares(spark, as_if_large):
+    rows = spark.range(12_000).selectExpr(
+        "id AS row_no",
+        "least(id, 6000) AS area_code",
+        "string(id DIV 6000) AS indicator_code",
+        "int(2013 + id DIV 6000) AS year",
+        "double(11998 - id) AS value",
+        "false AS is_percent",
+    )
+    outliers = implausible_values(keep_last_of_many(rows, CELL_KEY, SERIES_KEY, rows_per_task=500))
+    assert outliers.rdd.getNumPartitions() == tasks_for(spark, 12_000, 500)
+    assert rows_of(outliers) == [(6000, "1", 2014, -1.0, None, "negative")]
