@@ -21,7 +21,6 @@ from tallygrid.warehouse.cells import (
     unfold_numbers,
     with_numbers,
 )
-from tallygrid.warehouse.checks import key_usage
 from tallygrid.warehouse.masters import Axes, area_ids_by_name, indicator_units, listed_years
 
 
@@ -90,7 +89,10 @@ class Screening:
         )
 
     def followed_by(self, late: "Screening") -> "Screening":
-        """These rows and later ones, which supersede the earlier rows of their series."""
+        """These rows and later ones, which supersede the earlier rows of their series.
+
+        Only the rows that a late one may touch are written again; the rest are read where they lie.
+        """
         series = ["area_id", "indicator_id"]
         winners = accepted_rows(late.rows).selectExpr(*series, "row_id AS late_row_id")
         is_overruled = "late_row_id IS NOT NULL AND coalesce(reason = 'superseded', true)"
@@ -101,9 +103,10 @@ class Screening:
                 "winning_row_id": F.expr(f"IF({is_overruled}, late_row_id, winning_row_id)"),
             }
         )
-        earlier = marked.where("NOT may_match").unionByName(touched.drop("late_row_id"))
+        rewritten = materialize(touched.drop("late_row_id"), compact_codec(touched.sparkSession))
+        earlier = marked.where("NOT may_match").unionByName(rewritten)
         rows = earlier.select(*self.rows.columns).unionByName(late.rows, allowMissingColumns=True)
-        return replace(self, rows=materialize(rows, compact_codec(rows.sparkSession)))
+        return replace(self, rows=rows)
 
     def write(self, release: Release, with_raw_cells: bool = False) -> DataFrame:
         """Write the observations and the quarantine, and return the observations as stored."""
@@ -184,9 +187,10 @@ def screen_rows(
     names = area_ids_by_name(master_area)
     if not is_small(names):
         names = materialize(names)
-        usage = usage or materialize(key_usage(rows))
-    areas = (usage or key_usage(rows)).where("domain_name = 'area'")
-    name_counts = areas.selectExpr("used_key AS province", "row_count AS count")
+    name_counts = None
+    if usage is not None:
+        areas = usage.where("domain_name = 'area'")
+        name_counts = areas.selectExpr("used_key AS province", "row_count AS count")
     winners = _contest_winners(rows, names, master_indicator)
     resolved = resolve_keys(
         spread_small_input(rows, "row_id"),
