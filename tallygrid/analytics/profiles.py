@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallygrid.operators.joins import lookup
 from tallygrid.operators.numbering import number_rows
+from tallygrid.operators.sizing import ROWS_PER_TASK, tasks_for
 from tallygrid.session import run_together
 from tallygrid.sources.scratch import materialize
 
@@ -27,8 +28,11 @@ class Profiles:
     categories: DataFrame
 
     @classmethod
-    def from_scores(cls, scores: DataFrame) -> "Profiles":
-        """Average the yearly `score` of each `area_code` and `category_id`."""
+    def from_scores(cls, scores: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> "Profiles":
+        """Average the yearly `score` of each `area_code` and `category_id`.
+
+        A task gathers about `rows_per_task` of these means into profiles, however many there are.
+        """
         # Without their last digits, means that differ only by the order of summing are equal.
         mean = F.expr("bround(avg(score), 11) AS score")
         means = materialize(scores.groupBy("area_code", "category_id").agg(mean))
@@ -37,7 +41,11 @@ class Profiles:
         )
         categories = materialize(categories.withColumn("coordinate", F.expr("int(coordinate - 1)")))
         as_map = F.expr("map_from_entries(collect_list(struct(coordinate, score))) AS scores")
-        areas = lookup(means, categories, ["category_id"]).groupBy("area_code").agg(as_map)
+        placed = lookup(means, categories, ["category_id"])
+        if (mean_count := means.count()) > rows_per_task:
+            tasks = tasks_for(scores.sparkSession, mean_count, rows_per_task)
+            placed = placed.repartition(tasks, "area_code")
+        areas = placed.groupBy("area_code").agg(as_map)
         neutral = F.array_repeat(F.lit(NEUTRAL_SCORE), categories.count())
         filled = F.transform(neutral, lambda score, at: F.nvl(F.col("scores")[at], score))
         profile = array_to_vector(filled).alias("profile")

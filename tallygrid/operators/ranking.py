@@ -45,6 +45,7 @@ class SplitGroups:
     groups: Sequence[str]
     order: str
     weight: str | None
+    is_salted: bool = True
 
     @property
     def part_key(self) -> list[str]:
@@ -60,7 +61,9 @@ class SplitGroups:
 
     def dealt(self, tasks: int) -> "SplitGroups":
         """The same split with its parts dealt over a given number of tasks."""
-        return replace(self, rows=self.rows.repartition(tasks, *self.part_key))
+        # Spark drops a constant salt from a window's key, and would then shuffle the rows anew.
+        key = self.part_key if self.is_salted else [*self.groups, "_range"]
+        return replace(self, rows=self.rows.repartition(tasks, *key))
 
     def pooled(self, groups: Sequence[str]) -> "SplitGroups":
         """The split of coarser groups, whose summaries are added up from these."""
@@ -130,17 +133,18 @@ def split_groups(
     order: str = "value",
     weight: str | None = None,
     split_ties: bool = True,
+    tasks: int | None = None,
 ) -> SplitGroups:
     """Cut every group into parts that each hold a small share of all rows.
 
     With `weight`, a row counts that many times in the summaries. Heavy ties are split by a hash of
-    the whole row, so rows should carry their key.
+    the whole row, so rows should carry their key. There are parts enough for `tasks`, if given.
     """
-    tagged = _tag_parts(rows, order, split_ties)
+    tagged, is_salted = _tag_parts(rows, order, split_ties, tasks)
     sizes = tagged.groupBy(*groups, *_PART).agg(
         (F.sum(weight) if weight else F.count("*")).alias("part_size"), F.max(order).alias("_last")
     )
-    return SplitGroups(tagged, summarise_parts(sizes, groups), groups, order, weight)
+    return SplitGroups(tagged, summarise_parts(sizes, groups), groups, order, weight, is_salted)
 
 
 def summarise_parts(sizes: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -158,15 +162,18 @@ def summarise_parts(sizes: DataFrame, groups: Sequence[str]) -> DataFrame:
     )
 
 
-def _tag_parts(rows: DataFrame, order: str, split_ties: bool) -> DataFrame:
+def _tag_parts(
+    rows: DataFrame, order: str, split_ties: bool, tasks: int | None
+) -> tuple[DataFrame, bool]:
     """Add `_range`, which never falls as `order` rises, and `_salt`, which splits heavy ties.
 
     A value so common that it is several cut points gets a range to itself. All rows in that range
-    are tied, so they can be dealt over as many salts as the value has cut points.
+    are tied, so they can be dealt over as many salts as the value has cut points. Also tells
+    whether there is such a value.
     """
     # Adding zero turns -0.0 into 0.0, which keeps the two in one range.
     points = rows.withColumn("_point", F.col(order).cast("double") + 0.0)
-    cuts = Counter(_cut_points(points, "_point"))
+    cuts = Counter(_cut_points(points, "_point", tasks or 0))
     heavy = {cut: times for cut, times in cuts.items() if split_ties and times > 1}
     bounds = sorted({-math.inf, *cuts, *(math.nextafter(cut, math.inf) for cut in heavy), math.inf})
 
@@ -178,13 +185,14 @@ def _tag_parts(rows: DataFrame, order: str, split_ties: bool) -> DataFrame:
         salt_counts = ", ".join(str(heavy.get(bound, 1)) for bound in bounds)
         ways = F.expr(f"array({salt_counts})")[range_no]
         salt = F.coalesce(F.pmod(F.hash(*rows.columns), ways), salt)
-    return ranged.withColumns({"_range": range_no, "_salt": salt}).drop("_point", "_bucket")
+    tagged = ranged.withColumns({"_range": range_no, "_salt": salt}).drop("_point", "_bucket")
+    return tagged, bool(heavy)
 
 
-def _cut_points(rows: DataFrame, column: str) -> list[float]:
+def _cut_points(rows: DataFrame, column: str, least_tasks: int) -> list[float]:
     """Values that cut a double column into a few equally filled ranges per task."""
     tasks = min(task_count(rows.sparkSession), stored_bytes(rows) // _MIN_BYTES_PER_TASK)
-    range_count = min(max(_RANGES_PER_TASK * tasks, _MIN_RANGES), _MAX_RANGES)
+    range_count = min(max(_RANGES_PER_TASK * max(tasks, least_tasks), _MIN_RANGES), _MAX_RANGES)
     size = min(8 * range_count, _MAX_SKETCH_SIZE)
     shares = ", ".join(f"{step / range_count}D" for step in range(1, range_count))
     found = (

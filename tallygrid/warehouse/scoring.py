@@ -42,7 +42,7 @@ def with_positions(
     scorable: DataFrame, groups: Sequence[str] = INDICATOR, tasks: int | None = None
 ) -> DataFrame:
     """Add `group_size`, `value_rank` and `q_position`, sorting in so many `tasks` if given."""
-    split = split_groups(scorable, groups)
+    split = split_groups(scorable, groups, tasks=tasks)
     return _positions(split.dealt(tasks) if tasks else split)
 
 
