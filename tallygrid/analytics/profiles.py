@@ -19,6 +19,8 @@ from tallygrid.sources.scratch import materialize
 # The coordinate of a category in which an area has no score.
 NEUTRAL_SCORE = 50.0
 
+_HASH_BUCKETS = 256
+
 
 @dataclass(frozen=True)
 class Profiles:
@@ -53,7 +55,13 @@ class Profiles:
         return cls(materialize(areas.select("area_code", count, profile)), categories)
 
     def distinct_count(self, up_to: int) -> int:
-        """The number of different profiles, or `up_to` if there are more."""
+        """The number of different profiles, or `up_to` if there are more.
+
+        Profiles in different hash buckets differ, so they are compared whole only if few are hit.
+        """
+        buckets = self.areas.select(F.pmod(F.xxhash64("profile"), F.lit(_HASH_BUCKETS)))
+        if buckets.distinct().count() >= up_to:
+            return up_to
         return self.areas.select("profile").distinct().limit(up_to).count()
 
     def by_category(self, rows: DataFrame, column: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """No task holds a share of the areas' profiles that grows with their number."""
 
+from threading import current_thread, main_thread
+
 from tallygrid.analytics.profiles import Profiles
 from tests.tables import rows_of
 
@@ -17,3 +19,19 @@ def test_each_task_gathers_a_bounded_number_of_profiles(spark):
     assert max(rows_of(areas.groupBy("_metadata.file_name").count(), "count")) <= (200,)
     found = {row.area_code: list(row.profile) for row in areas.collect()}
     assert found == {code: [2 * code, 2 * code + 1] for code in range(3000)}
+
+
+def test_many_profiles_are_told_apart_without_holding_them(spark, monkeypatch):
+    profiles = Profiles.from_scores(scores(spark, 3000, 1000))
+    table_type, held = type(profiles.areas), []
+    distinct = table_type.distinct
+
+    def watched(rows):
+        if current_thread() is main_thread():
+            held.append(distinct(rows).count())
+        return distinct(rows)
+
+    monkeypatch.setattr(table_type, "distinct", watched)
+    assert profiles.distinct_count(up_to=6) == 6
+    assert max(held) <= 256
+    assert profiles.distinct_count(up_to=2000) == 1000
