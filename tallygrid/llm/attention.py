@@ -7,7 +7,9 @@ Bengio, 2005), which gives exact probabilities over the whole vocabulary for abo
 """
 
 import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -19,6 +21,11 @@ _DISTANCE_PENALTY = 0.5
 _SCORE_LIMIT = 30
 # Windows per gradient step, per attention product, and per sort of the targets.
 _TRAINING_WINDOWS, _ATTENDED_WINDOWS, _SORTED_WINDOWS = 32, 128, 20_000
+# Targets that meet the nodes of their paths in one product, and such tiles scored at a time.
+_TILE, _SCORED_TILES = 24, 128
+# For each place in a tile, 1 before it and -1 from it on; for each two places, 1 between them.
+_SIDES = 2 * np.tri(_TILE + 1, _TILE, -1, np.float32) - 1
+_BETWEEN = (_SIDES - _SIDES[:, None]).reshape(-1, _TILE) / 2
 
 
 @dataclass(frozen=True)
@@ -84,26 +91,118 @@ class CodeTree:
     def paths(self, subwords: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The turns of these subwords, end to end, and the subwords' bounds among them."""
         levels = [self.turn_into[subwords]]
-        while (turn := levels[-1]).max() >= 0:
+        while (turn := levels[-1]).max(initial=-1) >= 0:
             levels.append(np.where(turn >= 0, self.turn_into[self.size + (turn >> 1)], -1))
         paths = np.column_stack(levels)
         return paths[paths >= 0], arrays.bounds_of((paths >= 0).sum(axis=1))
 
+    def leaf_ranks(self, subwords: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rank distinct subwords in the order of their leaves.
+
+        Also gives, for each node on their paths, the rank at which its second child begins.
+        """
+        turns, bounds = self.paths(subwords)
+        leaves = np.bincount(turns, minlength=len(self.log_odds))
+        passed = arrays.bounds_of(leaves[turns ^ 1] * (turns & 1))
+        before_node = passed[bounds[1:]].repeat(np.diff(bounds)) - passed[1:]
+        splits = np.zeros(self.size - 1, np.int64)
+        splits[turns >> 1] = before_node + leaves[turns & ~1]
+        return np.diff(passed[bounds]), splits
+
+    def visits(self, ranks: np.ndarray, splits: np.ndarray) -> list[np.ndarray]:
+        """The nodes above each row of sorted `leaf_ranks`, in which `size` stands for no leaf.
+
+        Gives, sorted by row: the row, the node, and the columns at which the leaves of its first
+        child start, those of its second child start, and those stop.
+        """
+        children = np.empty(len(self.log_odds), np.int64)
+        children[self.turn_into[:-1]] = np.arange(-self.size, self.size - 2)
+        rows, width = np.arange(len(ranks)), ranks.shape[1]
+        keys = (ranks + rows[:, None] * (self.size + 1)).ravel()
+        nodes, firsts = np.full(len(rows), self.size - 2), rows * width
+        stops, levels = firsts + (ranks < self.size).sum(axis=1), []
+        while len(rows):
+            middles = keys.searchsorted(rows * (self.size + 1) + splits.take(nodes))
+            levels.append((rows, nodes, firsts, middles, stops))
+            firsts, stops = np.column_stack([firsts, middles]), np.column_stack([middles, stops])
+            nodes = children.reshape(-1, 2).take(nodes, axis=0)
+            visited = np.flatnonzero((firsts < stops) & (nodes >= 0))
+            nodes, firsts, stops = nodes.take(visited), firsts.take(visited), stops.take(visited)
+            rows = rows.take(visited >> 1)
+        found = [np.concatenate(parts) for parts in zip(*levels)]
+        by_row = found[0].astype(np.min_scalar_type(len(ranks))).argsort(kind="stable")
+        rows, nodes, *edges = (values.take(by_row) for values in found)
+        row_starts = rows * width
+        return [rows, nodes, *(np.subtract(edge, row_starts, out=edge) for edge in edges)]
+
+
+class _Blocks(NamedTuple):
+    """Windows recut so that their first `lead` positions are context only and need no output.
+
+    A window that scores those as well gets a second block, `shifted` right by `lead`. The blocks of
+    window `i` are `bounds[i]` to `bounds[i + 1]`, and a target that is not scored is -1.
+    """
 
-class _KnownPaths:
-    """The paths of some subwords, walked once, for a pass that meets each of them many times."""
+    inputs: np.ndarray
+    targets: np.ndarray
+    shifted: np.ndarray
+    bounds: np.ndarray
 
-    def __init__(self, tree: CodeTree, subwords: np.ndarray) -> None:
-        occurs = np.bincount(subwords) > 0
-        self._places = occurs.cumsum() - 1
-        self._turns, self._bounds = tree.paths(np.flatnonzero(occurs))
-        self._lengths = np.diff(self._bounds)
+    @classmethod
+    def of(cls, subwords: np.ndarray, scored: np.ndarray, lead: int) -> "_Blocks":
+        early = scored[:, :lead].any(axis=1)
+        bounds = arrays.bounds_of(1 + early)
+        rows, asked = subwords.repeat(1 + early, axis=0), scored.repeat(1 + early, axis=0)
+        second, shifted = bounds[:-1][early] + 1, np.zeros(len(rows), np.intp)
+        shifted[second], asked[second, lead:] = 1, False
+        rows[second], asked[second] = (np.roll(own[second], lead, axis=1) for own in (rows, asked))
+        targets = np.where(asked[:, lead:], rows[:, lead + 1 :], np.int32(-1))
+        return cls(rows[:, :-1], targets, shifted, bounds)
+
+    def batches(self, windows: int) -> list[slice]:
+        """The blocks of so many windows at a time."""
+        edges = [*self.bounds[:-1:windows].tolist(), len(self.inputs)]
+        return [slice(first, stop) for first, stop in pairwise(edges)]
+
+
+class _Tiles(NamedTuple):
+    """A step's targets in the `order` of their leaves, so that those of a tile share most nodes.
+
+    The other fields have an entry for each node of each tile. `slots` places them in a grid with
+    `depth` rows a tile, and `sides` and `between` are rows of `_SIDES` and `_BETWEEN`.
+    """
 
-    def paths(self, subwords: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        places = self._places[subwords]
-        lengths = self._lengths[places]
-        turns = self._turns.take(arrays.ranges(self._bounds[places], lengths))
-        return turns, arrays.bounds_of(lengths)
+    order: np.ndarray
+    depth: int
+    slots: np.ndarray
+    nodes: np.ndarray
+    half_odds: np.ndarray
+    sides: np.ndarray
+    between: np.ndarray
+
+
+def _tiled(tree: CodeTree, targets: np.ndarray, steps: list[slice]) -> Iterator[_Tiles]:
+    """The tiles of each step, from one walk of the tree for all of them."""
+    subwords = np.flatnonzero(np.bincount(targets.ravel() + 1)[1:])
+    ranks = np.full(tree.size + 1, tree.size, np.min_scalar_type(tree.size))
+    ranks[subwords], splits = tree.leaf_ranks(subwords)
+    bounds = arrays.bounds_of([-(-targets[step].size // _TILE) for step in steps]).tolist()
+    ranked, orders = np.full((bounds[-1], _TILE), ranks[-1]), []
+    for step, (first, stop) in zip(steps, pairwise(bounds)):
+        own = ranked[first:stop].ravel()
+        own[: targets[step].size] = ranks.take(targets[step].ravel())
+        orders.append(own.argsort(kind="stable"))
+        own[:] = own.take(orders[-1])
+
+    tiles, nodes, firsts, middles, stops = tree.visits(ranked, splits)
+    counts = np.bincount(tiles)
+    depths, sizes = np.maximum.reduceat(counts, bounds[:-1]), np.diff(bounds)
+    slots = arrays.ranges(arrays.ranges(np.zeros_like(sizes), sizes) * depths.repeat(sizes), counts)
+    half_odds = (tree.log_odds[::2] / 2).take(nodes)
+    fields = slots, nodes, half_odds, middles, firsts * len(_SIDES) + stops
+    own_visits = pairwise(arrays.bounds_of(counts)[bounds].tolist())
+    for order, depth, (first, stop) in zip(orders, depths.tolist(), own_visits):
+        yield _Tiles(order, depth, *[field[first:stop] for field in fields])
 
 
 class Network:
@@ -119,8 +218,13 @@ class Network:
         edges = self._first_layer_row + arrays.bounds_of(sizes)
         self._layer_rows = [slice(start, stop) for start, stop in pairwise(edges)]
         self.table = self._initial_table() if table is None else table
+        self._lead = min(shape.overlap, shape.context // 2)
         distance = np.subtract.outer(np.arange(shape.context), np.arange(shape.context))
-        self._mask = np.tril(np.exp(-_DISTANCE_PENALTY * np.abs(distance))).astype(np.float32)
+        mask = np.tril(np.exp(-_DISTANCE_PENALTY * np.abs(distance)))[self._lead :]
+        self._masks = np.array([mask, mask * (np.arange(shape.context) >= self._lead)], np.float32)
+        # Products with ones add up short rows, and spread the sums, faster than numpy's own loops.
+        self._across_width = np.ones((shape.context, shape.width), np.float32)
+        self._across_context = np.ones((shape.width, shape.context), np.float32)
 
     def _initial_table(self) -> np.ndarray:
         """Tree nodes start at zero, so the untrained network predicts the subwords' frequencies."""
@@ -131,117 +235,218 @@ class Network:
 
     def log_probabilities(self, windows: Windows) -> np.ndarray:
         """The natural log of the probability of each window's scored subwords."""
-        sums = []
+        layers, sums = [self.table[rows] for rows in self._layer_rows], []
         for subwords, scored in _in_batches(windows.subwords, windows.scored, _SORTED_WINDOWS):
-            batches = _in_batches(subwords, scored, _ATTENDED_WINDOWS)
-            outputs = np.concatenate([self._attend(*batch).outputs for batch in batches])
-            losses = self._losses(outputs, subwords[:, 1:][scored])
-            sums.append(-arrays.row_sums(losses, arrays.bounds_of(scored.sum(axis=1))))
+            blocks = _Blocks.of(subwords, scored, self._lead)
+            outputs = np.empty((*blocks.targets.shape, self.shape.width), self.table.dtype)
+            for batch in blocks.batches(_ATTENDED_WINDOWS):
+                outputs[batch].ravel()[:] = self._attend(layers, blocks, batch).outputs.ravel()
+            losses = self._losses(outputs.reshape(-1, self.shape.width), blocks.targets.ravel())
+            sums.append(-arrays.row_sums(losses, blocks.bounds * blocks.targets.shape[1]))
         return np.concatenate(sums)
 
     def fit(self, subwords: np.ndarray, scored: np.ndarray, rate: float) -> None:
         """One pass of Adagrad over the windows, in their order."""
         energy = np.full(self.table.shape, 1.0, np.float32)
-        known = _KnownPaths(self.tree, subwords.ravel()) if len(subwords) else None
-        for batch in _in_batches(subwords, scored, _TRAINING_WINDOWS):
-            rows, slopes = self.gradient(*batch, known)
-            energy[rows] = spent = energy.take(rows, axis=0) + slopes**2
-            self.table[rows] = self.table.take(rows, axis=0) - rate * slopes / np.sqrt(spent)
-
-    def _attend(self, subwords: np.ndarray, scored: np.ndarray) -> "_Trace":
-        query, key, value, widen, narrow = (self.table[rows] for rows in self._layer_rows)
-        inputs = self.table.take(subwords[:, :-1], axis=0)
-        queries, keys, values = (
-            (_rows(inputs) @ matrix).reshape(inputs.shape) for matrix in (query, key, value)
-        )
-        weights = queries @ np.ascontiguousarray(keys.transpose(0, 2, 1))
+        for rows, slopes in self._gradients(subwords, scored, _TRAINING_WINDOWS):
+            spent = energy.take(rows, axis=0) + slopes * slopes
+            moved = self.table.take(rows, axis=0)
+            slopes *= rate
+            slopes /= np.sqrt(spent)
+            moved -= slopes
+            _put_rows(energy, rows, spent)
+            _put_rows(self.table, rows, moved)
+
+    def gradient(self, subwords: np.ndarray, scored: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of the table that the windows' negative log-probability depends on, and how."""
+        return next(self._gradients(subwords, scored, len(scored)))
+
+    def _attend(self, layers: list[np.ndarray], blocks: _Blocks, batch: slice) -> "_Trace":
+        """No key or value is formed: their matrices apply to the queries and the mixed inputs."""
+        query, key, value, widen, narrow = layers
+        width, context = self.shape.width, self.shape.context
+        inputs = self.table.take(blocks.inputs[batch], axis=0)
+        # Small products are much slower with a transposed view on their right than with a copy.
+        columns = inputs.mT.copy()
+        asking = inputs[:, self._lead :].reshape(-1, width)
+        pairing = query @ key.T
+        queries = (asking @ pairing).reshape(len(inputs), -1, width)
+        weights = queries @ columns
         np.exp(weights.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=weights), out=weights)
-        weights *= self._mask
-        totals = (_rows(weights) @ np.ones_like(weights[0, 0])).reshape(*scored.shape, 1)
-        attended = _rows(inputs + weights @ values / totals).compress(scored.ravel(), axis=0)
-        active = np.maximum(attended @ widen.T, 0)
-        outputs = attended + active @ narrow
-        return _Trace(inputs, queries, keys, values, weights, totals, attended, active, outputs)
-
-    def _decisions(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The turns that lead to these subwords, each turn's vector, and the subwords' bounds."""
-        turns, bounds = self.tree.paths(targets)
-        return turns, self.table.take(self._size + (turns >> 1), axis=0) * _signs(turns), bounds
+        weights *= self._masks.take(blocks.shifted[batch], axis=0)
+        totals = weights.reshape(-1, context) @ self._across_width
+        mixed = (weights @ inputs).reshape(-1, width)
+        mixed /= totals
+        attended = mixed @ value
+        attended += asking
+        active = attended @ widen.T.copy()
+        np.maximum(active, np.zeros(active.shape, active.dtype), out=active)
+        outputs = active @ narrow
+        outputs += attended
+        attention = inputs, columns, asking, pairing, queries, weights, totals
+        return _Trace(*attention, mixed, attended, active, outputs)
 
     def _losses(self, outputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """Each target's negative log-probability. Equal targets share one matrix product."""
+        """Each target's negative log-probability, and 0 for those of -1, which sort last.
+
+        Equal targets share a tile, which is filled up by repeating the last of them.
+        """
         order = targets.astype(np.min_scalar_type(self._size)).argsort(kind="stable")
-        runs, outputs = arrays.run_bounds(targets[order]), outputs.take(order, axis=0)
-        turns, vectors, paths = self._decisions(targets[order[runs[:-1]]])
-        log_odds, losses = self.tree.log_odds[turns, None], np.empty(len(targets))
-        for (first, stop), (start, end) in zip(pairwise(runs.tolist()), pairwise(paths.tolist())):
-            against = -log_odds[start:end] - vectors[start:end] @ outputs[first:stop].T
-            odds = np.exp(np.minimum(against, _SCORE_LIMIT))
-            losses[order[first:stop]] = np.log(1 + odds).sum(axis=0)
+        order, losses = order[: np.count_nonzero(targets >= 0)], np.zeros(len(targets))
+        runs = arrays.run_bounds(targets.take(order))
+        turns, paths = self.tree.paths(targets[order[runs[:-1]]])
+        vectors = self.table.take(self._size + (turns >> 1), axis=0) * -_signs(turns)
+        log_odds, counts = self.tree.log_odds[turns], -(-np.diff(runs) // _TILE)
+        run, depths = np.arange(len(counts)).repeat(counts), np.diff(paths).repeat(counts)
+        starts = runs[run] + arrays.ranges(np.zeros_like(counts), counts) * _TILE
+        for depth in np.unique(depths):
+            alike = depths == depth
+            for own, firsts in _in_batches(run[alike, None], starts[alike, None], _SCORED_TILES):
+                tiles = order.take(np.minimum(firsts + np.arange(_TILE), runs[own + 1] - 1))
+                own_turns = paths[own] + np.arange(depth)
+                against = vectors.take(own_turns, axis=0) @ outputs.take(tiles, axis=0).mT.copy()
+                against -= log_odds.take(own_turns).repeat(_TILE).reshape(against.shape)
+                odds = np.exp(against.clip(-np.inf, _SCORE_LIMIT, out=against), out=against)
+                odds += 1
+                losses[tiles] = np.ones(depth, odds.dtype) @ np.log(odds, out=odds)
         return losses
 
-    def gradient(
-        self, subwords: np.ndarray, scored: np.ndarray, known: _KnownPaths | None = None
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The rows of the table that the windows' negative log-probability depends on, and how."""
-        query, key, value, widen, narrow = (self.table[rows] for rows in self._layer_rows)
-        trace = self._attend(subwords, scored)
-        turns, paths = (known or self.tree).paths(subwords[:, 1:][scored])
-        nodes, signs = self._size + (turns >> 1), _signs(turns).ravel()
-        vectors = self.table.take(nodes, axis=0)
-        outputs = trace.outputs.repeat(np.diff(paths), axis=0)
-        logits = np.einsum("ij,ij->i", vectors, outputs) * signs + self.tree.log_odds.take(turns)
-        d_products = (np.tanh(logits / 2) - 1) / 2 * signs
-        d_products = d_products.repeat(self.shape.width).reshape(vectors.shape)
-        d_outputs = np.add.reduceat(np.multiply(vectors, d_products, out=vectors), paths[:-1])
-        d_nodes = np.multiply(outputs, d_products, out=outputs)
-        d_active = d_outputs @ narrow.T * (trace.active > 0)
-        d_attended = np.zeros_like(trace.inputs)
-        d_attended[scored] = d_outputs + d_active @ widen
-
-        attention = trace.weights / trace.totals
-        d_scores = attention * (d_attended @ trace.values.transpose(0, 2, 1))
-        d_scores -= attention * d_scores.sum(axis=2, keepdims=True)
-        d_queries = _rows(d_scores @ trace.keys)
-        d_keys = _rows(d_scores.transpose(0, 2, 1) @ trace.queries)
-        d_values = _rows(attention.transpose(0, 2, 1) @ d_attended)
-        d_inputs = _rows(d_attended) + d_queries @ query.T + d_keys @ key.T + d_values @ value.T
-
-        inputs = _rows(trace.inputs).T
-        slopes = [d_inputs, d_nodes]
-        slopes += [inputs @ d_queries, inputs @ d_keys, inputs @ d_values]
-        slopes += [d_active.T @ trace.attended, trace.active.T @ d_outputs]
+    def _gradients(
+        self, subwords: np.ndarray, scored: np.ndarray, windows: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The gradient of so many windows at a time, each by the table as it is by then."""
+        if not len(scored):
+            return
+        blocks = _Blocks.of(subwords, scored, self._lead)
+        steps, sums = blocks.batches(windows), _RowSums(self.table)
+        layers = [self.table[rows] for rows in self._layer_rows]
         layer_rows = np.arange(self._first_layer_row, len(self.table))
-        rows = np.concatenate([subwords[:, :-1].ravel(), nodes, layer_rows])
-        order = rows.argsort()
-        starts = arrays.run_bounds(rows[order])[:-1]
-        by_row = np.add.reduceat(np.concatenate(slopes).take(order, axis=0), starts)
-        return rows[order[starts]], by_row
+
+        def gradient(step: slice, tiles: _Tiles) -> tuple[np.ndarray, np.ndarray]:
+            trace, nodes = self._attend(layers, blocks, step), self._size + tiles.nodes
+            d_outputs, d_nodes = self._tree_slopes(trace.outputs, nodes, tiles)
+            d_inputs, d_layers = self._attention_slopes(layers, trace, d_outputs)
+            inputs = blocks.inputs[step].ravel()
+            rows = sums.number(inputs, nodes, layer_rows)
+            slopes = np.zeros((len(rows), self.shape.width), self.table.dtype)
+            sums.add(slopes, inputs, d_inputs)
+            sums.add(slopes, nodes, d_nodes)
+            np.concatenate(d_layers, out=slopes[-len(layer_rows) :])
+            return rows, slopes
+
+        yield from map(gradient, steps, _tiled(self.tree, blocks.targets, steps))
+
+    def _tree_slopes(
+        self, outputs: np.ndarray, rows: np.ndarray, tiles: _Tiles
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The slopes of the outputs and of the tiles' nodes, which are these `rows` of the table.
+
+        The halves come from sigmoid(x) = (tanh(x / 2) + 1) / 2.
+        """
+        width = self.shape.width
+        halves = outputs.take(tiles.order, axis=0, mode="clip").reshape(-1, _TILE, width)
+        halves *= 0.5
+        grid_rows = np.zeros(len(halves) * tiles.depth, np.intp)
+        grid_rows[tiles.slots] = rows
+        vectors = self.table.take(grid_rows, axis=0).reshape(-1, tiles.depth, width)
+        grid = vectors @ halves.mT.copy()
+
+        errors = grid.reshape(-1, _TILE).take(tiles.slots, axis=0)
+        errors += tiles.half_odds.repeat(_TILE).reshape(errors.shape)
+        np.tanh(errors, out=errors)
+        errors -= _SIDES.take(tiles.sides, axis=0)
+        errors *= _BETWEEN.take(tiles.between, axis=0)
+        grid.view(np.uint8).fill(0)
+        _put_rows(grid.reshape(-1, _TILE), tiles.slots, errors)
+
+        back = np.empty_like(tiles.order)
+        back[tiles.order] = np.arange(len(back))
+        d_outputs = (grid.mT @ vectors).reshape(-1, width).take(back[: len(outputs)], axis=0)
+        d_outputs *= 0.5
+        return d_outputs, (grid @ halves).reshape(-1, width).take(tiles.slots, axis=0)
+
+    def _attention_slopes(
+        self, layers: list[np.ndarray], trace: "_Trace", d_outputs: np.ndarray
+    ) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The slopes of the inputs and of the layers, from those of the outputs."""
+        query, key, value, widen, narrow = layers
+        d_active = d_outputs @ narrow.T.copy()
+        d_active *= (trace.active > 0).view(np.uint8).astype(d_active.dtype)
+        d_attended = d_active @ widen
+        d_attended += d_outputs
+        d_narrow, d_widen = trace.active.T @ d_outputs, d_active.T @ trace.attended
+        d_value = trace.mixed.T @ d_attended
+
+        d_mixed = d_attended @ value.T.copy()
+        d_mixed /= trace.totals
+        d_sums = d_mixed.reshape(trace.queries.shape)
+        d_scores = d_sums @ trace.columns
+        d_scores -= (d_mixed * trace.mixed @ self._across_context).reshape(d_scores.shape)
+        d_scores *= trace.weights
+        d_queries = (d_scores @ trace.inputs).reshape(d_mixed.shape)
+        d_attended += d_queries @ trace.pairing.T.copy()
+        d_inputs = d_scores.mT @ trace.queries
+        d_inputs += trace.weights.mT @ d_sums
+        d_inputs[:, self._lead :] += d_attended.reshape(d_sums.shape)
+        d_pairing = trace.asking.T @ d_queries
+        return d_inputs, [d_pairing @ key, d_pairing.T @ query, d_value, d_widen, d_narrow]
 
 
 class _Trace(NamedTuple):
     """The intermediate values of a forward pass."""
 
     inputs: np.ndarray
+    columns: np.ndarray
+    asking: np.ndarray
+    pairing: np.ndarray
     queries: np.ndarray
-    keys: np.ndarray
-    values: np.ndarray
     weights: np.ndarray
     totals: np.ndarray
+    mixed: np.ndarray
     attended: np.ndarray
     active: np.ndarray
     outputs: np.ndarray
 
 
-def _rows(values: np.ndarray) -> np.ndarray:
-    return values.reshape(-1, values.shape[-1])
+class _RowSums:
+    """Adds up vectors by the table's rows. `np.add.at` is fast at that in one dimension only."""
+
+    def __init__(self, table: np.ndarray) -> None:
+        self._places = np.empty(len(table), np.intp)
+        # Read as a complex number, two values are added at once.
+        self._unit = table.dtype if table.shape[1] % 2 else np.result_type(table, np.complex64)
+        self._cells = np.empty(0, np.intp)
+
+    def number(self, *rows: np.ndarray) -> np.ndarray:
+        """The distinct ones of these rows, in the order in which `add` expects their sums."""
+        ordered = np.concatenate([[-1], *rows], dtype=np.int32)
+        ordered.sort()
+        distinct = ordered[1:].compress(ordered[1:] != ordered[:-1]).astype(np.intp)
+        self._places[distinct] = np.arange(len(distinct))
+        return distinct
+
+    def add(self, sums: np.ndarray, rows: np.ndarray, vectors: np.ndarray) -> None:
+        flat = sums.ravel().view(self._unit)
+        if len(flat) > self._cells.size:
+            self._cells = np.arange(len(flat)).reshape(len(sums), -1)
+        cells = self._cells.take(self._places.take(rows), axis=0)
+        np.add.at(flat, cells.ravel(), vectors.ravel().view(self._unit))
+
+
+def _put_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """`matrix[rows] = values`, with each row moved in one piece."""
+    row, values = _bytes_type(matrix.strides[0]), values.astype(matrix.dtype, copy=False)
+    np.frombuffer(matrix, row).put(rows, np.frombuffer(values, row))
+
+
+@cache
+def _bytes_type(size: int) -> np.dtype:
+    return np.dtype((np.void, size))
 
 
 def _signs(turns: np.ndarray) -> np.ndarray:
     return 1 - 2 * (turns[:, None] & 1).astype(np.float32)
 
 
-def _in_batches(subwords: np.ndarray, scored: np.ndarray, size: int) -> list[tuple]:
-    return [
-        (subwords[at : at + size], scored[at : at + size]) for at in range(0, len(scored), size)
-    ]
+def _in_batches(first: np.ndarray, second: np.ndarray, size: int) -> list[tuple]:
+    return [(first[at : at + size], second[at : at + size]) for at in range(0, len(first), size)]

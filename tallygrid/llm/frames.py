@@ -28,10 +28,10 @@ def _staging(spark: SparkSession) -> Iterator[None]:
         yield
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Store `rows` in the shared folder, where they outlive any executor, and return their scan."""
     with _staging(rows.sparkSession):
-        return materialize(rows)
+        return materialize(rows, compression)
 
 
 def keeps_only_result(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:

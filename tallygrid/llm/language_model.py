@@ -13,7 +13,6 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -27,12 +26,13 @@ from tallygrid.llm.frames import keeps_only_result, stage
 from tallygrid.llm.subwords import WordSplitter, read_ranks
 from tallygrid.llm.texts import PORTION_BYTES, Texts, Tokens, raw_bytes, row_portions
 from tallygrid.operators.joins import shuffled_lookup
-from tallygrid.session import task_count
+from tallygrid.session import compact_codec, task_count
 
 _COUNTED_WORDS_PER_FLUSH = 2**19
 _UNSEEN_SUBWORD_COUNT = 0.05
 _LEARNING_RATE = 0.15
-# A task sums its workers' changes, each of which can be as large as the network.
+# A task sums its workers' changes, each of which can be as large as the network. It holds the
+# windows of fewer than twice this many workers.
 _WORKERS_PER_TASK = 16
 
 
@@ -211,20 +211,18 @@ def _subword_counts(vocabulary: DataFrame, size: int, n_texts: int) -> np.ndarra
 
 
 def _fit(network: Network, texts: DataFrame, lexicon: Lexicon, training: Training) -> Network:
-    cut = partial(_training_windows, lexicon=lexicon, shape=training.shape)
-    windows = stage(
-        texts.mapInArrow(cut, "draw bigint, subwords array<int>, scored array<tinyint>")
-    )
+    spark, packing = texts.sparkSession, _packing(network)
+    cut = partial(_training_windows, lexicon=lexicon, shape=training.shape, packing=packing)
+    windows = stage(texts.mapInArrow(cut, "draw bigint, window binary"), compact_codec(spark))
     workers = math.ceil(windows.count() / training.windows_per_worker)
-    tasks = max(min(workers, task_count(texts.sparkSession)), workers // _WORKERS_PER_TASK)
+    tasks = max(min(workers, task_count(spark)), workers // _WORKERS_PER_TASK)
     sums = [F.sum(F.col("change")[column]) for column in range(training.shape.width)]
     for epoch in range(training.epochs if workers else 0):
-        train = partial(_train_copies, network=network, rate=_LEARNING_RATE / (epoch + 1))
+        rate = _LEARNING_RATE / (epoch + 1)
+        train = partial(_train_copies, network=network, workers=workers, rate=rate)
         changes = stage(
             windows.withColumn("draw", F.xxhash64("draw", F.lit(epoch)))
-            .withColumn("worker", F.pmod("draw", F.lit(workers)))
-            .repartitionById(tasks, (F.col("worker") % tasks).cast("int"))
-            .sortWithinPartitions("worker", "draw")
+            .repartitionById(tasks, (F.pmod("draw", F.lit(workers)) % tasks).cast("int"))
             .mapInArrow(train, "row bigint, change array<float>")
             .groupBy("row")
             .agg(F.array(*sums).alias("change"))
@@ -234,29 +232,45 @@ def _fit(network: Network, texts: DataFrame, lexicon: Lexicon, training: Trainin
     return network
 
 
+def _packing(network: Network) -> np.dtype:
+    """A window as one binary value, which Spark moves far faster than arrays of numbers."""
+    context, subword = network.shape.context, np.min_scalar_type(network.tree.size)
+    return np.dtype([("subwords", subword, (context + 1,)), ("scored", "u1", (-(-context // 8),))])
+
+
 def _training_windows(
-    batches: Iterator[pa.RecordBatch], lexicon: Lexicon, shape: Architecture
+    batches: Iterator[pa.RecordBatch], lexicon: Lexicon, shape: Architecture, packing: np.dtype
 ) -> Iterator[pa.RecordBatch]:
     for rows, _, _, windows in lexicon.encode(batches, shape):
         draws = arrays.ranges(rows["draw"].to_numpy(), np.bincount(windows.text))
-        subwords, scored = _as_lists(windows.subwords), _as_lists(windows.scored.view(np.int8))
-        yield pa.record_batch({"draw": draws, "subwords": subwords, "scored": scored})
+        packed = np.empty(len(draws), packing)
+        packed["subwords"], packed["scored"] = windows.subwords, np.packbits(windows.scored, axis=1)
+        values = pa.Array.from_buffers(
+            pa.binary(packing.itemsize), len(packed), [None, pa.py_buffer(packed.view(np.uint8))]
+        )
+        yield pa.record_batch({"draw": draws, "window": values.cast(pa.binary())})
 
 
 def _train_copies(
-    batches: Iterator[pa.RecordBatch], network: Network, rate: float
+    batches: Iterator[pa.RecordBatch], network: Network, workers: int, rate: float
 ) -> Iterator[pa.RecordBatch]:
-    """Train one copy of the network for each worker, and sum the changes to the table's rows."""
-    change = np.zeros_like(network.table)
-    for windows in arrays.whole_groups(batches, "worker"):
-        subwords, scored = (
-            arrays.from_lists(windows[name])[0].reshape(len(windows), -1)
-            for name in ("subwords", "scored")
-        )
-        for first, stop in pairwise(arrays.run_bounds(windows["worker"].to_numpy())):
-            trained = Network(network.shape, network.tree, network.table.copy())
-            trained.fit(subwords[first:stop], scored[first:stop] > 0, rate)
-            change += trained.table - network.table
+    """Train one copy of the network for each worker, and sum the changes to the table's rows.
+
+    A window's draw decides its worker and its turn there.
+    """
+    draws, packed = [np.empty(0, np.int64)], bytearray()
+    for batch in batches:
+        draws.append(np.array(batch["draw"]))
+        packed.extend(raw_bytes(batch["window"])[0])
+    draws, windows = np.concatenate(draws), np.frombuffer(packed, _packing(network))
+    worker_of, change = draws % workers, np.zeros_like(network.table)
+    for worker in np.unique(worker_of):
+        own = np.flatnonzero(worker_of == worker)
+        own = windows.take(own[draws[own].argsort()])
+        scored = np.unpackbits(own["scored"], axis=1, count=network.shape.context).view(bool)
+        trained = Network(network.shape, network.tree, network.table.copy())
+        trained.fit(own["subwords"], scored, rate)
+        change += np.subtract(trained.table, network.table, out=trained.table)
     rows = np.flatnonzero(change.any(axis=1))
     yield pa.record_batch({"row": rows, "change": _as_lists(change[rows])})
 

@@ -2,6 +2,7 @@ import base64
 import math
 import random
 import string
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -9,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tallygrid.llm import language_model
 from tallygrid.llm.arrays import bounds_of
 from tallygrid.llm.attention import Architecture, CodeTree, Network, Windows, context_windows
 from tallygrid.llm.jobs import attention_lm_scores
@@ -50,6 +52,24 @@ def unigram_scores(training: list, text) -> tuple:
     return len(known), sum(map(bool, known)), pytest.approx(score)
 
 
+def plain_log_probability(network: Network, subwords: np.ndarray, scored: np.ndarray) -> float:
+    """By the definition, one position and one turn at a time."""
+    shape, tree, table, total = network.shape, network.tree, network.table, 0.0
+    edges = np.cumsum([shape.width] * 3 + [shape.hidden])
+    query, key, value, widen, narrow = np.split(table[2 * tree.size - 1 :], edges)
+    for window, at in zip(*np.nonzero(scored)):
+        seen = table[subwords[window, : at + 1]]
+        weights = np.exp(seen @ key @ (seen[-1] @ query) - 0.5 * np.arange(at, -1, -1))
+        attended = seen[-1] + weights @ seen @ value / weights.sum()
+        output = attended + np.maximum(widen @ attended, 0) @ narrow
+        turn = tree.turn_into[subwords[window, at + 1]]
+        while turn >= 0:
+            node = tree.size + turn // 2
+            total -= np.logaddexp(0, -tree.log_odds[turn] - (-1) ** turn * table[node] @ output)
+            turn = tree.turn_into[node]
+    return total
+
+
 def test_windows_score_every_subword_and_the_end_once():
     texts = [list(range(100, 100 + length)) for length in range(25)]
     subwords = np.array([subword for text in texts for subword in text])
@@ -100,6 +120,51 @@ def test_a_pass_walks_the_tree_once_and_takes_the_plain_steps(network, monkeypat
     assert np.array_equal(trained.table, plain.table)
 
 
+@pytest.mark.parametrize(
+    "shape", [Architecture(), SHAPE, Architecture(5, 3, 7, 5), Architecture(2, 2, 9, 0)]
+)
+def test_scores_and_slopes_follow_the_definition_in_any_shape(shape):
+    draw, lengths = np.random.default_rng(6), [0, 1, 4, 8, 9, 32, 33, 200]
+    tree = CodeTree.from_counts(1 / np.arange(1.0, 257))
+    network = Network(shape, tree, draw.normal(0, 0.3, Network(shape, tree).table.shape))
+    subwords = draw.zipf(1.2, sum(lengths)) % 255
+    windows = context_windows(subwords, bounds_of(lengths), 255, shape)
+    plain = [plain_log_probability(network, row[None], own[None]) for row, own, _ in zip(*windows)]
+    np.testing.assert_allclose(network.log_probabilities(windows), plain, rtol=1e-6)
+
+    rows, slopes = network.gradient(windows.subwords, windows.scored)
+    for nudge in draw.normal(0, 1e-7, (3, *network.table.shape)):
+        less, more = (
+            plain_log_probability(Network(shape, tree, table), windows.subwords, windows.scored)
+            for table in (network.table - nudge, network.table + nudge)
+        )
+        assert (slopes * nudge[rows]).sum() == pytest.approx((less - more) / 2, rel=1e-4)
+
+
+def test_a_step_holds_less_than_a_vector_for_each_turn():
+    shape, tree = Architecture(), CodeTree.from_counts(2.0 ** np.arange(100))
+    subwords = np.random.default_rng(7).integers(10, size=(32, shape.context + 1))
+    network, turns = Network(shape, tree), tree.paths(subwords[:, 1:].ravel())[0]
+    tracemalloc.start()
+    try:
+        network.gradient(subwords, np.ones((32, shape.context), bool))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < len(turns) * network.table[0].nbytes
+
+
+def test_each_training_window_travels_as_one_short_value(spark, rank_file, monkeypatch):
+    staged, stage = [], language_model.stage
+    monkeypatch.setattr(
+        language_model, "stage", lambda *given: staged.append(stage(*given)) or staged[-1]
+    )
+    texts = documents(spark, [(1, "ba " * 50), (2, None)])
+    train_language_model(texts, Training(epochs=1), rank_file)
+    (windows,) = (table.drop("draw").collect() for table in staged if "draw" in table.columns)
+    assert [list(map(len, window)) for window in windows] == [[2 * 33 + 4]] * 5
+
+
 def test_subwords_spell_each_word_exactly(rank_file):
     ranks, words = read_ranks(rank_file), ["bake", "ñu \x1c", "<|endoftext|>", "mié" * 5000]
     ids, bounds = WordSplitter(ranks)(pa.array(words))
