@@ -7,25 +7,30 @@ Bengio, 2005), which gives exact probabilities over the whole vocabulary for abo
 """
 
 import heapq
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from tallygrid.llm import arrays
 
 _DISTANCE_PENALTY = 0.5
 _SCORE_LIMIT = 30
 # Windows per gradient step, per attention product, and per sort of the targets.
-_TRAINING_WINDOWS, _ATTENDED_WINDOWS, _SORTED_WINDOWS = 32, 128, 20_000
+_TRAINING_WINDOWS, _ATTENDED_WINDOWS, _SORTED_WINDOWS = 32, 64, 20_000
+# Steps that are laid out together, and the stacks of about equally deep tiles in one step.
+_PLANNED_STEPS, _STACKS = 16, 4
 # Targets that meet the nodes of their paths in one product, and such tiles scored at a time.
 _TILE, _SCORED_TILES = 24, 128
-# For each place in a tile, 1 before it and -1 from it on; for each two places, 1 between them.
+# For each place in a tile, 1 before it and -1 from it on; for each two places, 1/2 between them.
 _SIDES = 2 * np.tri(_TILE + 1, _TILE, -1, np.float32) - 1
-_BETWEEN = (_SIDES - _SIDES[:, None]).reshape(-1, _TILE) / 2
+_BETWEEN = (_SIDES - _SIDES[:, None]).reshape(-1, _TILE) / 4
+_CACHE_LINE_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -56,12 +61,12 @@ def context_windows(
     stride, lengths = shape.context - shape.overlap, np.diff(bounds) + 1
     counts = np.maximum(-((shape.overlap - lengths) // stride), 1)
     text = np.arange(len(counts)).repeat(counts)
-    offsets = arrays.ranges(np.zeros_like(counts), counts)[:, None] * stride
-    steps = np.arange(shape.context + 1)
-    stream = np.insert(subwords, bounds, end)
-    rows = stream.take((bounds[text] + text)[:, None] + offsets + steps, mode="clip")
-    is_new = (offsets == 0) | (steps[:-1] >= shape.overlap)
-    return Windows(rows, is_new & (steps[:-1] < lengths[text, None] - offsets), text)
+    offsets = arrays.ranges(np.zeros_like(counts), counts) * stride
+    stream = np.pad(np.insert(subwords, bounds, end), (0, shape.context), "edge")
+    rows = sliding_window_view(stream, shape.context + 1)[bounds[text] + text + offsets]
+    before = np.tri(shape.context + 1, shape.context, -1, bool)
+    is_new = (~before).take(np.where(offsets, shape.overlap, 0), axis=0)
+    return Windows(rows, is_new & before.take(lengths[text] - offsets, axis=0, mode="clip"), text)
 
 
 @dataclass(frozen=True)
@@ -96,51 +101,71 @@ class CodeTree:
         paths = np.column_stack(levels)
         return paths[paths >= 0], arrays.bounds_of((paths >= 0).sum(axis=1))
 
-    def leaf_ranks(self, subwords: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rank distinct subwords in the order of their leaves.
 
-        Also gives, for each node on their paths, the rank at which its second child begins.
-        """
-        turns, bounds = self.paths(subwords)
-        leaves = np.bincount(turns, minlength=len(self.log_odds))
-        passed = arrays.bounds_of(leaves[turns ^ 1] * (turns & 1))
-        before_node = passed[bounds[1:]].repeat(np.diff(bounds)) - passed[1:]
-        splits = np.zeros(self.size - 1, np.int64)
-        splits[turns >> 1] = before_node + leaves[turns & ~1]
-        return np.diff(passed[bounds]), splits
-
-    def visits(self, ranks: np.ndarray, splits: np.ndarray) -> list[np.ndarray]:
-        """The nodes above each row of sorted `leaf_ranks`, in which `size` stands for no leaf.
-
-        Gives, sorted by row: the row, the node, and the columns at which the leaves of its first
-        child start, those of its second child start, and those stop.
+class _Subtree:
+    """The part of a code tree that lies above some subwords.
+
+    `leaves` has those subwords from left to right, and `nodes` the nodes on their paths. `rows` has
+    the table's rows of both. A leaf's rank is its place, and `len(leaves)` stands for no leaf.
+    """
+
+    def __init__(self, tree: CodeTree, subwords: np.ndarray) -> None:
+        turns, bounds = tree.paths(subwords)
+        below, depths = np.bincount(turns, minlength=len(tree.log_odds)), np.diff(bounds)
+        passed = arrays.bounds_of(below[turns ^ 1] * (turns & 1))
+        order = np.diff(passed[bounds]).argsort()
+        self.leaves, self.nodes = subwords[order], np.flatnonzero(below[::2] + below[1::2])
+        self.rows = np.append(self.leaves, tree.size + self.nodes)
+
+        places, firsts = np.empty(tree.size, np.intp), np.empty_like(self.nodes)
+        places[self.nodes] = np.arange(len(self.nodes))
+        self._paths = places[turns >> 1]
+        self._starts, self._depths = np.append(bounds[order], 0), np.append(depths[order], 0)
+        # The ranks at which a node's leaves start, those of its second child start, and those stop.
+        firsts[self._paths] = passed[bounds[1:]].repeat(depths) - passed[1:]
+        self._middles = firsts + below[2 * self.nodes]
+        self._stops = self._middles + below[2 * self.nodes + 1]
+        # In turn, the number of nodes above a leaf and its left neighbour, and above the leaf.
+        shared = self._depths - np.bincount(firsts, minlength=len(self._depths))
+        self._above = np.column_stack([shared, self._depths]).astype(np.int16).ravel()
+
+    def visits(self, ranks: np.ndarray, groups: np.ndarray) -> list[np.ndarray]:
+        """The nodes above each row of `ranks`, which are sorted within the rows' rising `groups`.
+
+        Gives each row's number of nodes and then, row after row: the place in `rows`, and the
+        columns at which the first child's leaves start, the second child's start, and those stop.
         """
-        children = np.empty(len(self.log_odds), np.int64)
-        children[self.turn_into[:-1]] = np.arange(-self.size, self.size - 2)
-        rows, width = np.arange(len(ranks)), ranks.shape[1]
-        keys = (ranks + rows[:, None] * (self.size + 1)).ravel()
-        nodes, firsts = np.full(len(rows), self.size - 2), rows * width
-        stops, levels = firsts + (ranks < self.size).sum(axis=1), []
-        while len(rows):
-            middles = keys.searchsorted(rows * (self.size + 1) + splits.take(nodes))
-            levels.append((rows, nodes, firsts, middles, stops))
-            firsts, stops = np.column_stack([firsts, middles]), np.column_stack([middles, stops])
-            nodes = children.reshape(-1, 2).take(nodes, axis=0)
-            visited = np.flatnonzero((firsts < stops) & (nodes >= 0))
-            nodes, firsts, stops = nodes.take(visited), firsts.take(visited), stops.take(visited)
-            rows = rows.take(visited >> 1)
-        found = [np.concatenate(parts) for parts in zip(*levels)]
-        by_row = found[0].astype(np.min_scalar_type(len(ranks))).argsort(kind="stable")
-        rows, nodes, *edges = (values.take(by_row) for values in found)
-        row_starts = rows * width
-        return [rows, nodes, *(np.subtract(edge, row_starts, out=edge) for edge in edges)]
+        (height, width), flat, span = ranks.shape, ranks.ravel(), len(self._depths)
+        is_new = np.append(True, flat[1:] != flat[:-1])
+        is_new[::width] = True
+        cells = np.flatnonzero(is_new)
+        leaves, rows = flat.take(cells).astype(np.intp), cells // width
+        row_bounds = arrays.run_bounds(rows)
+        # A leaf adds the lower end of its path, up to where it meets that of the leaf before it.
+        shared = np.roll(np.minimum.reduceat(self._above, 2 * leaves + 1), 1)
+        shared[row_bounds[:-1]] = 0
+        added = self._depths.take(leaves) - shared
+        bounds, leaf = arrays.bounds_of(added), np.arange(len(added)).repeat(added)
+        on_path = (self._starts.take(leaves) + bounds[1:] - 1).take(leaf) - np.arange(len(leaf))
+        nodes, counts = self._paths.take(on_path), np.diff(bounds.take(row_bounds))
+
+        # For each group and rank, the first cell that is not below them.
+        keys = np.concatenate([[-1], groups.take(rows) * span + leaves, (groups[-1:] + 1) * span])
+        first_cell = np.append(cells, len(flat)).astype(np.int32).repeat(np.diff(keys))
+        group_starts = (groups * span).repeat(counts)
+        row_starts = (np.arange(height, dtype=np.int32) * width).repeat(counts)
+        middles, stops = (
+            (first_cell.take(group_starts + edges.take(nodes)) - row_starts).clip(0, width)
+            for edges in (self._middles, self._stops)
+        )
+        return [counts, nodes + len(self.leaves), (cells - rows * width).take(leaf), middles, stops]
 
 
 class _Blocks(NamedTuple):
     """Windows recut so that their first `lead` positions are context only and need no output.
 
     A window that scores those as well gets a second block, `shifted` right by `lead`. The blocks of
-    window `i` are `bounds[i]` to `bounds[i + 1]`, and a target that is not scored is -1.
+    window `i` are `bounds[i]` to `bounds[i + 1]`, and a target that is not scored is `blank`.
     """
 
     inputs: np.ndarray
@@ -149,14 +174,14 @@ class _Blocks(NamedTuple):
     bounds: np.ndarray
 
     @classmethod
-    def of(cls, subwords: np.ndarray, scored: np.ndarray, lead: int) -> "_Blocks":
-        early = scored[:, :lead].any(axis=1)
+    def of(cls, subwords: np.ndarray, scored: np.ndarray, lead: int, blank: int) -> "_Blocks":
+        early, subwords = scored[:, :lead].any(axis=1), subwords.astype(np.min_scalar_type(blank))
         bounds = arrays.bounds_of(1 + early)
         rows, asked = subwords.repeat(1 + early, axis=0), scored.repeat(1 + early, axis=0)
         second, shifted = bounds[:-1][early] + 1, np.zeros(len(rows), np.intp)
         shifted[second], asked[second, lead:] = 1, False
         rows[second], asked[second] = (np.roll(own[second], lead, axis=1) for own in (rows, asked))
-        targets = np.where(asked[:, lead:], rows[:, lead + 1 :], np.int32(-1))
+        targets = np.where(asked[:, lead:], rows[:, lead + 1 :], blank)
         return cls(rows[:, :-1], targets, shifted, bounds)
 
     def batches(self, windows: int) -> list[slice]:
@@ -166,43 +191,76 @@ class _Blocks(NamedTuple):
 
 
 class _Tiles(NamedTuple):
-    """A step's targets in the `order` of their leaves, so that those of a tile share most nodes.
+    """A step's targets in tiles of neighbouring leaves, so that those of a tile share most nodes.
 
-    The other fields have an entry for each node of each tile. `slots` places them in a grid with
-    `depth` rows a tile, and `sides` and `between` are rows of `_SIDES` and `_BETWEEN`.
+    `order` has each tile's targets. The nodes of all tiles are at the rows `slots` of one grid, in
+    which each of the `stacks` has some tiles and as many rows for each. The other fields have an
+    entry for each row of the grid: its row of the table, of `_SIDES` and of `_BETWEEN`.
     """
 
     order: np.ndarray
-    depth: int
     slots: np.ndarray
+    stacks: list[tuple[slice, slice]]
     nodes: np.ndarray
-    half_odds: np.ndarray
     sides: np.ndarray
     between: np.ndarray
 
 
-def _tiled(tree: CodeTree, targets: np.ndarray, steps: list[slice]) -> Iterator[_Tiles]:
-    """The tiles of each step, from one walk of the tree for all of them."""
-    subwords = np.flatnonzero(np.bincount(targets.ravel() + 1)[1:])
-    ranks = np.full(tree.size + 1, tree.size, np.min_scalar_type(tree.size))
-    ranks[subwords], splits = tree.leaf_ranks(subwords)
-    bounds = arrays.bounds_of([-(-targets[step].size // _TILE) for step in steps]).tolist()
-    ranked, orders = np.full((bounds[-1], _TILE), ranks[-1]), []
-    for step, (first, stop) in zip(steps, pairwise(bounds)):
-        own = ranked[first:stop].ravel()
-        own[: targets[step].size] = ranks.take(targets[step].ravel())
-        orders.append(own.argsort(kind="stable"))
-        own[:] = own.take(orders[-1])
-
-    tiles, nodes, firsts, middles, stops = tree.visits(ranked, splits)
-    counts = np.bincount(tiles)
-    depths, sizes = np.maximum.reduceat(counts, bounds[:-1]), np.diff(bounds)
-    slots = arrays.ranges(arrays.ranges(np.zeros_like(sizes), sizes) * depths.repeat(sizes), counts)
-    half_odds = (tree.log_odds[::2] / 2).take(nodes)
-    fields = slots, nodes, half_odds, middles, firsts * len(_SIDES) + stops
-    own_visits = pairwise(arrays.bounds_of(counts)[bounds].tolist())
-    for order, depth, (first, stop) in zip(orders, depths.tolist(), own_visits):
-        yield _Tiles(order, depth, *[field[first:stop] for field in fields])
+class _Step(NamedTuple):
+    """As many blocks for each copy of the network, with `inputs` as rows of the copies' table."""
+
+    inputs: np.ndarray
+    shifted: np.ndarray
+    tiles: _Tiles
+
+
+def _steps(subtree: _Subtree, blocks: _Blocks, edges: np.ndarray, size: int) -> Iterator[_Step]:
+    """Step `i` gives copy `j`, which has `size` rows, the blocks from `edges[i, j]` on.
+
+    The blocks hold ranks in the subtree. Those that fill a step up read the table's last row and
+    have no target, so they have no effect.
+    """
+    copies, multiple = edges.shape[1], _TILE // math.gcd(_TILE, blocks.targets.shape[1])
+    heights = -(-np.diff(edges, axis=0).max(axis=1) // multiple) * multiple
+    chosen = arrays.ranges(edges[:-1].ravel(), heights.repeat(copies))
+    groups = np.arange(edges[1:].size).repeat(heights.repeat(copies))
+    is_filler, chosen = chosen >= edges[1:].take(groups), chosen.clip(max=len(blocks.inputs) - 1)
+    inputs = blocks.inputs[chosen] + (groups % copies * size)[:, None]
+    targets, shifted = blocks.targets.take(chosen, axis=0), blocks.shifted.take(chosen)
+    inputs[is_filler], targets[is_filler] = copies * size - 1, len(subtree.leaves)
+
+    tiled = _tiled(subtree, targets.ravel(), heights * targets.shape[1] // _TILE, copies, size)
+    for own, tiles in zip(_slices(heights * copies), tiled):
+        yield _Step(inputs[own], shifted[own], tiles)
+
+
+def _tiled(
+    subtree: _Subtree, targets: np.ndarray, heights: np.ndarray, copies: int, size: int
+) -> Iterator[_Tiles]:
+    """The tiles of steps in which each of the `copies` has `heights` tiles of `targets`."""
+    sizes, groups = heights * copies, arrays.row_numbers(arrays.bounds_of(heights.repeat(copies)))
+    order, ranks = np.empty(len(targets), np.intp), np.empty_like(targets)
+    for own in _slices(sizes * _TILE):
+        by_copy = targets[own].reshape(copies, -1).argsort(kind="stable")
+        order[own] = (by_copy + np.arange(0, by_copy.size, by_copy.shape[1])[:, None]).ravel()
+        ranks[own] = targets[own].take(order[own])
+    counts, nodes, firsts, middles, stops = subtree.visits(ranks.reshape(-1, _TILE), groups)
+    nodes += (groups % copies * size).repeat(counts)
+
+    by_depth, stacks = np.lexsort([counts, groups // copies]), min(_STACKS, sizes.min())
+    order = order.reshape(-1, _TILE).take(by_depth, axis=0)
+    stacked = (sizes[:, None] + np.arange(stacks)) // stacks
+    depths = counts[by_depth[stacked.cumsum() - 1]]
+    starts, rows = np.empty_like(counts), stacked * depths.reshape(stacked.shape)
+    starts[by_depth] = arrays.bounds_of(depths.repeat(stacked.ravel()))[:-1]
+    # Rows that fill a tile up lie between no places.
+    grid, slots = np.zeros((3, rows.sum()), np.intp), arrays.ranges(starts, counts)
+    for field, values in zip(grid, (nodes, middles, firsts * len(_SIDES) + stops)):
+        field[slots] = values.astype(np.intp, copy=False)
+    lengths = sizes, arrays.row_sums(counts, arrays.bounds_of(sizes)), rows.sum(axis=1)
+    for step, (tiles, visits, own) in enumerate(zip(*map(_slices, lengths))):
+        own_stacks = list(zip(_slices(stacked[step]), _slices(rows[step])))
+        yield _Tiles(order[tiles], slots[visits] - own.start, own_stacks, *grid[:, own])
 
 
 class Network:
@@ -214,182 +272,251 @@ class Network:
         self.shape, self.tree = shape, tree
         self._size = tree.size
         self._first_layer_row = 2 * self._size - 1
-        sizes = [shape.width] * 3 + [shape.hidden] * 2
-        edges = self._first_layer_row + arrays.bounds_of(sizes)
-        self._layer_rows = [slice(start, stop) for start, stop in pairwise(edges)]
         self.table = self._initial_table() if table is None else table
-        self._lead = min(shape.overlap, shape.context // 2)
-        distance = np.subtract.outer(np.arange(shape.context), np.arange(shape.context))
-        mask = np.tril(np.exp(-_DISTANCE_PENALTY * np.abs(distance)))[self._lead :]
-        self._masks = np.array([mask, mask * (np.arange(shape.context) >= self._lead)], np.float32)
-        # Products with ones add up short rows, and spread the sums, faster than numpy's own loops.
-        self._across_width = np.ones((shape.context, shape.width), np.float32)
-        self._across_context = np.ones((shape.width, shape.context), np.float32)
 
     def _initial_table(self) -> np.ndarray:
         """Tree nodes start at zero, so the untrained network predicts the subwords' frequencies."""
-        rows, width = self._layer_rows[-1].stop, self.shape.width
+        rows, width = self._first_layer_row + _layer_bounds(self.shape)[-1], self.shape.width
         table = np.random.default_rng(0).standard_normal((rows, width), np.float32) * width**-0.5
         table[self._size : self._first_layer_row] = 0
         return table
 
     def log_probabilities(self, windows: Windows) -> np.ndarray:
         """The natural log of the probability of each window's scored subwords."""
-        layers, sums = [self.table[rows] for rows in self._layer_rows], []
+        layers, sums = _Layers(self.shape, self.table[None]), []
         for subwords, scored in _in_batches(windows.subwords, windows.scored, _SORTED_WINDOWS):
-            blocks = _Blocks.of(subwords, scored, self._lead)
-            outputs = np.empty((*blocks.targets.shape, self.shape.width), self.table.dtype)
+            blocks = _Blocks.of(subwords, scored, layers.lead, self._size)
+            outputs = _aligned((*blocks.targets.shape, self.shape.width), self.table.dtype)
             for batch in blocks.batches(_ATTENDED_WINDOWS):
-                outputs[batch].ravel()[:] = self._attend(layers, blocks, batch).outputs.ravel()
-            losses = self._losses(outputs.reshape(-1, self.shape.width), blocks.targets.ravel())
+                layers.attend(blocks.inputs[batch], blocks.shifted[batch], outputs[batch])
+            outputs, targets = outputs.reshape(-1, self.shape.width), blocks.targets.ravel()
+            losses = self._losses(outputs, targets, layers.room)
             sums.append(-arrays.row_sums(losses, blocks.bounds * blocks.targets.shape[1]))
         return np.concatenate(sums)
 
     def fit(self, subwords: np.ndarray, scored: np.ndarray, rate: float) -> None:
         """One pass of Adagrad over the windows, in their order."""
-        energy = np.full(self.table.shape, 1.0, np.float32)
-        for rows, slopes in self._gradients(subwords, scored, _TRAINING_WINDOWS):
-            spent = energy.take(rows, axis=0) + slopes * slopes
-            moved = self.table.take(rows, axis=0)
+        rows, (trained,) = self.fit_copies(subwords, scored, np.array([0, len(scored)]), rate)
+        self.table[rows] = trained
+
+    def fit_copies(
+        self, subwords: np.ndarray, scored: np.ndarray, bounds: np.ndarray, rate: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Fit copy `i` of the network to the windows from `bounds[i]` to `bounds[i + 1]`.
+
+        Gives the rows of the table that may have changed, and their values in each copy. The copies
+        learn apart but step together, as one step alone is too small to be worth its numpy calls.
+        """
+        copies = _Copies(self, subwords, scored, bounds)
+        table, room = copies.layers.table, copies.layers.room
+        energy = _aligned(table.shape, np.float32)
+        energy.fill(1)
+        for rows, slopes in copies.gradients(_TRAINING_WINDOWS):
+            spent = np.square(slopes, out=room["a", *slopes.shape])
+            spent += energy.take(rows, axis=0)
+            _put_rows(energy, rows, spent)
             slopes *= rate
-            slopes /= np.sqrt(spent)
+            slopes /= np.sqrt(spent, out=spent)
+            moved = room.take("a", table, rows)
             moved -= slopes
-            _put_rows(energy, rows, spent)
-            _put_rows(self.table, rows, moved)
+            _put_rows(table, rows, moved)
+        return copies.rows, table.reshape(-1, len(copies.rows), self.shape.width)
 
     def gradient(self, subwords: np.ndarray, scored: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rows of the table that the windows' negative log-probability depends on, and how."""
-        return next(self._gradients(subwords, scored, len(scored)))
+        copy = _Copies(self, subwords, scored, np.array([0, len(scored)]))
+        rows, slopes = next(copy.gradients(len(scored)))
+        order = copy.rows[rows].argsort()
+        return copy.rows[rows[order]], slopes[order]
 
-    def _attend(self, layers: list[np.ndarray], blocks: _Blocks, batch: slice) -> "_Trace":
-        """No key or value is formed: their matrices apply to the queries and the mixed inputs."""
-        query, key, value, widen, narrow = layers
-        width, context = self.shape.width, self.shape.context
-        inputs = self.table.take(blocks.inputs[batch], axis=0)
-        # Small products are much slower with a transposed view on their right than with a copy.
-        columns = inputs.mT.copy()
-        asking = inputs[:, self._lead :].reshape(-1, width)
-        pairing = query @ key.T
-        queries = (asking @ pairing).reshape(len(inputs), -1, width)
-        weights = queries @ columns
-        np.exp(weights.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=weights), out=weights)
-        weights *= self._masks.take(blocks.shifted[batch], axis=0)
-        totals = weights.reshape(-1, context) @ self._across_width
-        mixed = (weights @ inputs).reshape(-1, width)
-        mixed /= totals
-        attended = mixed @ value
-        attended += asking
-        active = attended @ widen.T.copy()
-        np.maximum(active, np.zeros(active.shape, active.dtype), out=active)
-        outputs = active @ narrow
-        outputs += attended
-        attention = inputs, columns, asking, pairing, queries, weights, totals
-        return _Trace(*attention, mixed, attended, active, outputs)
-
-    def _losses(self, outputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """Each target's negative log-probability, and 0 for those of -1, which sort last.
+    def _losses(self, outputs: np.ndarray, targets: np.ndarray, room: "_Room") -> np.ndarray:
+        """Each target's negative log-probability, and 0 for the blank ones, which sort last.
 
         Equal targets share a tile, which is filled up by repeating the last of them.
         """
-        order = targets.astype(np.min_scalar_type(self._size)).argsort(kind="stable")
-        order, losses = order[: np.count_nonzero(targets >= 0)], np.zeros(len(targets))
-        runs = arrays.run_bounds(targets.take(order))
+        order = targets.argsort(kind="stable")[: np.count_nonzero(targets < self._size)]
+        runs, losses = arrays.run_bounds(targets.take(order)), np.zeros(len(targets), outputs.dtype)
         turns, paths = self.tree.paths(targets[order[runs[:-1]]])
         vectors = self.table.take(self._size + (turns >> 1), axis=0) * -_signs(turns)
         log_odds, counts = self.tree.log_odds[turns], -(-np.diff(runs) // _TILE)
         run, depths = np.arange(len(counts)).repeat(counts), np.diff(paths).repeat(counts)
-        starts = runs[run] + arrays.ranges(np.zeros_like(counts), counts) * _TILE
+        repeats = np.ones(len(order), np.intp)
+        repeats[runs[1:] - 1] += counts * _TILE - np.diff(runs)
+        filled = order.repeat(repeats).reshape(-1, _TILE)
         for depth in np.unique(depths):
-            alike = depths == depth
-            for own, firsts in _in_batches(run[alike, None], starts[alike, None], _SCORED_TILES):
-                tiles = order.take(np.minimum(firsts + np.arange(_TILE), runs[own + 1] - 1))
-                own_turns = paths[own] + np.arange(depth)
-                against = vectors.take(own_turns, axis=0) @ outputs.take(tiles, axis=0).mT.copy()
-                against -= log_odds.take(own_turns).repeat(_TILE).reshape(against.shape)
-                odds = np.exp(against.clip(-np.inf, _SCORE_LIMIT, out=against), out=against)
+            alike = np.flatnonzero(depths == depth)
+            for own, firsts in _in_batches(alike, paths[run[alike], None], _SCORED_TILES):
+                tiles, own_turns = filled.take(own, axis=0), firsts + np.arange(depth)
+                columns = room.copy("b", room.take("a", outputs, tiles).mT)
+                odds = room.product("c", room.take("a", vectors, own_turns), columns)
+                odds -= log_odds.take(own_turns).repeat(_TILE).reshape(odds.shape)
+                if odds.max() > _SCORE_LIMIT:
+                    odds.clip(-np.inf, _SCORE_LIMIT, out=odds)
+                np.exp(odds, out=odds)
                 odds += 1
                 losses[tiles] = np.ones(depth, odds.dtype) @ np.log(odds, out=odds)
-        return losses
-
-    def _gradients(
-        self, subwords: np.ndarray, scored: np.ndarray, windows: int
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The gradient of so many windows at a time, each by the table as it is by then."""
-        if not len(scored):
-            return
-        blocks = _Blocks.of(subwords, scored, self._lead)
-        steps, sums = blocks.batches(windows), _RowSums(self.table)
-        layers = [self.table[rows] for rows in self._layer_rows]
-        layer_rows = np.arange(self._first_layer_row, len(self.table))
-
-        def gradient(step: slice, tiles: _Tiles) -> tuple[np.ndarray, np.ndarray]:
-            trace, nodes = self._attend(layers, blocks, step), self._size + tiles.nodes
-            d_outputs, d_nodes = self._tree_slopes(trace.outputs, nodes, tiles)
-            d_inputs, d_layers = self._attention_slopes(layers, trace, d_outputs)
-            inputs = blocks.inputs[step].ravel()
-            rows = sums.number(inputs, nodes, layer_rows)
-            slopes = np.zeros((len(rows), self.shape.width), self.table.dtype)
-            sums.add(slopes, inputs, d_inputs)
-            sums.add(slopes, nodes, d_nodes)
-            np.concatenate(d_layers, out=slopes[-len(layer_rows) :])
-            return rows, slopes
-
-        yield from map(gradient, steps, _tiled(self.tree, blocks.targets, steps))
-
-    def _tree_slopes(
-        self, outputs: np.ndarray, rows: np.ndarray, tiles: _Tiles
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The slopes of the outputs and of the tiles' nodes, which are these `rows` of the table.
+        return losses.astype(float)
+
+
+class _Copies:
+    """Copies of those `rows` of a network's table that some windows use, as for `fit_copies`."""
+
+    def __init__(
+        self, network: Network, subwords: np.ndarray, scored: np.ndarray, bounds: np.ndarray
+    ) -> None:
+        shape, tree, table = network.shape, network.tree, network.table
+        self._subtree = subtree = _Subtree(tree, np.flatnonzero(np.bincount(subwords.ravel())))
+        self.rows = np.append(subtree.rows, np.arange(len(tree.turn_into), len(table)))
+        tables = _aligned((len(bounds) - 1, len(self.rows), shape.width), table.dtype)
+        tables[:] = table.take(self.rows, axis=0)
+        self.layers = _Layers(shape, tables)
+        self._room, self._sums = self.layers.room, _RowSums(self.layers.table, self.layers.room)
+
+        ranks, leaves = np.zeros(tree.size, np.min_scalar_type(tree.size)), len(subtree.leaves)
+        ranks[subtree.leaves], self._bounds = np.arange(leaves), bounds
+        self._blocks = _Blocks.of(ranks[subwords], scored, self.layers.lead, leaves)
+        # Each half of the log-odds is the sum of two quarters, so that a product can spread it.
+        quarter_odds = np.zeros(tables.shape[:2], table.dtype)
+        quarter_odds[:, leaves : len(subtree.rows)] = tree.log_odds[2 * subtree.nodes] / 4
+        self._quarter_odds = quarter_odds.repeat(2).reshape(-1, 2)
+        self._across_tile = np.ones((2, _TILE), table.dtype)
+        self._sides = self._room.copy("sides", _SIDES)
+        self._between = self._room.copy("between", _BETWEEN)
+
+    def gradients(self, windows: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The gradient of so many windows of each copy at a time, by the table as it is by then."""
+        offsets = np.arange(0, np.diff(self._bounds).max() + windows, windows)[:, None]
+        edges = self._blocks.bounds[np.minimum(self._bounds[:-1] + offsets, self._bounds[1:])]
+        for first in range(0, len(edges) - 1, _PLANNED_STEPS):
+            own = edges[first : first + _PLANNED_STEPS + 1]
+            yield from map(self._gradient, _steps(self._subtree, self._blocks, own, len(self.rows)))
+
+    def _gradient(self, step: _Step) -> tuple[np.ndarray, np.ndarray]:
+        layers, tiles, width = self.layers, step.tiles, self.layers.table.shape[1]
+        first_layer, first_node = step.inputs.size, step.inputs.size + len(layers.rows)
+        slopes = self._room["slopes", first_node + len(tiles.nodes), width]
+        outputs = self._room["outputs", tiles.order.size, width]
+        trace = layers.attend(step.inputs, step.shifted, outputs)
+        d_outputs = self._tree_slopes(outputs, tiles, slopes[first_node:])
+        layers.slopes(trace, d_outputs, slopes[:first_layer], slopes[first_layer:first_node])
+        rows = np.concatenate([step.inputs.ravel(), layers.rows, tiles.nodes.take(tiles.slots)])
+        places = np.concatenate([np.arange(first_node), tiles.slots + first_node])
+        return self._sums(rows, places, slopes)
+
+    def _tree_slopes(self, outputs: np.ndarray, tiles: _Tiles, d_nodes: np.ndarray) -> np.ndarray:
+        """The slopes of the outputs, in their place. Those of the tiles' nodes go to `d_nodes`.
 
         The halves come from sigmoid(x) = (tanh(x / 2) + 1) / 2.
         """
-        width = self.shape.width
-        halves = outputs.take(tiles.order, axis=0, mode="clip").reshape(-1, _TILE, width)
+        room = self._room
+        ordered = room.take("a", outputs, tiles.order)
+        halves = room.copy("outputs", ordered.mT)
         halves *= 0.5
-        grid_rows = np.zeros(len(halves) * tiles.depth, np.intp)
-        grid_rows[tiles.slots] = rows
-        vectors = self.table.take(grid_rows, axis=0).reshape(-1, tiles.depth, width)
-        grid = vectors @ halves.mT.copy()
-
-        errors = grid.reshape(-1, _TILE).take(tiles.slots, axis=0)
-        errors += tiles.half_odds.repeat(_TILE).reshape(errors.shape)
+        vectors = room.take("c", self.layers.table, tiles.nodes)
+        errors = room["d", len(vectors), _TILE]
+        stacks = [
+            [own, *(_stacked(grid[rows], own) for grid in (vectors, errors, d_nodes))]
+            for own, rows in tiles.stacks
+        ]
+        for own, own_vectors, own_errors, _ in stacks:
+            np.matmul(own_vectors, halves[own], own_errors)
+
+        errors += room.product("b", self._quarter_odds.take(tiles.nodes, axis=0), self._across_tile)
         np.tanh(errors, out=errors)
-        errors -= _SIDES.take(tiles.sides, axis=0)
-        errors *= _BETWEEN.take(tiles.between, axis=0)
-        grid.view(np.uint8).fill(0)
-        _put_rows(grid.reshape(-1, _TILE), tiles.slots, errors)
-
-        back = np.empty_like(tiles.order)
-        back[tiles.order] = np.arange(len(back))
-        d_outputs = (grid.mT @ vectors).reshape(-1, width).take(back[: len(outputs)], axis=0)
-        d_outputs *= 0.5
-        return d_outputs, (grid @ halves).reshape(-1, width).take(tiles.slots, axis=0)
-
-    def _attention_slopes(
-        self, layers: list[np.ndarray], trace: "_Trace", d_outputs: np.ndarray
-    ) -> tuple[np.ndarray, list[np.ndarray]]:
-        """The slopes of the inputs and of the layers, from those of the outputs."""
-        query, key, value, widen, narrow = layers
-        d_active = d_outputs @ narrow.T.copy()
-        d_active *= (trace.active > 0).view(np.uint8).astype(d_active.dtype)
-        d_attended = d_active @ widen
+        errors -= room.take("b", self._sides, tiles.sides)
+        errors *= room.take("b", self._between, tiles.between)
+
+        d_ordered = room["b", *ordered.shape]
+        for own, own_vectors, own_errors, own_slopes in stacks:
+            np.matmul(own_errors.mT, own_vectors, d_ordered[own])
+            np.matmul(own_errors, ordered[own], own_slopes)
+        back = np.empty(len(outputs), np.intp)
+        back[tiles.order.ravel()] = np.arange(len(back))
+        return room.take("outputs", d_ordered.reshape(outputs.shape), back)
+
+
+class _Layers:
+    """Passes through the layers, which are the last `rows` of each of several equal-sized `tables`.
+
+    A batch has as many blocks for each table. What a pass gives lies in `room` until the next one.
+    """
+
+    def __init__(self, shape: Architecture, tables: np.ndarray) -> None:
+        self.table, self.room = tables.reshape(-1, shape.width), _Room(tables.dtype)
+        self.lead, bounds = min(shape.overlap, shape.context // 2), _layer_bounds(shape)
+        stops = np.arange(1, len(tables) + 1) * tables.shape[1]
+        self.rows = np.add.outer(stops, np.arange(-bounds[-1], 0)).ravel()
+        self._layers = np.split(tables[:, -bounds[-1] :], bounds[1:-1], axis=1)
+        self._by_table = len(tables), -1, shape.width
+        distance = np.subtract.outer(np.arange(shape.context), np.arange(shape.context))
+        mask = np.tril(np.exp(-_DISTANCE_PENALTY * np.abs(distance)))[self.lead :]
+        masks = np.array([mask, mask * (np.arange(shape.context) >= self.lead)], np.float32)
+        self._masks = self.room.copy("masks", masks)
+        # Products with ones add up short rows, and spread the sums, faster than numpy's own loops.
+        self._across_width = self.room.copy("across width", np.ones((shape.context, shape.width)))
+        self._across_context = self.room.copy("across context", self._across_width.T)
+
+    def attend(self, rows: np.ndarray, shifted: np.ndarray, outputs: np.ndarray) -> "_Trace":
+        """Fill in the `outputs` of blocks whose inputs are these `rows` of the table.
+
+        No key or value is formed: their matrices apply to the queries and the mixed inputs.
+        """
+        (query, key, value, widen, narrow), room = self._layers, self.room
+        inputs = room.take("inputs", self.table, rows)
+        # Small products are much slower with a transposed view on their right than with a copy.
+        columns = room.copy("columns", inputs.mT)
+        asking = room.copy("asking", inputs[:, self.lead :]).reshape(self._by_table)
+        pairing = room.product("pairing", query, key.mT.copy())
+        queries = room.product("queries", asking, pairing).reshape(len(rows), -1, inputs.shape[2])
+        weights = room.product("weights", queries, columns)
+        if max(weights.max(), -weights.min()) > _SCORE_LIMIT:
+            weights.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=weights)
+        np.exp(weights, out=weights)
+        weights *= room.take("d", self._masks, shifted)
+        totals = room.product("totals", weights.reshape(*asking.shape[:2], -1), self._across_width)
+        mixed = room.product("mixed", weights, inputs).reshape(asking.shape)
+        mixed /= totals
+        attended = room.product("attended", mixed, value)
+        attended += asking
+        active = room.product("active", attended, room.copy("layer", widen.mT))
+        np.maximum(active, room.zeros("d", active.shape), out=active)
+        outputs = np.matmul(active, narrow, outputs.reshape(asking.shape))
+        outputs += attended
+        attention = inputs, columns, asking, pairing, queries, weights, totals
+        return _Trace(*attention, mixed, attended, active)
+
+    def slopes(
+        self, trace: "_Trace", d_outputs: np.ndarray, d_inputs: np.ndarray, d_layers: np.ndarray
+    ) -> None:
+        """Fill in the slopes of the inputs and of the layers, from those of the outputs.
+
+        Each value of the trace gives up its room once it has been used.
+        """
+        (query, key, value, widen, narrow), room = self._layers, self.room
+        d_outputs = d_outputs.reshape(self._by_table)
+        d_narrow = d_outputs.mT @ trace.active
+        d_active = room.product("d", d_outputs, room.copy("layer", narrow.mT))
+        d_active *= room.copy("active", (trace.active > 0).view(np.uint8))
+        d_widen = trace.attended.mT @ d_active
+        d_attended = room.product("attended", d_active, widen)
         d_attended += d_outputs
-        d_narrow, d_widen = trace.active.T @ d_outputs, d_active.T @ trace.attended
-        d_value = trace.mixed.T @ d_attended
 
-        d_mixed = d_attended @ value.T.copy()
+        d_mixed = room.product("outputs", d_attended, room.copy("layer", value.mT))
         d_mixed /= trace.totals
+        d_value = trace.mixed.mT @ d_attended
+        d_totals = np.multiply(d_mixed, trace.mixed, out=trace.mixed)
         d_sums = d_mixed.reshape(trace.queries.shape)
-        d_scores = d_sums @ trace.columns
-        d_scores -= (d_mixed * trace.mixed @ self._across_context).reshape(d_scores.shape)
+        d_scores = room.product("d", d_sums, trace.columns)
+        d_scores -= room.product("active", d_totals, self._across_context).reshape(d_scores.shape)
         d_scores *= trace.weights
-        d_queries = (d_scores @ trace.inputs).reshape(d_mixed.shape)
-        d_attended += d_queries @ trace.pairing.T.copy()
-        d_inputs = d_scores.mT @ trace.queries
-        d_inputs += trace.weights.mT @ d_sums
-        d_inputs[:, self._lead :] += d_attended.reshape(d_sums.shape)
-        d_pairing = trace.asking.T @ d_queries
-        return d_inputs, [d_pairing @ key, d_pairing.T @ query, d_value, d_widen, d_narrow]
+        d_inputs = np.matmul(trace.weights.mT, d_sums, d_inputs.reshape(trace.inputs.shape))
+        d_inputs += room.product("weights", d_scores.mT, trace.queries)
+        d_queries = room.product("queries", d_scores, trace.inputs).reshape(d_mixed.shape)
+        d_attended += room.product("d", d_queries, room.copy("layer", trace.pairing.mT))
+        d_inputs[:, self.lead :] += d_attended.reshape(d_sums.shape)
+        d_pairing = trace.asking.mT @ d_queries
+        parts = d_pairing @ key, d_pairing.mT @ query, d_value, d_widen.mT, d_narrow.mT
+        np.concatenate(parts, axis=1, out=d_layers.reshape(self._by_table))
 
 
 class _Trace(NamedTuple):
@@ -405,38 +532,91 @@ class _Trace(NamedTuple):
     mixed: np.ndarray
     attended: np.ndarray
     active: np.ndarray
-    outputs: np.ndarray
+
+
+class _Room(dict):
+    """Working arrays, as `room[name, *shape]`. An array is overwritten by the next of its name.
+
+    Unlike numpy's temporaries they are aligned, and stay in the processor's cache from step to
+    step. The names "a" to "d" are for short-lived values.
+    """
+
+    def __init__(self, dtype: np.dtype) -> None:
+        self._dtype, self._memory = dtype, {}
+
+    def __missing__(self, key: tuple) -> np.ndarray:
+        name, size = key[0], math.prod(key[1:])
+        if name not in self._memory or len(self._memory[name]) < size:
+            self._memory[name] = _aligned((size + size // 4,), self._dtype)
+            for outgrown in [other for other in self if other[0] == name]:
+                del self[outgrown]
+        return self.setdefault(key, self._memory[name][:size].reshape(key[1:]))
+
+    def zeros(self, name: str, shape: tuple[int, ...]) -> np.ndarray:
+        zeros = self[name, *shape]
+        zeros.view(np.uint8).fill(0)
+        return zeros
+
+    def copy(self, name: str, values: np.ndarray) -> np.ndarray:
+        copy = self[name, *values.shape]
+        copy[...] = values
+        return copy
+
+    def take(self, name: str, values: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """`values[rows]`, where a row past the end is the last."""
+        return values.take(rows, 0, self[name, *rows.shape, *values.shape[1:]], "clip")
+
+    def product(self, name: str, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return np.matmul(left, right, self[name, *left.shape[:-1], right.shape[-1]])
 
 
 class _RowSums:
     """Adds up vectors by the table's rows. `np.add.at` is fast at that in one dimension only."""
 
-    def __init__(self, table: np.ndarray) -> None:
-        self._places = np.empty(len(table), np.intp)
+    def __init__(self, table: np.ndarray, room: _Room) -> None:
+        self._places, self._room = np.empty(len(table), np.intp), room
         # Read as a complex number, two values are added at once.
         self._unit = table.dtype if table.shape[1] % 2 else np.result_type(table, np.complex64)
         self._cells = np.empty(0, np.intp)
 
-    def number(self, *rows: np.ndarray) -> np.ndarray:
-        """The distinct ones of these rows, in the order in which `add` expects their sums."""
-        ordered = np.concatenate([[-1], *rows], dtype=np.int32)
-        ordered.sort()
-        distinct = ordered[1:].compress(ordered[1:] != ordered[:-1]).astype(np.intp)
-        self._places[distinct] = np.arange(len(distinct))
-        return distinct
-
-    def add(self, sums: np.ndarray, rows: np.ndarray, vectors: np.ndarray) -> None:
-        flat = sums.ravel().view(self._unit)
+    def __call__(
+        self, rows: np.ndarray, places: np.ndarray, vectors: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct rows and their sums of `vectors[places]`, formed in each row's first one."""
+        flat = vectors.ravel().view(self._unit)
         if len(flat) > self._cells.size:
-            self._cells = np.arange(len(flat)).reshape(len(sums), -1)
-        cells = self._cells.take(self._places.take(rows), axis=0)
-        np.add.at(flat, cells.ravel(), vectors.ravel().view(self._unit))
+            self._cells = np.arange(len(flat)).reshape(len(vectors), -1)
+        self._places[rows[::-1].copy()] = places[::-1].copy()
+        firsts = self._places.take(rows)
+        (distinct,), (others,) = (firsts == places).nonzero(), (firsts != places).nonzero()
+        cells = self._cells.take(firsts.take(others), axis=0)
+        added = self._room.take("c", vectors, places.take(others))
+        np.add.at(flat, cells.ravel(), added.ravel().view(self._unit))
+        return rows.take(distinct), self._room.take("c", vectors, places.take(distinct))
+
+
+def _slices(lengths: np.ndarray) -> list[slice]:
+    return [slice(*edges) for edges in pairwise(accumulate(lengths.tolist(), initial=0))]
+
+
+def _stacked(rows: np.ndarray, tiles: slice) -> np.ndarray:
+    return rows.reshape(tiles.stop - tiles.start, -1, rows.shape[1])
+
+
+def _layer_bounds(shape: Architecture) -> np.ndarray:
+    return arrays.bounds_of([shape.width] * 3 + [shape.hidden] * 2)
+
+
+def _aligned(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+    """An empty array that starts on a cache line, so that no vector instruction spans two."""
+    memory = np.empty(math.prod(shape) * np.dtype(dtype).itemsize + _CACHE_LINE_BYTES, np.uint8)
+    return np.ndarray(shape, dtype, memory, -memory.ctypes.data % _CACHE_LINE_BYTES)
 
 
 def _put_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     """`matrix[rows] = values`, with each row moved in one piece."""
     row, values = _bytes_type(matrix.strides[0]), values.astype(matrix.dtype, copy=False)
-    np.frombuffer(matrix, row).put(rows, np.frombuffer(values, row))
+    np.frombuffer(matrix, row)[rows] = np.frombuffer(values, row)
 
 
 @cache

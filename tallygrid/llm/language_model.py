@@ -13,6 +13,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -28,12 +29,15 @@ from tallygrid.llm.texts import PORTION_BYTES, Texts, Tokens, raw_bytes, row_por
 from tallygrid.operators.joins import shuffled_lookup
 from tallygrid.session import compact_codec, task_count
 
-_COUNTED_WORDS_PER_FLUSH = 2**19
+_COUNTED_BYTES_PER_FLUSH = 24 * 2**20
+_BUCKETS_PER_TASK = 16
 _UNSEEN_SUBWORD_COUNT = 0.05
 _LEARNING_RATE = 0.15
 # A task sums its workers' changes, each of which can be as large as the network. It holds the
 # windows of fewer than twice this many workers.
 _WORKERS_PER_TASK = 16
+# Workers that take their steps side by side. Each still learns from its own windows alone.
+_WORKERS_IN_STEP = 4
 
 
 @dataclass(frozen=True)
@@ -57,30 +61,31 @@ class Lexicon:
     ranks: dict[bytes, int]
     hashes: pd.Index
     counts: np.ndarray
-    subwords: np.ndarray
-    bounds: np.ndarray
+    subwords: pa.Array
 
     def encode(
         self, batches: Iterator[pa.RecordBatch], shape: Architecture
-    ) -> Iterator[tuple[pa.RecordBatch, Tokens, np.ndarray, Windows]]:
-        """Rows, their words, each word's place among the common ones or -1, and their windows."""
-        split = WordSplitter(self.ranks)
+    ) -> Iterator[tuple[pa.RecordBatch, Tokens, np.ndarray, pa.Array, Windows]]:
+        """Rows, their words, each word's place among the common ones or -1, and their windows.
+
+        The words of place -1 come before the windows, as strings.
+        """
+        split, unit = WordSplitter(self.ranks), np.min_scalar_type(len(self.ranks))
         for rows in row_portions(batches, PORTION_BYTES // 2):
             words = Texts.of(rows["text"]).lowered().words()
-            common = self.hashes.get_indexer(words.hashes())
-            others = np.flatnonzero(common < 0)
-            distinct = words.strings(others).dictionary_encode()
-            more, more_bounds = split(distinct.dictionary)
+            common = self.hashes.get_indexer(_word_hashes(words))
+            places = np.flatnonzero(common < 0)
+            others = replace(words, starts=words.starts[places], stops=words.stops[places])
+            others = others.strings(np.arange(len(places)))
+            distinct = others.dictionary_encode()
+            more = _as_binary(*split(distinct.dictionary), unit)
 
             entries = common.copy()
-            entries[others] = len(self.counts) + distinct.indices.to_numpy()
-            bounds = np.append(self.bounds, self.bounds[-1] + more_bounds[1:])
-            starts = bounds[entries]
-            lengths = bounds[entries + 1] - starts
-            subwords = np.append(self.subwords, more)[arrays.ranges(starts, lengths)]
-            text_bounds = arrays.bounds_of(lengths)[words.bounds]
-            windows = context_windows(subwords, text_bounds, len(self.ranks), shape)
-            yield rows, words, common, windows
+            entries[places] = len(self.counts) + distinct.indices.to_numpy()
+            data, bounds = raw_bytes(pa.concat_arrays([self.subwords, more]).take(entries))
+            text_bounds = bounds[words.bounds] // unit.itemsize
+            windows = context_windows(data.view(unit), text_bounds, len(self.ranks), shape)
+            yield rows, words, common, others, windows
 
 
 @dataclass(frozen=True)
@@ -106,13 +111,15 @@ def train_language_model(
     texts = documents.select(F.xxhash64("doc_id", "text").alias("draw"), "text")
     # The end mark is counted as the empty word.
     counts = texts.select("text").mapInArrow(_count_words, "word string, count bigint")
-    counts = stage(counts.groupBy("word").agg(F.sum("count").alias("count")))
+    counts = counts.groupBy("word").agg(F.sum("count").alias("count"))
+    # That one cannot be split, so it gets the subwords of a stand-in, which are never read.
+    spelling = F.expr("IF(word = '', '.', word)")
+    counts = stage(counts.withColumn("subwords", _subwords_of(spelling, ranks)))
     n_distinct, n_tokens, n_texts = counts.selectExpr(
         "count(*)", "coalesce(sum(count), 0)", "coalesce(max(IF(word = '', count, 0)), 0)"
     ).first()
 
-    vocabulary = counts.where("word != ''").withColumn("subwords", _subwords_of("word", ranks))
-    vocabulary = stage(vocabulary)
+    vocabulary = counts.where("word != ''")
     is_common = F.col("count") >= _least_common_count(vocabulary, training.common_words)
     lexicon = _lexicon(ranks, vocabulary.where(is_common).toArrow())
     tree = CodeTree.from_counts(_subword_counts(vocabulary, len(ranks), n_texts))
@@ -138,7 +145,8 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     )
     scores = stage(scores.withColumn("row_id", F.monotonically_increasing_id()))
     others = scores.select("row_id", F.explode("others").alias("word"))
-    rare = shuffled_lookup(others, model.rare_words, ["word"], "inner").groupBy("row_id")
+    balanced = _is_balanced(others)
+    rare = shuffled_lookup(others, model.rare_words, ["word"], "inner", balanced).groupBy("row_id")
     rare = rare.agg(F.expr("count(*) AS n_rare"), F.expr("sum(log10(count + 1)) AS rare_logs"))
     scale = math.log10(model.n_tokens + model.n_distinct + 1)
     return scores.join(rare.hint("merge"), "row_id", "left").selectExpr(
@@ -151,28 +159,48 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _is_balanced(words: DataFrame) -> bool:
+    """True only if no word has more than one task's share of the rows.
+
+    Buckets of words are far cheaper to count than words, and none has fewer rows than its words.
+    """
+    tasks = task_count(words.sparkSession)
+    sizes = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(_BUCKETS_PER_TASK * tasks))).count()
+    return sizes.selectExpr(f"coalesce(max(count) * {tasks} <= sum(count), true)").first()[0]
+
+
+def _word_hashes(words: Tokens) -> np.ndarray:
+    """`words.hashes()`, with a shorter way for the first eight bytes, where most words end."""
+    data, lengths = words.data, words.stops - words.starts
+    heads = arrays.eight_byte_view(data)[words.starts] & arrays.LOW_BYTES.take(lengths, mode="clip")
+    hashes = arrays.mix(heads + lengths.view(np.uint64) * arrays.GOLDEN)
+    long = np.flatnonzero(lengths > 8)
+    hashes[long] += arrays.span_hashes(data, words.starts[long] + 8, words.stops[long])
+    return hashes
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def summed(tables: list[pa.Table]) -> list[pa.RecordBatch]:
-        totals = pa.concat_tables(tables).group_by("word", use_threads=False)
-        totals = totals.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
+    def counted(words: list[pa.Array]) -> list[pa.RecordBatch]:
+        totals = pa.table({"word": pa.chunked_array(words)}).group_by("word", use_threads=False)
+        totals = totals.aggregate([([], "count_all")]).rename_columns({"count_all": "count"})
         return totals.select(["word", "count"]).to_batches()
 
     pending = []
     for rows in row_portions(batches):
-        words, positions = Texts.of(rows["text"]).lowered().words().vocabulary()
-        pending.append(pa.table({"word": words.cast(pa.string()), "count": np.bincount(positions)}))
-        pending.append(pa.table({"word": [""], "count": [len(rows)]}))
-        if sum(map(len, pending)) > _COUNTED_WORDS_PER_FLUSH:
-            yield from summed(pending)
+        words = Texts.of(rows["text"]).lowered().words()
+        pending.append(words.strings(np.arange(len(words.starts))).cast(pa.string()))
+        pending.append(pa.repeat("", len(rows)))
+        if sum(part.nbytes for part in pending) > _COUNTED_BYTES_PER_FLUSH:
+            yield from counted(pending)
             pending = []
     if pending:
-        yield from summed(pending)
+        yield from counted(pending)
         pending.clear()
     # The worker lives on to score, and numpy cannot reuse what Arrow has freed.
     pa.default_memory_pool().release_unused()
 
 
-def _subwords_of(word: str, ranks: dict[bytes, int]) -> Column:
+def _subwords_of(word: Column, ranks: dict[bytes, int]) -> Column:
     def subwords(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         split = WordSplitter(ranks)
         for words in batches:
@@ -196,9 +224,14 @@ def _lexicon(ranks: dict[bytes, int], common: pa.Table) -> Lexicon:
     data, bounds = raw_bytes(common["word"])
     hashes, firsts = np.unique(arrays.span_hashes(data, bounds[:-1], bounds[1:]), return_index=True)
     common, hashes = common.take(np.sort(firsts)), pd.Index(hashes[firsts.argsort()])
-    return Lexicon(
-        ranks, hashes, common["count"].to_numpy(), *arrays.from_lists(common["subwords"])
-    )
+    subwords = _as_binary(*arrays.from_lists(common["subwords"]), np.min_scalar_type(len(ranks)))
+    return Lexicon(ranks, hashes, common["count"].to_numpy(), subwords)
+
+
+def _as_binary(subwords: np.ndarray, bounds: np.ndarray, unit: np.dtype) -> pa.Array:
+    """Each word's subwords as one value, which Arrow copies in one piece."""
+    buffers = [None, pa.py_buffer(bounds * unit.itemsize), pa.py_buffer(subwords.astype(unit))]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
 def _subword_counts(vocabulary: DataFrame, size: int, n_texts: int) -> np.ndarray:
@@ -241,7 +274,7 @@ def _packing(network: Network) -> np.dtype:
 def _training_windows(
     batches: Iterator[pa.RecordBatch], lexicon: Lexicon, shape: Architecture, packing: np.dtype
 ) -> Iterator[pa.RecordBatch]:
-    for rows, _, _, windows in lexicon.encode(batches, shape):
+    for rows, *_, windows in lexicon.encode(batches, shape):
         draws = arrays.ranges(rows["draw"].to_numpy(), np.bincount(windows.text))
         packed = np.empty(len(draws), packing)
         packed["subwords"], packed["scored"] = windows.subwords, np.packbits(windows.scored, axis=1)
@@ -263,14 +296,18 @@ def _train_copies(
         draws.append(np.array(batch["draw"]))
         packed.extend(raw_bytes(batch["window"])[0])
     draws, windows = np.concatenate(draws), np.frombuffer(packed, _packing(network))
-    worker_of, change = draws % workers, np.zeros_like(network.table)
-    for worker in np.unique(worker_of):
-        own = np.flatnonzero(worker_of == worker)
-        own = windows.take(own[draws[own].argsort()])
+    worker_of = (draws % workers).astype(np.min_scalar_type(workers))
+    order, change = worker_of.argsort(kind="stable"), np.zeros_like(network.table)
+    shares = [order[first:stop] for first, stop in pairwise(arrays.run_bounds(worker_of[order]))]
+    teams = math.ceil(len(shares) / _WORKERS_IN_STEP)
+    for team in range(teams):
+        together = shares[team * len(shares) // teams : (team + 1) * len(shares) // teams]
+        turns = [share[draws[share].argsort()] for share in together]
+        own, bounds = windows.take(np.concatenate(turns)), arrays.bounds_of([*map(len, turns)])
         scored = np.unpackbits(own["scored"], axis=1, count=network.shape.context).view(bool)
-        trained = Network(network.shape, network.tree, network.table.copy())
-        trained.fit(own["subwords"], scored, rate)
-        change += np.subtract(trained.table, network.table, out=trained.table)
+        rows, tables = network.fit_copies(own["subwords"], scored, bounds, rate)
+        for moved in np.subtract(tables, network.table[rows], out=tables):
+            change[rows] += moved
     rows = np.flatnonzero(change.any(axis=1))
     yield pa.record_batch({"row": rows, "change": _as_lists(change[rows])})
 
@@ -281,11 +318,9 @@ def _as_lists(matrix: np.ndarray) -> pa.ListArray:
 
 def _score(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
     count_logs = np.log10(np.append(model.lexicon.counts, 0) + 1)
-    for rows, words, common, windows in model.lexicon.encode(batches, model.network.shape):
-        is_other = common < 0
-        other_bounds = arrays.bounds_of(is_other)[words.bounds]
+    for rows, words, common, others, windows in model.lexicon.encode(batches, model.network.shape):
+        other_bounds = np.flatnonzero(common < 0).searchsorted(words.bounds)
         word_logs = arrays.row_sums(count_logs[common], words.bounds)
-        others = words.strings(np.flatnonzero(is_other)).cast(pa.string())
         own_windows = arrays.run_bounds(windows.text)
         by_window = model.network.log_probabilities(windows)
         yield pa.record_batch(
@@ -296,6 +331,6 @@ def _score(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[
                 "count_logs": word_logs + math.log10(model.n_texts + 1),
                 "score": arrays.row_sums(by_window, own_windows) / math.log(10),
                 "n_subwords": arrays.row_sums(windows.scored.sum(axis=1), own_windows),
-                "others": arrays.to_lists(others, other_bounds),
+                "others": arrays.to_lists(others.cast(pa.string()), other_bounds),
             }
         )

@@ -31,8 +31,9 @@ class WordSplitter:
     """Gives each word the subwords that it has after a space, whatever stands around it."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
+        # Without any special token, tiktoken looks for one at every character. No word holds this.
         self._encoding = tiktoken.Encoding(
-            "words", pat_str=r" ?[^ \t]+", mergeable_ranks=ranks, special_tokens={}
+            "words", pat_str=r" ?[^ \t]+", mergeable_ranks=ranks, special_tokens={"\n": len(ranks)}
         )
         self._lengths = np.zeros(len(ranks), np.int64)
         self._lengths[list(ranks.values())] = list(map(len, ranks))

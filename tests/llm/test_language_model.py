@@ -16,6 +16,7 @@ from tallygrid.llm.attention import Architecture, CodeTree, Network, Windows, co
 from tallygrid.llm.jobs import attention_lm_scores
 from tallygrid.llm.language_model import Training, score_texts, train_language_model
 from tallygrid.llm.subwords import WordSplitter, read_ranks
+from tallygrid.llm.texts import Texts
 from tests.llm.corpus import SYLLABLES, documents, prose, write_table
 
 SHAPE = Architecture(width=4, hidden=6, context=8, overlap=3)
@@ -154,6 +155,53 @@ def test_a_step_holds_less_than_a_vector_for_each_turn():
     assert peak < len(turns) * network.table[0].nbytes
 
 
+@pytest.mark.parametrize("sizes, walks", [([700, 1, 33], 1), ([40, 0, 64, 5, 90, 7], 2), ([0], 0)])
+def test_workers_share_their_steps_and_learn_as_if_alone(network, monkeypatch, sizes, walks):
+    draw, workers = np.random.default_rng(8), len(sizes)
+    draws = (draw.permutation(sum(sizes)) - 99) * workers + np.arange(workers).repeat(sizes)
+    scored = np.arange(SHAPE.context) >= draw.integers(SHAPE.context, size=(len(draws), 1))
+    packed = np.empty(len(draws), language_model._packing(network))
+    packed["subwords"] = draw.integers(VOCABULARY, size=packed["subwords"].shape)
+    packed["scored"] = np.packbits(scored, axis=1)
+    expected, found = np.zeros((2, *network.table.shape))
+    for worker in range(workers):
+        own = [at for at in draws.argsort() if draws[at] % workers == worker]
+        alone = Network(SHAPE, network.tree, network.table.copy())
+        alone.fit(packed["subwords"][own], scored[own], 0.1)
+        expected += alone.table - network.table
+
+    walked, paths = [], CodeTree.paths
+    monkeypatch.setattr(CodeTree, "paths", lambda *given: walked.append(given) or paths(*given))
+    windows = pa.array([window.tobytes() for window in packed], pa.binary())
+    batch = pa.record_batch({"draw": draws, "window": windows})
+    (changes,) = language_model._train_copies(iter([batch]), network, workers, 0.1)
+    for row in changes.to_pylist():
+        found[row["row"]] = row["change"]
+    np.testing.assert_allclose(found, expected, rtol=0, atol=1e-9)
+    assert len(walked) == walks
+
+
+def test_a_text_that_goes_against_sure_turns_keeps_a_finite_score():
+    tree = CodeTree.from_counts(2.0 ** np.arange(VOCABULARY))
+    network, turns = Network(SHAPE, tree), tree.paths(np.array([0]))[0]
+    network.table[:] = 0
+    network.table[0], network.table[tree.size + turns // 2] = 1, 100 * (turns[:, None] % 2 - 0.5)
+    windows = context_windows(np.array([0, 0]), bounds_of([2]), 0, SHAPE)
+    assert network.log_probabilities(windows) == pytest.approx([-3 * 30 * len(turns)])
+
+
+def test_words_of_any_length_hash_as_in_the_lexicon():
+    for text in ("", "ba", " ".join("ñ\0k"[: n % 3 + 1] * n for n in range(1, 40))):
+        words = Texts.of(pa.array([text, None, "abcdefgh abcdefghi"[: len(text)]])).words()
+        assert np.array_equal(language_model._word_hashes(words), words.hashes())
+
+
+def test_a_frequent_word_outside_the_lexicon_is_not_taken_for_balanced(spark):
+    words = spark.range(2000).selectExpr("string(id) AS word")
+    assert language_model._is_balanced(words) and language_model._is_balanced(words.limit(0))
+    assert not language_model._is_balanced(words.union(spark.range(3000).selectExpr("'ba'")))
+
+
 def test_each_training_window_travels_as_one_short_value(spark, rank_file, monkeypatch):
     staged, stage = [], language_model.stage
     monkeypatch.setattr(
